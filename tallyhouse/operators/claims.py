@@ -4,44 +4,48 @@ Claimants are served in order. One wins unless an earlier winner holds one of it
 loser takes nothing, so outcomes depend on each other along chains of any length.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 # Ordered so that the highest verdict on any part of a claimant is the verdict on all of it.
 _WINS, _WAITS, _LOSES = 0, 1, 2
 
 
-def losing_claimants(claims: DataFrame, slices: int | None = None) -> DataFrame:
-    """The ``claimant`` of every lost claim, with ``blocked_by``, the first winner in its way.
+def losing_claimants(claims: DataFrame, slice_size: int = 200_000) -> DataFrame:
+    """Every ``claimant`` that loses, with ``blocked_by``, the first winner in its way.
 
     ``claims`` holds different pairs of non-null bigints, ``claimant`` and ``item``. Only items with
-    several claimants are looked at. Their claims are cut into sorted slices, sized by Spark unless
-    ``slices`` is given, and each task settles what its slice alone decides. Passes repeat for the
-    claimants that wait on another slice. Every pass settles at least the first slice, so a long
-    chain costs one pass per slice that it crosses rather than one per link.
+    several claimants are looked at. Their claims are cut into sorted slices of about ``slice_size``
+    rows, and each task settles what its slice alone decides. Passes repeat for the claimants that
+    wait on another slice. Every pass settles at least the first slice, so a long chain costs one
+    pass per slice that it crosses rather than one per link.
     """
-    contested = checkpointed(_contested(claims))
-    undecided, taken = contested, []
-    while (first := undecided.agg(F.min("claimant")).first()[0]) is not None:
-        verdicts = checkpointed(_judge_slices(undecided, first, slices))
-        taken.append(verdicts.where(F.col("verdict") == _LOSES).select("claimant"))
-        if verdicts.where(F.col("verdict") == _WAITS).isEmpty():
+    contested = materialized(_contested(claims))
+    undecided, losers = contested, [contested.select("claimant").where(F.lit(False))]
+    while True:
+        remaining, first = undecided.agg(F.count("*"), F.min("claimant")).first()
+        if remaining == 0:
+            break
+        slices = math.ceil(remaining / slice_size)
+        verdicts = materialized(_judge_slices(undecided, first, slices))
+        losers.append(verdicts.where(F.col("verdict") == _LOSES).select("claimant"))
+        if slices == 1:
             break
         judged = look_up(undecided, verdicts, "claimant", "inner")
         won_items = judged.where(F.col("verdict") == _WINS).select("item")
         waiting = judged.where(F.col("verdict") == _WAITS).select("claimant", "item")
         beaten = look_up(waiting, won_items, "item", "left_semi").select("claimant").distinct()
-        taken.append(checkpointed(beaten))
-        undecided = checkpointed(_contested(look_up(waiting, taken[-1], "claimant", "left_anti")))
+        losers.append(materialized(beaten))
+        undecided = materialized(_contested(look_up(waiting, losers[-1], "claimant", "left_anti")))
 
-    no_one = contested.select("claimant").where(F.lit(False))
-    losers = reduce(DataFrame.union, taken, no_one).withColumn("lost", F.lit(True))
-    outcomes = look_up(contested, losers, "claimant")
+    lost = reduce(DataFrame.union, losers).withColumn("lost", F.lit(True))
+    outcomes = look_up(contested, lost, "claimant")
     holders = outcomes.where(F.isnull("lost")).select("item", F.col("claimant").alias("holder"))
     return (
         look_up(outcomes.where("lost"), holders, "item", "inner")
@@ -59,7 +63,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     return look_up(claims, shared, "item", "inner").select("claimant", "item", "first_claimant")
 
 
-def _judge_slices(claims: DataFrame, very_first: int, slices: int | None) -> DataFrame:
+def _judge_slices(claims: DataFrame, very_first: int, slices: int) -> DataFrame:
     """One ``verdict`` per claimant, from walking each slice in order."""
 
     # Defined here so that it travels to the executors by value, without this package.
@@ -85,7 +89,9 @@ def _judge_slices(claims: DataFrame, very_first: int, slices: int | None) -> Dat
         if claimants:
             yield pa.RecordBatch.from_pydict({"claimant": claimants, "verdict": verdicts})
 
-    order = ["claimant", "item"]
-    sliced = claims.repartitionByRange(slices, *order) if slices else claims.repartitionByRange(*order)
-    parts = sliced.sortWithinPartitions(*order).mapInArrow(judge, "claimant bigint, verdict bigint")
+    parts = (
+        claims.repartitionByRange(slices, "claimant", "item")
+        .sortWithinPartitions("claimant")
+        .mapInArrow(judge, "claimant bigint, verdict bigint")
+    )
     return parts.groupBy("claimant").agg(F.max("verdict").alias("verdict"))

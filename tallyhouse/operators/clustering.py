@@ -25,11 +25,9 @@ def cluster(
     checked, and refined until both hold.
     """
     points = checkpointed(points)
-    if points.isEmpty():
+    centres = _first_centres(points, coordinates, clusters)
+    if not centres:
         return points.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    features = points.select(array_to_vector(F.array(*coordinates)).alias("features"))
-    model = KMeans(k=clusters, maxIter=100, tol=1e-5, seed=1).fit(features)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
     while True:
         assigned = _with_distances(points, coordinates, centres).select(
@@ -61,6 +59,17 @@ def cluster(
         centres = means
 
 
+def _first_centres(points: DataFrame, coordinates: Sequence[str], clusters: int) -> list[Point]:
+    """MLlib's centres, or none if the points do not differ, which MLlib cannot handle."""
+    point = F.array(*coordinates)
+    lowest, highest = points.agg(F.min(point), F.max(point)).first()
+    if lowest == highest:
+        return []
+    features = points.select(array_to_vector(point).alias("features"))
+    model = KMeans(k=clusters, maxIter=100, tol=1e-5, seed=1).fit(features)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def _with_distances(
     points: DataFrame, coordinates: Sequence[str], centres: Sequence[Point]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.casts import misfits
 from tallyhouse.functions.measures import strict_sum
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.sources.tables import Table
@@ -54,9 +55,16 @@ def add_run(
     """Add one daily run to a stored summary, all or nothing.
 
     This is plain addition: a null on either side makes that total null from then on, and a run
-    that is repeated is added again. A run with a ``run_id`` is added at most once.
+    that is repeated is added again. A run with a ``run_id`` is added at most once. The run's own
+    figures must fit the table's types, just like the new totals.
     """
     if run_id is not None and table.has_run(run_id):
         return
+
+    def total(name: str) -> Column:
+        # A term that does not fit stands in for the total, so that the table turns it down.
+        oversized = F.when(misfits(F.col(name), table.spec.schema[name].dataType), F.col(name))
+        return F.coalesce(F.max(oversized), strict_sum(name))
+
     notes = None if run_id is None else table.run_note(run_id)
-    table.replace(merge_add(table.read(), delta, table.spec.key), notes, foreign_keys)
+    table.replace(merge_add(table.read(), delta, table.spec.key, total), notes, foreign_keys)

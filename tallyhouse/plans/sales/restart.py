@@ -12,8 +12,9 @@ from tallyhouse.operators.merge import add_run
 from tallyhouse.plans.defaults import OPENING_RUNS
 from tallyhouse.plans.sales.matching import SalesTeam
 from tallyhouse.plans.sales.summary import SALES_SUMMARY, run_totals
+from tallyhouse.session import materialized
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.store import Store, write_and_read_back
+from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class SalesRun:
     def stage(self, transactions: DataFrame, team: SalesTeam) -> DataFrame:
         """Store the run's totals under a new name, so that stale ones are never picked up."""
         totals = run_totals(transactions, team, *self._dates)
-        return write_and_read_back(totals, self._staging.new_child(self._staging_prefix))
+        return materialized(totals, self._staging.new_child(self._staging_prefix))
 
     def publish(self, totals: DataFrame) -> None:
         """Make the new summary visible, together with the note that it holds this run."""

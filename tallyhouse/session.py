@@ -4,6 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.locations import Location
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; ``settings`` override them."""
@@ -37,3 +39,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialized(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``rows`` once into new Parquet files, by default in the shared folder, and read those.
+
+    Unlike a checkpoint, the files can be read by column and tell Spark their true size. Loops need
+    that: a checkpoint keeps the estimate of the joins before it, which grows with every pass.
+    """
+    spark = rows.sparkSession
+    folder = folder or Location(spark, shared_folder(spark)).new_child("tallyhouse-rows-")
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)

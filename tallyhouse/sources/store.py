@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TableExists
-from tallyhouse.session import shared_folder
+from tallyhouse.session import materialized, shared_folder
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.specs import TableSpec
@@ -55,12 +55,6 @@ class Store:
         """Compute ``rows`` once into files that are removed when the block ends, however it ends."""
         folder = self.staging.new_child("rows-")
         try:
-            yield write_and_read_back(rows, folder)
+            yield materialized(rows, folder)
         finally:
             folder.discard()
-
-
-def write_and_read_back(rows: DataFrame, folder: Location) -> DataFrame:
-    """Store ``rows`` in a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder.uri)
-    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
