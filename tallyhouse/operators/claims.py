@@ -5,8 +5,11 @@ loser takes nothing, so outcomes depend on each other along chains of any length
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +70,9 @@ def _judge_slices(claims: DataFrame, very_first: int, slices: int) -> DataFrame:
     """One ``verdict`` per claimant, from walking each slice in order."""
 
     # Defined here so that it travels to the executors by value, without this package.
-    def judge(batches):
-        from itertools import groupby
-
-        import pyarrow as pa
-
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        # ``prospects`` holds, for each item, the verdict that its next claimant faces.
         prospects, claimants, verdicts = {}, [], []
         for claimant, own_claims in groupby(rows, key=lambda row: row[0]):
             items = []

@@ -7,39 +7,30 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import checkpointed
 
-BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
+# Spark holds its broadcast threshold against compressed files. Rows are about this much larger.
+_EXPANSION = 4
+_BYTES_PER_FIELD = 16
 
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# A key with at least this share of the rows is salted.
 _HOT_SHARE = 0.002
-_BYTES_PER_FIELD = 16
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key.
 
-    The lookup is computed and measured first. If it is within ``BROADCAST_LIMIT_SETTING`` it is
-    broadcast and ``rows`` are not shuffled at all. Otherwise the hot keys are salted. Spark's own
-    skew handling is not enough here, as it skips a join whose other side is an aggregate.
+    The lookup is computed and measured first. If ``spark.sql.autoBroadcastJoinThreshold`` allows,
+    it is broadcast and ``rows`` are not shuffled at all. Otherwise the hot keys are salted. Spark's
+    own skew handling is not enough here, as it skips a join whose other side is an aggregate.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    limit = _EXPANSION * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     lookup = checkpointed(lookup)
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), key, how)
     return _salted_join(rows, lookup, key, how)
 
 
-def within_id_range(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows that could match one of ``ids``, a single column named as in ``stored``.
-
-    Where ids grow over time, this lets Parquet's statistics skip the older files before a join.
-    """
-    (column,) = ids.columns
-    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
-
-
 def _size_in_bytes(rows: DataFrame) -> int:
     row_size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
     for field in rows.schema:

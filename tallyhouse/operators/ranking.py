@@ -16,7 +16,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], position: str) -> Data
 
 
 def most_frequent(counts: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` of some ``value_counts``, with their ``rank``; ties go to the first seen."""
+    """The top ``size`` of some ``value_counts``, with ``rank``; a tie goes to the first seen."""
     order = [F.desc("count"), F.asc("first_seen")]
     leaders = counts.orderBy(*order).limit(size)
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import arrived_before, month_start
-from tallyhouse.operators.joins import within_id_range
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.orders.summary import ORDERS_SUMMARY, order_totals
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
@@ -20,6 +19,7 @@ CURRENT_ORDERS = TableSpec(
     f"{INPUT_COLUMNS['customer_orders']}, order_month date",
     key=("order_id",),
     partition_by="order_month",
+    coarse=True,
 )
 CURRENT_ORDERS_SUMMARY = replace(ORDERS_SUMMARY, name="current_orders_summary")
 ORDERS_WITHOUT_ID = TableSpec("orders_without_id", INPUT_COLUMNS["customer_orders"])
@@ -43,22 +43,24 @@ def upsert_orders(store: Store, load: DataFrame, load_id: str) -> None:
     if not quarantine.has_run(load_id):
         quarantine.append(load.where(F.isnull("order_id")), quarantine.run_note(load_id))
     if not current.has_run(load_id):
-        _upsert_versions(current, load.where(F.isnotnull("order_id")), load_id)
+        _upsert_versions(store, current, load.where(F.isnotnull("order_id")), load_id)
     if not summary.has_run(load_id):
-        months = current.notes["changed_months"]
-        changed = month_start("summary_date").cast("string").isin([*filter(None, months)])
+        months = {*current.notes["rewritten_months"], *current.last_written_partitions()} - {None}
+        unchanged = summary.read().where(~month_start("summary_date").cast("string").isin(months))
         fresh = order_totals(current.read_partitions(months))
-        summary.replace(summary.read().where(~changed).union(fresh), summary.run_note(load_id))
+        summary.replace(unchanged.union(fresh), summary.run_note(load_id))
 
 
-def _upsert_versions(current: Table, versions: DataFrame, load_id: str) -> None:
-    """Rewrite the months that the load's orders enter or leave, and no others."""
+def _upsert_versions(store: Store, current: Table, versions: DataFrame, load_id: str) -> None:
+    """Append the load's orders, rewriting only the months that hold an earlier version of one."""
     versions = versions.withColumn("order_month", month_start("order_date"))
     ids = versions.select("order_id")
-    resent = within_id_range(current.read(), ids).join(ids.distinct(), "order_id", "left_semi")
-    months = current.partitions_of(versions.unionByName(resent))
-    merged = latest_versions(current.read_partitions(months).unionByName(versions))
-    current.replace_partitions(merged, months, current.run_note(load_id) | {"changed_months": months})
+    with store.staged(current.read_near(ids).join(ids.distinct(), "order_id")) as earlier:
+        months = current.partitions_of(earlier)
+        others = current.read_partitions(months).join(earlier, "order_id", "left_anti")
+        merged = others.union(latest_versions(earlier.unionByName(versions)))
+        notes = current.run_note(load_id) | {"rewritten_months": months}
+        current.replace_partitions(merged, months, notes, append_others=True)
 
 
 def orders_corrections_upsert(

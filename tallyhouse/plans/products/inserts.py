@@ -8,7 +8,7 @@ from tallyhouse.operators.claims import losing_claimants
 from tallyhouse.operators.constraints import ForeignKey, orphans
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.products.tables import PRODUCT_SALES
-from tallyhouse.session import checkpointed
+from tallyhouse.session import checkpointed, materialized
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -58,7 +58,7 @@ def insert_rows(
     verdict = F.when(well_typed & (row_no > F.col("taken_at")), "duplicate_id").otherwise(
         F.coalesce(fault, F.lit("accepted"))
     )
-    judged = checkpointed(
+    judged = materialized(
         look_up(screened, reused_ids, "id").select(*offered.columns, verdict.alias("verdict"))
     )
     accepted = F.col("verdict") == "accepted"

@@ -18,6 +18,7 @@ PRODUCT_RUNS = TableSpec(
     "run_no int, run_date date, product_id bigint, total_quantity bigint",
     key=("run_no", "product_id"),
     partition_by="run_no",
+    coarse=True,
 )
 REVERSIBLE_SUMMARY = TableSpec(
     "reversible_product_summary",
@@ -54,7 +55,7 @@ class ReversibleSummary:
         in_run = sales.where(run_window(run_date).holds("sale_date") & F.isnotnull("product_id"))
         labels = {"run_no": F.lit(run_no), "run_date": day(run_date)}
         self._record.replace_partitions(product_totals(in_run).withColumns(labels), [run_no])
-        self._shift({run_no}, 1, active_runs=sorted(self.active_runs | {run_no}), last_run_no=run_no)
+        self._shift({run_no}, 1, active_runs=[*self.active_runs, run_no], last_run_no=run_no)
         return run_no
 
     def withdraw(self, run_nos: Iterable[int]) -> None:

@@ -42,7 +42,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialized(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute ``rows`` once into new Parquet files, by default in the shared folder, and read those.
+    """Compute ``rows`` once into Parquet files in a new folder, by default in the shared one.
 
     Unlike a checkpoint, the files can be read by column and tell Spark their true size. Loops need
     that: a checkpoint keeps the estimate of the joins before it, which grows with every pass.

@@ -42,7 +42,7 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         mode="FAILFAST",
         multiLine=has_text,
         enableDateTimeParsingFallback=False,
-        # An empty field is null whatever the marker. One that no text equals keeps "" from being so.
+        # An empty field is null under any marker. Under one that no text equals, "" is not.
         nullValue=uuid.uuid4().hex,
     ).csv(path, schema)
 

@@ -1,8 +1,8 @@
 """Reading huge CSV files in parallel, although quoted fields may hold line breaks.
 
 Spark's ``multiLine`` option gives each file to a single task. Here a file is read as blocks of
-lines instead. A first scan learns which blocks start inside a quoted field; a second one joins the
-lines of each record. No task handles more than about one block.
+lines instead. A first scan learns which blocks start inside a quoted field. Then each task joins
+the lines of its own records, and only the lines at such a seam between blocks are shuffled.
 """
 
 import csv
@@ -10,7 +10,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch
@@ -44,30 +47,29 @@ def column_names(header: str) -> list[str]:
 def open_csv(spark: SparkSession, path: str) -> Iterator[CsvRecords]:
     """Open a UTF-8 CSV file, or a folder of files that start with the same header line.
 
-    Lines may end in LF or CRLF. The records can only be used until the block ends.
+    Lines may end in LF or CRLF. The records can only be used inside the ``with`` statement.
     """
     with _fixed_blocks(spark):
         lines = _lines(spark, path)
-        blocks = checkpointed(_describe_blocks(lines))
-        headers = blocks.select("header").dropna().distinct().take(2)
-        if len(headers) > 1:
+        blocks = checkpointed(_link_blocks(_describe_blocks(lines)))
+        header, other_header, spans_lines, spans_blocks = blocks.agg(
+            F.min("header"), F.max("header"), F.max("has_openers"), F.max("ends_inside")
+        ).first()
+        if header != other_header:
             raise SchemaMismatch(f"the files in {path} have different headers")
-        placed = _place_lines(lines, blocks)
-        if blocks.where("has_open_quote").isEmpty():
-            records = placed.select("position", "text")
-        else:
+        records = placed = _place_lines(lines, blocks)
+        if spans_blocks:
+            seams = placed.where("at_seam").repartition("owner").sortWithinPartitions("position")
+            placed = placed.where(~F.col("at_seam")).union(seams)
+        if spans_lines:
             records = _join_continued_lines(placed)
-        yield CsvRecords(
-            headers[0].header if headers else None,
-            records.select(
-                F.col("position").alias("record_no"), _without_cr(F.col("text")).alias("csv_text")
-            ),
-        )
+        texts = records.select("position", _without_cr(F.col("text")))
+        yield CsvRecords(header, texts.toDF("record_no", "csv_text"))
 
 
 @contextmanager
 def _fixed_blocks(spark: SparkSession) -> Iterator[None]:
-    """Make both scans cut the files alike. By default the cuts move when executors come and go."""
+    """Make all scans cut the files alike. By default the cuts move when executors come and go."""
     if spark.conf.get(_MIN_BLOCKS_SETTING, None) is not None:
         yield
         return
@@ -79,105 +81,109 @@ def _fixed_blocks(spark: SparkSession) -> Iterator[None]:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it starts outside (``opens``) or inside."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_block_length").alias("block_length"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("opens"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=True).alias("stays"),
     )
 
 
+def _quote_flags() -> dict[str, Column]:
+    """Whether a line ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
+    return {
+        "opens": ends_in_quotes(F.col("text"), starts_in_quotes=False),
+        "stays": ends_in_quotes(F.col("text"), starts_in_quotes=True),
+    }
+
+
 def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: its number, and which earlier block owns the record that it starts in."""
+    """One row per block, with ``opens`` and ``stays`` for the block as a whole."""
     line, opens, stays = F.col("line"), F.col("opens"), F.col("stays")
-    at_file_start = F.col("block_start") == 0
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.min(line).alias("first_line"),
-        _without_cr(F.min_by("text", F.when(at_file_start, line))).alias("header"),
-        F.min(F.when(~stays, line)).alias("first_closing_line"),
-        F.max(F.when(~opens & ~stays, line)).alias("last_sure_end"),
-        F.sort_array(F.collect_list(F.when(opens, F.struct(line, stays)))).alias("openers"),
+    blocks = (
+        lines.withColumns(_quote_flags())
+        .groupBy(*_BLOCK)
+        .agg(
+            F.min(line).alias("first_line"),
+            F.max(line).alias("last_line"),
+            F.min(F.when(~stays, line)).alias("first_closing_line"),
+            F.max(F.when(~opens & ~stays, line).otherwise(-1)).alias("last_sure_end"),
+            F.sort_array(F.collect_list(F.when(opens, F.struct(line, stays)))).alias("openers"),
+            _without_cr(F.min_by("text", F.when(F.col("block_start") == 0, line))).alias("header"),
+        )
     )
 
     def ends_inside(starts_inside: bool) -> Column:
         # After the last line that ends a record either way, only opening lines change the state.
-        deciding = F.filter("openers", lambda o: o.line > F.coalesce("last_sure_end", F.lit(-1)))
-        start = F.isnull("last_sure_end") & F.lit(starts_inside)
+        deciding = F.filter("openers", lambda opener: opener.line > F.col("last_sure_end"))
+        start = (F.col("last_sure_end") < 0) & starts_inside
         return F.aggregate(deciding, start, lambda inside, opener: ~inside | opener.stays)
 
-    in_file = Window.partitionBy("file").orderBy("block_start")
-    numbered = blocks.withColumns(
-        {
-            "opens": ends_inside(False),
-            "stays": ends_inside(True),
-            "has_open_quote": F.size("openers") > 0,
-        }
-    ).drop("openers")
-    numbered = numbered.withColumn(
-        "block_no", F.row_number().over(Window.orderBy("file", "block_start")).cast("bigint")
-    )
-    starts_a_record = ~F.col("continues") | F.isnotnull("first_closing_line")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    return _mark_continuations(numbered, in_file).select(
-        *_BLOCK,
-        "block_no",
-        "first_line",
-        "first_closing_line",
-        "header",
-        "has_open_quote",
-        F.when(F.col("continues"), F.max(F.when(starts_a_record, F.col("block_no"))).over(earlier))
-        .alias("continued_block"),
+    flags = {"opens": ends_inside(False), "stays": ends_inside(True)}
+    return blocks.withColumns(flags | {"has_openers": F.size("openers") > 0}).drop("openers")
+
+
+def _link_blocks(blocks: DataFrame) -> DataFrame:
+    """Number the blocks, and find which of them start or end inside a quoted field.
+
+    A block either keeps that state, flips it, or sets it regardless. So the state is the last one
+    that was set, changed by the flips since.
+    """
+    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
+    starts_inside, block_no = F.col("starts_inside"), F.col("block_no")
+    in_order = Window.orderBy("file", "block_start")
+    earlier = in_order.partitionBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    last_set = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(earlier)
+    starts_a_record = ~starts_inside | F.isnotnull("first_closing_line")
+    return (
+        blocks.withColumn("block_no", F.row_number().over(in_order).cast("bigint"))
+        .withColumn("flipped", F.bit_xor((opens & ~stays).cast("int")).over(earlier).eqNullSafe(1))
+        .withColumn("starts_inside", last_set.eqNullSafe(True) != flipped)
+        .withColumn("ends_inside", F.when(starts_inside, stays).otherwise(opens))
+        .withColumn("ends_file", ~F.lead("file").over(in_order).eqNullSafe(F.col("file")))
+        .withColumn("earlier_owner", F.max(F.when(starts_a_record, block_no)).over(earlier))
     )
 
 
 def _place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Drop the headers; give each line its ``position`` and the block that its record starts in."""
+    """Drop the headers, and give each line its ``position`` and ``owner``, its record's block."""
     line = F.col("line")
-    block_no = F.coalesce("block_no", F.raise_error(F.lit("the CSV source changed while read")))
-    before_first_end = F.isnull("first_closing_line") | (line <= F.col("first_closing_line"))
-    is_header = (F.col("block_start") == 0) & line.eqNullSafe(F.col("first_line"))
+    in_head = F.col("starts_inside") & (line <= F.coalesce("first_closing_line", "last_line"))
+    in_tail = F.col("ends_inside") & (line > F.col("last_sure_end"))
+    first_line = F.coalesce("first_line", F.raise_error(F.lit("the CSV blocks have moved")))
     # One short row per block of input bounds this broadcast.
-    placed = lines.join(F.broadcast(blocks.drop("header")), _BLOCK, "left")
-    return placed.where(~is_header).select(
-        F.coalesce(F.when(before_first_end, F.col("continued_block")), block_no).alias("owner"),
-        (F.shiftleft(block_no, _LINE_BITS) + line - F.col("first_line")).alias("position"),
+    placed = lines.join(F.broadcast(blocks), _BLOCK, "left")
+    return placed.where((line != first_line) | (F.col("block_start") > 0)).select(
+        (F.shiftleft("block_no", _LINE_BITS) + line - first_line).alias("position"),
         "text",
-        "opens",
-        "stays",
+        F.when(in_head, F.col("earlier_owner")).otherwise(F.col("block_no")).alias("owner"),
+        (in_head | in_tail).alias("at_seam"),
+        (F.col("ends_file") & (line == F.col("last_line"))).alias("ends_file"),
     )
 
 
-def _join_continued_lines(placed: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy("owner").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    record_start = F.max(F.when(~F.col("continues"), F.col("position"))).over(so_far)
-    pieces = F.sort_array(F.collect_list(F.struct("position", "text")))
-    return (
-        _mark_continuations(placed, in_block)
-        .withColumn("record_start", record_start)
-        .groupBy("owner", "record_start")
-        .agg(F.array_join(pieces.getField("text"), "\n").alias("text"))
-        .select(F.col("record_start").alias("position"), "text")
-    )
-
-
-def _mark_continuations(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``continues``: whether a step (a line or a block) starts inside a quoted field.
-
-    A step either keeps the state, flips it, or sets it regardless. So the state is the last one
-    that was set, changed by the flips since.
-    """
-    opens, stays = F.col("opens"), F.col("stays")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.bit_xor((opens & ~stays).cast("int")).over(earlier)
-    flipped = steps.withColumn("_flipped", flips.eqNullSafe(1))
-    last_set = F.last(F.when(opens == stays, opens != F.col("_flipped")), True).over(earlier)
-    continues = F.coalesce(last_set, F.lit(False)) != F.col("_flipped")
-    return flipped.withColumn("continues", continues).drop("_flipped")
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, which must follow each other within one task."""
+
+    # Defined here so that it travels to the executors by value, without this package.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for arrived in batches:
+            batch = pa.concat_batches([*unfinished, arrived])
+            opens, stays = np.asarray(batch["opens"]), np.asarray(batch["stays"])
+            flipped = np.logical_xor.accumulate(opens & ~stays)
+            last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), -1))
+            inside = ((last_set >= 0) & (opens ^ flipped)[last_set]) ^ flipped
+            bounds = np.append(0, np.flatnonzero(~inside) + 1)
+            pieces = pa.LargeListArray.from_arrays(bounds, batch["text"])
+            texts = pc.binary_join(pieces, pa.scalar("\n", batch["text"].type))
+            yield pa.record_batch({"position": batch["position"].take(bounds[:-1]), "text": texts})
+            unfinished = [batch.slice(bounds[-1])]
+
+    # The end of a file closes a quote that was left open.
+    flags = [(flag & ~F.col("ends_file")).alias(name) for name, flag in _quote_flags().items()]
+    return lines.select("position", "text", *flags).mapInArrow(join, "position bigint, text string")
 
 
 def _without_cr(text: Column) -> Column:

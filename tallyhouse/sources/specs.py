@@ -12,7 +12,8 @@ class TableSpec:
 
     With ``enforced``, every write is checked against the key and the column types, and refused
     whole if it breaks them. That is needless where the key is unique by construction.
-    ``partition_by`` names a date or integer column whose values are stored separately.
+    ``partition_by`` names a date or integer column whose values are stored separately. If those
+    are ``coarse``, so that a write touches only a few, rows are written without a shuffle.
     """
 
     name: str
@@ -20,6 +21,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     enforced: bool = False
     partition_by: str | None = None
+    coarse: bool = False
 
     def __post_init__(self):
         if self.enforced and not self.key:

@@ -52,7 +52,7 @@ class Store:
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Compute ``rows`` once into files that are removed when the block ends, however it ends."""
+        """Compute ``rows`` once into files that are removed afterwards, even after an error."""
         folder = self.staging.new_child("rows-")
         try:
             yield materialized(rows, folder)

@@ -74,6 +74,17 @@ class Table:
         """The rows of some partitions, without listing the files of the others."""
         return self._scan(self._split(self._current().folders, values)[0])
 
+    def read_near(self, ids: DataFrame) -> DataFrame:
+        """The rows within the range of ``ids``, a single column that the table has too.
+
+        Where ids grow over time, this lets Parquet's statistics skip older files before a join.
+        """
+        if not self._current().folders:
+            return self.read()
+        (column,) = ids.columns
+        lowest, highest = ids.agg(F.min(column), F.max(column)).first()
+        return self.read().where(F.col(column).between(lowest, highest))
+
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change brought."""
         return self._scan(self._current().last_write)
@@ -83,6 +94,10 @@ class Table:
         values = rows.select(self.spec.partition_by).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
+    def last_written_partitions(self) -> list[str | None]:
+        """The partitions to which the latest change brought rows."""
+        return [_partition_value(name) for name in self._current().last_write]
+
     def create(self, if_absent: bool = False) -> None:
         """Create the table without rows."""
         if not self.exists:
@@ -117,21 +132,30 @@ class Table:
         """Add rows whose columns stand in the table's order, whatever they are called."""
         self.append(rows.toDF(*self.spec.schema.names))
 
-    def insert_values(self, values: Sequence[tuple], foreign_keys: Sequence[ForeignKey] = ()) -> None:
+    def insert_values(
+        self, values: Sequence[tuple], foreign_keys: Sequence[ForeignKey] = ()
+    ) -> None:
         """Add a few literal rows, such as seed data."""
         rows = self._folder.spark.createDataFrame(values, self.spec.schema)
         self.append(rows.coalesce(1), foreign_keys=foreign_keys)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Sequence, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        values: Sequence,
+        notes: Mapping | None = None,
+        append_others: bool = False,
     ) -> None:
-        """Replace the named partitions and touch no other. One that gets no rows is removed."""
+        """Replace the named partitions and rewrite no other. One that gets no rows is removed.
+
+        Rows of other partitions are an error, unless ``append_others`` lets them be added.
+        """
         kept = self._split(self._current().folders, values)[1]
-        self._change(rows, kept, self._notes_with(notes), only_into=values)
+        self._change(rows, kept, self._notes_with(notes), (), None if append_others else values)
 
     def compact(self) -> None:
         """Rewrite the table's rows, so that many small appends become a few large files."""
-        self.replace(self.read())
+        self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition_by])))
 
     def drop(self, if_exists: bool = False) -> None:
         """Remove the table, and those of its files that this process wrote."""
@@ -176,17 +200,18 @@ class Table:
         except BaseException:
             draft.discard()
             raise
-        self._publish(columns=self._columns, folders=kept + written, last_write=written, notes=notes)
+        self._publish(
+            columns=self._columns, folders=kept + written, last_write=written, notes=notes
+        )
         if not written:
             draft.discard()
 
     def _stage(self, rows: DataFrame, draft: Location) -> list[str]:
         column = self.spec.partition_by
-        if column is None:
-            rows.write.parquet(draft.uri)
-        else:
-            # Rebalancing gathers small partitions into few files and spreads a huge one over many.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(draft.uri)
+        if column is not None and not self.spec.coarse:
+            # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
+            rows = rows.hint("rebalance", column)
+        rows.write.parquet(draft.uri, partitionBy=column)
         return self._folders_of(draft)
 
     def _publish(self, **state) -> None:
@@ -222,9 +247,9 @@ class Table:
 
     def _split(self, folders: Sequence[str], values: Iterable) -> tuple[list[str], list[str]]:
         """The folders that hold these partition values, and the other folders."""
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
-        inside = [name for name in folders if name.rpartition("=")[2] in wanted]
-        outside = [name for name in folders if name.rpartition("=")[2] not in wanted]
+        wanted = {None if value is None else str(value) for value in values}
+        inside = [name for name in folders if _partition_value(name) in wanted]
+        outside = [name for name in folders if _partition_value(name) not in wanted]
         return inside, outside
 
     def _folders_of(self, write: Location) -> list[str]:
@@ -244,3 +269,8 @@ class Table:
 
     def _version_file(self, number: int) -> Location:
         return self._folder / f"_versions/{number:010d}.json"
+
+
+def _partition_value(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value

@@ -14,6 +14,7 @@ SEEN_POSTINGS = TableSpec(
     "seen_postings",
     "trans_id bigint, account_id bigint, amount decimal(18,2), trans_date date, trans_month date",
     partition_by="trans_month",
+    coarse=True,
 )
 LIVE_ACCOUNT_SUMMARY = TableSpec(
     "live_account_summary",

@@ -16,6 +16,7 @@ PRODUCT_WINDOWS = TableSpec(
     "run_date date, product_id bigint, sale_count bigint, total_quantity bigint, run_month date",
     key=("run_month", "run_date", "product_id"),
     partition_by="run_month",
+    coarse=True,
 )
 
 

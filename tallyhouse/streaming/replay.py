@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.locations import Location
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch, start
 
@@ -23,13 +24,8 @@ def replay(
     checkpoint, takes the new files in and stops, as it would under a scheduler. A replay that was
     interrupted goes on where it stopped, and one that has finished changes nothing.
     """
-    folder = store.root / "replays" / name
-    inbox, waiting = folder / "inbox", folder / "waiting"
-    if not waiting.exists():
-        draft = folder.new_child("draft-")
-        parts = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
-        parts.write.partitionBy("delivery").parquet(draft.uri)
-        draft.move_to(waiting)
+    copy = _divided_copy(rows, order_by, deliveries, store.root / "replays" / name)
+    inbox = copy / "inbox"
 
     def take_in_inbox() -> None:
         stream = rows.sparkSession.readStream.schema(rows.schema).parquet((inbox / "*").uri)
@@ -37,10 +33,24 @@ def replay(
 
     if inbox.exists():
         take_in_inbox()
-    numbers = sorted(int(part.name.partition("=")[2]) for part in waiting.children("delivery=*"))
-    for number in numbers:
-        (waiting / f"delivery={number}").move_to(inbox / str(number))
+    waiting = {int(part.name.partition("=")[2]): part for part in copy.children("delivery=*")}
+    for number in sorted(waiting):
+        waiting[number].move_to(inbox / str(number))
         take_in_inbox()
+    for taken in inbox.children():
+        taken.discard()
+
+
+def _divided_copy(rows: DataFrame, order_by: str, deliveries: int, folder: Location) -> Location:
+    """The rows with one subfolder per delivery; written unless an earlier attempt finished that."""
+    for copy in folder.children("copy-*"):
+        if (copy / "complete").exists():
+            return copy
+    copy = folder.new_child("copy-")
+    parts = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
+    parts.write.partitionBy("delivery").parquet(copy.uri)
+    (copy / "complete").write_text("")
+    return copy
 
 
 def _delivery_number(rows: DataFrame, order_by: str, deliveries: int) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_late, month_start
-from tallyhouse.operators.joins import within_id_range
 from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.visits.lines import BAD_VISIT_LINES, parse_visit_lines
@@ -27,6 +26,7 @@ INGESTED_STORE_DAYS = TableSpec(
     f"{LATEST_STORE_DAY.columns}, visit_month date",
     key=("visit_month", "store_id", "visit_date"),
     partition_by="visit_month",
+    coarse=True,
 )
 INGESTED_VISITS = TableSpec("ingested_visits", DAILY_VISITS.columns, key=("visit_id",))
 UNINGESTED_LINES = replace(BAD_VISIT_LINES, name="uningested_visit_lines")
@@ -49,7 +49,7 @@ def take_visit_lines(batch: Batch) -> None:
     with batch.store.staged(lines) as parsed:
         batch.append_to(UNINGESTED_LINES, parsed.where(F.isnotnull("cause")))
         good = parsed.where(F.isnull("cause"))
-        known = within_id_range(batch.store.ensure(INGESTED_VISITS).read(), good.select("visit_id"))
+        known = batch.store.ensure(INGESTED_VISITS).read_near(good.select("visit_id"))
         firsts = first_per_group(good, ["visit_id"], [F.asc("line_no")])
         visits = batch.append_to(INGESTED_VISITS, firsts.join(known, "visit_id", "left_anti"))
     days = store_day_totals(visits.read_last_write())

@@ -19,7 +19,7 @@ EDGE_DAYS = [
 ]
 NAMES = [
     *(None, "", " ", "Ann", "ann", "Ann ", "\\N", "a,b", 'say "hi"', '"', '""', "back\\"),
-    *("two\nlines", "cr\rlf\r\n", "é", "é", "～", "\U0001f600", "#x", "x" * 5000),
+    *("two\nlines", "cr\rlf\r\n", "é", "e\u0301", "\uff5e", "\U0001f600", "#x", "x" * 5000),
 ]
 AMOUNTS = [None, *map(money, ("0", "0.01", "-0.01", "10.55", "-7", "9999999999999999.99"))]
 DATE_TEXTS = [

@@ -22,7 +22,7 @@ def test_the_csv_hand_over_reports_the_null_account_and_refuses_a_second_load(
     data_dir = write_inputs(tmp_path / "in", account_trans=POSTINGS)
     loaded = accounts.account_summary_via_csv(spark, data_dir, store.root.uri)
     assert rows(loaded) == [(1, 2, money("10.55")), (2, 1, None)]
-    assert rows(store.journal.read().select("status", "cause")) == [("refused", "repeated account_id")]
+    assert [entry.cause for entry in store.journal.read().collect()] == ["repeated account_id"]
     assert "rejected 1 postings without an account, totalling 3.00" in caplog.text
     exported = b"".join(file.read_bytes() for file in Path(store.root.uri).rglob("*.csv"))
     assert sorted(exported.split(b"\n")) == [b"", b",1,3.00", b"1,2,10.55", b"2,1,"]

@@ -58,6 +58,8 @@ def test_records_are_whole_and_in_order_wherever_blocks_are_cut(
 ):
     setting("spark.sql.files.maxPartitionBytes", block_bytes)
     setting("spark.sql.files.openCostInBytes", 0)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    setting("spark.sql.execution.arrow.maxBytesPerBatch", 100)
     parts = [random_records(seed, count) for seed, count in [(1, 2), (2, 120), (3, 0), (4, 30)]]
     for number, records in enumerate(parts):
         text = "".join(line + line_end for line in ["a,b", *records])
@@ -77,6 +79,24 @@ def test_one_file_is_read_by_many_tasks_and_unshuffled_if_no_record_spans_lines(
         assert "hashpartitioning" not in plan_of(source.records)
 
 
+def test_a_quote_left_open_ends_with_its_file(spark, setting, tmp_path):
+    setting("spark.sql.files.minPartitionNum", 1)
+    (tmp_path / "1.csv").write_text('a\n"left open\nto the end\n')
+    (tmp_path / "2.csv").write_text("a\nnext\n")
+    assert read_records(spark, tmp_path) == ("a", ['"left open\nto the end', "next"])
+
+
+def test_blocks_that_move_between_scans_fail_the_job_instead_of_losing_lines(
+    spark, setting, tmp_path
+):
+    (tmp_path / "a.csv").write_text("a\n" + '"one\nrecord"\n' * 100)
+    setting("spark.sql.files.maxPartitionBytes", 200)
+    with open_csv(spark, str(tmp_path)) as source:
+        setting("spark.sql.files.maxPartitionBytes", 300)
+        with pytest.raises(Exception, match="blocks have moved"):
+            source.records.count()
+
+
 def test_files_with_different_headers_are_rejected(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n1,2\n")

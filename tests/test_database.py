@@ -48,7 +48,7 @@ def totals(*values: tuple):
 
 
 @pytest.mark.parametrize("connections", [1, 3, 20])
-def test_an_extract_holds_every_row_once_however_many_readers_share_it(ledger, tmp_path, connections):
+def test_an_extract_holds_every_row_once_for_any_number_of_readers(ledger, tmp_path, connections):
     source = replace(ledger, connections=connections)
     copy = transfer.extract_table(source, "postings", "trans_id", str(tmp_path / "copy"))
     assert copy.dtypes == frame(LEDGER_COLUMNS, []).dtypes
@@ -64,7 +64,8 @@ def test_a_table_without_a_range_to_split_is_still_read(database, values):
 def test_a_transfer_replaces_whatever_the_target_held(ledger, database, caplog):
     database.append(frame("stale int", [(1,)]), "account_summary")
     for _ in range(2):
-        assert rows(transfer.transfer_account_summary(ledger, database, "postings")) == ACCOUNT_TOTALS
+        summary = transfer.transfer_account_summary(ledger, database, "postings")
+        assert rows(summary) == ACCOUNT_TOTALS
     assert table_names(database) == {"account_summary"}
     assert "rejected 2 postings without an account, totalling 4.00" in caplog.text
 

@@ -71,7 +71,8 @@ def test_integers_are_parsed_strictly(spark, setting, ansi):
 
 
 def test_dates_are_parsed_strictly(spark):
-    expected = {text: date.fromisoformat(text) for text in ("0001-01-01", "1582-10-10", "2024-02-29")}
-    expected |= dict.fromkeys(["0000-01-01", "2023-02-29", "2023-04", "2023-4-1", "2023-04-01\n", ""])
+    real = ["0001-01-01", "1582-10-10", "2024-02-29"]
+    unreal = ["0000-01-01", "2023-02-29", "2023-04", "2023-4-1", "2023-04-01\n", ""]
+    expected = {text: date.fromisoformat(text) for text in real} | dict.fromkeys(unreal)
     texts = frame("text string", [(text,) for text in expected])
     assert dict(texts.select("text", parse_date(F.col("text"))).collect()) == expected

@@ -32,9 +32,9 @@ def results(request, spark, folders):
         result = JOBS[name](spark, folders[inputs])
         return result.dtypes, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
     threads = ThreadPoolExecutor(4)
-    yield {(case["name"], case["inputs"]): threads.submit(run, **case) for case in selected}
+    yield {(case["name"], case["inputs"]): threads.submit(run, **case) for case in cases}
     threads.shutdown(cancel_futures=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.claims import losing_claimants
 from tallyhouse.operators.clustering import cluster
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, look_up
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import most_frequent, rank_all, top_per_group, value_counts
 from tallyhouse.operators.sketches import frequent_values, percentiles
@@ -59,7 +59,7 @@ def test_ranks_and_running_totals_hold_across_slices(spark, slices):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, setting, how):
-    setting(BROADCAST_LIMIT_SETTING, 10)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     keys = [1] * 700 + [None] * 300 + list(range(1000))
     facts = frame("k bigint, v int", [(key, 0) for key in keys]).repartition(6)
     lookup = frame("k bigint, name string", [(1, "a"), (1, "b"), (2, None), (None, "c"), (-1, "d")])
@@ -71,7 +71,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_spreads_hot_keys(s
     lookup = frame("k bigint, name string", [(100, "x" * 1000)])
     assert "SortMergeJoin" not in plan_of(look_up(facts, lookup, "k"))
 
-    setting(BROADCAST_LIMIT_SETTING, 1000)
+    setting("spark.sql.autoBroadcastJoinThreshold", 250)
     setting("spark.sql.adaptive.enabled", False)
     salted = look_up(facts, lookup, "k")
     assert "SortMergeJoin" in plan_of(salted)

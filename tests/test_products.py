@@ -8,7 +8,6 @@ import pytest
 
 from tallyhouse.errors import Refused, TableExists
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.plans import products
 from tallyhouse.plans.products import daily_totals, inserts, replay, tables
 from tallyhouse.plans.products.summary import add_product_run
@@ -103,7 +102,9 @@ def run_one_by_one(sold: list[tuple], days: range) -> tuple[list[tuple], set[dat
 @pytest.mark.parametrize("seed", range(3))
 def test_a_replay_refuses_the_runs_that_would_be_refused_one_by_one(store, catalogue, seed):
     draw = random.Random(seed)
-    sold = [(draw.randint(1, 3), draw.randint(-4, 6) * 2**28, draw.randint(1, 28)) for _ in range(50)]
+    sold = [
+        (draw.randint(1, 3), draw.randint(-4, 6) * 2**28, draw.randint(1, 28)) for _ in range(50)
+    ]
     sold += [(None, 1, 5), (99, 1, 17), (3, None, 30)]
     expected, expected_refusals = run_one_by_one(sold, range(2, 31))
     runs = DateRange(april(2), april(30))
@@ -200,7 +201,7 @@ def test_batches_commit_as_they_would_one_by_one(
     data_dir = larger_sample_dir
     if inputs != "sample":
         data_dir = write_inputs(tmp_path / "in", **awkward_inputs(seed=2))
-        setting(BROADCAST_LIMIT_SETTING, 0)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
     outcomes, stored = commit_one_by_one(data_dir)
     assert {status for _, status, *_ in outcomes} == {"invalid", "conflict", "committed"}
     assert rows(products.sale_batches_commit(spark, data_dir, store.root.uri)) == outcomes

@@ -91,6 +91,10 @@ def test_no_row_of_a_file_with_a_bad_line_is_stored(store):
     ]
 
 
+def absolute_error(forecasts: list[tuple]) -> float:
+    return sum(abs(forecast - actual) for *_, actual, forecast in forecasts)
+
+
 def test_the_forecast_beats_weekday_means_on_held_out_days(spark, larger_sample_dir):
     baseline = f"""
         SELECT store_id, visit_date, visitors, coalesce(
@@ -104,19 +108,18 @@ def test_the_forecast_beats_weekday_means_on_held_out_days(spark, larger_sample_
     expected = rows(run_sql(larger_sample_dir, baseline).fetchall())
     found = rows(visits.store_visitors_forecast(spark, larger_sample_dir))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
-    errors = [sum(abs(guess - actual) for *_, actual, guess in table) for table in (found, expected)]
-    assert errors[0] < errors[1]
+    assert absolute_error(found) < absolute_error(expected)
 
 
 def test_the_forecast_does_not_look_at_the_days_that_it_predicts(spark, tmp_path):
-    def forecasts(later_count: int) -> list[tuple]:
+    def forecasts(later: int) -> list[tuple]:
         falling = [
-            (1, day, 3 * (LAST_LEARNING_DAY - day).days if day <= LAST_LEARNING_DAY else later_count)
+            (1, day, 3 * (LAST_LEARNING_DAY - day).days if day <= LAST_LEARNING_DAY else later)
             for day in REPORTING_PERIOD
         ]
         last_day = REPORTING_PERIOD.last
-        sparse = [(2, april(1), 9), (2, last_day, later_count), (3, last_day, later_count)]
-        data_dir = write_inputs(tmp_path / str(later_count), daily_visits=readings(*falling, *sparse))
+        sparse = [(2, april(1), 9), (2, last_day, later), (3, last_day, later)]
+        data_dir = write_inputs(tmp_path / str(later), daily_visits=readings(*falling, *sparse))
         return rows(visits.store_visitors_forecast(spark, data_dir).drop("actual"))
 
     found = forecasts(0)
