@@ -1,9 +1,14 @@
 """Transactions of sales reps, totalled by rep, region and country."""
 
-from tallyhouse.plans.sales.audits import reps_missing_from_report, sales_join_losses
+from tallyhouse.plans.sales.audits import (
+    reps_missing_from_report,
+    sales_join_losses,
+    sales_null_totals_audit,
+)
 from tallyhouse.plans.sales.reports import (
     country_sales_rollup,
     rep_totals_create_if_absent,
+    reps_with_country,
     sale_amount_quantiles_approx,
     sales_rep_report,
     top_reps_per_country,
@@ -21,8 +26,10 @@ __all__ = [
     "country_sales_rollup",
     "rep_totals_create_if_absent",
     "reps_missing_from_report",
+    "reps_with_country",
     "sale_amount_quantiles_approx",
     "sales_join_losses",
+    "sales_null_totals_audit",
     "sales_rep_report",
     "sales_summary_catch_up",
     "sales_summary_daily",

@@ -1,11 +1,13 @@
-"""What matching transactions to reps and regions silently drops or multiplies."""
+"""What the sales summaries silently drop, multiply or turn to null."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import DateRange, month_start
 from tallyhouse.functions.measures import money_total, sum_or_zero
+from tallyhouse.plans.defaults import REPORTING_PERIOD
 from tallyhouse.plans.sales.matching import SalesTeam
+from tallyhouse.plans.sales.summary import deltas_as_run
 from tallyhouse.sources.inputs import read_input
 
 
@@ -54,3 +56,21 @@ def reps_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, ["transaction_rows", "unreported_amount"])
         .where(~F.col("has_region") | (F.col("transaction_rows") == 0))
     )
+
+
+def sales_null_totals_audit(
+    spark: SparkSession, data_dir: str, runs: DateRange = REPORTING_PERIOD
+) -> DataFrame:
+    """The reps whose running total a run without amounts made null, and the amount so hidden."""
+    null_run = F.when(F.isnull("total_amount"), F.col("run_date"))
+    reps = (
+        deltas_as_run(read_input(spark, data_dir, "rep_transactions"), runs)
+        .groupBy("sales_rep_id")
+        .agg(
+            F.min(null_run).alias("null_since"),
+            F.count(null_run).alias("null_runs"),
+            money_total(sum_or_zero("total_amount")).alias("hidden_amount"),
+        )
+    )
+    in_summary = SalesTeam.read(spark, data_dir).region_matches()
+    return reps.where(F.col("null_runs") > 0).join(in_summary, "sales_rep_id", "left_semi")

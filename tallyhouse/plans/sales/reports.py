@@ -55,6 +55,11 @@ def create_rep_report(store: Store, transactions: DataFrame, team: SalesTeam) ->
             report.create_as(team.pairs().join(totals, "sales_rep_id"))
 
 
+def reps_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rep directory behind the reports: each rep row with the name of its region."""
+    return SalesTeam.read(spark, data_dir).pairs()
+
+
 def sales_rep_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

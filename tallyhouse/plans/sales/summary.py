@@ -49,6 +49,16 @@ def run_totals(
     return sales_totals(transactions.where(window.holds("transaction_date")), team)
 
 
+def deltas_as_run(transactions: DataFrame, runs: DateRange) -> DataFrame:
+    """Each rep's totals in every ``run_date``, from the rows that had arrived by then."""
+    return (
+        with_run_dates(transactions, "transaction_date", runs)
+        .where(F.col("arrived_at").cast("date") <= F.col("run_date"))
+        .groupBy("sales_rep_id", "run_date")
+        .agg(*sales_measures())
+    )
+
+
 def add_sales_run(
     summary: Table,
     transactions: DataFrame,
@@ -117,13 +127,7 @@ def sales_summary_replay(
     runs: DateRange = REPORTING_PERIOD,
 ) -> DataFrame:
     """Rebuild the sales summary as daily runs left it, each seeing only what had arrived."""
-    transactions = read_input(spark, data_dir, "rep_transactions")
-    deltas = (
-        with_run_dates(transactions, "transaction_date", runs)
-        .where(F.col("arrived_at").cast("date") <= F.col("run_date"))
-        .groupBy("sales_rep_id", "run_date")
-        .agg(*sales_measures())
-    )
+    deltas = deltas_as_run(read_input(spark, data_dir, "rep_transactions"), runs)
     per_rep = fold_totals(deltas.drop("run_date"), ["sales_rep_id"])
     summary = Store(spark, output_dir).table(SALES_SUMMARY)
     summary.rebuild(weighted(per_rep, SalesTeam.read(spark, data_dir).region_matches()))

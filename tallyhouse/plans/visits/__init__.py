@@ -1,6 +1,6 @@
 """Readings of the door counters in stores."""
 
-from tallyhouse.plans.visits.lines import visit_files_load, visit_lines_conform
+from tallyhouse.plans.visits.lines import resent_visit_files, visit_files_load, visit_lines_conform
 from tallyhouse.plans.visits.models import store_visitors_forecast, store_weekday_clusters
 from tallyhouse.plans.visits.reports import store_reporting_gaps, store_weekly_visits
 from tallyhouse.plans.visits.summary import (
@@ -10,6 +10,7 @@ from tallyhouse.plans.visits.summary import (
 )
 
 __all__ = [
+    "resent_visit_files",
     "store_reporting_gaps",
     "store_visitors_forecast",
     "store_visits_replay",

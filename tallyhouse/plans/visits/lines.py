@@ -8,7 +8,7 @@ from tallyhouse.functions.casts import parse_date, parse_integer
 from tallyhouse.functions.csv_text import computed_once, field_at, raw_fields
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.visits.summary import DAILY_VISITS
-from tallyhouse.session import checkpointed
+from tallyhouse.session import checkpointed, materialized
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -98,3 +98,32 @@ def visit_files_load(
 ) -> DataFrame:
     """Bulk-load CSV files of visits, each file whole or not at all."""
     return load_visit_files(Store(spark, output_dir), read_input(spark, data_dir, "visit_lines"))
+
+
+def resent_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier one under another name, and would be loaded twice.
+
+    Files are equal if they hold the same lines, in any order. They are compared by the sums of
+    their lines' digests, which no task needs a whole file to compute.
+    """
+    digest = F.md5("csv_text")
+    halves = [F.conv(digest.substr(start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17)]
+    files = materialized(
+        read_input(spark, data_dir, "visit_lines")
+        .groupBy("file_name")
+        .agg(
+            F.concat_ws(" ", *map(F.sum, halves)).alias("contents"),
+            F.count("*").alias("line_count"),
+            F.min("line_no").alias("first_line_no"),
+        )
+    )
+    originals = (
+        files.groupBy("contents")
+        .agg(F.min_by("file_name", "first_line_no").alias("original"), F.count("*").alias("files"))
+        .where(F.col("files") > 1)
+    )
+    return (
+        look_up(files, originals, "contents", "inner")
+        .where(F.col("file_name") != F.col("original"))
+        .select("file_name", "original", "line_count")
+    )

@@ -21,6 +21,8 @@ CLUSTER_PROFILES = TableSpec(
 # Higher and negative readings come from faulty counters.
 MAX_PLAUSIBLE_COUNT = 100_000
 
+# A day is learnt as at most this many times its weekday's median, so one spike moves little.
+_SPIKE_LIMIT = 2.0
 # A trend is ignored until it is this many standard errors from zero, and fades in beyond that.
 _TREND_EVIDENCE = 2.0
 # The days that a store must have learnt from before a trend is fitted at all.
@@ -46,8 +48,12 @@ def with_forecast(days: DataFrame, learning: Column) -> DataFrame:
     """
     store = Window.partitionBy("store_id")
     weekday = Window.partitionBy("store_id", F.weekday("visit_date"))
-    time, learnt = F.unix_date("visit_date"), F.when(learning, F.col("visitors"))
-    centred = days.repartition("store_id").withColumns(
+    ceiling = _SPIKE_LIMIT * F.median(F.when(learning, F.col("visitors"))).over(weekday)
+    tamed = days.repartition("store_id").withColumn(
+        "learnt", F.when(learning, F.least("visitors", ceiling))
+    )
+    time, learnt = F.unix_date("visit_date"), F.col("learnt")
+    centred = tamed.withColumns(
         {
             "level": F.avg(learnt).over(weekday),
             "age": time - F.avg(F.when(learning, time)).over(weekday),

@@ -32,15 +32,16 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def count(self, pattern: str) -> int:
-        """The number of children that match a glob pattern."""
-        return len(self._matches(pattern))
-
     def children(self, pattern: str = "*") -> list[Location]:
         """The children that match a glob pattern, in name order."""
         names = sorted(status.getPath().getName() for status in self._matches(pattern))
         return [self / name for name in names]
 
+    def last_child(self, pattern: str) -> Location | None:
+        """The last of ``children``, without fetching the names of the others."""
+        matches = self._matches(pattern)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
     def new_child(self, prefix: str) -> Location:
         """A child with a name that nothing else uses, which this process may later discard."""
         child = self / f"{prefix}{uuid.uuid4().hex}"
@@ -49,8 +50,10 @@ class Location:
 
     def discard(self) -> bool:
         """Delete this location if this process made it. Anything else is left where it is."""
-        lineage = accumulate(self.uri.split("/"), lambda parent, name: f"{parent}/{name}")
-        if _made_by_this_process.isdisjoint(lineage):
+        names = self.uri.split("/")
+        lineage = accumulate(names, lambda parent, name: f"{parent}/{name}")
+        depths = [depth for depth, uri in enumerate(lineage) if uri in _made_by_this_process]
+        if not depths or ".." in names[depths[-1] :]:
             return False
         self._file_system.delete(self._path, True)
         return True

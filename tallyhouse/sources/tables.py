@@ -48,7 +48,8 @@ class Table:
         self.spec = spec
         self._folder = folder
         self._kept_versions = kept_versions
-        self._version = self._load((folder / "_versions").count("*.json"))
+        newest = (folder / "_versions").last_child("*.json")
+        self._version = self._load(int(newest.name.removesuffix(".json")) if newest else 0)
 
     @property
     def exists(self) -> bool:
@@ -218,9 +219,9 @@ class Table:
         version = _Version(self._version.number + 1, **state)
         self._version_file(version.number).write_text(json.dumps(asdict(version)))
         self._version = version
-        expired = self._load(version.number - self._kept_versions).folders
-        for name in set(expired) - self._folders_in_use() if expired else ():
-            (self._folder / name).discard()
+        if expired := set(self._load(version.number - self._kept_versions).folders):
+            for name in expired - self._folders_in_use():
+                (self._folder / name).discard()
 
     def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         spark, schema = self._folder.spark, schema or self.spec.schema

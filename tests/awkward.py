@@ -33,7 +33,7 @@ NUMBER_TEXTS = [
 ]
 CREDIT_FIELDS = [
     *("", '""', "\\N", '"\\N"', "actor", '"actor"', "Actor", " actor", '12" reel', "é"),
-    *("é", '"a,b"', '"two\nlines"', '"\n\n"', '"""quoted"""', '""""', '"' + '"",' * 3000 + '"'),
+    *("e\u0301", '"a,b"', '"two\nlines"', '"\n\n"', '"""said"""', '""""', '"' + '"",' * 3000 + '"'),
 ]
 
 

@@ -71,7 +71,7 @@ def test_one_file_is_read_by_many_tasks_and_unshuffled_if_no_record_spans_lines(
     spark, setting, tmp_path
 ):
     setting("spark.sql.files.maxPartitionBytes", 200)
-    (tmp_path / "a.csv").write_text("﻿a,b\n" + '1,"x,y"\n' * 200 + "2,z", encoding="utf-8")
+    (tmp_path / "a.csv").write_text("\ufeffa,b\n" + '1,"x,y"\n' * 200 + "2,z", encoding="utf-8")
     with open_csv(spark, str(tmp_path / "a.csv")) as source:
         assert source.header == "a,b"
         assert source.records.count() == 201

@@ -209,6 +209,7 @@ def test_a_location_given_by_the_caller_cannot_be_discarded(spark, tmp_path):
     (folder / "mine.txt").write_text("kept")
     assert not folder.discard()
     assert not (folder / "mine.txt").discard()
+    assert not (folder.new_child("own-") / "../mine.txt").discard()
     assert (tmp_path / "mine.txt").read_text() == "kept"
 
 

@@ -91,6 +91,14 @@ def test_no_row_of_a_file_with_a_bad_line_is_stored(store):
     ]
 
 
+def test_a_file_is_resent_only_if_every_line_occurs_equally_often(spark, tmp_path):
+    files = {"z": "aab", "reordered": "aba", "other counts": "abb", "again": "aab", "twice": "aa"}
+    texts = [(name, text) for name, held in files.items() for text in held]
+    data_dir = write_inputs(tmp_path, visit_lines=[(n, *line) for n, line in enumerate(texts)])
+    resent = visits.resent_visit_files(spark, data_dir)
+    assert rows(resent) == [("again", "z", 3), ("reordered", "z", 3)]
+
+
 def absolute_error(forecasts: list[tuple]) -> float:
     return sum(abs(forecast - actual) for *_, actual, forecast in forecasts)
 
@@ -128,6 +136,13 @@ def test_the_forecast_does_not_look_at_the_days_that_it_predicts(spark, tmp_path
     assert all(0 <= forecast < 20 for *_, forecast in found)
 
 
+def test_one_crowded_day_barely_moves_the_forecast(spark, tmp_path):
+    counts = [(1, day, 90_000 if day == LAST_LEARNING_DAY else 100) for day in REPORTING_PERIOD]
+    data_dir = write_inputs(tmp_path, daily_visits=readings(*counts))
+    forecasts = [row.forecast for row in visits.store_visitors_forecast(spark, data_dir).collect()]
+    assert forecasts == pytest.approx([100] * 14, rel=0.1)
+
+
 # Each store's counts from Monday on. Only the first four stores have a usable week.
 ODD_WEEKS = {
     1: [1, 1, 1, 1, 1, 1, 1],
