@@ -41,7 +41,7 @@ class DateRange:
         """Whether a date lies in the range. A null date never does."""
         return F.col(column).between(day(self.first), day(self.last))
 
-    def day_number(self, column: str) -> Column:
+    def day_number(self, column: Column | str) -> Column:
         """A date's position in the range, from 0."""
         return F.datediff(column, day(self.first))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DateRange
+from tallyhouse.functions.dates import DateRange, day
 
 _WORD_BITS = 64
 
@@ -23,17 +23,32 @@ def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def count_days(column: str, within: DateRange) -> Column:
-    """The exact number of different dates, all of which must lie ``within`` the range.
+def count_days(column: Column | str, within: DateRange) -> Column:
+    """The exact number of different dates, all of which must lie ``within`` the range."""
+    return sum(F.bit_count(mask) for mask in _day_masks(column, within))
 
-    Each day is one bit of a fixed-size mask. Unlike ``count_distinct`` this needs no shuffle of
-    its own, so a group leaves each task as a single row.
+
+def collect_days(column: Column | str, within: DateRange) -> Column:
+    """The different dates in order, all of which must lie ``within`` the range."""
+    masks = F.array(*_day_masks(column, within))
+
+    def occurs(number: Column) -> Column:
+        return F.getbit(F.get(masks, (number / _WORD_BITS).cast("int")), number % _WORD_BITS) == 1
+
+    numbers = F.filter(F.sequence(F.lit(0), F.lit(len(within) - 1)), occurs)
+    return F.transform(numbers, lambda number: F.date_add(day(within.first), number))
+
+
+def _day_masks(column: Column | str, within: DateRange) -> list[Column]:
+    """Aggregates that set one bit for each day that occurs.
+
+    They have a fixed size, so a group leaves each task as a single row, where ``distinct`` would
+    shuffle one row per day.
     """
     number = within.day_number(column)
     word = F.floor(number / _WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, _WORD_BITS))
-    masks = [
+    return [
         F.bit_or(F.when(word == index, bit).otherwise(0))
         for index in range((len(within) - 1) // _WORD_BITS + 1)
     ]
-    return sum(F.bit_count(mask) for mask in masks)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import arrived_between
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.profile import profile_columns
+from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.csv_files import export_csv, load_csv
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
 from tallyhouse.sources.specs import TableSpec
@@ -56,7 +57,8 @@ def set_up_product_tables(store: Store, products: DataFrame, sales: DataFrame) -
 def land_sales(landed: Table, sales: DataFrame, load_no: int) -> None:
     """Append the sales whose id is not stored yet, each to the partition of its own date."""
     stored_ids = landed.read_near(sales.select("id")).select("id")
-    new = sales.dropDuplicates(["id"]).join(stored_ids, "id", "left_anti")
+    earliest = first_per_group(sales, ["id"], [F.asc("arrived_at"), F.asc("sale_date")])
+    new = earliest.join(stored_ids, "id", "left_anti")
     landed.append(new.withColumn("load_no", F.lit(load_no)))
 
 

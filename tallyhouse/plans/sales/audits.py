@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import DateRange, month_start
 from tallyhouse.functions.measures import money_total, sum_or_zero
 from tallyhouse.plans.defaults import REPORTING_PERIOD
 from tallyhouse.plans.sales.matching import SalesTeam
-from tallyhouse.plans.sales.summary import deltas_as_run
+from tallyhouse.plans.sales.summary import as_seen_by_runs
 from tallyhouse.sources.inputs import read_input
 
 
@@ -64,7 +64,9 @@ def sales_null_totals_audit(
     """The reps whose running total a run without amounts made null, and the amount so hidden."""
     null_run = F.when(F.isnull("total_amount"), F.col("run_date"))
     reps = (
-        deltas_as_run(read_input(spark, data_dir, "rep_transactions"), runs)
+        as_seen_by_runs(read_input(spark, data_dir, "rep_transactions"), runs)
+        .groupBy("sales_rep_id", "run_date")
+        .agg(F.sum("amount").alias("total_amount"))
         .groupBy("sales_rep_id")
         .agg(
             F.min(null_run).alias("null_since"),

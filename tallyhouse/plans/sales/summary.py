@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, day, run_window, unbroken_ranges
 from tallyhouse.functions.measures import count_days
-from tallyhouse.operators.merge import add_run, add_totals, fold_totals
+from tallyhouse.operators.merge import add_run, add_totals
 from tallyhouse.operators.runs import with_run_dates
 from tallyhouse.plans.defaults import OPENING_RUNS, REPORTING_PERIOD
 from tallyhouse.plans.sales.matching import SalesTeam, sales_measures, weighted
@@ -49,14 +49,10 @@ def run_totals(
     return sales_totals(transactions.where(window.holds("transaction_date")), team)
 
 
-def deltas_as_run(transactions: DataFrame, runs: DateRange) -> DataFrame:
-    """Each rep's totals in every ``run_date``, from the rows that had arrived by then."""
-    return (
-        with_run_dates(transactions, "transaction_date", runs)
-        .where(F.col("arrived_at").cast("date") <= F.col("run_date"))
-        .groupBy("sales_rep_id", "run_date")
-        .agg(*sales_measures())
-    )
+def as_seen_by_runs(transactions: DataFrame, runs: DateRange) -> DataFrame:
+    """Each transaction once for every ``run_date`` that covers it and by which it had arrived."""
+    covered = with_run_dates(transactions, "transaction_date", runs)
+    return covered.where(F.col("arrived_at").cast("date") <= F.col("run_date"))
 
 
 def add_sales_run(
@@ -127,8 +123,14 @@ def sales_summary_replay(
     runs: DateRange = REPORTING_PERIOD,
 ) -> DataFrame:
     """Rebuild the sales summary as daily runs left it, each seeing only what had arrived."""
-    deltas = deltas_as_run(read_input(spark, data_dir, "rep_transactions"), runs)
-    per_rep = fold_totals(deltas.drop("run_date"), ["sales_rep_id"])
+    seen = as_seen_by_runs(read_input(spark, data_dir, "rep_transactions"), runs)
+    # One run in which a rep has no amount at all makes the total null.
+    runs_with_amount = count_days(F.when(F.isnotnull("amount"), F.col("run_date")), runs)
+    never_null = runs_with_amount == count_days("run_date", runs)
+    num_transactions, total_amount = sales_measures()
+    per_rep = seen.groupBy("sales_rep_id").agg(
+        num_transactions, F.when(never_null, total_amount).alias("total_amount")
+    )
     summary = Store(spark, output_dir).table(SALES_SUMMARY)
     summary.rebuild(weighted(per_rep, SalesTeam.read(spark, data_dir).region_matches()))
     return summary.read()

@@ -1,4 +1,8 @@
-"""Replaying a table as a stream, to fill a streaming job's tables from history."""
+"""Replaying a table as a stream in order of arrival, whatever files it is stored in.
+
+That takes a copy of the table. A folder that receives files as the rows arrive needs none: give a
+file stream over it straight to ``batches.start``.
+"""
 
 from collections.abc import Callable
 

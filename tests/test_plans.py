@@ -15,7 +15,7 @@ SHUFFLE_BUDGETS = {
     "occupation_counts": 1,
     "product_demand_trend": 1,
     "product_double_count_audit": 1,
-    "store_reporting_gaps": 2,
+    "store_reporting_gaps": 1,
     "store_visitors_forecast": 2,
     "store_weekly_visits": 2,
     "top_people_per_occupation": 2,
