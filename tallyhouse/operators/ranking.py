@@ -51,35 +51,52 @@ def rank_all(rows: DataFrame, value: str, row_id: str, slices: int | None = None
     order = [F.desc_nulls_last(value), F.asc(row_id)]
     sliced = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     sliced = checkpointed(sliced.withColumn("_slice", F.spark_partition_id()))
+    # One row per slice, and for the ties at most two, which bounds both broadcasts.
+    outlines = F.broadcast(checkpointed(_outline_slices(sliced, value)))
+    ties = F.broadcast(_ranks_at_slice_edges(sliced, outlines, value))
+
+    in_slice = Window.partitionBy("_slice").orderBy(F.desc_nulls_last(value))
+    rank = F.coalesce("_edge_rank", F.col("_rows_before") + F.rank().over(in_slice))
+    total = F.coalesce("_edge_total", F.col("_sum_before") + F.sum(value).over(in_slice))
+    placed = sliced.join(outlines, "_slice").join(ties, value, "left")
+    return placed.select(
+        *rows.columns,
+        F.when(F.isnotnull(value), rank).alias("rank"),
+        F.when(F.isnotnull(value), total).alias("running_total"),
+    )
+
 
+def _outline_slices(sliced: DataFrame, value: str) -> DataFrame:
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy("_slice").agg(F.count(value).alias("_rows"), F.sum(value).alias("_sum"))
-    shifts = sizes.select(
-        "_slice",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
+    return (
+        sliced.groupBy("_slice")
+        .agg(
+            F.count(value).alias("_rows"),
+            F.sum(value).alias("_sum"),
+            F.max(value).alias("_highest"),
+            F.min(value).alias("_lowest"),
+        )
+        .withColumn("_rows_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .withColumn("_sum_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
     )
-    whole_slice = Window.partitionBy("_slice")
-    in_order = whole_slice.orderBy(F.desc_nulls_last(value))
-    # ``shifts`` has one row per slice and ``edges`` at most two, which bounds both broadcasts.
-    ranked = sliced.join(F.broadcast(shifts), "_slice").withColumns(
-        {
-            "_rank": F.col("_rows_before") + F.rank().over(in_order),
-            "_total": F.col("_sum_before") + F.sum(value).over(in_order),
-            "_at_edge": F.col(value).isin(
-                F.min(value).over(whole_slice), F.max(value).over(whole_slice)
-            ),
-        }
-    )
-    # A tie that spans slices takes its rank from the first of them and its total from the last.
-    edges = (
-        ranked.where("_at_edge")
+
+
+def _ranks_at_slice_edges(sliced: DataFrame, outlines: DataFrame, value: str) -> DataFrame:
+    """Rank and running total of the values that open or close a slice, and so may span several.
+
+    Such a value takes its rank from the first of its slices and its total from the last.
+    """
+    edge, copies = F.col(value), F.col("count")
+    rows_above = F.when(edge == F.col("_highest"), 0).otherwise(F.col("_rows") - copies)
+    sum_through = F.when(edge == F.col("_lowest"), F.col("_sum")).otherwise(edge * copies)
+    return (
+        sliced.join(outlines, "_slice")
+        .where(edge.isin(F.col("_highest"), F.col("_lowest")))
+        .groupBy(value, *outlines.columns)
+        .count()
         .groupBy(value)
-        .agg(F.min("_rank").alias("_tie_rank"), F.max_by("_total", "_slice").alias("_tie_total"))
-    )
-    has_value = F.col(value).isNotNull()
-    return ranked.join(F.broadcast(edges), value, "left").select(
-        *rows.columns,
-        F.when(has_value, F.coalesce("_tie_rank", "_rank")).alias("rank"),
-        F.when(has_value, F.coalesce("_tie_total", "_total")).alias("running_total"),
+        .agg(
+            F.min(F.col("_rows_before") + rows_above + 1).alias("_edge_rank"),
+            F.max_by(F.col("_sum_before") + sum_through, "_slice").alias("_edge_total"),
+        )
     )

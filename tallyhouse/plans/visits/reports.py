@@ -1,10 +1,9 @@
 """Each store's weeks, and the days on which it fell silent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ONE_DAY, DateRange, day
-from tallyhouse.functions.measures import collect_days
 from tallyhouse.functions.nulls import filled
 from tallyhouse.plans.defaults import REPORTING_PERIOD
 from tallyhouse.sources.inputs import read_input
@@ -43,20 +42,19 @@ def store_reporting_gaps(
     spark: SparkSession, data_dir: str, period: DateRange = REPORTING_PERIOD
 ) -> DataFrame:
     """The stretches of days, after a store's first report, in which it sent no visit rows."""
-    stores = (
+    reports = (
         read_input(spark, data_dir, "daily_visits")
         .where(period.holds("visit_date") & F.isnotnull("store_id"))
-        .groupBy("store_id")
-        .agg(collect_days("visit_date", period).alias("reports"))
+        .select("store_id", "visit_date")
+        .distinct()
+    )
+    in_store = Window.partitionBy("store_id").orderBy("visit_date")
+    next_report = F.coalesce(F.lead("visit_date").over(in_store), day(period.last + ONE_DAY))
+    silences = reports.select(
+        "store_id",
+        F.date_add("visit_date", 1).alias("gap_start"),
+        F.date_sub(next_report, 1).alias("gap_end"),
     )
-
-    def silence_after(report: Column, position: Column) -> Column:
-        next_report = F.coalesce(F.get("reports", position + 1), day(period.last + ONE_DAY))
-        return F.struct(
-            F.date_add(report, 1).alias("gap_start"), F.date_sub(next_report, 1).alias("gap_end")
-        )
-
-    silences = stores.select("store_id", F.inline(F.transform("reports", silence_after)))
     return silences.where(F.col("gap_start") <= F.col("gap_end")).withColumns(
         {
             "missing_days": F.datediff("gap_end", "gap_start") + 1,

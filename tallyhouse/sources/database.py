@@ -1,7 +1,7 @@
 """Relational databases, reached over JDBC.
 
 Executors read and write the rows. Since each of their tasks commits on its own and may be repeated,
-a keyed table is changed through a staging table and one transaction inside the database. That
+a table in use is changed through a staging table and one transaction inside the database. That
 transaction uses a connection of its own, so the database's JDBC jar must be on Spark's class path.
 """
 
@@ -25,6 +25,7 @@ from tallyhouse.sources.specs import TableSpec
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 _ROWS_PER_CALL = "10000"
+_FILL_ATTEMPTS = 5
 
 # SQLSTATE of a missing table or schema in PostgreSQL, MariaDB and Derby.
 _NO_SUCH_TABLE = {"42P01", "3F000", "42S02", "42X05", "42Y07"}
@@ -34,7 +35,8 @@ _NO_SUCH_TABLE = {"42P01", "3F000", "42S02", "42X05", "42Y07"}
 class Database:
     """A JDBC URL, properties such as ``user``, and how many tasks may connect at once.
 
-    Column names are quoted, as Spark quotes them. Table names are not, and may name a schema.
+    Column names are quoted, as Spark quotes them. Table names are not, and may name a schema. A
+    table made from a ``TableSpec`` takes integer, decimal and date columns.
     """
 
     spark: SparkSession
@@ -91,10 +93,31 @@ class Database:
         ]
         return reduce(DataFrame.union, map(self.read_query, queries))
 
+    def fill(self, rows: DataFrame, table: str) -> None:
+        """Insert rows, which need no key, exactly once into an empty or absent table.
+
+        A task that is repeated after it has committed inserts its rows again. Without a key only
+        the count shows that, and the load then starts over.
+        """
+        if self.has_table(table) and self._count(table) > 0:
+            raise ValueError(f"{table} is not empty")
+        expected = rows.count()
+        for _ in range(_FILL_ATTEMPTS):
+            self._insert(rows, table)
+            if self._count(table) == expected:
+                return
+            self.execute(f"TRUNCATE TABLE {table}")
+        raise RuntimeError(f"{table} did not receive exactly {expected} rows")
+
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows in batches, creating the table if it is absent. Each task commits alone."""
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, _checked(table), "append", self._options)
+        """Insert rows, which need no key, all or nothing. An absent table is created."""
+        staging, columns = _staging_name(table), ", ".join(map(self.quote, rows.columns))
+        try:
+            self.fill(rows, staging)
+            self._insert(rows.limit(0), table)
+            self.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        finally:
+            self.drop_table(staging)
 
     def has_table(self, table: str) -> bool:
         try:
@@ -169,14 +192,21 @@ class Database:
 
     @contextmanager
     def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
-        staging = TableSpec(f"{spec.name}_stage_{uuid.uuid4().hex[:12]}", spec.columns)
+        staging = TableSpec(_staging_name(spec.name), spec.columns)
         self.execute(self._create_statement(staging))
         try:
-            self.append(conform(rows, spec.schema), staging.name)
+            self._insert(conform(rows, spec.schema), staging.name)
             yield staging.name
         finally:
             self.execute(f"DROP TABLE {staging.name}")
 
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, _checked(table), "append", self._options)
+
+    def _count(self, table: str) -> int:
+        return self._first_row(f"SELECT COUNT(*) FROM {table}")[0]
+
     def _create_statement(self, spec: TableSpec) -> str:
         parts = [
             f"{self.quote(column.name)} {column.dataType.simpleString()}"
@@ -204,13 +234,15 @@ class Database:
             shares.append(lower if end is None else f"{lower} AND {name} < {end}")
         return shares
 
-    def _first_row(self, query: str) -> tuple | None:
+    def _first_row(self, query: str) -> list[int | None] | None:
+        """The first row of a query whose columns are all integers."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             result = cursor.executeQuery(query)
             if not result.next():
                 return None
             width = result.getMetaData().getColumnCount()
-            return tuple(result.getObject(index + 1) for index in range(width))
+            texts = [result.getString(index + 1) for index in range(width)]
+            return [None if text is None else int(text) for text in texts]
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -224,6 +256,10 @@ class Database:
         return {"fetchsize": _ROWS_PER_CALL, "batchsize": _ROWS_PER_CALL, **self.properties}
 
 
+def _staging_name(table: str) -> str:
+    return f"{table}_stage_{uuid.uuid4().hex[:12]}"
+
+
 def _checked(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"not a plain table name: {table!r}")

@@ -34,7 +34,7 @@ def database(store):
 @pytest.fixture
 def ledger(store):
     source = Database.embedded(store.root / "ledger")
-    source.append(frame(LEDGER_COLUMNS, POSTINGS), "postings")
+    source.fill(frame(LEDGER_COLUMNS, POSTINGS), "postings")
     return source
 
 
@@ -98,13 +98,33 @@ def test_deltas_insert_and_add_on_a_composite_key_and_commit_once(database):
 
 
 def test_rows_staged_twice_by_a_repeated_task_count_once(database, monkeypatch):
-    append = Database.append
-    monkeypatch.setattr(Database, "append", lambda db, new, name: append(db, new.union(new), name))
+    insert = Database._insert
+    monkeypatch.setattr(Database, "_insert", lambda db, new, name: insert(db, new.union(new), name))
     database.rebuild(TOTALS, totals((1, 1, 1)))
     database.add_totals(TOTALS, totals((1, 1, 2), (2, 2, 5)), "one")
     assert rows(database.read_table("totals")) == [(1, 1, 3), (2, 2, 5)]
 
 
+def test_rows_without_a_key_are_appended_once_although_a_task_is_repeated(database, monkeypatch):
+    database.append(totals((1, 1, 1)), "loose")
+    insert, repeats = Database._insert, iter([totals((1, 1, 1))])
+    monkeypatch.setattr(
+        Database, "_insert", lambda db, new, to: insert(db, new.union(next(repeats, totals())), to)
+    )
+    database.append(totals((1, 1, 1), (None, None, None)), "loose")
+    assert rows(database.read_table("loose")) == [(1, 1, 1), (1, 1, 1), (None, None, None)]
+    assert table_names(database) == {"loose"}
+
+
+def test_an_append_that_fails_in_one_task_adds_nothing(database):
+    database.append(totals((1, 1, 1)), "loose")
+    with pytest.raises(Exception, match="the source broke"):
+        database.append(totals((2, 2, 2)).union(failing(totals((3, 3, 3)).repartition(1))), "loose")
+    with pytest.raises(ValueError, match="not empty"):
+        database.fill(totals(), "loose")
+    assert rows(database.read_table("loose")) == [(1, 1, 1)]
+
+
 @pytest.mark.parametrize("breaks", ["while staging", "inside the transaction"])
 def test_a_failed_delta_changes_nothing_and_can_be_sent_again(database, breaks):
     database.add_totals(TOTALS, totals((1, 1, 1)), "one")

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import (
     run_window,
     unbroken_ranges,
 )
-from tallyhouse.functions.measures import collect_days, count_days
+from tallyhouse.functions.measures import count_days
 from tests.support import INT_MAX, april, frame, rows
 
 
@@ -51,14 +51,13 @@ def test_midnight_belongs_to_the_new_day(spark):
 
 
 @pytest.mark.parametrize("length", [1, 64, 65, 200])
-def test_days_are_counted_and_collected_exactly_across_mask_words(spark, length):
+def test_days_are_counted_exactly_across_mask_words(spark, length):
     period = DateRange(april(1), date.fromordinal(april(1).toordinal() + length - 1))
     draw = random.Random(length)
     groups = {0: [*period] * 2, 1: [period.last], 2: draw.choices([*period], k=50), 3: [None]}
     values = frame("g int, d date", [(g, day) for g, days in groups.items() for day in days])
-    distinct = {g: sorted(set(days) - {None}) for g, days in groups.items()}
-    found = values.groupBy("g").agg(count_days("d", period), collect_days("d", period))
-    assert rows(found) == [(g, len(days), days) for g, days in distinct.items()]
+    found = values.groupBy("g").agg(count_days("d", period))
+    assert rows(found) == [(g, len(set(days) - {None})) for g, days in groups.items()]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
