@@ -15,21 +15,25 @@ from tallyhouse.plans.company import nightly_run
 from tallyhouse.plans.credits.reports import publish_top_occupations
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result or store all of them."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     if options.command == "list":
         for name, job in JOBS.items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
-    if options.result:
-        result.write.parquet(options.result)
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.command == "unused":
+        for folder in Store(spark, options.output).unused_folders():
+            print(folder.uri)
+    elif options.result:
+        options.action(spark, options).write.parquet(options.result)
     else:
-        result.show(truncate=60)
+        options.action(spark, options).show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs that 'run' knows")
+    unused = commands.add_parser("unused", help="list the folders that no stored table reads")
+    unused.add_argument("--output", required=True, help="the folder of the stored tables")
 
     def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
@@ -53,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--date", required=True, type=date.fromisoformat)
     nightly.add_argument("--input", required=True, help="the folder of the input tables")
     nightly.add_argument("--output", required=True, help="the folder of the stored tables")
+    nightly.add_argument("--rerun-refused", action="store_true", help="after mending the input")
 
     run = command("run", _run, "run one job over a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -85,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return nightly_run(spark, options.input, options.output, options.date)
+    return nightly_run(
+        spark, options.input, options.output, options.date, rerun_refused=options.rerun_refused
+    )
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

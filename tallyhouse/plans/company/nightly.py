@@ -86,16 +86,19 @@ def nightly_run(
     output_dir: str | None = None,
     run_date: date = OPENING_RUNS.last,
     jobs: tuple[DailyJob, ...] = DAILY_JOBS,
+    rerun_refused: bool = False,
 ) -> DataFrame:
     """Run the daily summary jobs for one date side by side, and report each one's outcome.
 
-    A job that the journal shows as ok or refused for this date is not run again. A job that fails
-    is retried once. If it fails again, or an input has the wrong columns, the other jobs still
-    finish, and then the failures are raised together.
+    A job that the journal shows as ok for this date is not run again. Nor is a refused one, unless
+    ``rerun_refused`` says that its input has been mended. A job that fails is retried once. If it
+    fails again, or an input has the wrong columns, the other jobs still finish, and then the
+    failures are raised together.
     """
     store = Store(spark, output_dir)
     journal = store.journal
-    unfinished = [job for job in jobs if journal.status(job.name, run_date) not in (OK, REFUSED)]
+    finished = (OK,) if rerun_refused else (OK, REFUSED)
+    unfinished = [job for job in jobs if journal.status(job.name, run_date) not in finished]
     needed = sorted({name for job in unfinished for name in job.inputs})
     problems = {name: input_problems(spark, data_dir, name) for name in needed}
 

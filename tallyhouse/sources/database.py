@@ -20,6 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import conform
+from tallyhouse.session import is_single_process
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.specs import TableSpec
 
@@ -48,11 +49,11 @@ class Database:
     def embedded(cls, folder: Location, connections: int = 4) -> Database:
         """A Derby database inside Spark's own JVM, for trying jobs out without a server.
 
-        No other process can open it, so it only works with a ``local`` master.
+        No other process can open it, so it needs a ``local`` master and a local folder.
         """
         address = urlparse(folder.uri)
-        if address.scheme not in ("", "file"):
-            raise ValueError(f"an embedded database needs a local folder, not {folder.uri}")
+        if address.scheme not in ("", "file") or not is_single_process(folder.spark):
+            raise ValueError("executors cannot reach an embedded database: give a JDBC URL instead")
         settings = folder.spark._jvm.java.lang.System.getProperties()
         settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(folder.spark, f"jdbc:derby:{address.path};create=true", connections=connections)

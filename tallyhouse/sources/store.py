@@ -50,6 +50,12 @@ class Store:
             table.create()
         return tables
 
+    def unused_folders(self) -> list[Location]:
+        """The data, in any table, that no kept version reads. Delete it only while no job runs."""
+        names = [folder.name for folder in self.root.children() if (folder / "_versions").exists()]
+        tables = [self.table(TableSpec(name, columns="")) for name in names]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Compute ``rows`` once into files that are removed afterwards, even after an error."""

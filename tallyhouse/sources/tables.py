@@ -172,9 +172,9 @@ class Table:
         used = self._folders_in_use()
         unused = []
         for write in self._folder.children("write=*"):
-            folders = self._folders_of(write)
-            idle = [self._folder / name for name in folders if name not in used]
-            unused += [write] if len(idle) == len(folders) else idle
+            parts = write.children("*=*")
+            idle = [part for part in parts if f"{write.name}/{part.name}" not in used]
+            unused += [write] if write.name not in used and idle == parts else idle
         return unused
 
     def _change(

@@ -3,6 +3,8 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.jobs import JOBS
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.specs import TableSpec
+from tallyhouse.sources.store import Store
 from tests.support import frame, money, rows
 
 
@@ -29,6 +31,19 @@ def test_the_nightly_command_reports_six_jobs(store, sample_dir, capsys):
     assert capsys.readouterr().out.count(" ok|") == store.journal.read().count() == 6
 
 
+def test_only_data_that_no_kept_version_reads_is_listed_as_unused(spark, tmp_path, capsys):
+    hoarding = Store(spark, str(tmp_path), kept_versions=99)
+    table = hoarding.table(TableSpec("parts", "part int, v int", partition_by="part"))
+    table.create_as(frame(table.spec.columns, [(1, 0), (2, 0)]))
+    (replaced,) = table.read_partitions([2]).inputFiles()
+    for value in (1, 2):
+        table.replace_partitions(frame(table.spec.columns, [(2, value)]), [2])
+    hoarding.table(TableSpec("whole", "v int")).create_as(frame("v int", [(1,)]))
+    main(["unused", "--output", str(tmp_path)])
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert listed.endswith("part=2") and listed in replaced
+
+
 def test_the_occupations_command_writes_its_report(spark, tmp_path):
     (tmp_path / "credits.csv").write_text("category\nactor\n")
     places = ["--source", str(tmp_path / "credits.csv"), "--destination", str(tmp_path)]

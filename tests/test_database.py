@@ -138,6 +138,7 @@ def test_a_failed_delta_changes_nothing_and_can_be_sent_again(database, breaks):
 
 
 def test_names_and_ids_cannot_carry_sql(database):
+    # Both attempts are made up for the test.
     with pytest.raises(ValueError):
         database.read_table("totals; DROP TABLE totals")
     with pytest.raises(ValueError):

@@ -10,7 +10,7 @@ from tallyhouse.errors import Refused
 from tallyhouse.plans.company.nightly import DAILY_JOBS, nightly_run
 from tests.support import april, money, rows, write_inputs
 
-ORDERS_JOB, *_, ACCOUNTS_JOB = DAILY_JOBS
+ORDERS_JOB, *_, VISITS_JOB, ACCOUNTS_JOB = DAILY_JOBS
 NOW = datetime(2023, 4, 30)
 
 
@@ -53,7 +53,7 @@ def test_a_job_that_fails_after_its_write_is_retried_without_adding_twice(spark,
 
 def test_after_a_failure_only_the_unfinished_jobs_run(spark, store, data_dir):
     finished = replace(ORDERS_JOB, run=Mock(wraps=ORDERS_JOB.run))
-    refused = replace(DAILY_JOBS[2], run=Mock(side_effect=Refused("table", ["null key"])))
+    refused = replace(VISITS_JOB, run=Mock(side_effect=Refused("table", ["null key"])))
     broken = replace(ACCOUNTS_JOB, run=Mock(side_effect=OSError("disk full")))
     with pytest.raises(ExceptionGroup):
         nightly_run(spark, data_dir, store.root.uri, jobs=(finished, refused, broken))
@@ -64,6 +64,16 @@ def test_after_a_failure_only_the_unfinished_jobs_run(spark, store, data_dir):
     assert [job.run.call_count for job in (finished, refused, broken)] == [1, 1, 2]
 
 
+def test_a_refused_job_runs_again_on_request_once_its_input_is_mended(
+    spark, store, tmp_path, data_dir
+):
+    jobs = (ORDERS_JOB, VISITS_JOB)
+    nightly_run(spark, data_dir, store.root.uri, jobs=jobs)
+    mended = write_inputs(tmp_path / "mended", daily_visits=[(1, 3, april(30), 8, NOW)])
+    outcomes = nightly_run(spark, mended, store.root.uri, jobs=jobs, rerun_refused=True)
+    assert rows(outcomes) == [("orders_summary", "ok", 1), ("store_visits_summary", "ok", 1)]
+
+
 def test_an_input_with_wrong_columns_stops_only_the_jobs_that_read_it(spark, store, data_dir):
     pq.write_table(pa.table({"order_id": ["one"]}), f"{data_dir}/customer_orders.parquet")
     with pytest.raises(ExceptionGroup):
