@@ -13,7 +13,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import conform
 from tallyhouse.session import is_single_process
+from tallyhouse.sources.database_shares import reader_shares
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.specs import TableSpec
 
@@ -34,7 +34,7 @@ _NO_SUCH_TABLE = {"42P01", "3F000", "42S02", "42X05", "42Y07"}
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, properties such as ``user``, and how many tasks may connect at once.
+    """A JDBC URL, properties such as ``user``, and about how many tasks connect at once.
 
     Column names are quoted, as Spark quotes them. Table names are not, and may name a schema. A
     table made from a ``TableSpec`` takes integer, decimal and date columns.
@@ -49,14 +49,16 @@ class Database:
     def embedded(cls, folder: Location, connections: int = 4) -> Database:
         """A Derby database inside Spark's own JVM, for trying jobs out without a server.
 
-        No other process can open it, so it needs a ``local`` master and a local folder.
+        No other process can open it, so it needs a ``local`` master. Derby cannot write to a remote
+        folder and then keeps its tables in memory.
         """
-        address = urlparse(folder.uri)
-        if address.scheme not in ("", "file") or not is_single_process(folder.spark):
+        if not is_single_process(folder.spark):
             raise ValueError("executors cannot reach an embedded database: give a JDBC URL instead")
+        address = urlparse(folder.uri)
+        place = address.path if address.scheme in ("", "file") else f"memory:{address.path}"
         settings = folder.spark._jvm.java.lang.System.getProperties()
         settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(folder.spark, f"jdbc:derby:{address.path};create=true", connections=connections)
+        return cls(folder.spark, f"jdbc:derby:{place};create=true", connections=connections)
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
@@ -224,16 +226,7 @@ class Database:
         return f"INSERT INTO {spec.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s"
 
     def _shares(self, table: str, column: str) -> list[str]:
-        """Conditions that divide a table without gap or overlap. The outer ranges are open."""
-        name = self.quote(column)
-        low, high = self._first_row(f"SELECT MIN({name}), MAX({name}) FROM {_checked(table)}")
-        steps = range(1, self.connections) if low is not None else ()
-        cuts = sorted({low + (high - low + 1) * step // self.connections for step in steps})
-        shares = [f"{name} IS NULL"]
-        for start, end in pairwise([None, *cuts, None]):
-            lower = f"{name} IS NOT NULL" if start is None else f"{name} >= {start}"
-            shares.append(lower if end is None else f"{lower} AND {name} < {end}")
-        return shares
+        return reader_shares(self._first_row, _checked(table), self.quote(column), self.connections)
 
     def _first_row(self, query: str) -> list[int | None] | None:
         """The first row of a query whose columns are all integers."""

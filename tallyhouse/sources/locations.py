@@ -91,6 +91,9 @@ class Location:
             draft.discard()
 
     def _move_over(self, target: Location) -> None:
+        # A plain rename replaces the target on local disks. HDFS and others must be told to.
+        if self._file_system.rename(self._path, target._path):
+            return
         rename = self._hadoop_class("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

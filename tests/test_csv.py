@@ -18,6 +18,8 @@ from tallyhouse.sources.locations import Location
 from tests.awkward import NAMES
 from tests.support import april, frame, money, plan_of, rows
 
+CONTROL_TEXTS = ["\x00", "a\x00b", "\x1a", "\ufeff", "\r", "a\r", "\x85", "\u2028"]
+
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 tricky_text = st.text('ab ,"\\\n\r\t#é\U0001f600', max_size=6)
 unquoted_field = st.from_regex(r'([ab \\][ab "\\]{0,4})?', fullmatch=True)
@@ -113,7 +115,7 @@ def test_an_empty_file_has_no_header_and_no_records(spark, tmp_path):
 @given(st.lists(tricky_text | st.text(max_size=5), min_size=40, max_size=60))
 def test_any_text_survives_the_hand_over(spark, tmp_path_factory, texts):
     columns = "n int, a string, b string"
-    values = [(n, text, text) for n, text in enumerate([*NAMES, *texts])]
+    values = [(n, text, text) for n, text in enumerate([*NAMES, *CONTROL_TEXTS, *texts])]
     folder = str(tmp_path_factory.mktemp("export") / "rows")
     export_csv(frame(columns, values), folder)
     assert rows(load_csv(spark, folder, columns)) == values

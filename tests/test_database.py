@@ -1,9 +1,11 @@
 """Database access, against Derby running inside the test's own JVM."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import Refused
 from tallyhouse.plans.accounts import transfer
@@ -55,6 +57,23 @@ def test_an_extract_holds_every_row_once_for_any_number_of_readers(ledger, tmp_p
     assert rows(copy) == rows(POSTINGS)
 
 
+def test_readers_get_fair_shares_despite_outliers_and_gaps(database):
+    ids = [5, *range(3 * 10**9, 3 * 10**9 + 300), *range(10**15, 10**15 + 100)]
+    database.fill(totals(*((n, 0, 0) for n in ids)), "loose")
+    readers = database.read_table("loose", split_by="a").select(F.spark_partition_id())
+    shares = Counter(readers.collect()).values()
+    assert sum(shares) == len(ids)
+    assert max(shares) < 1.5 * len(ids) / database.connections
+
+
+def test_a_hot_id_does_not_multiply_the_readers(spark, database):
+    ids = spark.range(6000).select(F.when(F.col("id") < 3000, F.col("id")).otherwise(77).alias("a"))
+    database.fill(ids, "loose")
+    shares = Counter(database.read_table("loose", "a").select(F.spark_partition_id()).collect())
+    assert shares.total() == 6000
+    assert len(shares) <= database.connections + 1
+
+
 @pytest.mark.parametrize("values", [[], [(None, 1, 1)], [(7, 1, 1), (7, 1, 1)]])
 def test_a_table_without_a_range_to_split_is_still_read(database, values):
     database.append(totals(*values), "loose")
