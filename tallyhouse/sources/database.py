@@ -68,7 +68,8 @@ class Database:
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, shared among the connections by ranges of an integer column.
 
-        The column need not be unique or filled: every row falls to exactly one reader.
+        The column need not be unique or filled: every row falls to exactly one reader. The readers
+        share no snapshot, so the table should not change meanwhile.
         """
         shares = self._shares(table, split_by) if split_by else None
         return self.spark.read.jdbc(
