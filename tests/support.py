@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -70,6 +71,16 @@ def assert_same_rows(actual, expected) -> None:
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def side_by_side(check: Callable, cases: Iterable) -> None:
+    """Run a check on several cases at once, since each alone leaves most cores idle."""
+    with ThreadPoolExecutor(8) as threads:
+        runs = {case: threads.submit(check, case) for case in cases}
+    for case, run in runs.items():
+        if error := run.exception():
+            error.add_note(f"in the case {case!r}")
+            raise error
+
+
 def data_files(folder: Location) -> set[Path]:
     """The Parquet files anywhere under a local folder."""
     return set(Path(folder.uri).rglob("*.parquet"))

@@ -33,7 +33,7 @@ def results(request, spark, folders):
         return result.dtypes, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(8)
     yield {(case["name"], case["inputs"]): threads.submit(run, **case) for case in cases}
     threads.shutdown(cancel_futures=True)
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import most_frequent, rank_all, top_per_group, value_counts
 from tallyhouse.operators.sketches import frequent_values, percentiles
-from tests.support import frame, plan_of, rows
+from tests.support import frame, plan_of, rows, side_by_side
 
 
 @pytest.fixture
@@ -104,16 +104,18 @@ CLAIMS = {
     "claimant wider than a slice": (
         {(1, 0), (2, 0)} | {(claimant, n) for n in range(1, 100) for claimant in (2, 10 + n // 2)}
     ),
-    "random": random_claims(1),
+    **{f"random {seed}": random_claims(seed) for seed in range(1, 4)},
 }
 
 
 @pytest.mark.parametrize("slices", [1, 4])
-@pytest.mark.parametrize("case", CLAIMS)
-def test_claims_are_settled_as_if_served_one_by_one(spark, case, slices):
-    claims = frame("claimant bigint, item bigint", CLAIMS[case])
-    slice_size = len(CLAIMS[case]) // slices + 1
-    assert rows(losing_claimants(claims, slice_size)) == serve_in_order(CLAIMS[case])
+def test_claims_are_settled_as_if_served_one_by_one(spark, slices):
+    def check(case: str):
+        claims = frame("claimant bigint, item bigint", CLAIMS[case])
+        slice_size = len(CLAIMS[case]) // slices + 1
+        assert rows(losing_claimants(claims, slice_size)) == serve_in_order(CLAIMS[case])
+
+    side_by_side(check, CLAIMS)
 
 
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):

@@ -13,7 +13,16 @@ from tallyhouse.streaming.orders import LIVE_ORDERS_SUMMARY, take_orders
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.visits import UNINGESTED_LINES, take_visit_lines
 from tests.awkward import awkward_inputs
-from tests.support import april, assert_same_rows, frame, money, rows, run_sql, write_inputs
+from tests.support import (
+    april,
+    assert_same_rows,
+    frame,
+    money,
+    rows,
+    run_sql,
+    side_by_side,
+    write_inputs,
+)
 
 NOW = datetime(2023, 4, 30)
 
@@ -23,27 +32,31 @@ def data_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("streamed"), **awkward_inputs(seed=4))
 
 
-@pytest.mark.parametrize(
-    "job, last_table",
-    [
-        (streaming.stream_orders_summary, "live_orders_summary"),
-        (streaming.stream_orders_closed_days, "on_time_orders_summary"),
-        (streaming.stream_sales_summary, "live_sales_summary"),
-        (streaming.stream_product_windows, "product_windows"),
-        (streaming.stream_store_latest_day, "latest_store_day"),
-        (streaming.stream_account_summary, "live_account_summary"),
-        (streaming.stream_top_occupations, "live_occupation_counts"),
-        (streaming.stream_visit_lines_ingest, "ingested_store_days"),
-    ],
-)
+# Each streaming job, and the table that it writes last in a batch.
+LAST_TABLES = {
+    streaming.stream_orders_summary: "live_orders_summary",
+    streaming.stream_orders_closed_days: "on_time_orders_summary",
+    streaming.stream_sales_summary: "live_sales_summary",
+    streaming.stream_product_windows: "product_windows",
+    streaming.stream_store_latest_day: "latest_store_day",
+    streaming.stream_account_summary: "live_account_summary",
+    streaming.stream_top_occupations: "live_occupation_counts",
+    streaming.stream_visit_lines_ingest: "ingested_store_days",
+}
+
+
 def test_a_stream_that_dies_inside_a_batch_resumes_without_loss_or_repeat(
-    spark, store, stop_once, data_dir, job, last_table
+    spark, store, stop_once, data_dir
 ):
-    stop_once(last_table, skip=1)
-    with pytest.raises(StreamingQueryException, match="stopped before"):
-        job(spark, data_dir, store.root.uri, deliveries=4)
-    resumed = job(spark, data_dir, store.root.uri, deliveries=4)
-    assert_same_rows(resumed, run_sql(data_dir, plain_sql(job)).fetchall())
+    def check(job):
+        with pytest.raises(StreamingQueryException, match=f"stopped before {LAST_TABLES[job]}"):
+            job(spark, data_dir, store.root.uri, deliveries=4)
+        resumed = job(spark, data_dir, store.root.uri, deliveries=4)
+        assert_same_rows(resumed, run_sql(data_dir, plain_sql(job)).fetchall())
+
+    for table in LAST_TABLES.values():
+        stop_once(table, skip=1)
+    side_by_side(check, LAST_TABLES)
 
 
 def test_a_replay_delivers_ordered_batches_and_nothing_once_it_has_finished(spark, store):
