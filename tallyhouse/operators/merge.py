@@ -36,7 +36,10 @@ def add_totals(
     total: Total = F.sum,
     notes: Mapping | None = None,
 ) -> None:
-    """Merge a delta into a stored summary, rewriting only the partitions that it touches."""
+    """Merge a delta into a stored summary, rewriting only the partitions that it touches.
+
+    The delta may hold a key many times, so facts can be merged without a shuffle of their own.
+    """
     spec = table.spec
     if spec.partition_by is None:
         table.replace(merge_add(table.read(), delta, spec.key, total), notes)

@@ -21,18 +21,18 @@ PRODUCT_DAYS = TableSpec(
 )
 
 
-def sale_totals(sales: DataFrame, date_column: str) -> DataFrame:
+def sale_totals(sales: DataFrame) -> DataFrame:
     """``sale_count`` and ``total_quantity`` for each non-null date and product."""
     return (
-        sales.where(filled(date_column, "product_id"))
-        .groupBy(date_column, "product_id")
+        sales.where(filled("sale_date", "product_id"))
+        .groupBy("sale_date", "product_id")
         .agg(F.count("*").alias("sale_count"), F.sum("quantity").alias("total_quantity"))
     )
 
 
 def build_product_days(days: Table, sales: DataFrame, until: datetime) -> None:
     """Fill the table from the sales that arrived before ``until``, and note that time."""
-    totals = sale_totals(sales.where(arrived_before(until)), "sale_date")
+    totals = sale_totals(sales.where(arrived_before(until)))
     days.replace(totals.withColumn("rewritten", F.lit(False)), {"current_until": until.isoformat()})
 
 
@@ -45,7 +45,7 @@ def refresh_product_days(days: Table, sales: DataFrame) -> list[date]:
     if affected:
         until = max(last_arrivals.values()) + timedelta(microseconds=1)
         current = sales.where(among_days(F.col("sale_date"), affected) & arrived_before(until))
-        totals = sale_totals(current, "sale_date").withColumn("rewritten", F.lit(True))
+        totals = sale_totals(current).withColumn("rewritten", F.lit(True))
         days.replace_partitions(totals, affected, {"current_until": until.isoformat()})
     return affected
 

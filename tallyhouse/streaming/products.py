@@ -1,10 +1,10 @@
 """Quantities per product over sliding two-day windows, from a stream of sales."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.runs import with_run_dates
-from tallyhouse.plans.products.daily_totals import sale_totals
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -22,8 +22,15 @@ PRODUCT_WINDOWS = TableSpec(
 
 def take_sales(batch: Batch) -> None:
     """Add each sale to both of its windows, rewriting only the months that the batch touches."""
-    windows = sale_totals(with_run_dates(batch.rows, "sale_date"), "run_date")
-    batch.add_to(PRODUCT_WINDOWS, windows.withColumn("run_month", month_start("run_date")))
+    sales = batch.rows.where(F.isnotnull("product_id"))
+    entries = with_run_dates(sales, "sale_date").select(
+        "run_date",
+        "product_id",
+        F.lit(1).alias("sale_count"),
+        F.col("quantity").alias("total_quantity"),
+        month_start("run_date").alias("run_month"),
+    )
+    batch.add_to(PRODUCT_WINDOWS, entries)
 
 
 def stream_product_windows(

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import days_late, month_start
 from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.visits.lines import BAD_VISIT_LINES, parse_visit_lines
-from tallyhouse.plans.visits.summary import DAILY_VISITS, store_day_totals
+from tallyhouse.plans.visits.summary import DAILY_VISITS
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -39,7 +39,7 @@ def take_visits(batch: Batch) -> None:
     """
     credible = batch.rows.where(F.isnotnull("store_id") & (days_late("visit_date") >= 0))
     stored = batch.store.ensure(LATEST_STORE_DAY).read()
-    days = merge_add(stored, store_day_totals(credible), ["store_id", "visit_date"], F.sum)
+    days = merge_add(stored, _entries(credible), ["store_id", "visit_date"], F.sum)
     batch.replace(LATEST_STORE_DAY, first_per_group(days, ["store_id"], [F.desc("visit_date")]))
 
 
@@ -52,8 +52,18 @@ def take_visit_lines(batch: Batch) -> None:
         known = batch.store.ensure(INGESTED_VISITS).read_near(good.select("visit_id"))
         firsts = first_per_group(good, ["visit_id"], [F.asc("line_no")])
         visits = batch.append_to(INGESTED_VISITS, firsts.join(known, "visit_id", "left_anti"))
-    days = store_day_totals(visits.read_last_write())
-    batch.add_to(INGESTED_STORE_DAYS, days.withColumn("visit_month", month_start("visit_date")))
+    entries = _entries(visits.read_last_write())
+    batch.add_to(INGESTED_STORE_DAYS, entries.withColumn("visit_month", month_start("visit_date")))
+
+
+def _entries(visits: DataFrame) -> DataFrame:
+    """What each visit adds to its store's day."""
+    return visits.select(
+        "store_id",
+        "visit_date",
+        F.lit(1).alias("total_visits"),
+        F.col("visitor_count").alias("store_visitor_count"),
+    )
 
 
 def stream_store_latest_day(
