@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from tallyhouse.functions.dates import DateRange
 from tallyhouse.jobs import JOBS
-from tests.support import plan_of
+from tests.support import april, frame, money, plan_of, rows
 
 # The jobs that are one lazy query, and the number of shuffles that each may take.
 SHUFFLE_BUDGETS = {
@@ -40,6 +41,16 @@ def test_a_run_reads_only_its_window_and_its_columns(spark, setting, sample_dir)
     assert "arrived_at" not in scan
 
 
+def test_an_input_partitioned_by_date_is_pruned_to_the_period(spark, tmp_path):
+    orders = frame("customer_orders", [(n, april(n), money(n), None) for n in (1, 2)])
+    orders.write.partitionBy("order_date").parquet(str(tmp_path / "customer_orders.parquet"))
+    # Deliberately corrupted: reading the other day would fail.
+    for file in tmp_path.glob("*/order_date=2023-04-02/*.parquet"):
+        file.write_text("not Parquet")
+    trend = JOBS["orders_revenue_trend"](spark, str(tmp_path), DateRange(april(1), april(1)))
+    assert rows(trend.select("summary_date", "total_revenue")) == [(april(1), money(1))]
+
+
 @pytest.mark.parametrize(
     "name", ["sales_window_totals", "country_sales_rollup", "foreign_key_violations"]
 )
