@@ -1,12 +1,14 @@
 """Resent and corrected orders, each counted once in its latest version."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import arrived_before, month_start
+from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.arrivals import current_until, pending_arrivals
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.orders.summary import ORDERS_SUMMARY, order_totals
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
@@ -31,24 +33,25 @@ def latest_versions(orders: DataFrame) -> DataFrame:
     return first_per_group(orders, ["order_id"], order)
 
 
-def upsert_orders(store: Store, load: DataFrame, load_id: str) -> None:
+def upsert_orders(
+    store: Store, load: DataFrame, load_id: str, notes: Mapping | None = None
+) -> None:
     """Apply a load to the quarantine, the current orders and their summary.
 
     Each of the three tables takes a ``load_id`` once, so a load that stopped midway is simply
-    submitted again before the next one.
+    submitted again before the next one. The first and the last table keep the ``notes``.
     """
     quarantine, current, summary = (
         store.ensure(spec) for spec in (ORDERS_WITHOUT_ID, CURRENT_ORDERS, CURRENT_ORDERS_SUMMARY)
     )
-    if not quarantine.has_run(load_id):
-        quarantine.append(load.where(F.isnull("order_id")), quarantine.run_note(load_id))
+    quarantine.append_once(load.where(F.isnull("order_id")), load_id, notes)
     if not current.has_run(load_id):
         _upsert_versions(store, current, load.where(F.isnotnull("order_id")), load_id)
     if not summary.has_run(load_id):
         months = {*current.notes["rewritten_months"], *current.last_written_partitions()} - {None}
         unchanged = summary.read().where(~month_start("summary_date").cast("string").isin(months))
         fresh = order_totals(current.read_partitions(months))
-        summary.replace(unchanged.union(fresh), summary.run_note(load_id))
+        summary.replace(unchanged.union(fresh), summary.run_note(load_id, notes))
 
 
 def _upsert_versions(store: Store, current: Table, versions: DataFrame, load_id: str) -> None:
@@ -69,9 +72,15 @@ def orders_corrections_upsert(
     output_dir: str | None = None,
     split_at: datetime = datetime(2023, 5, 1),
 ) -> DataFrame:
-    """Summarise the current version of every order, loaded in two parts split by arrival time."""
+    """Upsert newly arrived orders, and summarise the current version of every order.
+
+    Absent tables first get a load of the orders that arrived before ``split_at``. Each later call
+    finishes a load that had stopped midway, and then loads what has arrived since.
+    """
     orders = read_input(spark, data_dir, "customer_orders")
     store = Store(spark, output_dir)
-    upsert_orders(store, orders.where(arrived_before(split_at)), f"before {split_at}")
-    upsert_orders(store, orders.where(~arrived_before(split_at)), f"from {split_at}")
+    begun_until = current_until(store.table(ORDERS_WITHOUT_ID))
+    for until in (begun_until or split_at, None):
+        if new := pending_arrivals(store.table(CURRENT_ORDERS_SUMMARY), orders, until):
+            upsert_orders(store, new.of(orders), new.load_id, new.note)
     return store.table(CURRENT_ORDERS_SUMMARY).read()

@@ -1,12 +1,13 @@
 """Totals per day and product, kept right by rewriting the days that late sales belong to."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import among_days, arrived_before
+from tallyhouse.functions.dates import among_days, arrived_between
 from tallyhouse.functions.nulls import filled
+from tallyhouse.operators.arrivals import Arrivals, current_until
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -32,21 +33,21 @@ def sale_totals(sales: DataFrame) -> DataFrame:
 
 def build_product_days(days: Table, sales: DataFrame, until: datetime) -> None:
     """Fill the table from the sales that arrived before ``until``, and note that time."""
-    totals = sale_totals(sales.where(arrived_before(until)))
-    days.replace(totals.withColumn("rewritten", F.lit(False)), {"current_until": until.isoformat()})
+    known = Arrivals(None, until)
+    days.replace(sale_totals(known.of(sales)).withColumn("rewritten", F.lit(False)), known.note)
 
 
 def refresh_product_days(days: Table, sales: DataFrame) -> list[date]:
     """Recompute the days of all sales that arrived since the noted time, and return those days."""
-    since = datetime.fromisoformat(days.notes["current_until"])
-    arrivals = sales.where(~arrived_before(since) & filled("sale_date", "product_id"))
+    is_new = arrived_between(current_until(days), None)
+    arrivals = sales.where(is_new & filled("sale_date", "product_id"))
     last_arrivals = dict(arrivals.groupBy("sale_date").agg(F.max("arrived_at")).collect())
     affected = sorted(last_arrivals)
     if affected:
-        until = max(last_arrivals.values()) + timedelta(microseconds=1)
-        current = sales.where(among_days(F.col("sale_date"), affected) & arrived_before(until))
+        known = Arrivals.through(None, max(last_arrivals.values()))
+        current = known.of(sales).where(among_days(F.col("sale_date"), affected))
         totals = sale_totals(current).withColumn("rewritten", F.lit(True))
-        days.replace_partitions(totals, affected, {"current_until": until.isoformat()})
+        days.replace_partitions(totals, affected, known.note)
     return affected
 
 
@@ -62,7 +63,7 @@ def product_days_late_refresh(
     """
     sales = read_input(spark, data_dir, "product_sales")
     days = Store(spark, output_dir).ensure(PRODUCT_DAYS)
-    if "current_until" not in days.notes:
+    if current_until(days) is None:
         build_product_days(days, sales, built_at)
     refresh_product_days(days, sales)
     return days.read()

@@ -40,12 +40,20 @@ def screen(offered: DataFrame, stored: DataFrame, products: DataFrame) -> DataFr
 
 
 def insert_rows(
-    sales: Table, quarantine: Table, offered: DataFrame, products: DataFrame
+    sales: Table,
+    quarantine: Table,
+    offered: DataFrame,
+    products: DataFrame,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Insert rows one by one in ``row_no`` order, and return them with their ``verdict``.
 
-    A rejected row does not use up its id, so each id goes to its first faultless row.
+    A rejected row does not use up its id, so each id goes to its first faultless row. A load with a
+    ``load_id`` may be submitted again: it is stored once and gets the same verdicts.
     """
+    if load_id is not None and sales.has_run(load_id):
+        rejected = quarantine.read_load(load_id).select("row_no", "verdict")
+        return offered.join(rejected, "row_no", "left").fillna({"verdict": "accepted"})
     screened = screen(offered, sales.read(), products)
     row_no, fault = F.col("row_no"), F.col("fault")
     reused_ids = (
@@ -62,8 +70,8 @@ def insert_rows(
         look_up(screened, reused_ids, "id").select(*offered.columns, verdict.alias("verdict"))
     )
     accepted = F.col("verdict") == "accepted"
-    quarantine.append(judged.where(~accepted))
-    sales.append(judged.where(accepted))
+    quarantine.append_once(judged.where(~accepted), load_id)
+    sales.append_once(judged.where(accepted), load_id)
     return judged
 
 
@@ -98,7 +106,7 @@ def insert_batches(sales: Table, offered: DataFrame, products: DataFrame) -> Dat
 
 
 def sale_inserts_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Insert the offered sales row by row into a copy of the sales, and give each its verdict."""
     store = Store(spark, output_dir)
@@ -107,6 +115,7 @@ def sale_inserts_validation(
         store.ensure(REJECTED_SALES),
         read_input(spark, data_dir, "product_sale_inserts"),
         read_input(spark, data_dir, "products"),
+        load_id,
     )
     return judged.select("row_no", "id", "verdict")
 

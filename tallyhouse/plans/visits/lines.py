@@ -51,21 +51,27 @@ def _parse(column: StructField) -> Column:
     return parse_integer(text, column.dataType)
 
 
-def load_visit_lines(store: Store, lines: DataFrame) -> DataFrame:
-    """Store the lines that fit, quarantine the others, and return what became of each line."""
+def load_visit_lines(store: Store, lines: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Store the lines that fit, quarantine the others, and return what became of each line.
+
+    A load with a ``load_id`` is stored once, however often it is submitted.
+    """
     visits, quarantine = store.ensure(LOADED_VISITS), store.ensure(BAD_VISIT_LINES)
     with store.staged(parse_visit_lines(lines)) as parsed:
-        quarantine.append(parsed.where(F.isnotnull("cause")))
-        visits.append(parsed.where(F.isnull("cause")))
-    accepted = visits.read_last_write().select(
+        quarantine.append_once(parsed.where(F.isnotnull("cause")), load_id)
+        visits.append_once(parsed.where(F.isnull("cause")), load_id)
+    accepted = visits.read_load(load_id).select(
         "line_no", F.lit(True).alias("accepted"), *DAILY_VISITS.schema.names
     )
-    rejected = quarantine.read_last_write().select("line_no", F.lit(False).alias("accepted"))
+    rejected = quarantine.read_load(load_id).select("line_no", F.lit(False).alias("accepted"))
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def load_visit_files(store: Store, lines: DataFrame) -> DataFrame:
-    """Store the files that have no bad line, and return what became of each file."""
+def load_visit_files(store: Store, lines: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Store the files that have no bad line, and return what became of each file.
+
+    A load with a ``load_id`` is stored once, however often it is submitted.
+    """
     visits = store.ensure(LOADED_VISITS)
     with store.staged(parse_visit_lines(lines).drop("csv_text")) as parsed:
         files = checkpointed(
@@ -77,9 +83,9 @@ def load_visit_files(store: Store, lines: DataFrame) -> DataFrame:
             )
         )
         refused = files.where(~F.col("loaded")).select("file_name")
-        visits.append(look_up(parsed, refused, "file_name", "left_anti"))
+        visits.append_once(look_up(parsed, refused, "file_name", "left_anti"), load_id)
     stored = (
-        visits.read_last_write()
+        visits.read_load(load_id)
         .groupBy("file_name")
         .agg(F.sum("visitor_count").alias("visitors_loaded"))
     )
@@ -87,17 +93,19 @@ def load_visit_files(store: Store, lines: DataFrame) -> DataFrame:
 
 
 def visit_lines_conform(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Convert raw CSV lines to typed visits, setting aside each line that does not fit."""
-    return load_visit_lines(Store(spark, output_dir), read_input(spark, data_dir, "visit_lines"))
+    lines = read_input(spark, data_dir, "visit_lines")
+    return load_visit_lines(Store(spark, output_dir), lines, load_id)
 
 
 def visit_files_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Bulk-load CSV files of visits, each file whole or not at all."""
-    return load_visit_files(Store(spark, output_dir), read_input(spark, data_dir, "visit_lines"))
+    lines = read_input(spark, data_dir, "visit_lines")
+    return load_visit_files(Store(spark, output_dir), lines, load_id)
 
 
 def resent_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:

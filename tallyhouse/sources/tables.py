@@ -23,6 +23,8 @@ from tallyhouse.sources.specs import TableSpec
 
 # Spark's folder name for the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What stands between the columns and the partition column in a version file.
+_LAYOUT = " partitioned by "
 
 
 @dataclass(frozen=True)
@@ -63,14 +65,21 @@ class Table:
         """Whether some change carried the ``run_note`` for this id."""
         return run_id in self.notes.get("runs", ())
 
-    def run_note(self, run_id: str) -> dict:
-        """The note by which a change records that it applies a run or load."""
-        return {"runs": [*self.notes.get("runs", ()), run_id]}
+    def run_note(self, run_id: str, others: Mapping | None = None) -> dict:
+        """The note by which a change records that it applies a run or load, beside any others."""
+        return {**(others or {}), "runs": [*self.notes.get("runs", ()), run_id]}
 
     def read(self) -> DataFrame:
         """All rows. A filter on the partition column reads only the matching folders."""
         return self._scan(self._current().folders)
 
+    def read_as_stored(self) -> DataFrame:
+        """All rows, in the columns that the table was written with, whatever its ``spec`` says."""
+        if not self.exists:
+            raise TableMissing(self.spec.name)
+        columns = self._version.columns.partition(_LAYOUT)[0]
+        return self._scan(self._version.folders, StructType.fromDDL(columns))
+
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         return self._scan(self._split(self._current().folders, values)[0])
@@ -80,16 +89,24 @@ class Table:
 
         Where ids grow over time, this lets Parquet's statistics skip older files before a join.
         """
-        if not self._current().folders:
-            return self.read()
-        (column,) = ids.columns
-        lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(lowest, highest))
+        return _within_range(self.read(), ids) if self._current().folders else self.read()
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change brought."""
         return self._scan(self._current().last_write)
 
+    def read_load(self, run_id: str | None) -> DataFrame:
+        """The rows that ``append_once`` added under an id; without one, the latest change's."""
+        version = self._current()
+        if run_id is not None:
+            if not self.has_run(run_id):
+                raise LookupError(f"{self.spec.name} has not taken {run_id}")
+            while run_id in (earlier := self._load(version.number - 1)).notes.get("runs", ()):
+                version = earlier
+        if not set(version.last_write) <= set(self._version.folders):
+            raise LookupError(f"the rows of {run_id} in {self.spec.name} have been rewritten")
+        return self._scan(version.last_write)
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that these rows would be stored in."""
         values = rows.select(self.spec.partition_by).distinct()
@@ -129,6 +146,15 @@ class Table:
         """Add rows without rewriting the stored ones."""
         self._change(rows, self._current().folders, self._notes_with(notes), foreign_keys)
 
+    def append_once(
+        self, rows: DataFrame, run_id: str | None, notes: Mapping | None = None
+    ) -> None:
+        """Add rows unless the table has taken this run or load before. Without an id, always."""
+        if run_id is None:
+            self.append(rows, notes)
+        elif not self.has_run(run_id):
+            self.append(rows, self.run_note(run_id, notes))
+
     def append_by_position(self, rows: DataFrame) -> None:
         """Add rows whose columns stand in the table's order, whatever they are called."""
         self.append(rows.toDF(*self.spec.schema.names))
@@ -196,8 +222,10 @@ class Table:
             if only_into is not None and (strays := self._split(written, only_into)[1]):
                 raise ValueError(f"rows fall outside the partitions to replace: {strays}")
             if spec.enforced:
-                stored = self._scan(kept) if kept else None
-                enforce(self._scan(written, typed.schema), spec, foreign_keys, stored)
+                staged = self._scan(written, typed.schema)
+                new_keys = staged.select(spec.key[0])
+                rivals = _within_range(self._scan(kept), new_keys) if kept else None
+                enforce(staged, spec, foreign_keys, rivals)
         except BaseException:
             draft.discard()
             raise
@@ -240,7 +268,7 @@ class Table:
 
     @property
     def _columns(self) -> str:
-        layout = f" partitioned by {self.spec.partition_by}" if self.spec.partition_by else ""
+        layout = _LAYOUT + self.spec.partition_by if self.spec.partition_by else ""
         return self.spec.schema.simpleString() + layout
 
     def _notes_with(self, notes: Mapping | None) -> dict:
@@ -272,6 +300,12 @@ class Table:
         return self._folder / f"_versions/{number:010d}.json"
 
 
+def _within_range(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    (column,) = ids.columns
+    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(lowest, highest))
+
+
 def _partition_value(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value

@@ -44,6 +44,19 @@ def test_creating_twice_fails_unless_allowed(store):
     assert not store.table(KEYED).exists
 
 
+def test_each_load_is_appended_once_and_stays_readable_until_it_is_rewritten(store):
+    table = store.ensure(PLAIN)
+    for load_id, key in [("first", 1), ("second", 2), ("first", 3), (None, 4)]:
+        table.append_once(pairs((key, 0)), load_id)
+    assert rows(table.read()) == [(1, 0), (2, 0), (4, 0)]
+    assert [table.read_load(name).first().k for name in ("first", "second", None)] == [1, 2, 4]
+    with pytest.raises(LookupError, match="has not taken"):
+        table.read_load("third")
+    table.compact()
+    with pytest.raises(LookupError, match="rewritten"):
+        table.read_load("first")
+
+
 def test_create_as_leaves_an_existing_table_alone_without_computing_anything(store):
     table = store.table(PLAIN)
     assert table.create_as(pairs((1, 1)))
