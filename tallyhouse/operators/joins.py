@@ -24,13 +24,18 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") ->
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    limit = _EXPANSION * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     lookup = checkpointed(lookup)
-    if _size_in_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return _salted_join(rows, lookup, key, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure stored rows against ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = _EXPANSION * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size_in_bytes(rows) <= limit
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     row_size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
     for field in rows.schema:

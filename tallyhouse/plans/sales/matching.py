@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_total
+from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.inputs import read_input
 
 
@@ -29,6 +30,20 @@ class SalesTeam(NamedTuple):
         reps = self.reps.withColumnRenamed("id", "sales_rep_id")
         return reps.join(self._countries(), "region_id").select(*reps.columns, "country")
 
+    def placements(self) -> DataFrame:
+        """One of the ``pairs`` per rep: the lowest region id, then name, then country, nulls last.
+
+        Regions are reduced to one row each first, so copies on both sides do not multiply.
+        """
+        regions = self.regions.groupBy("id").agg(F.min("name").alias("name"))
+        order = [F.asc("region_id"), F.asc_nulls_last("name")]
+        return first_per_group(SalesTeam(self.reps, regions).pairs(), ["sales_rep_id"], order)
+
+    def rep_countries(self) -> DataFrame:
+        """Each ``sales_rep_id`` once with each different ``country`` of its ``pairs``."""
+        pairs = SalesTeam(self.reps, self.regions.distinct()).pairs()
+        return pairs.select("sales_rep_id", "country").distinct()
+
     def region_matches(self) -> DataFrame:
         """The number of ``matches`` for each ``sales_rep_id`` and ``region_id``."""
         return self._matches("inner")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day, month_start
 from tallyhouse.functions.measures import money_total
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.ranking import first_per_group, top_per_group
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.sketches import percentiles
 from tallyhouse.plans.sales.matching import SalesTeam, sales_measures, weighted
 from tallyhouse.session import checkpointed
@@ -97,9 +97,7 @@ def transactions_with_country(
 
     A rep with several placements gets the lowest region id, then rep name, then country.
     """
-    order = [F.asc_nulls_last(name) for name in ("region_id", "rep_name", "country")]
-    pairs = SalesTeam.read(spark, data_dir).pairs().withColumnRenamed("name", "rep_name")
-    placements = first_per_group(pairs, ["sales_rep_id"], order)
+    placements = SalesTeam.read(spark, data_dir).placements().withColumnRenamed("name", "rep_name")
     transactions = read_input(spark, data_dir, "rep_transactions")
     wide = Store(spark, output_dir).table(TRANSACTIONS_WITH_COUNTRY)
     wide.rebuild(look_up(transactions, placements, "sales_rep_id"))
@@ -139,7 +137,7 @@ def top_reps_per_country(spark: SparkSession, data_dir: str, size: int = 10) ->
     """The best-selling reps of each country over all time; a tie goes to the lower id."""
     transactions = read_input(spark, data_dir, "rep_transactions")
     totals = rep_totals(transactions.where(F.isnotnull("amount")))
-    countries = SalesTeam.read(spark, data_dir).pairs().select("sales_rep_id", "country").distinct()
+    countries = SalesTeam.read(spark, data_dir).rep_countries()
     order = [F.desc("total_sales"), F.asc("sales_rep_id")]
     leaders = top_per_group(totals.join(countries, "sales_rep_id"), ["country"], order, size)
     return leaders.select("country", "rank", "sales_rep_id", "total_sales", "no_transactions")

@@ -2,7 +2,8 @@
 
 Spark's ``multiLine`` option gives each file to a single task. Here a file is read as blocks of
 lines instead. A first scan learns which blocks start inside a quoted field. Then each task joins
-the lines of its own records, and only the lines at such a seam between blocks are shuffled.
+the lines of its own records, and only the lines at such a seam between blocks are shuffled. If the
+list of blocks is too large to broadcast, all lines are shuffled, block by block.
 """
 
 import csv
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.csv_text import ends_in_quotes
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.session import checkpointed
 
 _BLOCK = ["file", "block_start", "block_length"]
@@ -57,10 +59,13 @@ def open_csv(spark: SparkSession, path: str) -> Iterator[CsvRecords]:
         ).first()
         if header != other_header:
             raise SchemaMismatch(f"the files in {path} have different headers")
-        records = placed = _place_lines(lines, blocks)
-        if spans_blocks:
-            seams = placed.where("at_seam").repartition("owner").sortWithinPartitions("position")
-            placed = placed.where(~F.col("at_seam")).union(seams)
+        if fits_broadcast(blocks):
+            records = placed = _place_lines(lines, F.broadcast(blocks))
+            if spans_blocks:
+                placed = placed.where(~F.col("at_seam")).union(_by_owner(placed.where("at_seam")))
+        else:
+            records = _place_lines(lines, blocks.hint("merge"))
+            placed = _by_owner(records)
         if spans_lines:
             records = _join_continued_lines(placed)
         texts = records.select("position", _without_cr(F.col("text")))
@@ -152,8 +157,7 @@ def _place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     in_head = F.col("starts_inside") & (line <= F.coalesce("first_closing_line", "last_line"))
     in_tail = F.col("ends_inside") & (line > F.col("last_sure_end"))
     first_line = F.coalesce("first_line", F.raise_error(F.lit("the CSV blocks have moved")))
-    # One short row per block of input bounds this broadcast.
-    placed = lines.join(F.broadcast(blocks), _BLOCK, "left")
+    placed = lines.join(blocks, _BLOCK, "left")
     return placed.where((line != first_line) | (F.col("block_start") > 0)).select(
         (F.shiftleft("block_no", _LINE_BITS) + line - first_line).alias("position"),
         "text",
@@ -163,6 +167,11 @@ def _place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def _by_owner(lines: DataFrame) -> DataFrame:
+    """Bring the lines of each record together, in order."""
+    return lines.repartition("owner").sortWithinPartitions("position")
+
+
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, which must follow each other within one task."""
 

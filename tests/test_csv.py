@@ -81,6 +81,17 @@ def test_one_file_is_read_by_many_tasks_and_unshuffled_if_no_record_spans_lines(
         assert "hashpartitioning" not in plan_of(source.records)
 
 
+def test_blocks_too_many_to_broadcast_give_the_same_records(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 150)
+    setting("spark.sql.files.openCostInBytes", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", 100)
+    records = random_records(seed=5, count=120)
+    (tmp_path / "a.csv").write_bytes("".join(f"{line}\n" for line in ["a,b", *records]).encode())
+    with open_csv(spark, str(tmp_path)) as source:
+        assert [text for _, text in rows(source.records)] == records
+        assert "Broadcast" not in plan_of(source.records)
+
+
 def test_a_quote_left_open_ends_with_its_file(spark, setting, tmp_path):
     setting("spark.sql.files.minPartitionNum", 1)
     (tmp_path / "1.csv").write_text('a\n"left open\nto the end\n')
