@@ -16,6 +16,7 @@ from tallyhouse.plans.credits.reports import publish_top_occupations
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.feeds import FEEDS, follow
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "unused":
         for folder in Store(spark, options.output).unused_folders():
             print(folder.uri)
+    elif options.command == "follow":
+        _follow(spark, options)
     elif options.result:
         options.action(spark, options).write.parquet(options.result)
     else:
@@ -49,6 +52,13 @@ def _parser() -> argparse.ArgumentParser:
     unused = commands.add_parser("unused", help="list the folders that no stored table reads")
     unused.add_argument("--output", required=True, help="the folder of the stored tables")
 
+    stream = commands.add_parser("follow", help="run a streaming job on an input's new files")
+    stream.add_argument("job", choices=FEEDS, metavar="JOB")
+    stream.add_argument("--input", required=True, help="the folder of the input tables")
+    stream.add_argument("--output", required=True, help="the folder of the stored tables")
+    stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=_positive, help="cut a backlog into batches")
+
     def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.add_argument("--result", help="a new folder for the result, as Parquet")
@@ -70,8 +80,15 @@ def _parser() -> argparse.ArgumentParser:
         nargs=2,
         type=date.fromisoformat,
         metavar=("FIRST", "LAST"),
-        help="the run dates or the reporting period, if the job takes a range",
+        help="the dates to run, refresh, catch up or report on, if the job takes a range",
     )
+    run.add_argument("--date", type=date.fromisoformat, help="the run date, if the job takes one")
+    run.add_argument("--size", type=_positive, help="the length of a top list")
+    run.add_argument("--load-id", help="a name under which a load is stored at most once")
+
+    show = command("show", _show, "read a stored table")
+    show.add_argument("table")
+    show.add_argument("--output", required=True, help="the folder of the stored tables")
 
     top = command("top-occupations", _top_occupations, "report a CSV file's top ten occupations")
     top.add_argument("--source", required=True, help="a CSV file, or a folder of them")
@@ -91,6 +108,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number from 1")
+    return int(text)
+
+
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return nightly_run(
         spark, options.input, options.output, options.date, rerun_refused=options.rerun_refused
@@ -100,18 +123,39 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters.keys()
+    try:
+        dates = options.dates and DateRange(*options.dates)
+    except ValueError as error:
+        raise SystemExit(f"--dates: {error}") from None
     settings = {}
     for flag, value, parameters in (
-        ("--output", options.output, {"output_dir"}),
-        ("--dates", options.dates and DateRange(*options.dates), {"runs", "period"}),
+        ("--output", options.output, {"output_dir": options.output}),
+        ("--dates", dates, {"runs": dates, "period": dates, "days": dates, "requests": (dates,)}),
+        ("--date", options.date, {"run_date": options.date}),
+        ("--size", options.size, {"size": options.size}),
+        ("--load-id", options.load_id, {"load_id": options.load_id}),
     ):
         if value is not None:
             if accepted.isdisjoint(parameters):
                 raise SystemExit(f"{options.job} does not take {flag}")
-            settings |= dict.fromkeys(accepted & parameters, value)
+            settings |= {name: parameters[name] for name in accepted & parameters.keys()}
     return job(spark, options.input, **settings)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = follow(
+        spark, options.job, options.input, options.output, options.every, options.files_per_batch
+    )
+    query.awaitTermination()
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = Store(spark, options.output)
+    if options.table not in (names := store.table_names()):
+        raise SystemExit(f"no table {options.table}; found: {', '.join(names) or 'none'}")
+    return store.read(options.table)
+
+
 def _top_occupations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish_top_occupations(spark, options.source, options.destination, options.prefix)
 

@@ -14,6 +14,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Runs and batches repeat the same plans: keep their generated code, also across streams.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Recording the Python line of every expression nearly doubles the calls into the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("tallyhouse").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

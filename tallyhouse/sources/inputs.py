@@ -4,6 +4,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.locations import Location
+
 # ``arrived_at`` is when a row reached its table, on the same clock as the dates.
 INPUT_COLUMNS = {
     "customer_orders": (
@@ -50,6 +52,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_COLUMNS[name]).parquet(_input_path(data_dir, name))
 
 
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read an input table as a stream of its files, oldest first. A file must never change."""
+    # By default Spark skips a new file whose modification time is a week behind the others.
+    reader = spark.readStream.schema(INPUT_COLUMNS[name]).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark streams a single file only if it is named by a pattern.
+    is_file = Location(spark, _input_path(data_dir, name)).is_file()
+    return reader.parquet(_input_path(data_dir, "{" + name + "}" if is_file else name))
+
+
 def input_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """How an input's files differ from its declared schema. Surplus columns are no problem."""
     try:

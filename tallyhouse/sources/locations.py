@@ -32,6 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def children(self, pattern: str = "*") -> list[Location]:
         """The children that match a glob pattern, in name order."""
         names = sorted(status.getPath().getName() for status in self._matches(pattern))

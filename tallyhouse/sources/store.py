@@ -50,11 +50,17 @@ class Store:
             table.create()
         return tables
 
+    def table_names(self) -> list[str]:
+        """The tables that exist."""
+        return [table.spec.name for table in self._all_tables() if table.exists]
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table, for readers that do not have its declaration."""
+        return self._by_name(name).read_as_stored()
+
     def unused_folders(self) -> list[Location]:
         """The data, in any table, that no kept version reads. Delete it only while no job runs."""
-        names = [folder.name for folder in self.root.children() if (folder / "_versions").exists()]
-        tables = [self.table(TableSpec(name, columns="")) for name in names]
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [folder for table in self._all_tables() for folder in table.unused_folders()]
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -64,3 +70,11 @@ class Store:
             yield materialized(rows, folder)
         finally:
             folder.discard()
+
+    def _all_tables(self) -> list[Table]:
+        """Every table that has a history, dropped ones included."""
+        folders = [folder for folder in self.root.children() if (folder / "_versions").exists()]
+        return [self._by_name(folder.name) for folder in folders]
+
+    def _by_name(self, name: str) -> Table:
+        return self.table(TableSpec(name, columns=""))

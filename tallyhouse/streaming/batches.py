@@ -12,6 +12,9 @@ from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 
+# The local property that holds the running stream's id, which lasts as long as its checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -20,11 +23,14 @@ class Batch:
     After a stop, Spark offers the unfinished batch again. Every table notes the last batch that it
     took together with its rows and ignores that batch from then on. A job that writes several
     tables therefore resumes at the first one that it had not reached.
+
+    Every stream numbers its batches from 0, so a table accepts only the stream that first wrote it.
     """
 
     rows: DataFrame
     number: int
     store: Store
+    stream_id: str | None = None
 
     def add_to(self, spec: TableSpec, delta: DataFrame, total: Total = F.sum) -> Table:
         """Merge totals into a summary."""
@@ -40,11 +46,13 @@ class Batch:
 
     def _once(self, spec: TableSpec, change: Callable[[Table, dict], None]) -> Table:
         table = self.store.ensure(spec)
+        if table.notes.get("stream_id", self.stream_id) != self.stream_id:
+            raise RuntimeError(f"{spec.name} belongs to another stream, or the checkpoint was lost")
         last = table.notes.get("last_batch", -1)
         if last > self.number:
             raise RuntimeError(f"{spec.name} is at batch {last}, ahead of the stream's checkpoint")
         if last < self.number:
-            change(table, {"last_batch": self.number})
+            change(table, {"stream_id": self.stream_id, "last_batch": self.number})
         return table
 
 
@@ -60,9 +68,14 @@ def start(
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without it, the query ends
     once it has taken in what has arrived.
     """
+
+    def take_batch(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
+        take(Batch(rows, number, store, stream_id))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: take(Batch(rows, number, store)))
+        stream.writeStream.foreachBatch(take_batch)
         .option("checkpointLocation", (store.root / "streams" / name).uri)
         .trigger(**trigger)
         .start()

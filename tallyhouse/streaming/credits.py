@@ -1,7 +1,5 @@
 """The top occupations from a stream of credit records."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,9 @@ LIVE_OCCUPATION_COUNTS = TableSpec(
 )
 
 
-def take_credits(batch: Batch, report_folder: Location) -> None:
+def take_credits(batch: Batch, report_folder: Location | None = None) -> None:
     """Count a batch's occupations, all of them since any may rise, and replace the report."""
+    report_folder = report_folder or batch.store.root / "reports"
     counts = batch.add_to(LIVE_OCCUPATION_COUNTS, count_occupations(batch.rows), _combine)
     write_occupations_report(top_occupations(counts.read()), report_folder)
 
@@ -38,6 +37,5 @@ def stream_top_occupations(
     """Keep the report of the ten most frequent occupations current as credits arrive."""
     store = Store(spark, output_dir)
     records = read_input(spark, data_dir, "title_principals")
-    take = partial(take_credits, report_folder=store.root / "reports")
-    replay(records, "record_no", take, store, "credits", deliveries)
+    replay(records, "record_no", take_credits, store, "credits", deliveries)
     return top_occupations(store.ensure(LIVE_OCCUPATION_COUNTS).read())

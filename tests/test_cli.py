@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from tallyhouse.cli import main
@@ -5,7 +7,7 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
-from tests.support import frame, money, rows
+from tests.support import april, frame, money, rows, write_inputs
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -26,6 +28,30 @@ def test_an_option_that_a_job_cannot_use_is_an_error(spark, sample_dir, tmp_path
         main(["run", "late_rows_audit", "--input", sample_dir, "--output", str(tmp_path)])
 
 
+@pytest.mark.parametrize("option", [["--size", "0"], ["--dates", "2023-04-03", "2023-04-01"]])
+def test_an_impossible_value_is_reported_with_its_option(spark, sample_dir, capsys, option):
+    with pytest.raises(SystemExit) as stop:
+        main(["run", "top_products_per_day", "--input", sample_dir, *option])
+    assert f"{option[0]}:" in str(stop.value) + capsys.readouterr().err
+
+
+def test_the_days_to_refresh_can_be_named(spark, store, tmp_path):
+    late = [(n, april(n), money(n), datetime(2023, 6, 1)) for n in (1, 2, 3)]
+    places = ["--input", write_inputs(tmp_path, customer_orders=late), "--output", store.root.uri]
+    main(["run", "orders_day_refresh", *places, "--dates", "2023-04-02", "2023-04-03"])
+    assert rows(store.read("orders_by_day")) == [(april(n), 1, money(n)) for n in (2, 3)]
+
+
+def test_a_followed_input_can_be_shown_from_its_stored_table(spark, store, tmp_path, capsys):
+    orders = [(1, april(1), money("12.34"), datetime(2023, 6, 1))]
+    data_dir, output = write_inputs(tmp_path, customer_orders=orders), ["--output", store.root.uri]
+    main(["follow", "stream_orders_summary", "--input", data_dir, *output])
+    main(["show", "live_orders_summary", *output])
+    assert "12.34" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="found: live_orders_summary"):
+        main(["show", "orders_summary", *output])
+
+
 def test_the_nightly_command_reports_six_jobs(store, sample_dir, capsys):
     main(["nightly", "--date", "2023-05-02", "--input", sample_dir, "--output", store.root.uri])
     assert capsys.readouterr().out.count(" ok|") == store.journal.read().count() == 6

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -7,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import streaming
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.inputs import INPUT_COLUMNS
+from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch, start
 from tallyhouse.streaming.credits import take_credits
+from tallyhouse.streaming.feeds import FEEDS, follow
 from tallyhouse.streaming.orders import LIVE_ORDERS_SUMMARY, take_orders
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.visits import UNINGESTED_LINES, take_visit_lines
@@ -104,3 +107,37 @@ def test_a_running_query_follows_a_folder(spark, store, tmp_path):
     finally:
         query.stop()
     assert rows(store.table(LIVE_ORDERS_SUMMARY).read()) == [(april(1), 2, money(5))]
+
+
+def test_a_table_takes_batches_from_one_stream_only(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    frame("customer_orders", [(1, april(1), money(5), NOW)]).write.parquet(inbox)
+    stream = spark.readStream.schema(INPUT_COLUMNS["customer_orders"]).parquet(inbox)
+    start(stream, take_orders, store, "orders").awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        start(stream, take_orders, store, "other_orders").awaitTermination()
+
+
+def test_following_an_input_stores_what_replaying_it_stores(spark, tmp_path, data_dir):
+    def check(name: str):
+        followed, replayed = (Store(spark, str(tmp_path / name / way)) for way in ("a", "b"))
+        follow(spark, name, data_dir, followed.root.uri).awaitTermination()
+        getattr(streaming, name)(spark, data_dir, replayed.root.uri, deliveries=1)
+        assert followed.table_names() == replayed.table_names() != []
+        for table in followed.table_names():
+            assert_same_rows(followed.read(table), replayed.read(table))
+
+    assert sorted(FEEDS) == sorted(streaming.__all__)
+    side_by_side(check, FEEDS)
+
+
+def test_following_takes_each_file_of_a_partitioned_input_once_however_old(spark, store, tmp_path):
+    folder = tmp_path / "customer_orders.parquet"
+    for day in (1, 2):
+        order = frame("customer_orders", [(day, april(day), money(day), NOW)])
+        order.write.parquet(str(folder), mode="append", partitionBy="order_date")
+        for file in folder.glob("order_date=2023-04-02/*.parquet"):
+            os.utime(file, (NOW.timestamp(), NOW.timestamp()))
+        for _ in range(2):
+            follow(spark, "stream_orders_summary", str(tmp_path), store.root.uri).awaitTermination()
+    assert rows(store.read(LIVE_ORDERS_SUMMARY.name)) == [(april(n), 1, money(n)) for n in (1, 2)]
