@@ -16,6 +16,7 @@ from tallyhouse.plans.credits.reports import publish_top_occupations
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.feeds import FEEDS, follow
 
 
@@ -33,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(folder.uri)
     elif options.command == "follow":
         _follow(spark, options)
+    elif options.command == "compact":
+        _stored_table(spark, options).compact()
     elif options.result:
         options.action(spark, options).write.parquet(options.result)
     else:
@@ -52,6 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     unused = commands.add_parser("unused", help="list the folders that no stored table reads")
     unused.add_argument("--output", required=True, help="the folder of the stored tables")
 
+    compact = commands.add_parser("compact", help="merge the small files of an idle stored table")
+    compact.add_argument("table")
+    compact.add_argument("--output", required=True, help="the folder of the stored tables")
+
     stream = commands.add_parser("follow", help="run a streaming job on an input's new files")
     stream.add_argument("job", choices=FEEDS, metavar="JOB")
     stream.add_argument("--input", required=True, help="the folder of the input tables")
@@ -150,10 +157,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return _stored_table(spark, options).read()
+
+
+def _stored_table(spark: SparkSession, options: argparse.Namespace) -> Table:
     store = Store(spark, options.output)
     if options.table not in (names := store.table_names()):
         raise SystemExit(f"no table {options.table}; found: {', '.join(names) or 'none'}")
-    return store.read(options.table)
+    return store.open(options.table)
 
 
 def _top_occupations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

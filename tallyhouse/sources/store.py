@@ -54,9 +54,13 @@ class Store:
         """The tables that exist."""
         return [table.spec.name for table in self._all_tables() if table.exists]
 
+    def open(self, name: str) -> Table:
+        """Open a table without its declaration, to read or compact it. Its key is not known."""
+        return self.table(self._by_name(name).stored_spec())
+
     def read(self, name: str) -> DataFrame:
-        """The rows of a table, for readers that do not have its declaration."""
-        return self._by_name(name).read_as_stored()
+        """The rows of a table."""
+        return self.open(name).read()
 
     def unused_folders(self) -> list[Location]:
         """The data, in any table, that no kept version reads. Delete it only while no job runs."""

@@ -37,6 +37,11 @@ class _Version:
     last_write: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def needed(self) -> set[str]:
+        """The folders that must stay. Compacting takes the last write out of ``folders``."""
+        return {*self.folders, *self.last_write}
+
 
 class Table:
     """A stored table, as it stood when it was opened or last changed through this object.
@@ -61,6 +66,13 @@ class Table:
     def notes(self) -> Mapping:
         return self._version.notes
 
+    def stored_spec(self) -> TableSpec:
+        """The columns and partitions that the table was written with, whatever ``spec`` says."""
+        if not self.exists:
+            raise TableMissing(self.spec.name)
+        columns, _, partition_by = self._version.columns.partition(_LAYOUT)
+        return TableSpec(self.spec.name, columns, partition_by=partition_by or None)
+
     def has_run(self, run_id: str) -> bool:
         """Whether some change carried the ``run_note`` for this id."""
         return run_id in self.notes.get("runs", ())
@@ -73,13 +85,6 @@ class Table:
         """All rows. A filter on the partition column reads only the matching folders."""
         return self._scan(self._current().folders)
 
-    def read_as_stored(self) -> DataFrame:
-        """All rows, in the columns that the table was written with, whatever its ``spec`` says."""
-        if not self.exists:
-            raise TableMissing(self.spec.name)
-        columns = self._version.columns.partition(_LAYOUT)[0]
-        return self._scan(self._version.folders, StructType.fromDDL(columns))
-
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         return self._scan(self._split(self._current().folders, values)[0])
@@ -103,7 +108,7 @@ class Table:
                 raise LookupError(f"{self.spec.name} has not taken {run_id}")
             while run_id in (earlier := self._load(version.number - 1)).notes.get("runs", ()):
                 version = earlier
-        if not set(version.last_write) <= set(self._version.folders):
+        if not set(version.last_write) <= self._version.needed:
             raise LookupError(f"the rows of {run_id} in {self.spec.name} have been rewritten")
         return self._scan(version.last_write)
 
@@ -181,8 +186,13 @@ class Table:
         self._change(rows, kept, self._notes_with(notes), (), None if append_others else values)
 
     def compact(self) -> None:
-        """Rewrite the table's rows, so that many small appends become a few large files."""
-        self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition_by])))
+        """Rewrite the table's rows, so that many small appends become a few large files.
+
+        The latest change stays readable on its own, since the retry of a stopped job may need it.
+        """
+        version = self._current()
+        rows = self.read().hint("rebalance", *filter(None, [self.spec.partition_by]))
+        self._change(rows, [], version.notes, last_write=version.last_write)
 
     def drop(self, if_exists: bool = False) -> None:
         """Remove the table, and those of its files that this process wrote."""
@@ -210,6 +220,7 @@ class Table:
         notes: dict,
         foreign_keys: Sequence[ForeignKey] = (),
         only_into: Sequence | None = None,
+        last_write: list[str] | None = None,
     ) -> None:
         """Stage ``rows``, check them, and publish them together with the ``kept`` folders."""
         spec = self.spec
@@ -229,9 +240,8 @@ class Table:
         except BaseException:
             draft.discard()
             raise
-        self._publish(
-            columns=self._columns, folders=kept + written, last_write=written, notes=notes
-        )
+        latest = written if last_write is None else last_write
+        self._publish(columns=self._columns, folders=kept + written, last_write=latest, notes=notes)
         if not written:
             draft.discard()
 
@@ -247,7 +257,7 @@ class Table:
         version = _Version(self._version.number + 1, **state)
         self._version_file(version.number).write_text(json.dumps(asdict(version)))
         self._version = version
-        if expired := set(self._load(version.number - self._kept_versions).folders):
+        if expired := self._load(version.number - self._kept_versions).needed:
             for name in expired - self._folders_in_use():
                 (self._folder / name).discard()
 
@@ -289,7 +299,7 @@ class Table:
     def _folders_in_use(self) -> set[str]:
         newest = self._version.number
         earlier = map(self._load, range(newest - self._kept_versions + 1, newest))
-        return {name for version in (*earlier, self._version) for name in version.folders}
+        return {name for version in (*earlier, self._version) for name in version.needed}
 
     def _load(self, number: int) -> _Version:
         if number < 1:

@@ -52,6 +52,16 @@ def test_a_followed_input_can_be_shown_from_its_stored_table(spark, store, tmp_p
         main(["show", "orders_summary", *output])
 
 
+def test_a_table_is_compacted_by_name_and_keeps_its_partitions(store):
+    spec = TableSpec("parts", "part date, v decimal(28,2)", partition_by="part")
+    values = [(april(n % 2 + 1), money(n)) for n in range(4)]
+    for value in values:
+        store.ensure(spec).insert_values([value])
+    main(["compact", spec.name, "--output", store.root.uri])
+    assert rows(store.table(spec).read()) == rows(values)
+    assert len(store.table(spec).read_partitions([april(1)]).inputFiles()) == 1
+
+
 def test_the_nightly_command_reports_six_jobs(store, sample_dir, capsys):
     main(["nightly", "--date", "2023-05-02", "--input", sample_dir, "--output", store.root.uri])
     assert capsys.readouterr().out.count(" ok|") == store.journal.read().count() == 6
