@@ -1,7 +1,8 @@
 """Summaries kept current by Structured Streaming.
 
 Functions named ``take_*`` apply one batch to the stored tables; give one to ``batches.start`` to
-follow any stream. Functions named ``stream_*`` replay an input table through it.
+follow any stream. Functions named ``stream_*`` replay an input table through it, and
+``feeds.follow`` keeps applying it to the files that an input table receives.
 
 The stored tables are the only state. There are no watermarks, so no row is too late to count.
 """

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay_input
 
 SEEN_POSTINGS = TableSpec(
     "seen_postings",
@@ -27,7 +27,7 @@ LIVE_ACCOUNT_SUMMARY = TableSpec(
 def take_postings(batch: Batch) -> None:
     """Add the postings not seen before. A row without an id is never taken for a repeat.
 
-    A repeat has the date of its original, so only the batch's own months are searched for it.
+    A repeat has the date of its original, so only the batch's own dates are searched for it.
     """
     rows = batch.rows.where(F.isnotnull("account_id"))
     identified = (
@@ -35,8 +35,7 @@ def take_postings(batch: Batch) -> None:
         .withColumn("trans_month", month_start("trans_date"))
         .select(SEEN_POSTINGS.schema.names)
     )
-    seen = batch.store.ensure(SEEN_POSTINGS)
-    earlier = seen.read_partitions(seen.partitions_of(identified))
+    earlier = _seen_on_same_dates(batch.store.ensure(SEEN_POSTINGS), identified)
     new = batch.append_to(SEEN_POSTINGS, _unseen(identified, earlier)).read_last_write()
     # Every row with an id is entered as a repeat, and each new posting takes one of those back.
     delta = (
@@ -47,6 +46,15 @@ def take_postings(batch: Batch) -> None:
     batch.add_to(LIVE_ACCOUNT_SUMMARY, delta)
 
 
+def _seen_on_same_dates(seen: Table, postings: DataFrame) -> DataFrame:
+    """The stored postings that share a date, null included, with any of these."""
+    day_number = F.unix_date("trans_date")
+    dates = postings.select("trans_date", "trans_month").distinct()
+    month_of = dict(dates.select(day_number, F.col("trans_month").cast("string")).collect())
+    same_date = day_number.isNull() | day_number.isin(list(month_of))
+    return seen.read_partitions(month_of.values()).where(same_date)
+
+
 def _entries(postings: DataFrame, counted: bool, repeats: int) -> DataFrame:
     return postings.select(
         "account_id",
@@ -67,6 +75,6 @@ def stream_account_summary(
 ) -> DataFrame:
     """Keep account totals current from a ledger stream, dropping repeats however far apart."""
     store = Store(spark, output_dir)
-    postings = read_input(spark, data_dir, "account_trans")
-    replay(postings, "arrived_at", take_postings, store, "postings", deliveries)
+    name = "stream_account_summary"
+    replay_input(data_dir, "account_trans", take_postings, store, name, deliveries)
     return store.ensure(LIVE_ACCOUNT_SUMMARY).read()

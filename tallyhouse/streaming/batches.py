@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.merge import Total, add_totals
+from tallyhouse.sources.locations import Location
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 
 # The local property that holds the running stream's id, which lasts as long as its checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,29 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(take_batch)
-        .option("checkpointLocation", (store.root / "streams" / name).uri)
+        .option("checkpointLocation", _checkpoint(store, name).uri)
         .trigger(**trigger)
         .start()
     )
+
+
+def has_started(store: Store, name: str) -> bool:
+    """Whether the stream called ``name`` has a checkpoint to resume from."""
+    return _checkpoint(store, name).exists()
+
+
+def take_first_batch(
+    stream: DataFrame, take: Callable[[Batch], None], store: Store, name: str
+) -> None:
+    """Start a new stream and stop it cleanly after one batch."""
+    # The first batch is due at once. This interval leaves the stream idle after it.
+    query = start(stream, take, store, name, every="365000 days")
+    try:
+        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+            continue
+    finally:
+        query.stop()
+
+
+def _checkpoint(store: Store, name: str) -> Location:
+    return store.root / "streams" / name

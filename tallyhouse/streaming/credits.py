@@ -8,12 +8,11 @@ from tallyhouse.plans.credits.reports import (
     top_occupations,
     write_occupations_report,
 )
-from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay_input
 
 LIVE_OCCUPATION_COUNTS = TableSpec(
     "live_occupation_counts", "category string, count bigint, first_seen bigint", key=("category",)
@@ -36,6 +35,6 @@ def stream_top_occupations(
 ) -> DataFrame:
     """Keep the report of the ten most frequent occupations current as credits arrive."""
     store = Store(spark, output_dir)
-    records = read_input(spark, data_dir, "title_principals")
-    replay(records, "record_no", take_credits, store, "credits", deliveries)
+    name = "stream_top_occupations"
+    replay_input(data_dir, "title_principals", take_credits, store, name, deliveries, "record_no")
     return top_occupations(store.ensure(LIVE_OCCUPATION_COUNTS).read())

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_late
 from tallyhouse.operators.merge import fold_totals
 from tallyhouse.plans.orders.summary import ORDERS_SUMMARY, order_totals
-from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
+from tallyhouse.sources.inputs import INPUT_COLUMNS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay_input
 
 LIVE_ORDERS_SUMMARY = replace(ORDERS_SUMMARY, name="live_orders_summary")
 ON_TIME_ORDERS_SUMMARY = replace(ORDERS_SUMMARY, name="on_time_orders_summary")
@@ -40,8 +40,8 @@ def stream_orders_summary(
 ) -> DataFrame:
     """Keep the order summary current from a stream, counting every order once."""
     store = Store(spark, output_dir)
-    orders = read_input(spark, data_dir, "customer_orders")
-    replay(orders, "arrived_at", take_orders, store, "orders", deliveries)
+    name = "stream_orders_summary"
+    replay_input(data_dir, "customer_orders", take_orders, store, name, deliveries)
     return store.ensure(LIVE_ORDERS_SUMMARY).read()
 
 
@@ -50,8 +50,8 @@ def stream_orders_closed_days(
 ) -> DataFrame:
     """Stream orders into days that close after the next day, beside what came too late for them."""
     store = Store(spark, output_dir)
-    orders = read_input(spark, data_dir, "customer_orders")
-    replay(orders, "arrived_at", take_orders_until_closing, store, "closing_orders", deliveries)
+    name = "stream_orders_closed_days"
+    replay_input(data_dir, "customer_orders", take_orders_until_closing, store, name, deliveries)
     late = (
         store.ensure(LATE_ORDERS)
         .read()

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.runs import with_run_dates
-from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay_input
 
 PRODUCT_WINDOWS = TableSpec(
     "product_windows",
@@ -38,6 +37,6 @@ def stream_product_windows(
 ) -> DataFrame:
     """Keep each product's totals over every run's window current, correcting for late sales."""
     store = Store(spark, output_dir)
-    sales = read_input(spark, data_dir, "product_sales")
-    replay(sales, "arrived_at", take_sales, store, "sales", deliveries)
+    name = "stream_product_windows"
+    replay_input(data_dir, "product_sales", take_sales, store, name, deliveries)
     return store.ensure(PRODUCT_WINDOWS).read().drop("run_month")

@@ -1,17 +1,45 @@
-"""Replaying a table as a stream in order of arrival, whatever files it is stored in.
+"""Replaying a table as a stream of several batches that is stopped and resumed on the way.
 
-That takes a copy of the table. A folder that receives files as the rows arrive needs none: give a
-file stream over it straight to ``batches.start``.
+A table of many files is streamed where it lies. A copy is only taken to cut a table of too few
+files into batches, or to deliver rows in a given order.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batches import Batch, start
+from tallyhouse.streaming.batches import Batch, has_started, start, take_first_batch
+
+
+def replay_input(
+    data_dir: str,
+    table: str,
+    take: Callable[[Batch], None],
+    store: Store,
+    name: str,
+    deliveries: int = 3,
+    cut_by: str = "arrived_at",
+) -> None:
+    """Send an input table through a ``take`` that does not depend on the order of rows.
+
+    With a file for each delivery, the table's own files make up the batches, and a later call takes
+    in those added since. Otherwise ``replay`` cuts a copy along ``cut_by``, once.
+    """
+    spark = store.root.spark
+    rows = read_input(spark, data_dir, table)
+    files = len(rows.inputFiles())
+    if files < deliveries:
+        replay(rows, cut_by, take, store, f"{name}_from_copy", deliveries)
+        return
+    stream = stream_input(spark, data_dir, table, math.ceil(files / deliveries))
+    if not has_started(store, name):
+        take_first_batch(stream, take, store, name)
+    start(stream, take, store, name).awaitTermination()
 
 
 def replay(

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.sales.matching import SalesTeam
 from tallyhouse.plans.sales.summary import SALES_SUMMARY, sales_totals
-from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay_input
 
 LIVE_SALES_SUMMARY = replace(SALES_SUMMARY, name="live_sales_summary")
 
@@ -25,7 +24,6 @@ def stream_sales_summary(
 ) -> DataFrame:
     """Keep the totals per rep and region current from a stream of transactions."""
     store = Store(spark, output_dir)
-    transactions = read_input(spark, data_dir, "rep_transactions")
     take = partial(take_transactions, team=SalesTeam.read(spark, data_dir))
-    replay(transactions, "arrived_at", take, store, "transactions", deliveries)
+    replay_input(data_dir, "rep_transactions", take, store, "stream_sales_summary", deliveries)
     return store.ensure(LIVE_SALES_SUMMARY).read()

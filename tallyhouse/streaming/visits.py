@@ -14,7 +14,7 @@ from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay, replay_input
 
 LATEST_STORE_DAY = TableSpec(
     "latest_store_day",
@@ -71,8 +71,8 @@ def stream_store_latest_day(
 ) -> DataFrame:
     """Keep the totals of each store's most recent day current from a stream of visits."""
     store = Store(spark, output_dir)
-    visits = read_input(spark, data_dir, "daily_visits")
-    replay(visits, "arrived_at", take_visits, store, "visits", deliveries)
+    name = "stream_store_latest_day"
+    replay_input(data_dir, "daily_visits", take_visits, store, name, deliveries)
     return store.ensure(LATEST_STORE_DAY).read()
 
 

@@ -1,7 +1,9 @@
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +11,7 @@ from tallyhouse import streaming
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.inputs import INPUT_COLUMNS
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.accounts import LIVE_ACCOUNT_SUMMARY, SEEN_POSTINGS, take_postings
 from tallyhouse.streaming.batches import Batch, start
 from tallyhouse.streaming.credits import take_credits
 from tallyhouse.streaming.feeds import FEEDS, follow
@@ -141,3 +144,51 @@ def test_following_takes_each_file_of_a_partitioned_input_once_however_old(spark
         for _ in range(2):
             follow(spark, "stream_orders_summary", str(tmp_path), store.root.uri).awaitTermination()
     assert rows(store.read(LIVE_ORDERS_SUMMARY.name)) == [(april(n), 1, money(n)) for n in (1, 2)]
+
+
+def deal_into_files(data_dir: str, folder: Path, parts: range, of: int) -> str:
+    """Deal the rows of each followed table out like cards, and write some hands as files."""
+    for name, _ in FEEDS.values():
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        for part in parts:
+            pq.write_table(table[part::of], folder / f"{name}.parquet/{part}.parquet")
+    for name in ("sales_reps", "sales_regions"):
+        shutil.copy(f"{data_dir}/{name}.parquet", folder)
+    return str(folder)
+
+
+def test_a_table_of_many_files_is_replayed_without_a_copy_and_can_then_be_followed(
+    spark, store, tmp_path, stop_once, data_dir
+):
+    jobs = [job for job in LAST_TABLES if job is not streaming.stream_visit_lines_ingest]
+
+    def replay_with_a_stop(job):
+        with pytest.raises(StreamingQueryException, match=f"stopped before {LAST_TABLES[job]}"):
+            job(spark, dealt, store.root.uri)
+        job(spark, dealt, store.root.uri)
+
+    def follow_and_compare(job):
+        follow(spark, job.__name__, dealt, store.root.uri).awaitTermination()
+        assert len((store.root / f"streams/{job.__name__}/commits").children("[0-9]*")) == 4
+        expected = run_sql(data_dir, plain_sql(job)).fetchall()
+        assert_same_rows(job(spark, dealt, store.root.uri), expected)
+
+    for number, job in enumerate(jobs):
+        stop_once(LAST_TABLES[job], skip=number % 3)
+    dealt = deal_into_files(data_dir, tmp_path / "in", range(3), of=4)
+    side_by_side(replay_with_a_stop, jobs)
+    deal_into_files(data_dir, tmp_path / "in", range(3, 4), of=4)
+    side_by_side(follow_and_compare, jobs)
+    assert not (store.root / "replays").exists()
+
+
+def test_compacting_between_a_stop_and_its_retry_counts_nothing_twice(store, stop_once):
+    first, second = (frame("account_trans", [(n, 1, money(n), april(1), NOW)]) for n in (1, 2))
+    take_postings(Batch(first, 0, store))
+    stop_once(LIVE_ACCOUNT_SUMMARY.name)
+    with pytest.raises(OSError, match="stopped"):
+        take_postings(Batch(second, 1, store))
+    store.table(SEEN_POSTINGS).compact()
+    take_postings(Batch(second, 1, store))
+    assert rows(store.table(LIVE_ACCOUNT_SUMMARY).read()) == [(1, 2, money(3), 0)]
