@@ -40,15 +40,16 @@ def losing_claimants(claims: DataFrame, slice_size: int = 200_000) -> DataFrame:
         losers.append(verdicts.where(F.col("verdict") == _LOSES).select("claimant"))
         if slices == 1:
             break
-        judged = look_up(undecided, verdicts, "claimant", "inner")
+        judged = look_up(undecided, verdicts, "claimant", "inner", stored=True)
         won_items = judged.where(F.col("verdict") == _WINS).select("item")
         waiting = judged.where(F.col("verdict") == _WAITS).select("claimant", "item")
         beaten = look_up(waiting, won_items, "item", "left_semi").select("claimant").distinct()
         losers.append(materialized(beaten))
-        undecided = materialized(_contested(look_up(waiting, losers[-1], "claimant", "left_anti")))
+        unbeaten = look_up(waiting, losers[-1], "claimant", "left_anti", stored=True)
+        undecided = materialized(_contested(unbeaten))
 
     lost = reduce(DataFrame.union, losers).withColumn("lost", F.lit(True))
-    outcomes = look_up(contested, lost, "claimant")
+    outcomes = look_up(contested, lost, "claimant", stored=True)
     holders = outcomes.where(F.isnull("lost")).select("item", F.col("claimant").alias("holder"))
     return (
         look_up(outcomes.where("lost"), holders, "item", "inner")

@@ -15,16 +15,20 @@ _BYTES_PER_FIELD = 16
 _HOT_SHARE = 0.002
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", stored: bool = False
+) -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key.
 
     The lookup is computed and measured first. If ``spark.sql.autoBroadcastJoinThreshold`` allows,
     it is broadcast and ``rows`` are not shuffled at all. Otherwise the hot keys are salted. Spark's
     own skew handling is not enough here, as it skips a join whose other side is an aggregate.
+
+    A lookup that merely selects from ``stored`` rows is measured where it lies, without a copy.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    lookup = checkpointed(lookup)
+    lookup = lookup if stored else checkpointed(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return _salted_join(rows, lookup, key, how)

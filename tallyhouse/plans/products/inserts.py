@@ -91,10 +91,10 @@ def insert_batches(sales: Table, offered: DataFrame, products: DataFrame) -> Dat
             F.bool_or((F.col("copies") > 1) | (F.col("faults") > 0)).alias("invalid"),
         )
     )
-    valid = look_up(offered, batches.where("invalid").select("batch_id"), "batch_id", "left_anti")
+    valid = _without_batches(offered, batches.where("invalid"))
     claims = valid.select(F.col("batch_id").alias("claimant"), F.col("id").alias("item"))
     conflicts = checkpointed(losing_claimants(claims).withColumnRenamed("claimant", "batch_id"))
-    sales.append(look_up(valid, conflicts.select("batch_id"), "batch_id", "left_anti"))
+    sales.append(_without_batches(valid, conflicts))
     status = (
         F.when(F.col("invalid"), "invalid")
         .when(F.isnotnull("blocked_by"), "conflict")
@@ -105,6 +105,10 @@ def insert_batches(sales: Table, offered: DataFrame, products: DataFrame) -> Dat
     )
 
 
+def _without_batches(rows: DataFrame, stored_batches: DataFrame) -> DataFrame:
+    return look_up(rows, stored_batches.select("batch_id"), "batch_id", "left_anti", stored=True)
+
+
 def sale_inserts_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:

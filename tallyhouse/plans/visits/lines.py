@@ -83,7 +83,7 @@ def load_visit_files(store: Store, lines: DataFrame, load_id: str | None = None)
             )
         )
         refused = files.where(~F.col("loaded")).select("file_name")
-        visits.append_once(look_up(parsed, refused, "file_name", "left_anti"), load_id)
+        visits.append_once(look_up(parsed, refused, "file_name", "left_anti", stored=True), load_id)
     stored = (
         visits.read_load(load_id)
         .groupBy("file_name")
