@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, arrived_before, day, run_window
 from tallyhouse.operators.merge import add_run, fold_totals
+from tallyhouse.operators.reconcile import differences
 from tallyhouse.operators.runs import with_run_dates
 from tallyhouse.plans.defaults import OPENING_RUNS, REPORTING_PERIOD
 from tallyhouse.sources.inputs import read_input
@@ -94,8 +95,28 @@ def orders_day_refresh(
     An absent summary is first built from the orders that arrived before ``built_at``.
     """
     orders = read_input(spark, data_dir, "customer_orders")
-    summary = Store(spark, output_dir).table(ORDERS_BY_DAY)
-    summary.create_as(order_totals(orders.where(arrived_before(built_at))))
+    summary = _orders_by_day(Store(spark, output_dir), orders, built_at)
     for order_date in days:
         refresh_order_day(summary, orders, order_date)
     return summary.read()
+
+
+def orders_stale_days(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_at: datetime = datetime(2023, 5, 1),
+) -> DataFrame:
+    """The days that need a refresh, because the stored summary no longer agrees with the orders.
+
+    An absent summary is first built from the orders that arrived before ``built_at``.
+    """
+    orders = read_input(spark, data_dir, "customer_orders")
+    summary = _orders_by_day(Store(spark, output_dir), orders, built_at)
+    return differences(summary.read(), order_totals(orders), ORDERS_BY_DAY.key)
+
+
+def _orders_by_day(store: Store, orders: DataFrame, built_at: datetime) -> Table:
+    summary = store.table(ORDERS_BY_DAY)
+    summary.create_as(order_totals(orders.where(arrived_before(built_at))))
+    return summary

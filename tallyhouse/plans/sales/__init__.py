@@ -4,6 +4,7 @@ from tallyhouse.plans.sales.audits import (
     reps_missing_from_report,
     sales_join_losses,
     sales_null_totals_audit,
+    sales_rep_report_drift,
 )
 from tallyhouse.plans.sales.reports import (
     country_sales_rollup,
@@ -31,6 +32,7 @@ __all__ = [
     "sales_join_losses",
     "sales_null_totals_audit",
     "sales_rep_report",
+    "sales_rep_report_drift",
     "sales_summary_catch_up",
     "sales_summary_daily",
     "sales_summary_replay",

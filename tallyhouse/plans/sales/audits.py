@@ -1,14 +1,19 @@
-"""What the sales summaries silently drop, multiply or turn to null."""
+"""What the sales summaries silently drop, multiply, turn to null or leave stale."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DateRange, month_start
+from tallyhouse.functions.dates import DateRange, arrived_before, month_start
 from tallyhouse.functions.measures import money_total, sum_or_zero
+from tallyhouse.operators.reconcile import differences
 from tallyhouse.plans.defaults import REPORTING_PERIOD
 from tallyhouse.plans.sales.matching import SalesTeam
+from tallyhouse.plans.sales.reports import SALES_REP_REPORT, create_rep_report, rep_totals
 from tallyhouse.plans.sales.summary import as_seen_by_runs
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.store import Store
 
 
 def sales_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +63,24 @@ def reps_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_rep_report_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_at: datetime = datetime(2023, 6, 1),
+) -> DataFrame:
+    """The reps whose totals would change if the report, which is built only once, were rebuilt.
+
+    An absent report is first built from the transactions that arrived before ``built_at``.
+    """
+    store, team = Store(spark, output_dir), SalesTeam.read(spark, data_dir)
+    transactions = read_input(spark, data_dir, "rep_transactions")
+    create_rep_report(store, transactions.where(arrived_before(built_at)), team)
+    current = rep_totals(transactions).join(team.region_matches(), "sales_rep_id", "left_semi")
+    reported = store.table(SALES_REP_REPORT).read().select(current.columns).distinct()
+    return differences(reported, current, ["sales_rep_id"])
+
+
 def sales_null_totals_audit(
     spark: SparkSession, data_dir: str, runs: DateRange = REPORTING_PERIOD
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.operators.clustering import cluster
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import most_frequent, rank_all, top_per_group, value_counts
+from tallyhouse.operators.reconcile import differences
 from tallyhouse.operators.sketches import frequent_values, percentiles
 from tests.support import frame, plan_of, rows, side_by_side
 
@@ -31,6 +32,17 @@ def test_a_merge_can_skip_nulls_instead(summary_and_delta):
     assert dict(merged.collect()) == {"a": 1, "b": 7, "c": 3, "d": 4, "e": 6}
 
 
+def test_differences_tell_a_null_total_from_an_absent_key(spark):
+    stored = frame("k int, v int", [(1, 1), (2, None), (3, None), (4, 4), (5, None)])
+    current = frame("k int, v int", [(1, 1), (2, None), (3, 0), (4, 5), (6, None)])
+    assert rows(differences(stored, current, ["k"])) == [
+        (3, "outdated", None, 0),
+        (4, "outdated", 4, 5),
+        (5, "obsolete", None, None),
+        (6, "missing", None, None),
+    ]
+
+
 def test_a_top_list_ends_inside_a_tie_in_favour_of_the_first_seen(spark):
     values = frame("position int, value string", enumerate("zaazmm")).repartition(3)
     top = most_frequent(value_counts(values, ["value"], "position"), 2)
@@ -63,7 +75,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, s
     keys = [1] * 700 + [None] * 300 + list(range(1000))
     facts = frame("k bigint, v int", [(key, 0) for key in keys]).repartition(6)
     lookup = frame("k bigint, name string", [(1, "a"), (1, "b"), (2, None), (None, "c"), (-1, "d")])
-    assert rows(look_up(facts, lookup, "k", how)) == rows(facts.join(lookup, "k", how))
+    expected = rows(facts.join(lookup, "k", how))
+    assert rows(look_up(facts, lookup, "k", how)) == expected
+    assert rows(look_up(facts, lookup, "k", how, stored=True)) == expected
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit_and_else_spreads_hot_keys(spark, setting):
