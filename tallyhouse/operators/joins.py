@@ -1,6 +1,6 @@
 """Joins for rows that cannot be aggregated first and may share a very common key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -54,18 +54,23 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
     """Spread each hot key over a number of tasks that follows its share of the rows."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("estimated_count") / F.col("total_count")
-    hot_keys = frequent_values(rows, key, _HOT_SHARE).select(
-        key, F.ceil(share * tasks * 4).cast("int").alias("_salts")
+    # Keys go by their hashes, which the sketch can count and which are small for any type of key.
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    hashes = rows.where(F.isnotnull(key)).select(hashed.alias("_hash"))
+    hot_keys = frequent_values(hashes, "_hash", _HOT_SHARE).select(
+        "_hash", F.ceil(share * tasks * 4).cast("int").alias("_salts")
     )
     # At most 2 / _HOT_SHARE keys, fixed by the checkpoint so that both sides see the same ones.
     hot_keys = F.broadcast(checkpointed(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
 
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        flagged = side.join(hot_keys, hashed == F.col("_hash"), "left")
+        return flagged.withColumn("_salt", salt).drop("_hash", "_salts")
+
     # The salt comes from the reading task, since identical copies of a row would hash alike.
     # Null keys match nothing and may go anywhere.
     reader = F.spark_partition_id()
-    salt = F.when(F.isnull(key), reader).otherwise(F.pmod(reader, salts))
-    salted = rows.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
-    copies = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = lookup.join(hot_keys, key, "left").withColumn("_salt", copies).drop("_salts")
+    salted = with_salt(rows, F.when(F.isnull(key), reader).otherwise(F.pmod(reader, salts)))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
