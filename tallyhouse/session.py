@@ -1,11 +1,19 @@
 """Spark session settings, and the shared folder for intermediate results."""
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.locations import Location
 
+_scratch_folder: ContextVar[Location | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; ``settings`` override them."""
@@ -14,6 +22,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Runs and batches repeat the same plans: keep their generated code, also across streams.
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -32,7 +41,8 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on a single machine that names none gets a temporary folder. A cluster must name one.
+    A session on a single machine that names none gets a temporary folder, which goes when the
+    process ends. A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -40,6 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -58,6 +69,36 @@ def materialized(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     that: a checkpoint keeps the estimate of the joins before it, which grows with every pass.
     """
     spark = rows.sparkSession
-    folder = folder or Location(spark, shared_folder(spark)).new_child("tallyhouse-rows-")
+    folder = folder or working_folder(spark)
     rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def working_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one. Inside ``scratch_space``, it lasts only as long as that."""
+    parent = _scratch_folder.get() or Location(spark, shared_folder(spark))
+    return parent.new_child("tallyhouse-rows-")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards, even after an error, the working folders that this thread makes inside."""
+    folder = working_folder(spark)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        folder.discard()
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and remove the steps that led to it."""
+
+    @wraps(compute)
+    def compute_and_tidy(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = working_folder(rows.sparkSession)
+        with scratch_space(rows.sparkSession):
+            return materialized(compute(rows, *arguments, **options), folder)
+
+    return compute_and_tidy
