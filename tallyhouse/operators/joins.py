@@ -1,8 +1,11 @@
 """Joins for rows that cannot be aggregated first and may share a very common key."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import checkpointed
@@ -14,6 +17,8 @@ _BYTES_PER_FIELD = 16
 # A key with at least this share of the rows is salted.
 _HOT_SHARE = 0.002
 
+_ID_RANGES = 16
+
 
 def look_up(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", stored: bool = False
@@ -34,6 +39,22 @@ def look_up(
     return _salted_join(rows, lookup, key, how)
 
 
+def near(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows within a few ranges that hold all ``ids``, a single column that they have too.
+
+    The filter reaches the file scan. Integers get several ranges, so that one old id among new ones
+    does not make it cover everything in between.
+    """
+    (name,) = ids.columns
+    bounds = [F.min(name), F.max(name)]
+    ranges = ids.agg(*bounds).collect()
+    ((lowest, highest),) = ranges
+    if lowest != highest and isinstance(ids.schema[name].dataType, IntegralType):
+        part = F.width_bucket(name, F.lit(lowest), F.lit(highest), _ID_RANGES)
+        ranges = ids.groupBy(part.alias("_part")).agg(*bounds).drop("_part").collect()
+    return rows.where(reduce(operator.or_, (F.col(name).between(*ends) for ends in ranges)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure stored rows against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _EXPANSION * rows.sparkSession._jconf.autoBroadcastJoinThreshold()

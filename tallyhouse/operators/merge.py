@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import misfits
 from tallyhouse.functions.measures import strict_sum
 from tallyhouse.operators.constraints import ForeignKey
+from tallyhouse.sources.database_tables import DatabaseTable
 from tallyhouse.sources.tables import Table
 
 Total = Callable[[str], Column]
@@ -35,22 +36,25 @@ def add_totals(
     delta: DataFrame,
     total: Total = F.sum,
     notes: Mapping | None = None,
+    kept: Column | None = None,
 ) -> None:
     """Merge a delta into a stored summary, rewriting only the partitions that it touches.
 
     The delta may hold a key many times, so facts can be merged without a shuffle of their own.
+    Merged rows that fail the condition ``kept`` leave the summary.
     """
-    spec = table.spec
-    if spec.partition_by is None:
-        table.replace(merge_add(table.read(), delta, spec.key, total), notes)
+    touched = table.partitions_of(delta) if table.spec.partition_by and table.partitions() else None
+    stored = table.read() if touched is None else table.read_partitions(touched)
+    merged = merge_add(stored, delta, table.spec.key, total)
+    merged = merged if kept is None else merged.where(kept)
+    if touched is None:
+        table.replace(merged, notes)
     else:
-        touched = table.partitions_of(delta)
-        merged = merge_add(table.read_partitions(touched), delta, spec.key, total)
         table.replace_partitions(merged, touched, notes)
 
 
 def add_run(
-    table: Table,
+    table: Table | DatabaseTable,
     delta: DataFrame,
     run_id: str | None = None,
     foreign_keys: Sequence[ForeignKey] = (),
@@ -63,6 +67,9 @@ def add_run(
     """
     if run_id is not None and table.has_run(run_id):
         return
+    if isinstance(table, DatabaseTable):
+        table.add(delta, run_id, foreign_keys)
+        return
 
     def total(name: str) -> Column:
         # A term that does not fit stands in for the total, so that the table turns it down.

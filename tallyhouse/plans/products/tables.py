@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import arrived_between
-from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.profile import profile_columns
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.csv_files import export_csv, load_csv
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
-from tallyhouse.sources.specs import TableSpec
+from tallyhouse.sources.specs import Reference, TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 
@@ -24,6 +23,7 @@ PRODUCT_SALES = TableSpec(
     "id bigint, product_id bigint, quantity int, sale_date date",
     key=("id",),
     enforced=True,
+    references=(Reference("product_id", PRODUCTS.name),),
 )
 PRODUCT_SALES_SUMMARY = TableSpec(
     "product_sales_summary",
@@ -43,14 +43,16 @@ IMPORTED_PRODUCTS = replace(PRODUCTS, name="imported_products")
 def set_up_product_tables(store: Store, products: DataFrame, sales: DataFrame) -> list[Table]:
     """Create the three tables, none of which may exist, and load the products and their sales.
 
-    A load that breaks a key is recorded in the journal and leaves its table empty.
+    A load that breaks a key is recorded in the journal and leaves its table empty. The tables keep
+    their keys and their references to the products.
     """
-    tables = store.create_all(PRODUCTS, PRODUCT_SALES, PRODUCT_SALES_SUMMARY)
+    summary = replace(PRODUCT_SALES_SUMMARY, references=PRODUCT_SALES.references)
+    tables = store.create_all(PRODUCTS, PRODUCT_SALES, summary)
     product_table, sale_table, _ = tables
     with store.journal.reporting_refusal(PRODUCTS.name):
         product_table.append(products)
     with store.journal.reporting_refusal(PRODUCT_SALES.name):
-        sale_table.append(sales, foreign_keys=[ForeignKey("product_id", product_table.read())])
+        sale_table.append(sales)
     return tables
 
 

@@ -9,25 +9,30 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from urllib.parse import urlparse
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField
 
 from tallyhouse.operators.constraints import conform
 from tallyhouse.session import is_single_process
 from tallyhouse.sources.database_shares import reader_shares
 from tallyhouse.sources.locations import Location
-from tallyhouse.sources.specs import TableSpec
+from tallyhouse.sources.specs import Reference, TableSpec
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 _ROWS_PER_CALL = "10000"
 _FILL_ATTEMPTS = 5
 
+# Databases cannot index text of unlimited length.
+_TEXT_KEY = "VARCHAR(255)"
+
 # SQLSTATE of a missing table or schema in PostgreSQL, MariaDB and Derby.
 _NO_SUCH_TABLE = {"42P01", "3F000", "42S02", "42X05", "42Y07"}
 
@@ -37,7 +42,8 @@ class Database:
     """A JDBC URL, properties such as ``user``, and about how many tasks connect at once.
 
     Column names are quoted, as Spark quotes them. Table names are not, and may name a schema. A
-    table made from a ``TableSpec`` takes integer, decimal and date columns.
+    table made from a ``TableSpec`` gets the column types of the database's dialect. The ids of the
+    runs that changed it go into ``<name>_deltas``, in the same transaction as their rows.
     """
 
     spark: SparkSession
@@ -62,8 +68,7 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect.quoteIdentifier(column)
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, shared among the connections by ranges of an integer column.
@@ -127,58 +132,93 @@ class Database:
         try:
             self._first_row(f"SELECT 1 FROM {_checked(table)} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+            if self.sql_state(error) in _NO_SUCH_TABLE:
                 return False
             raise
         return True
 
+    def sql_state(self, error: Py4JJavaError) -> str:
+        """The SQLSTATE of an error that the database raised, and otherwise an empty string."""
+        gateway, cause = self.spark.sparkContext._gateway, error.java_exception
+        return is_instance_of(gateway, cause, "java.sql.SQLException") and cause.getSQLState() or ""
+
+    def create_table(self, spec: TableSpec) -> None:
+        """Create a table with its primary and foreign keys, and without any runs."""
+        self.execute(self._create_statement(spec), *self._forgetting(spec.name))
+
     def ensure_table(self, spec: TableSpec) -> None:
-        """Create a table with its primary key unless it exists."""
+        """Create a table unless it exists."""
         if not self.has_table(spec.name):
-            self.execute(self._create_statement(spec))
+            self.create_table(spec)
 
     def drop_table(self, table: str) -> None:
         """Drop a table if it exists."""
         if self.has_table(table):
             self.execute(f"DROP TABLE {table}")
 
-    def rebuild(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Drop, recreate and fill a keyed table, once all of its rows are inside the database.
+    def run_ids(self, table: str) -> list[str]:
+        """The ids of the runs that a table has taken."""
+        log = _run_log(table).name
+        found = self._rows(f"SELECT * FROM {log}") if self.has_table(log) else []
+        return sorted(run_id for (run_id,) in found)
+
+    def primary_key(self, table: str) -> tuple[str, ...]:
+        found = self._catalogue("getPrimaryKeys", table, "KEY_SEQ", "COLUMN_NAME")
+        return tuple(column for _, column in sorted(found))
+
+    def references(self, table: str) -> tuple[Reference, ...]:
+        """A table's foreign keys."""
+        wanted = ("FKCOLUMN_NAME", "PKTABLE_NAME", "PKCOLUMN_NAME")
+        found = self._catalogue("getImportedKeys", table, *wanted)
+        return tuple(Reference(column, parent.lower(), key) for column, parent, key in found)
+
+    def referring_tables(self, table: str) -> set[str]:
+        found = self._catalogue("getExportedKeys", table, "FKTABLE_NAME")
+        return {name.lower() for (name,) in found}
+
+    def rebuild(self, spec: TableSpec, rows: DataFrame, run_ids: Sequence[str] = ()) -> None:
+        """Drop, recreate and fill a table, once all of its rows are inside the database.
 
         Where DDL is transactional, as in PostgreSQL and Derby, a failure leaves the old table.
         """
+        record = self._recording(spec.name, run_ids)
+        with self._staged(spec, rows) as staging:
+            self.execute(
+                *self._forgetting(spec.name),
+                *([f"DROP TABLE {spec.name}"] if self.has_table(spec.name) else []),
+                self._create_statement(spec),
+                self._insert_statement(spec, staging),
+                *record,
+            )
+
+    def insert(
+        self, spec: TableSpec, rows: DataFrame, run_ids: Sequence[str] = (), replacing: bool = False
+    ) -> None:
+        """Insert rows in one transaction, which first deletes all others if ``replacing``."""
+        record = self._recording(spec.name, run_ids)
         with self._staged(spec, rows) as staging:
-            drop = [f"DROP TABLE {spec.name}"] if self.has_table(spec.name) else []
-            self.execute(*drop, self._create_statement(spec), self._insert_statement(spec, staging))
+            clear = [f"DELETE FROM {spec.name}"] if replacing else []
+            self.execute(*record, *clear, self._insert_statement(spec, staging))
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Delete, in one transaction, the rows whose key is among ``keys``, a single column."""
+        (column,) = map(self.quote, keys.columns)
+        with self._staged(TableSpec(table, keys.schema.toDDL()), keys) as staging:
+            self.execute(f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staging})")
 
-    def add_totals(self, spec: TableSpec, delta: DataFrame, delta_id: str) -> bool:
+    def add_totals(self, spec: TableSpec, delta: DataFrame, delta_id: str | None) -> bool:
         """Insert a delta's new keys and add to the stored ones; null on either side gives null.
 
-        The same transaction enters ``delta_id`` in the table ``<name>_deltas``, so a delta is
-        committed at most once. Tells whether it was committed now.
+        A delta with an id is committed at most once. Tells whether it was committed now.
         """
-        table, applied = spec.name, f"{spec.name}_deltas"
         self.ensure_table(spec)
-        self.ensure_table(TableSpec(applied, "delta_id varchar(200)", key=("delta_id",)))
-        id_column, id_value = self.quote("delta_id"), _text_literal(delta_id)
-        if self._first_row(f"SELECT 1 FROM {applied} WHERE {id_column} = {id_value}"):
+        if delta_id in self.run_ids(spec.name):
             return False
-
-        key = [self.quote(name) for name in spec.key]
-        same_key = " AND ".join(f"s.{name} = {table}.{name}" for name in key)
-        with self._staged(spec, delta) as staging:
-            self.execute(f"CREATE INDEX i{uuid.uuid4().hex} ON {staging} ({', '.join(key)})")
-            additions = ", ".join(
-                f"{name} = {name} + (SELECT MAX(s.{name}) FROM {staging} s WHERE {same_key})"
-                for name in map(self.quote, spec.measures)
-            )
-            self.execute(
-                f"INSERT INTO {applied} ({id_column}) VALUES ({id_value})",
-                f"UPDATE {table} SET {additions}"
-                f" WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-                f"{self._insert_statement(spec, staging)}"
-                f" WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})",
-            )
+        record = self._recording(spec.name, [] if delta_id is None else [delta_id])
+        keyed = replace(spec, name=_staging_name(spec.name), references=())
+        with self._staged(spec, delta) as staging, self._temporary(keyed):
+            self.execute(self._insert_statement(keyed, staging))
+            self.execute(*record, self._upsert_statement(spec, keyed.name))
         return True
 
     def execute(self, *statements: str) -> None:
@@ -195,14 +235,30 @@ class Database:
                 raise
 
     @contextmanager
-    def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
-        staging = TableSpec(_staging_name(spec.name), spec.columns)
-        self.execute(self._create_statement(staging))
+    def _temporary(self, spec: TableSpec) -> Iterator[str]:
+        self.execute(self._create_statement(spec))
         try:
-            self._insert(conform(rows, spec.schema), staging.name)
-            yield staging.name
+            yield spec.name
         finally:
-            self.execute(f"DROP TABLE {staging.name}")
+            self.execute(f"DROP TABLE {spec.name}")
+
+    @contextmanager
+    def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
+        with self._temporary(TableSpec(_staging_name(spec.name), spec.columns)) as staging:
+            load = self._insert if _repeats_show(spec) else self.fill
+            load(conform(rows, spec.schema), staging)
+            yield staging
+
+    def _recording(self, table: str, run_ids: Sequence[str]) -> list[str]:
+        """The statements that enter runs in a table's log. They fail for a run that is there."""
+        values, log = [_text_literal(run_id) for run_id in run_ids], _run_log(table)
+        if values:
+            self.ensure_table(log)
+        return [f"INSERT INTO {log.name} VALUES ({value})" for value in values]
+
+    def _forgetting(self, table: str) -> list[str]:
+        log = _run_log(table).name
+        return [f"DELETE FROM {log}"] if self.has_table(log) else []
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
@@ -212,32 +268,69 @@ class Database:
         return self._first_row(f"SELECT COUNT(*) FROM {table}")[0]
 
     def _create_statement(self, spec: TableSpec) -> str:
-        parts = [
-            f"{self.quote(column.name)} {column.dataType.simpleString()}"
-            + (" NOT NULL" if column.name in spec.key else "")
-            for column in spec.schema
-        ]
+        parts = [self._column_definition(column, column.name in spec.key) for column in spec.schema]
         if spec.key:
             parts.append(f"PRIMARY KEY ({', '.join(map(self.quote, spec.key))})")
+        parts += [
+            f"FOREIGN KEY ({self.quote(column)}) REFERENCES {_checked(table)} ({self.quote(key)})"
+            for column, table, key in spec.references
+        ]
         return f"CREATE TABLE {_checked(spec.name)} ({', '.join(parts)})"
 
+    def _column_definition(self, column: StructField, in_key: bool) -> str:
+        jdbc = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        data_type = self.spark._jsparkSession.parseDataType(column.dataType.json())
+        sql_type = jdbc.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
+        if in_key:
+            sql_type = f"{_TEXT_KEY if column.dataType == StringType() else sql_type} NOT NULL"
+        return f"{self.quote(column.name)} {sql_type}"
+
     def _insert_statement(self, spec: TableSpec, staging: str) -> str:
-        # A task that was repeated after it had committed has staged its rows twice.
         columns = ", ".join(map(self.quote, spec.schema.names))
-        return f"INSERT INTO {spec.name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s"
+        select = "SELECT DISTINCT" if _repeats_show(spec) else "SELECT"
+        return f"INSERT INTO {spec.name} ({columns}) {select} {columns} FROM {staging}"
+
+    def _upsert_statement(self, spec: TableSpec, delta: str) -> str:
+        """One statement, driven by the delta, that adds it to the table."""
+        table, columns = spec.name, [self.quote(name) for name in spec.schema.names]
+        listed, values = ", ".join(columns), ", ".join(f"s.{name}" for name in columns)
+        sums = [f"{name} = {table}.{name} + s.{name}" for name in map(self.quote, spec.measures)]
+        if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            return (
+                f"INSERT INTO {table} ({listed}) SELECT {values} FROM {delta} s"
+                f" ON DUPLICATE KEY UPDATE {', '.join(f'{table}.{total}' for total in sums)}"
+            )
+        same_key = " AND ".join(f"{table}.{name} = s.{name}" for name in map(self.quote, spec.key))
+        return (
+            f"MERGE INTO {table} USING {delta} s ON {same_key}"
+            f" WHEN MATCHED THEN UPDATE SET {', '.join(sums)}"
+            f" WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({values})"
+        )
 
     def _shares(self, table: str, column: str) -> list[str]:
         return reader_shares(self._first_row, _checked(table), self.quote(column), self.connections)
 
     def _first_row(self, query: str) -> list[int | None] | None:
         """The first row of a query whose columns are all integers."""
+        rows = self._rows(query)
+        return [None if text is None else int(text) for text in rows[0]] if rows else None
+
+    def _rows(self, query: str) -> list[list[str | None]]:
+        """A small result, as text."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             result = cursor.executeQuery(query)
-            if not result.next():
-                return None
-            width = result.getMetaData().getColumnCount()
-            texts = [result.getString(index + 1) for index in range(width)]
-            return [None if text is None else int(text) for text in texts]
+            return _fetched(result, range(1, result.getMetaData().getColumnCount() + 1))
+
+    def _catalogue(self, request: str, table: str, *columns: str) -> list[list[str]]:
+        """Some columns of what a method of JDBC's ``DatabaseMetaData`` tells about a table."""
+        with self._connect() as connection:
+            catalogue = connection.getMetaData()
+            if catalogue.storesUpperCaseIdentifiers():
+                table = table.upper()
+            elif catalogue.storesLowerCaseIdentifiers():
+                table = table.lower()
+            schema, _, name = table.rpartition(".")
+            return _fetched(getattr(catalogue, request)(None, schema or None, name), columns)
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -246,9 +339,27 @@ class Database:
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
+    @property
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     @property
     def _options(self) -> dict[str, str]:
-        return {"fetchsize": _ROWS_PER_CALL, "batchsize": _ROWS_PER_CALL, **self.properties}
+        sizes = {"fetchsize": _ROWS_PER_CALL, "batchsize": _ROWS_PER_CALL}
+        return {**sizes, "preferTimestampNTZ": "true", **self.properties}
+
+
+def _repeats_show(spec: TableSpec) -> bool:
+    """Whether DISTINCT can undo a repeated task: rows must be unique, and free of long text."""
+    return bool(spec.key) and all(column.dataType != StringType() for column in spec.schema)
+
+
+def _run_log(table: str) -> TableSpec:
+    return TableSpec(f"{table}_deltas", "delta_id string", key=("delta_id",))
+
+
+def _fetched(result, columns: Sequence[int | str]) -> list[list[str | None]]:
+    return [[result.getString(column) for column in columns] for _ in iter(result.next, False)]
 
 
 def _staging_name(table: str) -> str:

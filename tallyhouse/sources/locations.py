@@ -8,7 +8,7 @@ from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
-# Names handed out by ``Location.new_child``. Nothing outside them is ever deleted.
+# Names from ``Location.new_child`` and ``new_file``. Nothing outside them is ever deleted.
 _made_by_this_process: set[str] = set()
 
 
@@ -29,6 +29,10 @@ class Location:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -51,6 +55,12 @@ class Location:
         _made_by_this_process.add(child.uri)
         return child
 
+    def new_file(self, name: str, text: str) -> None:
+        """Write a small file under a name that must be free. This process may later discard it."""
+        child = self / name
+        child.write_text(text)
+        _made_by_this_process.add(child.uri)
+
     def discard(self) -> bool:
         """Delete this location if this process made it. Anything else is left where it is."""
         names = self.uri.split("/")
@@ -59,6 +69,7 @@ class Location:
         if not depths or ".." in names[depths[-1] :]:
             return False
         self._file_system.delete(self._path, True)
+        _made_by_this_process.discard(self.uri)
         return True
 
     def move_to(self, target: Location) -> None:
@@ -79,7 +90,7 @@ class Location:
 
     def write_text(self, text: str, replace: bool = False) -> None:
         """Write a small UTF-8 file that readers see either whole or not at all."""
-        draft = Location(self.spark, self.uri.rpartition("/")[0]).new_child(".draft-")
+        draft = self.parent.new_child(".draft-")
         try:
             stream = self._file_system.create(draft._path, False)
             try:

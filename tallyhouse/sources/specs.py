@@ -2,16 +2,26 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
 
+class Reference(NamedTuple):
+    """Every non-null value of ``column`` must be a ``key`` of the ``table`` in the same store."""
+
+    column: str
+    table: str
+    key: str = "id"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, its columns in DDL form and the columns that identify a row.
 
-    With ``enforced``, every write is checked against the key and the column types, and refused
-    whole if it breaks them. That is needless where the key is unique by construction.
+    With ``enforced``, every write is checked against the key, the ``references`` and the column
+    types, and refused whole if it breaks them. That is needless where the key is unique by
+    construction. These rules are stored with the table and hold for whoever opens it later.
     ``partition_by`` names a date or integer column whose values are stored separately. If those
     are ``coarse``, so that a write touches only a few, rows are written without a shuffle.
     """
@@ -22,10 +32,13 @@ class TableSpec:
     enforced: bool = False
     partition_by: str | None = None
     coarse: bool = False
+    references: tuple[Reference, ...] = ()
 
     def __post_init__(self):
         if self.enforced and not self.key:
             raise ValueError(f"{self.name} is enforced but declares no key")
+        if self.references and not self.enforced:
+            raise ValueError(f"{self.name} is not enforced, so it cannot keep references")
 
     @cached_property
     def schema(self) -> StructType:

@@ -1,4 +1,4 @@
-"""A folder of stored tables, with their journal and staging area."""
+"""Stored tables, with their journal and staging area."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,20 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TableExists
 from tallyhouse.session import materialized, shared_folder
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.database_tables import DatabaseTable
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, tables_in
+
+AnyTable = Table | DatabaseTable
 
 
 class Store:
     """The tables under ``root``. Without a root, a new folder under ``spark.checkpoint.dir``.
 
     The last ``kept_versions`` states of each table stay readable, so that a change does not pull
-    files from under a running query.
+    files from under a running query. With a ``database`` the tables are kept there instead, and the
+    folder holds only the journal and staged rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, kept_versions: int = 2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        kept_versions: int = 2,
+        database: Database | None = None,
+    ):
         if kept_versions < 1:
             raise ValueError("at least the current version of a table must be kept")
         if root is None:
@@ -30,18 +41,21 @@ class Store:
         self.journal = Journal(self.root / "journal")
         self.staging = self.root / "staging"
         self._kept_versions = kept_versions
+        self._database = database
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> AnyTable:
         """Open a table in its newest state. It need not exist."""
+        if self._database is not None:
+            return DatabaseTable(self._database, spec)
         return Table(self.root / spec.name, spec, self._kept_versions)
 
-    def ensure(self, spec: TableSpec) -> Table:
+    def ensure(self, spec: TableSpec) -> AnyTable:
         """Open a table, creating it empty if it is absent."""
         table = self.table(spec)
         table.create(if_absent=True)
         return table
 
-    def create_all(self, *specs: TableSpec) -> list[Table]:
+    def create_all(self, *specs: TableSpec) -> list[AnyTable]:
         """Create empty tables. If any of them exists, none is created."""
         tables = [self.table(spec) for spec in specs]
         if existing := [table.spec.name for table in tables if table.exists]:
@@ -51,12 +65,12 @@ class Store:
         return tables
 
     def table_names(self) -> list[str]:
-        """The tables that exist."""
-        return [table.spec.name for table in self._all_tables() if table.exists]
+        """The tables that exist in the folder."""
+        return [table.spec.name for table in tables_in(self.root) if table.exists]
 
-    def open(self, name: str) -> Table:
-        """Open a table without its declaration, to read or compact it. Its key is not known."""
-        return self.table(self._by_name(name).stored_spec())
+    def open(self, name: str) -> AnyTable:
+        """Open a table by name alone, with the columns and keys that were stored with it."""
+        return self.table(self.table(TableSpec(name, columns="")).stored_spec())
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -64,7 +78,8 @@ class Store:
 
     def unused_folders(self) -> list[Location]:
         """The data, in any table, that no kept version reads. Delete it only while no job runs."""
-        return [folder for table in self._all_tables() for folder in table.unused_folders()]
+        tables = tables_in(self.root, self._kept_versions)
+        return [folder for table in tables for folder in table.unused_folders()]
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -74,11 +89,3 @@ class Store:
             yield materialized(rows, folder)
         finally:
             folder.discard()
-
-    def _all_tables(self) -> list[Table]:
-        """Every table that has a history, dropped ones included."""
-        folders = [folder for folder in self.root.children() if (folder / "_versions").exists()]
-        return [self._by_name(folder.name) for folder in folders]
-
-    def _by_name(self, name: str) -> Table:
-        return self.table(TableSpec(name, columns=""))

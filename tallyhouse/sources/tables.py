@@ -8,34 +8,50 @@ numbered file that lists the table's folders::
     <table>/_versions/0000000007.json
 """
 
+from __future__ import annotations
+
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import SchemaMismatch, TableExists, TableMissing
-from tallyhouse.operators.constraints import ForeignKey, conform, conform_and_flag, enforce
+from tallyhouse.errors import Refused, SchemaMismatch, TableExists, TableMissing
+from tallyhouse.operators.constraints import ForeignKey, conform, conform_and_flag, enforce, orphans
+from tallyhouse.operators.joins import near
 from tallyhouse.sources.locations import Location
-from tallyhouse.sources.specs import TableSpec
+from tallyhouse.sources.run_ids import TakesRuns
+from tallyhouse.sources.specs import Reference, TableSpec
 
 # Spark's folder name for the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # What stands between the columns and the partition column in a version file.
 _LAYOUT = " partitioned by "
+# A partition with twice this many folders of one generation has the older half merged into one.
+_MERGED_AT_ONCE = 8
+# So many version files are kept beyond the readable ones, to find the rows of recent loads.
+_REMEMBERED_VERSIONS = 32
 
 
 @dataclass(frozen=True)
 class _Version:
-    """One state of a table. Without ``columns`` the table is absent."""
+    """One state of a table. Without ``columns`` the table is absent.
+
+    ``generations`` says, for the folders that merging made, how often their rows have been merged.
+    """
 
     number: int
     columns: str | None = None
     folders: list[str] = field(default_factory=list)
     last_write: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    key: Sequence[str] = ()
+    enforced: bool = False
+    references: Sequence[Sequence[str]] = ()
+    generations: dict[str, int] = field(default_factory=dict)
 
     @property
     def needed(self) -> set[str]:
@@ -43,7 +59,7 @@ class _Version:
         return {*self.folders, *self.last_write}
 
 
-class Table:
+class Table(TakesRuns):
     """A stored table, as it stood when it was opened or last changed through this object.
 
     A table has one writer at a time: a change based on an outdated state raises
@@ -55,8 +71,7 @@ class Table:
         self.spec = spec
         self._folder = folder
         self._kept_versions = kept_versions
-        newest = (folder / "_versions").last_child("*.json")
-        self._version = self._load(int(newest.name.removesuffix(".json")) if newest else 0)
+        self._version = self._load(self._newest_number())
 
     @property
     def exists(self) -> bool:
@@ -67,19 +82,29 @@ class Table:
         return self._version.notes
 
     def stored_spec(self) -> TableSpec:
-        """The columns and partitions that the table was written with, whatever ``spec`` says."""
+        """The columns, partitions and keys that the table was made with, whatever ``spec`` says."""
         if not self.exists:
             raise TableMissing(self.spec.name)
-        columns, _, partition_by = self._version.columns.partition(_LAYOUT)
-        return TableSpec(self.spec.name, columns, partition_by=partition_by or None)
-
-    def has_run(self, run_id: str) -> bool:
-        """Whether some change carried the ``run_note`` for this id."""
-        return run_id in self.notes.get("runs", ())
-
-    def run_note(self, run_id: str, others: Mapping | None = None) -> dict:
-        """The note by which a change records that it applies a run or load, beside any others."""
-        return {**(others or {}), "runs": [*self.notes.get("runs", ()), run_id]}
+        version = self._version
+        columns, _, partition_by = version.columns.partition(_LAYOUT)
+        return TableSpec(
+            self.spec.name,
+            columns,
+            key=tuple(version.key),
+            enforced=version.enforced,
+            partition_by=partition_by or None,
+            references=tuple(Reference(*parts) for parts in version.references),
+        )
+
+    def referrers(self) -> list[tuple[Table, Reference]]:
+        """The tables of the same store that refer to this one, each with its reference."""
+        others = [table for table in tables_in(self._folder.parent) if table.exists]
+        return [
+            (self._sibling(table.spec.name), reference)
+            for table in others
+            for reference in table.stored_spec().references
+            if reference.table == self.spec.name
+        ]
 
     def read(self) -> DataFrame:
         """All rows. A filter on the partition column reads only the matching folders."""
@@ -90,11 +115,11 @@ class Table:
         return self._scan(self._split(self._current().folders, values)[0])
 
     def read_near(self, ids: DataFrame) -> DataFrame:
-        """The rows within the range of ``ids``, a single column that the table has too.
+        """The rows within the ranges of ``ids``, a single column that the table has too.
 
         Where ids grow over time, this lets Parquet's statistics skip older files before a join.
         """
-        return _within_range(self.read(), ids) if self._current().folders else self.read()
+        return near(self.read(), ids) if self._current().folders else self.read()
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest change brought."""
@@ -108,7 +133,8 @@ class Table:
                 raise LookupError(f"{self.spec.name} has not taken {run_id}")
             while run_id in (earlier := self._load(version.number - 1)).notes.get("runs", ()):
                 version = earlier
-        if not set(version.last_write) <= self._version.needed:
+        forgotten = run_id is not None and earlier.number == 0
+        if forgotten or not set(version.last_write) <= self._version.needed:
             raise LookupError(f"the rows of {run_id} in {self.spec.name} have been rewritten")
         return self._scan(version.last_write)
 
@@ -117,14 +143,14 @@ class Table:
         values = rows.select(self.spec.partition_by).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
-    def last_written_partitions(self) -> list[str | None]:
-        """The partitions to which the latest change brought rows."""
-        return [_partition_value(name) for name in self._current().last_write]
+    def partitions(self) -> set[str | None]:
+        """The partitions that hold rows."""
+        return {_partition_value(name) for name in self._current().folders}
 
     def create(self, if_absent: bool = False) -> None:
         """Create the table without rows."""
         if not self.exists:
-            self._publish(columns=self._columns)
+            self._publish(**self._definition(self.spec))
         elif not if_absent:
             raise TableExists(self.spec.name)
 
@@ -135,9 +161,9 @@ class Table:
         self.rebuild(rows)
         return True
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Drop, recreate and fill the table in one step, resetting its columns and notes."""
-        self._change(rows, kept=[], notes={})
+    def rebuild(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Drop, recreate and fill the table in one step, resetting its columns, keys and notes."""
+        self._change(rows, [], dict(notes or {}), rules=self.spec)
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, foreign_keys: Sequence[ForeignKey] = ()
@@ -148,18 +174,10 @@ class Table:
     def append(
         self, rows: DataFrame, notes: Mapping | None = None, foreign_keys: Sequence[ForeignKey] = ()
     ) -> None:
-        """Add rows without rewriting the stored ones."""
+        """Add rows. Stored ones are rewritten only to merge a long series of appends."""
+        self._merge_appends()
         self._change(rows, self._current().folders, self._notes_with(notes), foreign_keys)
 
-    def append_once(
-        self, rows: DataFrame, run_id: str | None, notes: Mapping | None = None
-    ) -> None:
-        """Add rows unless the table has taken this run or load before. Without an id, always."""
-        if run_id is None:
-            self.append(rows, notes)
-        elif not self.has_run(run_id):
-            self.append(rows, self.run_note(run_id, notes))
-
     def append_by_position(self, rows: DataFrame) -> None:
         """Add rows whose columns stand in the table's order, whatever they are called."""
         self.append(rows.toDF(*self.spec.schema.names))
@@ -171,6 +189,10 @@ class Table:
         rows = self._folder.spark.createDataFrame(values, self.spec.schema)
         self.append(rows.coalesce(1), foreign_keys=foreign_keys)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that have these keys. Raises ``Refused`` if a table refers to one."""
+        self.replace(self.read().join(keys, keys.columns, "left_anti"))
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -182,6 +204,8 @@ class Table:
 
         Rows of other partitions are an error, unless ``append_others`` lets them be added.
         """
+        if append_others:
+            self._merge_appends()
         kept = self._split(self._current().folders, values)[1]
         self._change(rows, kept, self._notes_with(notes), (), None if append_others else values)
 
@@ -195,8 +219,13 @@ class Table:
         self._change(rows, [], version.notes, last_write=version.last_write)
 
     def drop(self, if_exists: bool = False) -> None:
-        """Remove the table, and those of its files that this process wrote."""
+        """Remove the table, and those of its files that this process wrote.
+
+        Raises ``Refused`` while another table refers to it.
+        """
         if self.exists:
+            if names := {table.spec.name for table, _ in self.referrers()}:
+                raise Refused(self.spec.name, (f"{name} refers to it" for name in names))
             self._publish(columns=None)
             for folder in self._folder.children("write=*"):
                 folder.discard()
@@ -221,30 +250,77 @@ class Table:
         foreign_keys: Sequence[ForeignKey] = (),
         only_into: Sequence | None = None,
         last_write: list[str] | None = None,
+        rules: TableSpec | None = None,
     ) -> None:
         """Stage ``rows``, check them, and publish them together with the ``kept`` folders."""
-        spec = self.spec
+        spec = rules or (self.stored_spec() if self._version.enforced else self.spec)
         if foreign_keys and not spec.enforced:
             raise ValueError(f"{spec.name} is not enforced, so it cannot check foreign keys")
-        typed = (conform_and_flag if spec.enforced else conform)(rows, spec.schema)
+        typed = (conform_and_flag if spec.enforced else conform)(rows, self.spec.schema)
         draft = self._folder.new_child("write=w")
         try:
             written = self._stage(typed, draft)
             if only_into is not None and (strays := self._split(written, only_into)[1]):
                 raise ValueError(f"rows fall outside the partitions to replace: {strays}")
             if spec.enforced:
-                staged = self._scan(written, typed.schema)
-                new_keys = staged.select(spec.key[0])
-                rivals = _within_range(self._scan(kept), new_keys) if kept else None
-                enforce(staged, spec, foreign_keys, rivals)
+                self._enforce(spec, self._scan(written, typed.schema), kept, foreign_keys)
         except BaseException:
             draft.discard()
             raise
-        latest = written if last_write is None else last_write
-        self._publish(columns=self._columns, folders=kept + written, last_write=latest, notes=notes)
+        generations = self._version.generations
+        self._publish(
+            **self._definition(spec),
+            folders=kept + written,
+            last_write=written if last_write is None else last_write,
+            notes=notes,
+            generations={name: generations[name] for name in generations.keys() & kept},
+        )
         if not written:
             draft.discard()
 
+    def _enforce(
+        self, spec: TableSpec, staged: DataFrame, kept: list[str], others: Sequence[ForeignKey]
+    ) -> None:
+        """Check the table's own keys, and that no row goes to which another table refers."""
+        parents = [
+            ForeignKey(column, self._sibling(table).read(), key)
+            for column, table, key in spec.references
+        ]
+        rivals = near(self._scan(kept), staged.select(spec.key[0])) if kept else None
+        enforce(staged, spec, [*parents, *others], rivals)
+        for table, (column, _, key) in self.referrers() if kept != self._version.folders else ():
+            remaining = staged.select(key).union(self._scan(kept).select(key))
+            if not orphans(table.read(), ForeignKey(column, remaining, key)).isEmpty():
+                raise Refused(spec.name, [f"{table.spec.name}.{column} refers to a removed {key}"])
+
+    def _merge_appends(self) -> None:
+        """Keep a partition's folders to the logarithm of its appends, and a row's rewrites too."""
+        while crowded := self._crowded_folders():
+            version, draft = self._version, self._folder.new_child("write=w")
+            generation = 1 + max(version.generations.get(name, 0) for name in crowded)
+            try:
+                written = self._stage(self._scan(crowded).hint("rebalance"), draft)
+            except BaseException:
+                draft.discard()
+                raise
+            merged = replace(
+                version,
+                number=version.number + 1,
+                folders=[name for name in version.folders if name not in crowded] + written,
+                generations=version.generations | dict.fromkeys(written, generation),
+            )
+            self._commit(merged)
+
+    def _crowded_folders(self) -> list[str]:
+        version, peers = self._current(), defaultdict(list)
+        for name in version.folders:
+            peers[version.generations.get(name, 0), name.partition("/")[2]].append(name)
+        crowded = defaultdict(list)
+        for (generation, _), names in peers.items():
+            if len(names) >= 2 * _MERGED_AT_ONCE:
+                crowded[generation] += names[:_MERGED_AT_ONCE]
+        return crowded[min(crowded, default=0)]
+
     def _stage(self, rows: DataFrame, draft: Location) -> list[str]:
         column = self.spec.partition_by
         if column is not None and not self.spec.coarse:
@@ -254,12 +330,29 @@ class Table:
         return self._folders_of(draft)
 
     def _publish(self, **state) -> None:
-        version = _Version(self._version.number + 1, **state)
-        self._version_file(version.number).write_text(json.dumps(asdict(version)))
+        self._commit(_Version(self._version.number + 1, **state))
+
+    def _commit(self, version: _Version) -> None:
+        file = self._version_file(version.number)
+        if self._newest_number() >= version.number:
+            raise FileExistsError(file.uri)
+        file.parent.new_file(file.name, json.dumps(asdict(version)))
         self._version = version
         if expired := self._load(version.number - self._kept_versions).needed:
-            for name in expired - self._folders_in_use():
-                (self._folder / name).discard()
+            in_use = self._folders_in_use()
+            writes_in_use = {name.partition("/")[0] for name in in_use}
+            for name in expired - in_use:
+                write = name.partition("/")[0]
+                (self._folder / (name if write in writes_in_use else write)).discard()
+        self._version_file(version.number - self._kept_versions - _REMEMBERED_VERSIONS).discard()
+
+    def _definition(self, rules: TableSpec) -> dict:
+        keys = {"key": rules.key, "enforced": rules.enforced, "references": rules.references}
+        return {"columns": self._columns, **keys}
+
+    def _sibling(self, name: str) -> Table:
+        folder = self._folder.parent / name
+        return Table(folder, Table(folder, TableSpec(name, columns="")).stored_spec())
 
     def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         spark, schema = self._folder.spark, schema or self.spec.schema
@@ -301,19 +394,25 @@ class Table:
         earlier = map(self._load, range(newest - self._kept_versions + 1, newest))
         return {name for version in (*earlier, self._version) for name in version.needed}
 
+    def _newest_number(self) -> int:
+        newest = (self._folder / "_versions").last_child("*.json")
+        return int(newest.name.removesuffix(".json")) if newest else 0
+
     def _load(self, number: int) -> _Version:
-        if number < 1:
+        """A version, or number 0 if there is none or it has been forgotten."""
+        file = self._version_file(number)
+        if number < 1 or not file.exists():
             return _Version(0)
-        return _Version(**json.loads(self._version_file(number).read_text()))
+        return _Version(**json.loads(file.read_text()))
 
     def _version_file(self, number: int) -> Location:
         return self._folder / f"_versions/{number:010d}.json"
 
 
-def _within_range(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    (column,) = ids.columns
-    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(lowest, highest))
+def tables_in(root: Location, kept_versions: int = 2) -> list[Table]:
+    """Every table under a folder that has a history, dropped ones included, without its columns."""
+    folders = [folder for folder in root.children() if (folder / "_versions").exists()]
+    return [Table(folder, TableSpec(folder.name, columns=""), kept_versions) for folder in folders]
 
 
 def _partition_value(folder: str) -> str | None:

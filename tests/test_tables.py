@@ -206,6 +206,18 @@ def test_compacting_keeps_rows_and_notes_in_fewer_files(store):
     assert table.notes == {"last": 2}
 
 
+def test_many_appends_leave_few_folders_and_version_files(spark, store):
+    table = store.ensure(PLAIN)
+    for key in range(200):
+        table.append_once(spark.sql(f"SELECT {key}L AS k, 0 AS v"), f"load {key}")
+    folder = store.root / PLAIN.name
+    assert rows(store.read(PLAIN.name)) == [(key, 0) for key in range(200)]
+    assert len(folder.children("write=*")) <= 40 and len(folder.children("_versions/*.json")) <= 40
+    assert rows(table.read_load("load 195")) == [(195, 0)]
+    with pytest.raises(LookupError, match="rewritten"):
+        table.read_load("load 3")
+
+
 def test_data_of_another_process_is_listed_but_never_deleted(spark, store, tmp_path):
     store.table(PLAIN).create_as(pairs((1, 1)))
     inherited = Store(spark, str(shutil.copytree(store.root.uri, tmp_path / "inherited")))
