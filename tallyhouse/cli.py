@@ -19,6 +19,8 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.feeds import FEEDS, follow
 
+_DATE_PARAMETERS = ("run_date", "closing_date", "idle_since")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result or store all of them."""
@@ -72,15 +74,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    def add_run_options(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--input", required=True, help="the inputs' folder or JDBC URL")
+        subparser.add_argument("--database", help="JDBC URL of a database to keep the tables in")
+        subparser.add_argument(
+            "--previous-date", type=date.fromisoformat, help="the last run's date, if not yesterday"
+        )
+
     nightly = command("nightly", _nightly, "run all daily summary jobs for one date")
     nightly.add_argument("--date", required=True, type=date.fromisoformat)
-    nightly.add_argument("--input", required=True, help="the folder of the input tables")
+    add_run_options(nightly)
     nightly.add_argument("--output", required=True, help="the folder of the stored tables")
     nightly.add_argument("--rerun-refused", action="store_true", help="after mending the input")
 
     run = command("run", _run, "run one job over a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder of the input tables")
+    add_run_options(run)
     run.add_argument("--output", help="the folder of the stored tables, if the job keeps any")
     run.add_argument(
         "--dates",
@@ -89,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("FIRST", "LAST"),
         help="the dates to run, refresh, catch up or report on, if the job takes a range",
     )
-    run.add_argument("--date", type=date.fromisoformat, help="the run date, if the job takes one")
+    run.add_argument("--date", type=date.fromisoformat, help="the date, if the job takes one")
     run.add_argument("--size", type=_positive, help="the length of a top list")
     run.add_argument("--load-id", help="a name under which a load is stored at most once")
 
@@ -123,10 +132,20 @@ def _positive(text: str) -> int:
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return nightly_run(
-        spark, options.input, options.output, options.date, rerun_refused=options.rerun_refused
+        spark,
+        _inputs(spark, options.input),
+        options.output,
+        options.date,
+        rerun_refused=options.rerun_refused,
+        previous_run_date=options.previous_date,
+        database=options.database and Database(spark, options.database),
     )
 
 
+def _inputs(spark: SparkSession, place: str) -> str | Database:
+    return Database(spark, place) if place.startswith("jdbc:") else place
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters.keys()
@@ -138,7 +157,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for flag, value, parameters in (
         ("--output", options.output, {"output_dir": options.output}),
         ("--dates", dates, {"runs": dates, "period": dates, "days": dates, "requests": (dates,)}),
-        ("--date", options.date, {"run_date": options.date}),
+        ("--date", options.date, dict.fromkeys(_DATE_PARAMETERS, options.date)),
+        ("--previous-date", options.previous_date, {"previous_run_date": options.previous_date}),
+        ("--database", options.database, {"database": Database(spark, options.database)}),
         ("--size", options.size, {"size": options.size}),
         ("--load-id", options.load_id, {"load_id": options.load_id}),
     ):
@@ -146,7 +167,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             if accepted.isdisjoint(parameters):
                 raise SystemExit(f"{options.job} does not take {flag}")
             settings |= {name: parameters[name] for name in accepted & parameters.keys()}
-    return job(spark, options.input, **settings)
+    return job(spark, _inputs(spark, options.input), **settings)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -59,6 +59,12 @@ def run_window(run_date: date, previous_run_date: date | None = None) -> DateRan
     return DateRange(previous_run_date or run_date - ONE_DAY, run_date)
 
 
+def run_windows(runs: DateRange, previous_run_date: date | None = None) -> list[DateRange]:
+    """The windows of consecutive daily runs, the first of which follows ``previous_run_date``."""
+    first, *later = runs
+    return [run_window(first, previous_run_date), *map(run_window, later)]
+
+
 def unbroken_ranges(days: Iterable[date]) -> list[DateRange]:
     """The fewest ranges that cover exactly these days, in order."""
     held = set(days)

@@ -1,16 +1,18 @@
 """The entry point for a scheduler: all daily summary jobs for one date."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import Refused, SchemaMismatch
+from tallyhouse.errors import Refused
+from tallyhouse.functions.dates import DateRange, run_window
 from tallyhouse.plans.accounts.summary import ACCOUNT_SUMMARY, rebuild_account_summary
 from tallyhouse.plans.defaults import OPENING_RUNS
 from tallyhouse.plans.orders.summary import ORDERS_SUMMARY, add_orders_run
@@ -20,7 +22,8 @@ from tallyhouse.plans.sales.matching import SalesTeam
 from tallyhouse.plans.sales.reports import SALES_REP_REPORT, create_rep_report
 from tallyhouse.plans.sales.summary import SALES_SUMMARY, add_sales_run
 from tallyhouse.plans.visits.summary import STORE_VISITS_SUMMARY, replace_store_summary
-from tallyhouse.sources.inputs import input_problems, read_input
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.journal import FAILED, OK, REFUSED
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -30,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyJob:
-    """A job named after its target. ``run`` takes the store, the run date and the ``inputs``.
+    """A job named after its target. ``run`` takes the store, the run's window and the ``inputs``.
 
     Running it again for the same date must be harmless.
     """
@@ -44,29 +47,31 @@ class DailyJob:
         return self.target.name
 
 
-def _orders(store, run_date, orders):
-    add_orders_run(store.ensure(ORDERS_SUMMARY), orders, run_date, run_id=run_date.isoformat())
+def _orders(store, window, orders):
+    summary = store.ensure(ORDERS_SUMMARY)
+    add_orders_run(summary, orders, window.last, window.first, window.last.isoformat())
 
 
-def _sales(store, run_date, transactions, reps, regions):
+def _sales(store, window, transactions, reps, regions):
     summary, team = store.table(SALES_SUMMARY), SalesTeam(reps, regions)
-    add_sales_run(summary, transactions, team, run_date, run_id=run_date.isoformat())
+    add_sales_run(summary, transactions, team, window.last, window.first, window.last.isoformat())
 
 
-def _products(store, run_date, sales, products):
+def _products(store, window, sales, products):
     summary = store.ensure(PRODUCT_SALES_SUMMARY)
-    add_product_run(summary, sales, products, run_date, run_id=run_date.isoformat())
+    add_product_run(summary, sales, products, window.last, window.first, window.last.isoformat())
 
 
-def _rep_report(store, run_date, transactions, reps, regions):
+def _rep_report(store, window, transactions, reps, regions):
     create_rep_report(store, transactions, SalesTeam(reps, regions))
 
 
-def _visits(store, run_date, visits):
-    replace_store_summary(store.ensure(STORE_VISITS_SUMMARY), visits, run_date)
+def _visits(store, window, visits):
+    summary = store.ensure(STORE_VISITS_SUMMARY)
+    replace_store_summary(summary, visits, window.last, window.last.isoformat())
 
 
-def _accounts(store, run_date, postings):
+def _accounts(store, window, postings):
     rebuild_account_summary(store, postings)
 
 
@@ -82,32 +87,46 @@ DAILY_JOBS = (
 
 def nightly_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Database,
     output_dir: str | None = None,
     run_date: date = OPENING_RUNS.last,
     jobs: tuple[DailyJob, ...] = DAILY_JOBS,
     rerun_refused: bool = False,
+    previous_run_date: date | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Run the daily summary jobs for one date side by side, and report each one's outcome.
 
+    The additive jobs read from ``previous_run_date``, by default yesterday. The inputs are a folder
+    or a database, and with a ``database`` the summaries are kept there.
+
     A job that the journal shows as ok for this date is not run again. Nor is a refused one, unless
     ``rerun_refused`` says that its input has been mended. A job that fails is retried once. If it
     fails again, or an input has the wrong columns, the other jobs still finish, and then the
     failures are raised together.
     """
-    store = Store(spark, output_dir)
-    journal = store.journal
-    finished = (OK,) if rerun_refused else (OK, REFUSED)
-    unfinished = [job for job in jobs if journal.status(job.name, run_date) not in finished]
-    needed = sorted({name for job in unfinished for name in job.inputs})
-    problems = {name: input_problems(spark, data_dir, name) for name in needed}
+    store = Store(spark, output_dir, database=database)
+    windows = dict.fromkeys(jobs, run_window(run_date, previous_run_date))
+    run_jobs(store, partial(read_input, spark, data_dir), windows, rerun_refused)
+    outcomes = store.journal.read(run_date).where(F.col("job").isin([job.name for job in jobs]))
+    return outcomes.select("job", "status", "row_count")
+
+
+def run_jobs(
+    store: Store,
+    read: Callable[[str], DataFrame],
+    windows: Mapping[DailyJob, DateRange],
+    rerun_refused: bool = False,
+) -> None:
+    """Run each unfinished job on its window, side by side, and put its outcome in the journal."""
+    journal, finished = store.journal, (OK,) if rerun_refused else (OK, REFUSED)
 
     def finish(job: DailyJob) -> None:
+        run_date = windows[job].last
+        if journal.status(job.name, run_date) in finished:
+            return
         try:
-            if wrong := [problem for name in job.inputs for problem in problems[name]]:
-                raise SchemaMismatch("; ".join(wrong))
-            inputs = [read_input(spark, data_dir, name) for name in job.inputs]
-            _run_with_retry(job, store, run_date, inputs)
+            _run_with_retry(job, store, windows[job], [read(name) for name in job.inputs])
             journal.record(job.name, run_date, OK, store.table(job.target).read().count())
         except Refused as refusal:
             journal.record(job.name, run_date, REFUSED, cause=refusal.cause)
@@ -115,19 +134,20 @@ def nightly_run(
             journal.record(job.name, run_date, FAILED, cause=str(error))
             raise
 
-    with ThreadPoolExecutor(len(jobs)) as threads:
-        runs = [threads.submit(inheritable_thread_target(spark)(finish), job) for job in unfinished]
+    with ThreadPoolExecutor(len(windows)) as threads:
+        target = inheritable_thread_target(store.root.spark)
+        runs = [threads.submit(target(finish), job) for job in windows]
     if failures := [error for run in runs if (error := run.exception())]:
-        raise ExceptionGroup(f"jobs failed on {run_date}", failures)
-    outcomes = journal.read(run_date).where(F.col("job").isin([job.name for job in jobs]))
-    return outcomes.select("job", "status", "row_count")
+        raise ExceptionGroup("daily jobs failed", failures)
 
 
-def _run_with_retry(job: DailyJob, store: Store, run_date: date, inputs: list[DataFrame]) -> None:
+def _run_with_retry(
+    job: DailyJob, store: Store, window: DateRange, inputs: list[DataFrame]
+) -> None:
     try:
-        job.run(store, run_date, *inputs)
+        job.run(store, window, *inputs)
     except Refused:
         raise
     except Exception:
-        log.exception("%s failed on %s and is retried", job.name, run_date)
-        job.run(store, run_date, *inputs)
+        log.exception("%s failed on %s and is retried", job.name, window.last)
+        job.run(store, window, *inputs)

@@ -6,14 +6,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DateRange, arrived_before, day, run_window
+from tallyhouse.functions.dates import DateRange, arrived_before, day, run_window, run_windows
 from tallyhouse.operators.merge import add_run, fold_totals
 from tallyhouse.operators.reconcile import differences
 from tallyhouse.operators.runs import with_run_dates
 from tallyhouse.plans.defaults import OPENING_RUNS, REPORTING_PERIOD
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.run_ids import covering
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import AnyTable, Store
 from tallyhouse.sources.tables import Table
 
 ORDERS_SUMMARY = TableSpec(
@@ -34,7 +36,7 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
 
 def add_orders_run(
-    summary: Table,
+    summary: AnyTable,
     orders: DataFrame,
     run_date: date,
     previous_run_date: date | None = None,
@@ -45,6 +47,12 @@ def add_orders_run(
     add_run(summary, order_totals(orders.where(window.holds("order_date"))), run_id)
 
 
+def backfill_orders(summary: AnyTable, orders: DataFrame, runs: DateRange) -> None:
+    """Rebuild the summary as these daily runs would leave it, so that later ones can go on."""
+    deltas = with_run_dates(order_totals(orders), "summary_date", runs).drop("run_date")
+    summary.rebuild(fold_totals(deltas, ORDERS_SUMMARY.key), covering(runs))
+
+
 def refresh_order_day(summary: Table, orders: DataFrame, order_date: date) -> None:
     """Recompute one day of ``ORDERS_BY_DAY``. A day without orders loses its stored figures."""
     totals = order_totals(orders.where(F.col("order_date") == day(order_date)))
@@ -53,19 +61,23 @@ def refresh_order_day(summary: Table, orders: DataFrame, order_date: date) -> No
 
 def orders_summary_daily(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Database,
     output_dir: str | None = None,
     runs: DateRange = OPENING_RUNS,
+    previous_run_date: date | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Load the earlier orders, then add each daily run to the stored order summary.
 
-    Consecutive windows share a day, whose orders are therefore counted twice.
+    Consecutive windows share a day, whose orders are therefore counted twice. A date that the
+    summary has taken is not added again. With a ``database`` the summary is kept there.
     """
     orders = read_input(spark, data_dir, "customer_orders")
-    summary = Store(spark, output_dir).table(ORDERS_SUMMARY)
-    summary.create_as(order_totals(orders.where(F.col("order_date") < day(runs.first))))
-    for run_date in runs:
-        add_orders_run(summary, orders, run_date)
+    summary = Store(spark, output_dir, database=database).table(ORDERS_SUMMARY)
+    windows = run_windows(runs, previous_run_date)
+    summary.create_as(order_totals(orders.where(F.col("order_date") <= day(windows[0].first))))
+    for window in windows:
+        add_orders_run(summary, orders, window.last, window.first, window.last.isoformat())
     return summary.read()
 
 
@@ -76,10 +88,8 @@ def orders_summary_replay(
     runs: DateRange = REPORTING_PERIOD,
 ) -> DataFrame:
     """Backfill, in one scan, the order summary that consecutive daily runs would leave."""
-    totals = order_totals(read_input(spark, data_dir, "customer_orders"))
-    deltas = with_run_dates(totals, "summary_date", runs).drop("run_date")
     summary = Store(spark, output_dir).table(ORDERS_SUMMARY)
-    summary.rebuild(fold_totals(deltas, ORDERS_SUMMARY.key))
+    backfill_orders(summary, read_input(spark, data_dir, "customer_orders"), runs)
     return summary.read()
 
 
@@ -95,7 +105,8 @@ def orders_day_refresh(
     An absent summary is first built from the orders that arrived before ``built_at``.
     """
     orders = read_input(spark, data_dir, "customer_orders")
-    summary = _orders_by_day(Store(spark, output_dir), orders, built_at)
+    summary = Store(spark, output_dir).table(ORDERS_BY_DAY)
+    summary.create_as(order_totals(orders.where(arrived_before(built_at))))
     for order_date in days:
         refresh_order_day(summary, orders, order_date)
     return summary.read()
@@ -109,14 +120,11 @@ def orders_stale_days(
 ) -> DataFrame:
     """The days that need a refresh, because the stored summary no longer agrees with the orders.
 
-    An absent summary is first built from the orders that arrived before ``built_at``.
+    Nothing is stored. An absent summary is taken to hold the orders that arrived before
+    ``built_at``.
     """
     orders = read_input(spark, data_dir, "customer_orders")
-    summary = _orders_by_day(Store(spark, output_dir), orders, built_at)
-    return differences(summary.read(), order_totals(orders), ORDERS_BY_DAY.key)
-
-
-def _orders_by_day(store: Store, orders: DataFrame, built_at: datetime) -> Table:
-    summary = store.table(ORDERS_BY_DAY)
-    summary.create_as(order_totals(orders.where(arrived_before(built_at))))
-    return summary
+    summary = Store(spark, output_dir).table(ORDERS_BY_DAY)
+    as_built = order_totals(orders.where(arrived_before(built_at)))
+    held = summary.read() if summary.exists else as_built
+    return differences(held, order_totals(orders), ORDERS_BY_DAY.key)

@@ -1,6 +1,5 @@
 """Backfilling the product summary, where a refused run changes which later runs are refused."""
 
-import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -13,7 +12,10 @@ from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.runs import with_run_dates
 from tallyhouse.plans.defaults import REPORTING_PERIOD
 from tallyhouse.plans.products.summary import product_totals
+from tallyhouse.plans.products.tables import PRODUCT_SALES_SUMMARY
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.journal import REFUSED
+from tallyhouse.sources.run_ids import covering
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 
@@ -25,15 +27,14 @@ REPLAYED_PRODUCT_SUMMARY = TableSpec(
 
 _OVERFLOW = "total_quantity does not fit int"
 
-log = logging.getLogger(__name__)
-
 
 def replay_product_runs(
     store: Store, sales: DataFrame, products: DataFrame, runs: DateRange
 ) -> dict[date, str]:
     """Store the summary that the runs would leave, and return the cause of each refused run.
 
-    The refusals are also kept in the table's note ``refused_runs``.
+    The refusals go into the journal and the note ``refused_runs``. The daily job's own table gets
+    the totals too, with the dates of the accepted runs, so that later runs can go on from there.
     """
     with store.staged(_histories(sales, products, runs)) as histories:
         refused = _refused_outright(histories)
@@ -45,9 +46,12 @@ def replay_product_runs(
             F.size("deltas").alias("runs_applied"),
         )
         causes = {run_date.isoformat(): cause for run_date, cause in sorted(refused.items())}
-        store.ensure(REPLAYED_PRODUCT_SUMMARY).replace(totals, {"refused_runs": causes})
-    for run_date, cause in causes.items():
-        log.warning("%s refused on %s: %s", REPLAYED_PRODUCT_SUMMARY.name, run_date, cause)
+        replayed = store.table(REPLAYED_PRODUCT_SUMMARY)
+        replayed.rebuild(totals, {"refused_runs": causes})
+    for run_date, cause in sorted(refused.items()):
+        store.journal.record(PRODUCT_SALES_SUMMARY.name, run_date, REFUSED, cause=cause)
+    applied = covering(run_date for run_date in runs if run_date not in refused)
+    store.ensure(PRODUCT_SALES_SUMMARY).replace(replayed.read(), applied)
     return refused
 
 

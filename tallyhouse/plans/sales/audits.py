@@ -10,7 +10,7 @@ from tallyhouse.functions.measures import money_total, sum_or_zero
 from tallyhouse.operators.reconcile import differences
 from tallyhouse.plans.defaults import REPORTING_PERIOD
 from tallyhouse.plans.sales.matching import SalesTeam
-from tallyhouse.plans.sales.reports import SALES_REP_REPORT, create_rep_report, rep_totals
+from tallyhouse.plans.sales.reports import SALES_REP_REPORT, rep_totals
 from tallyhouse.plans.sales.summary import as_seen_by_runs
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import Store
@@ -71,13 +71,19 @@ def sales_rep_report_drift(
 ) -> DataFrame:
     """The reps whose totals would change if the report, which is built only once, were rebuilt.
 
-    An absent report is first built from the transactions that arrived before ``built_at``.
+    Nothing is stored. An absent report is taken to hold what arrived before ``built_at``.
     """
-    store, team = Store(spark, output_dir), SalesTeam.read(spark, data_dir)
     transactions = read_input(spark, data_dir, "rep_transactions")
-    create_rep_report(store, transactions.where(arrived_before(built_at)), team)
-    current = rep_totals(transactions).join(team.region_matches(), "sales_rep_id", "left_semi")
-    reported = store.table(SALES_REP_REPORT).read().select(current.columns).distinct()
+    placed_reps = SalesTeam.read(spark, data_dir).region_matches()
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return rep_totals(rows).join(placed_reps, "sales_rep_id", "left_semi")
+
+    current, report = totals_of(transactions), Store(spark, output_dir).table(SALES_REP_REPORT)
+    if report.exists:
+        reported = report.read().select(current.columns).distinct()
+    else:
+        reported = totals_of(transactions.where(arrived_before(built_at)))
     return differences(reported, current, ["sales_rep_id"])
 
 

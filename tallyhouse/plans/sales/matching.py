@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_total
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
 
 
@@ -22,7 +23,7 @@ class SalesTeam(NamedTuple):
     regions: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "SalesTeam":
+    def read(cls, spark: SparkSession, data_dir: str | Database) -> "SalesTeam":
         return cls(*(read_input(spark, data_dir, name) for name in ("sales_reps", "sales_regions")))
 
     def pairs(self) -> DataFrame:

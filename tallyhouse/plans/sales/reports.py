@@ -13,6 +13,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.sketches import percentiles
 from tallyhouse.plans.sales.matching import SalesTeam, sales_measures, weighted
 from tallyhouse.session import checkpointed
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -61,10 +62,13 @@ def reps_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rep_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | Database,
+    output_dir: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """The stored all-time report: each selling rep with name, country and totals."""
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir, database=database)
     transactions = read_input(spark, data_dir, "rep_transactions")
     create_rep_report(store, transactions, SalesTeam.read(spark, data_dir))
     return store.table(SALES_REP_REPORT).read()

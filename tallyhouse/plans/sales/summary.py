@@ -7,15 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DateRange, day, run_window, unbroken_ranges
+from tallyhouse.functions.dates import DateRange, day, run_window, run_windows, unbroken_ranges
 from tallyhouse.functions.measures import count_days
 from tallyhouse.operators.merge import add_run, add_totals
 from tallyhouse.operators.runs import with_run_dates
 from tallyhouse.plans.defaults import OPENING_RUNS, REPORTING_PERIOD
 from tallyhouse.plans.sales.matching import SalesTeam, sales_measures, weighted
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.run_ids import covering
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import AnyTable, Store
 from tallyhouse.sources.tables import Table
 
 SALES_SUMMARY = TableSpec(
@@ -56,7 +58,7 @@ def as_seen_by_runs(transactions: DataFrame, runs: DateRange) -> DataFrame:
 
 
 def add_sales_run(
-    summary: Table,
+    summary: AnyTable,
     transactions: DataFrame,
     team: SalesTeam,
     run_date: date,
@@ -68,6 +70,18 @@ def add_sales_run(
     add_run(summary, run_totals(transactions, team, run_date, previous_run_date), run_id)
 
 
+def backfill_sales(summary: AnyTable, seen: DataFrame, team: SalesTeam, runs: DateRange) -> None:
+    """Rebuild the summary from what each ``run_date`` has ``seen``, for later runs to go on."""
+    # One run in which a rep has no amount at all makes the total null.
+    runs_with_amount = count_days(F.when(F.isnotnull("amount"), F.col("run_date")), runs)
+    never_null = runs_with_amount == count_days("run_date", runs)
+    num_transactions, total_amount = sales_measures()
+    per_rep = seen.groupBy("sales_rep_id").agg(
+        num_transactions, F.when(never_null, total_amount).alias("total_amount")
+    )
+    summary.rebuild(weighted(per_rep, team.region_matches()), covering(runs))
+
+
 def catch_up(summary: Table, transactions: DataFrame, team: SalesTeam, request: DateRange) -> None:
     """Add those days of a range that ``SALES_COUNTED_ONCE`` does not hold yet.
 
@@ -98,21 +112,26 @@ def sales_window_totals(
 
 def sales_summary_daily(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Database,
     output_dir: str | None = None,
     runs: DateRange = OPENING_RUNS,
+    previous_run_date: date | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Load the earlier transactions, then add each daily run to the stored sales summary.
 
-    Consecutive windows share a day, whose transactions are therefore counted twice.
+    Consecutive windows share a day, whose transactions are therefore counted twice. A date that
+    the summary has taken is not added again. With a ``database`` the summary is kept there.
     """
     transactions = read_input(spark, data_dir, "rep_transactions")
     team = SalesTeam.read(spark, data_dir)
-    summary = Store(spark, output_dir).table(SALES_SUMMARY)
-    history = transactions.where(F.col("transaction_date") < day(runs.first))
+    summary = Store(spark, output_dir, database=database).table(SALES_SUMMARY)
+    windows = run_windows(runs, previous_run_date)
+    history = transactions.where(F.col("transaction_date") <= day(windows[0].first))
     summary.create_as(sales_totals(history, team))
-    for run_date in runs:
-        add_sales_run(summary, transactions, team, run_date)
+    for window in windows:
+        run_id = window.last.isoformat()
+        add_sales_run(summary, transactions, team, window.last, window.first, run_id)
     return summary.read()
 
 
@@ -124,15 +143,8 @@ def sales_summary_replay(
 ) -> DataFrame:
     """Rebuild the sales summary as daily runs left it, each seeing only what had arrived."""
     seen = as_seen_by_runs(read_input(spark, data_dir, "rep_transactions"), runs)
-    # One run in which a rep has no amount at all makes the total null.
-    runs_with_amount = count_days(F.when(F.isnotnull("amount"), F.col("run_date")), runs)
-    never_null = runs_with_amount == count_days("run_date", runs)
-    num_transactions, total_amount = sales_measures()
-    per_rep = seen.groupBy("sales_rep_id").agg(
-        num_transactions, F.when(never_null, total_amount).alias("total_amount")
-    )
     summary = Store(spark, output_dir).table(SALES_SUMMARY)
-    summary.rebuild(weighted(per_rep, SalesTeam.read(spark, data_dir).region_matches()))
+    backfill_sales(summary, seen, SalesTeam.read(spark, data_dir), runs)
     return summary.read()
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import misfits
-from tallyhouse.functions.dates import DateRange, day
+from tallyhouse.functions.dates import DateRange, among_days, day
 from tallyhouse.plans.defaults import OPENING_RUNS, REPORTING_PERIOD
 from tallyhouse.session import checkpointed
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.journal import REFUSED
+from tallyhouse.sources.run_ids import covering
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.store import AnyTable, Store
 
 DAILY_VISITS = TableSpec(
     "daily_visits",
@@ -41,12 +43,29 @@ def store_day_totals(visits: DataFrame) -> DataFrame:
     )
 
 
-def replace_store_summary(summary: Table, visits: DataFrame, run_date: date) -> None:
+def replace_store_summary(
+    summary: AnyTable, visits: DataFrame, run_date: date, run_id: str | None = None
+) -> None:
     """Replace the whole summary with one day's totals; a day without visits empties it.
 
-    Raises ``Refused`` for a visit without a store, and for a total beyond 32 bits.
+    Raises ``Refused`` for a visit without a store, and for a total beyond 32 bits. A run with a
+    ``run_id`` replaces the summary at most once.
     """
-    summary.replace(store_day_totals(visits.where(F.col("visit_date") == day(run_date))))
+    if run_id is None or not summary.has_run(run_id):
+        totals = store_day_totals(visits.where(F.col("visit_date") == day(run_date)))
+        summary.replace(totals, None if run_id is None else summary.run_note(run_id))
+
+
+def backfill_store_summary(store: Store, visits: DataFrame, runs: DateRange) -> None:
+    """Rebuild the summary as these runs would leave it, and put refused ones in the journal."""
+    days = _judge_days(store_day_totals(visits.where(runs.holds("visit_date"))))
+    refused = {row.visit_date for row in days.where("refused").collect()}
+    for run_date in sorted(refused):
+        cause = "null store_id, or a total does not fit int"
+        store.journal.record(STORE_VISITS_SUMMARY.name, run_date, REFUSED, cause=cause)
+    accepted = [run_date for run_date in runs if run_date not in refused]
+    shown = visits.where(among_days(F.col("visit_date"), accepted[-1:]))
+    store.table(STORE_VISITS_SUMMARY).rebuild(store_day_totals(shown), covering(accepted))
 
 
 def reset_visit_tables(store: Store, visits: DataFrame) -> None:
@@ -59,16 +78,18 @@ def reset_visit_tables(store: Store, visits: DataFrame) -> None:
 
 def store_visits_summary_daily(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Database,
     output_dir: str | None = None,
     runs: DateRange = OPENING_RUNS,
+    database: Database | None = None,
 ) -> DataFrame:
     """Replace the stored store summary day by day, ending with the last day that was not refused.
 
-    A refused run is recorded in the journal with its cause.
+    A refused run is recorded in the journal with its cause. With a ``database`` the summary is kept
+    there.
     """
     visits = read_input(spark, data_dir, "daily_visits")
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir, database=database)
     summary = store.ensure(STORE_VISITS_SUMMARY)
     for run_date in runs:
         with store.journal.reporting_refusal(summary.spec.name, run_date):

@@ -1,9 +1,15 @@
-"""The raw input tables, each stored as ``<data_dir>/<name>.parquet``."""
+"""The raw input tables: each is ``<folder>/<name>.parquet``, or a table in a database."""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructType
 
+from tallyhouse.errors import SchemaMismatch
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.locations import Location
 
 # ``arrived_at`` is when a row reached its table, on the same clock as the dates.
@@ -17,6 +23,10 @@ INPUT_COLUMNS = {
     ),
     "sales_reps": "id bigint, name string, region_id bigint",
     "sales_regions": "id bigint, name string",
+    "rep_region_history": (
+        "assignment_id bigint, sales_rep_id bigint, region_id bigint, valid_from date,"
+        " valid_to date"
+    ),
     "products": "id bigint, name string, price decimal(18,2)",
     "product_sales": (
         "id bigint, product_id bigint, quantity int, sale_date date, arrived_at timestamp_ntz"
@@ -46,10 +56,32 @@ FACT_DATES = {
     "account_trans": "trans_date",
 }
 
+# Spark spells the scheme and authority of one file's URI in several ways.
+_BEFORE_PATH = r"^[^/]*(//[^/]*)?"
+
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_COLUMNS[name]).parquet(_input_path(data_dir, name))
+def read_input(spark: SparkSession, data_dir: str | Database, name: str) -> DataFrame:
+    """Read an input table with its declared schema. Surplus columns are no problem.
+
+    Raises ``SchemaMismatch`` for a missing table or column, or for a wrong type. Spark would read a
+    missing column as nulls, which stay in an additive summary for good.
+    """
+    if isinstance(data_dir, Database):
+        return _read_from_database(data_dir, name)
+    path = _input_path(data_dir, name)
+    try:
+        rows = _declared_columns(spark.read.parquet(path), name)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            # The folder has no files yet.
+            return spark.read.schema(INPUT_COLUMNS[name]).parquet(path)
+        raise SchemaMismatch(f"{name} cannot be read ({error.getCondition()})") from None
+    # Spark has looked at the first file only. A producer's change shows in the last.
+    if len(files := rows.inputFiles()) > 1:
+        last = spark._jvm.java.net.URI(max(files))
+        last_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(last).toString()
+        _declared_columns(spark.read.option("basePath", path).parquet(last_path), name)
+    return rows
 
 
 def stream_input(
@@ -65,18 +97,57 @@ def stream_input(
     return reader.parquet(_input_path(data_dir, "{" + name + "}" if is_file else name))
 
 
-def input_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """How an input's files differ from its declared schema. Surplus columns are no problem."""
-    try:
-        found = dict(spark.read.parquet(_input_path(data_dir, name)).dtypes)
-    except AnalysisException as error:
-        return [f"{name} cannot be read ({error.getCondition()})"]
+def input_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``file``, ``file_bytes`` and ``file_time`` of each of an input's files, unread."""
+    files = spark.read.format("binaryFile").load(_input_path(data_dir, name))
+    return files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("length").alias("file_bytes"),
+        F.unix_millis("modificationTime").alias("file_time"),
+    )
+
+
+def from_files(files: Iterable[str]) -> Column:
+    """Whether a row of an input comes from one of these files. The others are never opened."""
+    paths = [re.sub(_BEFORE_PATH, "", file) for file in files]
+    return F.regexp_replace("_metadata.file_path", _BEFORE_PATH, "").isin(paths)
+
+
+def _read_from_database(database: Database, name: str) -> DataFrame:
+    """A database table may have narrower types, and may lack ``arrived_at``, as may the result."""
+    if not database.has_table(name):
+        raise SchemaMismatch(f"{name} is not in the database")
+    found = database.read_table(name).schema
+    declared = StructType.fromDDL(INPUT_COLUMNS[name])
+    excused = {"arrived_at"} - set(found.names)
+    needed = [field for field in declared if field.name not in excused]
+    _check(found, needed, name)
+    rows = database.read_table(name, split_by=declared[0].name)
+    return rows.select([F.col(field.name).cast(field.dataType) for field in needed])
+
+
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
     declared = StructType.fromDDL(INPUT_COLUMNS[name])
-    return [
-        f"{name}.{field.name} is {found.get(field.name, 'missing')}, not {wanted}"
-        for field in declared
-        if found.get(field.name) != (wanted := field.dataType.simpleString())
-    ]
+    _check(rows.schema, declared, name)
+    return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
+
+
+def _check(found: StructType, declared: Iterable, name: str) -> None:
+    problems = []
+    for field in declared:
+        actual = found[field.name].dataType if field.name in found.names else None
+        if not _widens(actual, field.dataType):
+            shown = actual.simpleString() if actual else "missing"
+            problems.append(f"{name}.{field.name} is {shown}, not {field.dataType.simpleString()}")
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+
+
+def _widens(found: DataType | None, wanted: DataType) -> bool:
+    """Whether the wanted type holds every value of the one found."""
+    if isinstance(found, DecimalType) and isinstance(wanted, DecimalType):
+        return 0 <= wanted.scale - found.scale <= wanted.precision - found.precision
+    return found == wanted or (found, wanted) == (IntegerType(), LongType())
 
 
 def _input_path(data_dir: str, name: str) -> str:

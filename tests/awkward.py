@@ -111,4 +111,8 @@ def awkward_inputs(seed: int) -> dict[str, list[tuple]]:
         "daily_visits": [visit(n) for n in range(300)],
         "visit_lines": [line(n) for n in draw.sample(range(900), 400)],
         "title_principals": [credit(n) for n in draw.sample(range(900), 400)],
+        "rep_region_history": [
+            (n, key(55), key(8), *draw.choices([*EDGE_DAYS, *[None] * 12], k=2))
+            for n in draw.sample(range(900), 200)
+        ],
     }

@@ -53,7 +53,10 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over a folder of input tables."""
     connection = duckdb.connect()
     for name in INPUT_COLUMNS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        path = Path(data_dir, f"{name}.parquet")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection.execute(statement)
 
 
