@@ -1,46 +1,52 @@
-"""Finding the rows that a table has not taken in yet.
+"""Handing each row of a growing input to a job exactly once, in numbered loads.
 
-A table notes, together with its rows, the arrival time up to which it is current. This relies on
-``arrived_at`` growing: a row must not appear after one with the same or a later time has been read.
+The files that have been taken in are kept in a stored table, so a new file counts whatever the
+arrival times in it, and old files are not opened again. If files have been rewritten, the new rows
+are those that arrived after the newest known instant, or at it and beyond those already taken.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import arrived_between
+from tallyhouse.sources.inputs import INPUT_COLUMNS, from_files, input_files, read_input
+from tallyhouse.sources.specs import TableSpec
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 
 _NOTE = "current_until"
+_FILE = ["file", "file_bytes", "file_time"]
+
+# The parts of an intake table: known files, the latest load, and all rows of the newest instant.
+_FILES, _LOAD, _NEWEST = range(3)
 
 
 @dataclass(frozen=True)
-class Arrivals:
-    """The arrival times from ``since``, or from the beginning, to just before ``until``."""
+class Load:
+    """Rows that no other load holds. Together with the earlier ones, all before ``until``."""
 
-    since: datetime | None
+    number: int
+    rows: DataFrame
     until: datetime
 
-    @classmethod
-    def through(cls, since: datetime | None, last: datetime) -> "Arrivals":
-        """The times from ``since`` to ``last``, which is included."""
-        return cls(since, last + datetime.resolution)
+    @property
+    def is_first(self) -> bool:
+        return self.number == 1
 
     @property
-    def load_id(self) -> str:
-        return f"before {self.until}"
+    def id(self) -> str:
+        return f"load {self.number}"
 
     @property
     def note(self) -> dict:
-        """The note by which a change records that it takes these arrivals in."""
+        """The note by which a table records up to which arrival time it is current."""
         return {_NOTE: self.until.isoformat()}
 
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The rows that arrived at these times."""
-        return rows.where(arrived_between(self.since, self.until))
-
 
 def current_until(table: Table) -> datetime | None:
     """The first arrival time that a table does not cover, unless it has taken nothing in."""
@@ -48,12 +54,81 @@ def current_until(table: Table) -> datetime | None:
     return None if noted is None else datetime.fromisoformat(noted)
 
 
-def pending_arrivals(
-    table: Table, rows: DataFrame, until: datetime | None = None
-) -> Arrivals | None:
-    """What a table lacks, if anything: up to ``until``, or else through the newest of ``rows``."""
-    since = current_until(table)
-    if until is not None:
-        return Arrivals(since, until) if since is None or since < until else None
-    (last,) = rows.where(arrived_between(since, None)).agg(F.max("arrived_at")).first()
-    return None if last is None else Arrivals.through(since, last)
+class Intake:
+    """What the ``job`` has taken of one input table, as stored in the table ``<job>_intake``."""
+
+    def __init__(self, store: Store, job: str, data_dir: str, table: str):
+        columns = f"{INPUT_COLUMNS[table]}, file string, file_bytes bigint, file_time bigint"
+        spec = TableSpec(f"{job}_intake", f"{columns}, part int", partition_by="part", coarse=True)
+        self._state = store.table(spec)
+        # Listed first, so that the rows cover every listed file.
+        self._files = input_files(store.root.spark, data_dir, table)
+        self.rows = read_input(store.root.spark, data_dir, table)
+
+    def loads(self, cuts: Sequence[datetime]) -> Iterator[Load]:
+        """A load up to each of the rising ``cuts`` that is still ahead, and then one of the rest.
+
+        The latest load of an earlier call comes again, as its job may have stopped midway, so
+        tables must take a load's id only once. The first load is not stored but read afresh, so it
+        must replace whatever the tables hold.
+        """
+        if not self._state.exists:
+            first = Load(1, self.rows.where(arrived_between(None, cuts[0])), cuts[0])
+            yield first
+            self._save(first, complete=False)
+        elif not self._latest().is_first:
+            yield self._latest()
+        for cut in [*(cut for cut in cuts if cut > current_until(self._state)), None]:
+            if self._advance(cut):
+                yield self._latest()
+
+    def _advance(self, cut: datetime | None) -> bool:
+        """Store the next load, and tell whether there is one."""
+        latest, new = self._latest(), self._new_rows()
+        if new is None:
+            return False
+        new = new.where(arrived_between(None, cut))
+        if cut is None and (last := new.agg(F.max("arrived_at")).first()[0]) is None:
+            return False
+        until = cut or max(last + datetime.resolution, latest.until)
+        self._save(Load(latest.number + 1, new, until), complete=cut is None)
+        return True
+
+    def _new_rows(self) -> DataFrame | None:
+        known = self._state.read_partitions([_FILES]).select(*_FILE, F.lit(-1).alias("change"))
+        listed = self._files.withColumn("change", F.lit(1))
+        # Only files that came or went are fetched, and Spark has listed all of them here anyway.
+        changes = known.union(listed).groupBy(_FILE).agg(F.sum("change").alias("change"))
+        changed = changes.where("change != 0").collect()
+        until = current_until(self._state)
+        later = self.rows.where(arrived_between(until, None))
+
+        if any(file.change < 0 for file in changed):
+            newest = self.rows.where(_just_before(until))
+            return later.union(newest.exceptAll(self._part(_NEWEST)))
+        added = self.rows.where(from_files(file.file for file in changed))
+        if not self._state.notes["complete"]:
+            return later.union(added.where(arrived_between(None, until)))
+        return added if changed else None
+
+    def _latest(self) -> Load:
+        return Load(self._state.notes["load"], self._part(_LOAD), current_until(self._state))
+
+    def _part(self, part: int) -> DataFrame:
+        return self._state.read_partitions([part]).select(self.rows.columns)
+
+    def _save(self, load: Load, complete: bool) -> None:
+        """``complete`` says that the listed files hold no rows beyond the load."""
+        taken = load.rows if load.is_first else load.rows.union(self._part(_NEWEST))
+        parts = {
+            _FILES: self._files,
+            _LOAD: load.rows.where(F.lit(not load.is_first)),
+            _NEWEST: taken.where(_just_before(load.until)),
+        }
+        labelled = [rows.withColumn("part", F.lit(part)) for part, rows in parts.items()]
+        state = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        self._state.rebuild(state, {**load.note, "load": load.number, "complete": complete})
+
+
+def _just_before(until: datetime) -> Column:
+    return arrived_between(until - datetime.resolution, until)

@@ -7,24 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
-from tallyhouse.operators.arrivals import current_until, pending_arrivals
+from tallyhouse.operators.arrivals import Intake
+from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.orders.summary import ORDERS_SUMMARY, order_totals
-from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
+from tallyhouse.sources.inputs import INPUT_COLUMNS
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 
 CURRENT_ORDERS = TableSpec(
-    "current_orders",
-    f"{INPUT_COLUMNS['customer_orders']}, order_month date",
-    key=("order_id",),
-    partition_by="order_month",
-    coarse=True,
+    "current_orders", INPUT_COLUMNS["customer_orders"], key=("order_id",), partition_by="order_date"
 )
 CURRENT_ORDERS_SUMMARY = replace(ORDERS_SUMMARY, name="current_orders_summary")
 ORDERS_WITHOUT_ID = TableSpec("orders_without_id", INPUT_COLUMNS["customer_orders"])
+_TABLES = (ORDERS_WITHOUT_ID, CURRENT_ORDERS, CURRENT_ORDERS_SUMMARY)
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -41,29 +38,30 @@ def upsert_orders(
     Each of the three tables takes a ``load_id`` once, so a load that stopped midway is simply
     submitted again before the next one. The first and the last table keep the ``notes``.
     """
-    quarantine, current, summary = (
-        store.ensure(spec) for spec in (ORDERS_WITHOUT_ID, CURRENT_ORDERS, CURRENT_ORDERS_SUMMARY)
-    )
+    quarantine, current, summary = map(store.ensure, _TABLES)
     quarantine.append_once(load.where(F.isnull("order_id")), load_id, notes)
     if not current.has_run(load_id):
         _upsert_versions(store, current, load.where(F.isnotnull("order_id")), load_id)
     if not summary.has_run(load_id):
-        months = {*current.notes["rewritten_months"], *current.last_written_partitions()} - {None}
-        unchanged = summary.read().where(~month_start("summary_date").cast("string").isin(months))
-        fresh = order_totals(current.read_partitions(months))
-        summary.replace(unchanged.union(fresh), summary.run_note(load_id, notes))
+        # The last write holds the whole of each rewritten day, and the new orders of the others.
+        is_rewritten = F.col("summary_date").cast("string").isin(current.notes["rewritten_days"])
+        kept, written = summary.read().where(~is_rewritten), order_totals(current.read_last_write())
+        merged = merge_add(kept, written, summary.spec.key, F.sum)
+        summary.replace(merged, summary.run_note(load_id, notes))
 
 
 def _upsert_versions(store: Store, current: Table, versions: DataFrame, load_id: str) -> None:
-    """Append the load's orders, rewriting only the months that hold an earlier version of one."""
-    versions = versions.withColumn("order_month", month_start("order_date"))
+    """Append the load's orders, rewriting only the days that hold an earlier version of one."""
+    if not current.partitions():
+        current.append(latest_versions(versions), current.run_note(load_id, {"rewritten_days": []}))
+        return
     ids = versions.select("order_id")
     with store.staged(current.read_near(ids).join(ids.distinct(), "order_id")) as earlier:
-        months = current.partitions_of(earlier)
-        others = current.read_partitions(months).join(earlier, "order_id", "left_anti")
+        days = current.partitions_of(earlier)
+        others = current.read_partitions(days).join(earlier, "order_id", "left_anti")
         merged = others.union(latest_versions(earlier.unionByName(versions)))
-        notes = current.run_note(load_id) | {"rewritten_months": months}
-        current.replace_partitions(merged, months, notes, append_others=True)
+        notes = current.run_note(load_id, {"rewritten_days": [*filter(None, days)]})
+        current.replace_partitions(merged, days, notes, append_others=True)
 
 
 def orders_corrections_upsert(
@@ -77,10 +75,10 @@ def orders_corrections_upsert(
     Absent tables first get a load of the orders that arrived before ``split_at``. Each later call
     finishes a load that had stopped midway, and then loads what has arrived since.
     """
-    orders = read_input(spark, data_dir, "customer_orders")
     store = Store(spark, output_dir)
-    begun_until = current_until(store.table(ORDERS_WITHOUT_ID))
-    for until in (begun_until or split_at, None):
-        if new := pending_arrivals(store.table(CURRENT_ORDERS_SUMMARY), orders, until):
-            upsert_orders(store, new.of(orders), new.load_id, new.note)
+    for load in Intake(store, CURRENT_ORDERS.name, data_dir, "customer_orders").loads([split_at]):
+        if load.is_first:
+            for spec in _TABLES:
+                store.table(spec).drop(if_exists=True)
+        upsert_orders(store, load.rows, load.id, load.note)
     return store.table(CURRENT_ORDERS_SUMMARY).read()

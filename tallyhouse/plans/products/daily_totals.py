@@ -5,10 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import among_days, arrived_between
+from tallyhouse.functions.dates import among_days
 from tallyhouse.functions.nulls import filled
-from tallyhouse.operators.arrivals import Arrivals, current_until
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.operators.arrivals import Intake, Load
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
@@ -31,23 +30,20 @@ def sale_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def build_product_days(days: Table, sales: DataFrame, until: datetime) -> None:
-    """Fill the table from the sales that arrived before ``until``, and note that time."""
-    known = Arrivals(None, until)
-    days.replace(sale_totals(known.of(sales)).withColumn("rewritten", F.lit(False)), known.note)
+def build_product_days(days: Table, history: Load) -> None:
+    """Fill the table from a first load of sales."""
+    days.rebuild(sale_totals(history.rows).withColumn("rewritten", F.lit(False)), history.note)
 
 
-def refresh_product_days(days: Table, sales: DataFrame) -> list[date]:
-    """Recompute the days of all sales that arrived since the noted time, and return those days."""
-    is_new = arrived_between(current_until(days), None)
-    arrivals = sales.where(is_new & filled("sale_date", "product_id"))
-    last_arrivals = dict(arrivals.groupBy("sale_date").agg(F.max("arrived_at")).collect())
-    affected = sorted(last_arrivals)
-    if affected:
-        known = Arrivals.through(None, max(last_arrivals.values()))
-        current = known.of(sales).where(among_days(F.col("sale_date"), affected))
-        totals = sale_totals(current).withColumn("rewritten", F.lit(True))
-        days.replace_partitions(totals, affected, known.note)
+def refresh_product_days(days: Table, sales: DataFrame, load: Load) -> list[date]:
+    """Recompute from all ``sales``, once, the days that a load touches, and return those days."""
+    if days.has_run(load.id):
+        return []
+    touched = load.rows.where(filled("sale_date", "product_id")).select("sale_date").distinct()
+    affected = sorted(row.sale_date for row in touched.collect())
+    totals = sale_totals(sales.where(among_days(F.col("sale_date"), affected)))
+    notes = days.run_note(load.id, load.note)
+    days.replace_partitions(totals.withColumn("rewritten", F.lit(True)), affected, notes)
     return affected
 
 
@@ -61,9 +57,12 @@ def product_days_late_refresh(
 
     An absent table is first built from the sales that arrived before ``built_at``.
     """
-    sales = read_input(spark, data_dir, "product_sales")
-    days = Store(spark, output_dir).ensure(PRODUCT_DAYS)
-    if current_until(days) is None:
-        build_product_days(days, sales, built_at)
-    refresh_product_days(days, sales)
+    store = Store(spark, output_dir)
+    days = store.table(PRODUCT_DAYS)
+    sales = Intake(store, PRODUCT_DAYS.name, data_dir, "product_sales")
+    for load in sales.loads([built_at]):
+        if load.is_first:
+            build_product_days(days, load)
+        else:
+            refresh_product_days(days, sales.rows, load)
     return days.read()

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.errors import Refused, TableExists
 from tallyhouse.functions.dates import DateRange
+from tallyhouse.operators.arrivals import Load
 from tallyhouse.plans import products
 from tallyhouse.plans.products import daily_totals, inserts, replay, tables
 from tallyhouse.plans.products.summary import add_product_run
@@ -123,6 +124,20 @@ def test_a_sale_of_an_unknown_product_leaves_the_new_sales_table_empty(store, ca
         tables.set_up_product_tables(store, catalogue, sales_of())
 
 
+def test_reopened_tables_keep_their_keys_unprompted(store, catalogue):
+    tables.set_up_product_tables(store, catalogue, sales_of((1, 1, 1)))
+    with pytest.raises(Refused, match="repeated id; unknown product_id"):
+        store.open("product_sales").append(sales_of((99, 1, 1)))
+    with pytest.raises(Refused, match="unknown product_id"):
+        store.table(tables.PRODUCT_SALES_SUMMARY).insert_values([(99, 1)])
+    with pytest.raises(Refused, match="product_sales.product_id refers"):
+        store.open("products").delete(frame("id bigint", [(1,), (2,)]))
+    with pytest.raises(Refused, match="product_sales refers"):
+        store.open("products").drop()
+    store.open("products").delete(frame("id bigint", [(2,)]))
+    assert rows(store.read("products")) == [CATALOGUE[0], CATALOGUE[2]]
+
+
 def test_landing_stores_no_id_twice_and_keeps_each_date_apart(store):
     landed = store.ensure(tables.LANDED_SALES)
     first = [(1, 1, 1, april(1), NOW), (2, 1, 1, None, NOW), (2, 1, 1, None, NOW)]
@@ -137,13 +152,12 @@ def test_landing_stores_no_id_twice_and_keeps_each_date_apart(store):
 
 def test_a_late_sale_rewrites_its_own_day_only_and_only_once(store):
     days = store.ensure(daily_totals.PRODUCT_DAYS)
-    sales = sales_of((1, 1, 1), (1, 1, 2), (2, 1, 2)).union(
-        sales_of((1, 5, 2), (None, 5, 1), arrived_at=LATER)
-    )
-    daily_totals.build_product_days(days, sales, LATER)
+    early, late = sales_of((1, 1, 1), (1, 1, 2), (2, 1, 2)), sales_of((1, 5, 2), (None, 5, 1))
+    sales, load = early.union(late), Load(2, late, LATER)
+    daily_totals.build_product_days(days, Load(1, early, NOW))
     first_day = days.read_partitions([april(1)]).inputFiles()
-    assert daily_totals.refresh_product_days(days, sales) == [april(2)]
-    assert daily_totals.refresh_product_days(days, sales) == []
+    assert daily_totals.refresh_product_days(days, sales, load) == [april(2)]
+    assert daily_totals.refresh_product_days(days, sales, load) == []
     assert days.read_partitions([april(1)]).inputFiles() == first_day
     assert rows(days.read()) == [
         (april(1), 1, 1, 1, False),
