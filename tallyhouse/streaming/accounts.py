@@ -1,9 +1,9 @@
 """Account totals from a ledger stream that may deliver a posting more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.joins import near
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
@@ -12,9 +12,8 @@ from tallyhouse.streaming.replay import replay_input
 
 SEEN_POSTINGS = TableSpec(
     "seen_postings",
-    "trans_id bigint, account_id bigint, amount decimal(18,2), trans_date date, trans_month date",
-    partition_by="trans_month",
-    coarse=True,
+    "trans_id bigint, account_id bigint, amount decimal(18,2), trans_date date",
+    partition_by="trans_date",
 )
 LIVE_ACCOUNT_SUMMARY = TableSpec(
     "live_account_summary",
@@ -27,40 +26,31 @@ LIVE_ACCOUNT_SUMMARY = TableSpec(
 def take_postings(batch: Batch) -> None:
     """Add the postings not seen before. A row without an id is never taken for a repeat.
 
-    A repeat has the date of its original, so only the batch's own dates are searched for it.
+    A repeat has the date of its original, so only the batch's own days and ids are searched.
     """
     rows = batch.rows.where(F.isnotnull("account_id"))
-    identified = (
-        rows.where(F.isnotnull("trans_id"))
-        .withColumn("trans_month", month_start("trans_date"))
-        .select(SEEN_POSTINGS.schema.names)
-    )
-    earlier = _seen_on_same_dates(batch.store.ensure(SEEN_POSTINGS), identified)
+    identified = rows.where(F.isnotnull("trans_id")).select(SEEN_POSTINGS.schema.names)
+    earlier = possible_originals(batch.store.ensure(SEEN_POSTINGS), identified)
     new = batch.append_to(SEEN_POSTINGS, _unseen(identified, earlier)).read_last_write()
     # Every row with an id is entered as a repeat, and each new posting takes one of those back.
-    delta = (
-        _entries(rows.where(F.isnull("trans_id")), counted=True, repeats=0)
-        .union(_entries(identified, counted=False, repeats=1))
-        .union(_entries(new, counted=True, repeats=-1))
-    )
+    has_id = F.isnotnull("trans_id")
+    delta = _entries(rows, ~has_id, has_id.cast("int")).union(_entries(new, F.lit(True), F.lit(-1)))
     batch.add_to(LIVE_ACCOUNT_SUMMARY, delta)
 
 
-def _seen_on_same_dates(seen: Table, postings: DataFrame) -> DataFrame:
-    """The stored postings that share a date, null included, with any of these."""
-    day_number = F.unix_date("trans_date")
-    dates = postings.select("trans_date", "trans_month").distinct()
-    month_of = dict(dates.select(day_number, F.col("trans_month").cast("string")).collect())
-    same_date = day_number.isNull() | day_number.isin(list(month_of))
-    return seen.read_partitions(month_of.values()).where(same_date)
+def possible_originals(seen: Table, postings: DataFrame) -> DataFrame:
+    """The stored postings on the days, null included, and within the id ranges of these."""
+    days = seen.partitions() and seen.partitions() & {*seen.partitions_of(postings)}
+    same_days = seen.read_partitions(days)
+    return near(same_days, postings.select("trans_id")) if days else same_days
 
 
-def _entries(postings: DataFrame, counted: bool, repeats: int) -> DataFrame:
+def _entries(postings: DataFrame, counted: Column, repeats: Column) -> DataFrame:
     return postings.select(
         "account_id",
-        F.lit(int(counted)).alias("total_transactions"),
-        F.when(F.lit(counted), F.col("amount")).alias("total_amount"),
-        F.lit(repeats).alias("repeats_dropped"),
+        counted.cast("int").alias("total_transactions"),
+        F.when(counted, F.col("amount")).alias("total_amount"),
+        repeats.alias("repeats_dropped"),
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,9 +34,11 @@ class Batch:
     store: Store
     stream_id: str | None = None
 
-    def add_to(self, spec: TableSpec, delta: DataFrame, total: Total = F.sum) -> Table:
-        """Merge totals into a summary."""
-        return self._once(spec, lambda table, mark: add_totals(table, delta, total, mark))
+    def add_to(
+        self, spec: TableSpec, delta: DataFrame, total: Total = F.sum, kept: Column | None = None
+    ) -> Table:
+        """Merge totals into a summary, as ``add_totals`` does."""
+        return self._once(spec, lambda table, mark: add_totals(table, delta, total, mark, kept))
 
     def append_to(self, spec: TableSpec, rows: DataFrame) -> Table:
         """Append rows to a table."""

@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.sales.matching import SalesTeam
-from tallyhouse.sources.inputs import stream_input
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.accounts import take_postings
 from tallyhouse.streaming.batches import Batch, start
 from tallyhouse.streaming.credits import take_credits
 from tallyhouse.streaming.orders import take_orders, take_orders_until_closing
 from tallyhouse.streaming.products import take_sales
+from tallyhouse.streaming.replay import deliver_next, input_stream
 from tallyhouse.streaming.sales import take_transactions
 from tallyhouse.streaming.visits import take_visit_lines, take_visits
 
@@ -44,8 +45,13 @@ def follow(
     caught up. ``files_per_batch`` cuts a backlog into several batches, each stored on its own.
     """
     table, _ = FEEDS[job]
-    stream = stream_input(spark, data_dir, table, files_per_batch)
-    return start(stream, _taker(spark, job, data_dir), Store(spark, output_dir), job, every)
+    # A stream would take a missing column for nulls, so the columns are checked first.
+    read_input(spark, data_dir, table)
+    store = Store(spark, output_dir)
+    while deliver_next(store, job):
+        continue
+    stream = input_stream(data_dir, table, store, job, files_per_batch)
+    return start(stream, _taker(spark, job, data_dir), store, job, every)
 
 
 def _taker(spark: SparkSession, job: str, data_dir: str) -> Callable[[Batch], None]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.runs import with_run_dates
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
@@ -12,22 +11,20 @@ from tallyhouse.streaming.replay import replay_input
 
 PRODUCT_WINDOWS = TableSpec(
     "product_windows",
-    "run_date date, product_id bigint, sale_count bigint, total_quantity bigint, run_month date",
-    key=("run_month", "run_date", "product_id"),
-    partition_by="run_month",
-    coarse=True,
+    "run_date date, product_id bigint, sale_count bigint, total_quantity bigint",
+    key=("run_date", "product_id"),
+    partition_by="run_date",
 )
 
 
 def take_sales(batch: Batch) -> None:
-    """Add each sale to both of its windows, rewriting only the months that the batch touches."""
+    """Add each sale to both of its windows, rewriting only the days that the batch touches."""
     sales = batch.rows.where(F.isnotnull("product_id"))
     entries = with_run_dates(sales, "sale_date").select(
         "run_date",
         "product_id",
         F.lit(1).alias("sale_count"),
         F.col("quantity").alias("total_quantity"),
-        month_start("run_date").alias("run_month"),
     )
     batch.add_to(PRODUCT_WINDOWS, entries)
 
@@ -39,4 +36,4 @@ def stream_product_windows(
     store = Store(spark, output_dir)
     name = "stream_product_windows"
     replay_input(data_dir, "product_sales", take_sales, store, name, deliveries)
-    return store.ensure(PRODUCT_WINDOWS).read().drop("run_month")
+    return store.ensure(PRODUCT_WINDOWS).read()

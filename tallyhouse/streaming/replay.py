@@ -1,20 +1,48 @@
 """Replaying a table as a stream of several batches that is stopped and resumed on the way.
 
-A table of many files is streamed where it lies. A copy is only taken to cut a table of too few
-files into batches, or to deliver rows in a given order.
+A table's files are streamed where they lie. Only if a new stream finds too few of them to make
+several batches are those files cut into an opening copy. The stream then skips the files that the
+copy covers, and takes all others as they come, under one name and one checkpoint.
 """
 
+import json
 import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.inputs import read_input, stream_input
+from tallyhouse.sources.inputs import from_files, read_input, stream_input
 from tallyhouse.sources.locations import Location
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch, has_started, start, take_first_batch
 
+# Written last, so it also shows that the copy is whole.
+_COVERED_FILES = "covers.json"
+
+
+def input_stream(
+    data_dir: str, table: str, store: Store, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Each row of an input table once, as the stream called ``name`` gets it."""
+    spark = store.root.spark
+    stream = stream_input(spark, data_dir, table, files_per_batch)
+    if (copy := _opening_copy(store, name)) is None:
+        return stream
+    covered = json.loads((copy / _COVERED_FILES).read_text())
+    opening = spark.readStream.schema(stream.schema).parquet((copy / "inbox/*").uri)
+    return stream.where(~from_files(covered)).union(opening)
+
+
+def deliver_next(store: Store, name: str) -> bool:
+    """Show the stream the next part of its opening copy, and tell whether there was one."""
+    copy = _opening_copy(store, name)
+    parts = copy.children("delivery=*") if copy else []
+    waiting = {int(part.name.partition("=")[2]): part for part in parts}
+    if waiting:
+        waiting[min(waiting)].move_to(copy / f"inbox/{min(waiting)}")
+    return bool(waiting)
+
 
 def replay_input(
     data_dir: str,
@@ -25,70 +53,47 @@ def replay_input(
     deliveries: int = 3,
     cut_by: str = "arrived_at",
 ) -> None:
-    """Send an input table through a ``take`` that does not depend on the order of rows.
+    """Send what a stream has not taken of an input table through ``take``, in several batches.
 
-    With a file for each delivery, the table's own files make up the batches, and a later call takes
-    in those added since. Otherwise ``replay`` cuts a copy along ``cut_by``, once.
+    ``take`` must not depend on the order of rows. An opening copy is cut along ``cut_by``, and the
+    stream is started from its checkpoint for each part, as it would be under a scheduler. An
+    interrupted replay goes on where it stopped, and a later call takes in the files added since.
     """
-    spark = store.root.spark
-    rows = read_input(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files < deliveries:
-        replay(rows, cut_by, take, store, f"{name}_from_copy", deliveries)
-        return
-    stream = stream_input(spark, data_dir, table, math.ceil(files / deliveries))
-    if not has_started(store, name):
-        take_first_batch(stream, take, store, name)
-    start(stream, take, store, name).awaitTermination()
-
-
-def replay(
-    rows: DataFrame,
-    order_by: str,
-    take: Callable[[Batch], None],
-    store: Store,
-    name: str,
-    deliveries: int = 3,
-) -> None:
-    """Send ``rows`` through ``take`` as a file stream, in about equal parts cut along ``order_by``.
+    rows = read_input(store.root.spark, data_dir, table)
+    files = rows.inputFiles()
 
-    The parts reach the stream's inbox one by one. For each, the stream is started from its
-    checkpoint, takes the new files in and stops, as it would under a scheduler. A replay that was
-    interrupted goes on where it stopped, and one that has finished changes nothing.
-    """
-    copy = _divided_copy(rows, order_by, deliveries, store.root / "replays" / name)
-    inbox = copy / "inbox"
-
-    def take_in_inbox() -> None:
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet((inbox / "*").uri)
-        start(stream, take, store, name).awaitTermination()
-
-    if inbox.exists():
-        take_in_inbox()
-    waiting = {int(part.name.partition("=")[2]): part for part in copy.children("delivery=*")}
-    for number in sorted(waiting):
-        waiting[number].move_to(inbox / str(number))
-        take_in_inbox()
-    for taken in inbox.children():
-        taken.discard()
-
-
-def _divided_copy(rows: DataFrame, order_by: str, deliveries: int, folder: Location) -> Location:
-    """The rows with one subfolder per delivery; written unless an earlier attempt finished that."""
-    for copy in folder.children("copy-*"):
-        if (copy / "complete").exists():
-            return copy
-    copy = folder.new_child("copy-")
-    parts = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
-    parts.write.partitionBy("delivery").parquet(copy.uri)
-    (copy / "complete").write_text("")
-    return copy
+    def stream() -> DataFrame:
+        return input_stream(data_dir, table, store, name, math.ceil(len(files) / deliveries) or 1)
+
+    if not has_started(store, name) and _opening_copy(store, name) is None:
+        if len(files) >= deliveries:
+            take_first_batch(stream(), take, store, name)
+        elif files:
+            copy = _copies(store, name).new_child("copy-")
+            parts = rows.withColumn("delivery", _delivery_number(rows, cut_by, deliveries))
+            parts.write.partitionBy("delivery").parquet(copy.uri)
+            (copy / _COVERED_FILES).write_text(json.dumps(files))
+            deliver_next(store, name)
+
+    start(stream(), take, store, name).awaitTermination()
+    while deliver_next(store, name):
+        start(stream(), take, store, name).awaitTermination()
+    if copy := _opening_copy(store, name):
+        for taken in (copy / "inbox").children():
+            taken.discard()
+
+
+def _copies(store: Store, name: str) -> Location:
+    return store.root / "replays" / name
+
+
+def _opening_copy(store: Store, name: str) -> Location | None:
+    copies = _copies(store, name).children("copy-*")
+    return next((copy for copy in copies if (copy / _COVERED_FILES).exists()), None)
 
 
 def _delivery_number(rows: DataFrame, order_by: str, deliveries: int) -> Column:
     """How many of the cuts between deliveries lie before a row. The cuts need no sort."""
-    if deliveries < 2:
-        return F.lit(0)
     shares = [step / deliveries for step in range(1, deliveries)]
     cuts = rows.agg(F.percentile_approx(order_by, shares, 100).cast("array<string>")).first()[0]
     data_type = rows.schema[order_by].dataType

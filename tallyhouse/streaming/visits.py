@@ -2,19 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_late, month_start
+from tallyhouse.functions.dates import days_late
 from tallyhouse.operators.merge import merge_add
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.visits.lines import BAD_VISIT_LINES, parse_visit_lines
 from tallyhouse.plans.visits.summary import DAILY_VISITS
-from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch
-from tallyhouse.streaming.replay import replay, replay_input
+from tallyhouse.streaming.replay import replay_input
 
 LATEST_STORE_DAY = TableSpec(
     "latest_store_day",
@@ -23,12 +22,17 @@ LATEST_STORE_DAY = TableSpec(
 )
 INGESTED_STORE_DAYS = TableSpec(
     "ingested_store_days",
-    f"{LATEST_STORE_DAY.columns}, visit_month date",
-    key=("visit_month", "store_id", "visit_date"),
-    partition_by="visit_month",
-    coarse=True,
+    f"{LATEST_STORE_DAY.columns}, visits_with_count bigint",
+    key=("store_id", "visit_date"),
+    partition_by="visit_date",
+)
+# Every line that was, when it came, the lowest of its visit, with the reading that it replaced.
+INGESTED_VISITS = TableSpec(
+    "ingested_visits",
+    f"line_no bigint, {DAILY_VISITS.columns},"
+    " replaced struct<store_id: bigint, visit_date: date, visitor_count: int>",
+    key=("line_no",),
 )
-INGESTED_VISITS = TableSpec("ingested_visits", DAILY_VISITS.columns, key=("visit_id",))
 UNINGESTED_LINES = replace(BAD_VISIT_LINES, name="uningested_visit_lines")
 
 
@@ -44,16 +48,50 @@ def take_visits(batch: Batch) -> None:
 
 
 def take_visit_lines(batch: Batch) -> None:
-    """Quarantine bad lines, keep the first line of each visit, and total per store and day."""
+    """Quarantine bad lines, and total each visit's lowest line per store and day.
+
+    A lower line that comes later takes the stored one's place, and both their days are corrected.
+    """
     lines = parse_visit_lines(batch.rows, required=("visit_id", "store_id", "visit_date"))
     with batch.store.staged(lines) as parsed:
         batch.append_to(UNINGESTED_LINES, parsed.where(F.isnotnull("cause")))
         good = parsed.where(F.isnull("cause"))
         known = batch.store.ensure(INGESTED_VISITS).read_near(good.select("visit_id"))
-        firsts = first_per_group(good, ["visit_id"], [F.asc("line_no")])
-        visits = batch.append_to(INGESTED_VISITS, firsts.join(known, "visit_id", "left_anti"))
-    entries = _entries(visits.read_last_write())
-    batch.add_to(INGESTED_STORE_DAYS, entries.withColumn("visit_month", month_start("visit_date")))
+        winners = batch.append_to(INGESTED_VISITS, _new_lowest_lines(good, known)).read_last_write()
+    replaced = winners.where(F.isnotnull("replaced")).select("replaced.*")
+    delta = _signed_entries(winners, 1).union(_signed_entries(replaced, -1))
+    batch.add_to(INGESTED_STORE_DAYS, delta, _net_total, kept=F.col("total_visits") > 0)
+
+
+def _new_lowest_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Each visit's lowest line unless a known one is as low. Copies collapse before the shuffle."""
+    reading = F.struct("store_id", "visit_date", "visitor_count")
+    line = F.struct("line_no", reading.alias("reading"))
+    offers = lines.select("visit_id", line.alias("new"))
+    return (
+        offers.unionByName(known.select("visit_id", line.alias("old")), allowMissingColumns=True)
+        .groupBy("visit_id")
+        .agg(F.min("new").alias("new"), F.min("old").alias("old"))
+        .where(F.isnull("old") | (F.col("new.line_no") < F.col("old.line_no")))
+        .select("visit_id", "new.line_no", "new.reading.*", F.col("old.reading").alias("replaced"))
+    )
+
+
+def _signed_entries(visits: DataFrame, sign: int) -> DataFrame:
+    visitors = F.col("visitor_count").cast("bigint")
+    return visits.select(
+        "store_id",
+        "visit_date",
+        F.lit(sign).alias("total_visits"),
+        (sign * visitors).alias("store_visitor_count"),
+        (sign * visitors.isNotNull().cast("int")).alias("visits_with_count"),
+    )
+
+
+def _net_total(measure: str) -> Column:
+    """A sum. That of the visitors is null again once every count in it has been taken back."""
+    has_value = F.sum("visits_with_count") > 0 if measure == "store_visitor_count" else F.lit(True)
+    return F.when(has_value, F.sum(measure))
 
 
 def _entries(visits: DataFrame) -> DataFrame:
@@ -81,6 +119,6 @@ def stream_visit_lines_ingest(
 ) -> DataFrame:
     """Ingest raw CSV lines continuously into totals per store and day, counting each visit once."""
     store = Store(spark, output_dir)
-    lines = read_input(spark, data_dir, "visit_lines")
-    replay(lines, "line_no", take_visit_lines, store, "visit_lines", deliveries)
-    return store.ensure(INGESTED_STORE_DAYS).read().drop("visit_month")
+    name = "stream_visit_lines_ingest"
+    replay_input(data_dir, "visit_lines", take_visit_lines, store, name, deliveries, "line_no")
+    return store.ensure(INGESTED_STORE_DAYS).read().drop("visits_with_count")

@@ -11,19 +11,26 @@ from tallyhouse import streaming
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.inputs import INPUT_COLUMNS
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.accounts import LIVE_ACCOUNT_SUMMARY, SEEN_POSTINGS, take_postings
+from tallyhouse.streaming.accounts import (
+    LIVE_ACCOUNT_SUMMARY,
+    SEEN_POSTINGS,
+    possible_originals,
+    take_postings,
+)
 from tallyhouse.streaming.batches import Batch, start
 from tallyhouse.streaming.credits import take_credits
 from tallyhouse.streaming.feeds import FEEDS, follow
 from tallyhouse.streaming.orders import LIVE_ORDERS_SUMMARY, take_orders
-from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.visits import UNINGESTED_LINES, take_visit_lines
+from tallyhouse.streaming.products import PRODUCT_WINDOWS, take_sales
+from tallyhouse.streaming.replay import replay_input
+from tallyhouse.streaming.visits import INGESTED_STORE_DAYS, UNINGESTED_LINES, take_visit_lines
 from tests.awkward import awkward_inputs
 from tests.support import (
     april,
     assert_same_rows,
     frame,
     money,
+    plan_of,
     rows,
     run_sql,
     side_by_side,
@@ -65,11 +72,14 @@ def test_a_stream_that_dies_inside_a_batch_resumes_without_loss_or_repeat(
     side_by_side(check, LAST_TABLES)
 
 
-def test_a_replay_delivers_ordered_batches_and_nothing_once_it_has_finished(spark, store):
+def test_a_replay_delivers_ordered_batches_and_nothing_once_it_has_finished(store, tmp_path):
+    def take(batch: Batch):
+        batches.append(rows(batch.rows.select("line_no")))
+
     batches = []
+    lines = write_inputs(tmp_path / "in", visit_lines=[(n * 7 % 90, "", "") for n in range(90)])
     for _ in range(2):
-        numbers = spark.range(90).repartition(4)
-        replay(numbers, "id", lambda batch: batches.append(rows(batch.rows)), store, "numbers")
+        replay_input(lines, "visit_lines", take, store, "numbers", cut_by="line_no")
     assert len(batches) == 3
     assert [number for batch in batches for (number,) in batch] == list(range(90))
 
@@ -161,7 +171,7 @@ def deal_into_files(data_dir: str, folder: Path, parts: range, of: int) -> str:
 def test_a_table_of_many_files_is_replayed_without_a_copy_and_can_then_be_followed(
     spark, store, tmp_path, stop_once, data_dir
 ):
-    jobs = [job for job in LAST_TABLES if job is not streaming.stream_visit_lines_ingest]
+    jobs = list(LAST_TABLES)
 
     def replay_with_a_stop(job):
         with pytest.raises(StreamingQueryException, match=f"stopped before {LAST_TABLES[job]}"):
@@ -183,6 +193,55 @@ def test_a_table_of_many_files_is_replayed_without_a_copy_and_can_then_be_follow
     assert not (store.root / "replays").exists()
 
 
+def test_an_input_that_grows_from_one_file_is_always_counted_in_full(
+    spark, store, tmp_path, data_dir
+):
+    def check(job):
+        if files == 4:
+            follow(spark, job.__name__, grown, store.root.uri).awaitTermination()
+        expected = run_sql(grown, plain_sql(job)).fetchall()
+        assert_same_rows(job(spark, grown, store.root.uri), expected)
+
+    for files in range(1, 5):
+        grown = deal_into_files(data_dir, tmp_path / "my input", range(files - 1, files), of=4)
+        side_by_side(check, LAST_TABLES)
+
+
+def test_a_lower_line_that_comes_later_replaces_its_visit(store):
+    arrivals = [
+        {7: "1,5,2023-04-01,90", 8: "2,5,2023-04-01,", 9: "3,6,2023-04-01,4"},
+        {3: "1,5,2023-04-02,10", 4: "3,5,2023-04-02,1", 10: "2,5,2023-04-03,1"},
+        {2: "1,5,2023-04-02,20", 5: "3,5,2023-04-04,1"},
+    ]
+    for number, lines in enumerate(arrivals):
+        batch = frame("visit_lines", [(line_no, "a.csv", text) for line_no, text in lines.items()])
+        take_visit_lines(Batch(batch, number, store))
+    days = store.table(INGESTED_STORE_DAYS).read().drop("visits_with_count")
+    assert rows(days) == [(5, april(1), 1, None), (5, april(2), 2, 21)]
+
+
+def test_a_batch_rewrites_only_the_days_that_it_changes(store):
+    specs = (PRODUCT_WINDOWS, INGESTED_STORE_DAYS)
+    for number, day in enumerate((1, 9)):
+        untouched = [store.ensure(spec).read().inputFiles() for spec in specs]
+        take_sales(Batch(frame("product_sales", [(day, 1, 1, april(day), NOW)]), number, store))
+        lines = frame("visit_lines", [(day, "a.csv", f"{day},1,{april(day)},1")])
+        take_visit_lines(Batch(lines, number, store))
+    for spec, files in zip(specs, untouched):
+        assert set() < set(files) < set(store.table(spec).read().inputFiles())
+
+
+def test_repeats_are_sought_only_among_the_days_and_ids_of_a_batch(store, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    stored = [(n, 1, money(n), april(1 + n // 50), NOW) for n in range(100)]
+    take_postings(Batch(frame("account_trans", stored), 0, store))
+    batch = frame("account_trans", [stored[50], stored[99]])
+    sought = possible_originals(store.table(SEEN_POSTINGS), batch)
+    assert rows(sought.select("trans_id")) == [(50,), (99,)]
+    assert all("trans_date=2023-04-02" in file for file in sought.inputFiles())
+    assert "GreaterThanOrEqual(trans_id,99)" in plan_of(sought)
+
+
 def test_compacting_between_a_stop_and_its_retry_counts_nothing_twice(store, stop_once):
     first, second = (frame("account_trans", [(n, 1, money(n), april(1), NOW)]) for n in (1, 2))
     take_postings(Batch(first, 0, store))
