@@ -10,32 +10,38 @@ from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.session import materialized
+from tallyhouse.session import keeps_only_result, materialized, working_folder
 
 # Ordered so that the highest verdict on any part of a claimant is the verdict on all of it.
 _WINS, _WAITS, _LOSES = 0, 1, 2
 
 
+@keeps_only_result
 def losing_claimants(claims: DataFrame, slice_size: int = 200_000) -> DataFrame:
     """Every ``claimant`` that loses, with ``blocked_by``, the first winner in its way.
 
     ``claims`` holds different pairs of non-null bigints, ``claimant`` and ``item``. Only items with
     several claimants are looked at. Their claims are cut into sorted slices of about ``slice_size``
-    rows, and each task settles what its slice alone decides. Passes repeat for the claimants that
-    wait on another slice. Every pass settles at least the first slice, so a long chain costs one
-    pass per slice that it crosses rather than one per link.
+    rows, and side by side each task settles what its slice alone decides. Such passes repeat while
+    each halves the claims that wait on another slice. The rest form long chains, and are sorted
+    once and swept slice by slice. So the work grows in proportion to the claims.
     """
     contested = materialized(_contested(claims))
     undecided, losers = contested, [contested.select("claimant").where(F.lit(False))]
+    before = math.inf
     while True:
         remaining, first = undecided.agg(F.count("*"), F.min("claimant")).first()
         if remaining == 0:
             break
         slices = math.ceil(remaining / slice_size)
+        if slices > 1 and remaining > before / 2:
+            losers.append(_sweep(undecided, slices))
+            break
+        before = remaining
         verdicts = materialized(_judge_slices(undecided, first, slices))
         losers.append(verdicts.where(F.col("verdict") == _LOSES).select("claimant"))
         if slices == 1:
@@ -58,6 +64,41 @@ def losing_claimants(claims: DataFrame, slice_size: int = 200_000) -> DataFrame:
     )
 
 
+def _sweep(claims: DataFrame, slices: int) -> DataFrame:
+    """The losers, from settling slices of whole claimants in order, each once.
+
+    An item that is held is handed on only to the next slice that claims it.
+    """
+    spark = claims.sparkSession
+    folder = working_folder(spark)
+
+    def by_slice(rows: DataFrame, name: str) -> None:
+        rows.write.partitionBy("slice").parquet((folder / name).uri, mode="append")
+
+    def stored(path: str, columns: str) -> DataFrame:
+        if not (folder / path).exists():
+            return spark.createDataFrame([], columns).limit(0)
+        return spark.read.schema(columns).parquet((folder / path).uri)
+
+    ordered = claims.select("claimant", "item").repartitionByRange(slices, "claimant")
+    by_slice(ordered.withColumn("slice", F.spark_partition_id()), "claims")
+    visits = stored("claims", "item bigint, slice int").distinct()
+    next_slice = F.lead("slice").over(Window.partitionBy("item").orderBy("slice"))
+    by_slice(visits.withColumn("next_slice", next_slice).dropna(), "routes")
+
+    for part in (f"slice={number}" for number in range(slices)):
+        own = stored(f"claims/{part}", "claimant bigint, item bigint")
+        held = stored(f"held/{part}", "item bigint")
+        beaten = own.join(held, "item", "left_semi").select("claimant").distinct()
+        rivals = _contested(own.join(beaten, "claimant", "left_anti"))
+        outrun = _judge_slices(rivals, None, 1).where(F.col("verdict") == _LOSES)
+        lost = materialized(beaten.union(outrun.select("claimant")), folder / f"lost/{part}")
+        held = held.union(own.join(lost, "claimant", "left_anti").select("item"))
+        routes = stored(f"routes/{part}", "item bigint, next_slice int")
+        by_slice(routes.join(held, "item", "left_semi").toDF("item", "slice"), "held")
+    return stored("lost", "claimant bigint").select("claimant")
+
+
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on items that several claimants want, each with the item's ``first_claimant``."""
     items = claims.groupBy("item").agg(
@@ -67,7 +108,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     return look_up(claims, shared, "item", "inner").select("claimant", "item", "first_claimant")
 
 
-def _judge_slices(claims: DataFrame, very_first: int, slices: int) -> DataFrame:
+def _judge_slices(claims: DataFrame, very_first: int | None, slices: int) -> DataFrame:
     """One ``verdict`` per claimant, from walking each slice in order."""
 
     # Defined here so that it travels to the executors by value, without this package.
@@ -83,7 +124,7 @@ def _judge_slices(claims: DataFrame, very_first: int, slices: int) -> DataFrame:
             verdict = max(prospects[item] for item in items)
             if verdict != _LOSES:
                 # The claimant that opens a slice may have further claims in the slice before.
-                certain = verdict == _WINS and (claimants or claimant == very_first)
+                certain = verdict == _WINS and (claimants or slices == 1 or claimant == very_first)
                 prospects.update(dict.fromkeys(items, _LOSES if certain else _WAITS))
             claimants.append(claimant)
             verdicts.append(verdict)

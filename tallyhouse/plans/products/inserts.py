@@ -8,10 +8,10 @@ from tallyhouse.operators.claims import losing_claimants
 from tallyhouse.operators.constraints import ForeignKey, orphans
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.products.tables import PRODUCT_SALES
-from tallyhouse.session import checkpointed, materialized
+from tallyhouse.session import checkpointed, materialized, scratch_space
 from tallyhouse.sources.inputs import INPUT_COLUMNS, read_input
 from tallyhouse.sources.specs import TableSpec
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import AnyTable, Store
 from tallyhouse.sources.tables import Table
 
 # Not enforced: every row is judged here before it is appended.
@@ -40,7 +40,7 @@ def screen(offered: DataFrame, stored: DataFrame, products: DataFrame) -> DataFr
 
 
 def insert_rows(
-    sales: Table,
+    sales: AnyTable,
     quarantine: Table,
     offered: DataFrame,
     products: DataFrame,
@@ -51,10 +51,18 @@ def insert_rows(
     A rejected row does not use up its id, so each id goes to its first faultless row. A load with a
     ``load_id`` may be submitted again: it is stored once and gets the same verdicts.
     """
-    if load_id is not None and sales.has_run(load_id):
-        rejected = quarantine.read_load(load_id).select("row_no", "verdict")
-        return offered.join(rejected, "row_no", "left").fillna({"verdict": "accepted"})
-    screened = screen(offered, sales.read(), products)
+    if load_id is None or not sales.has_run(load_id):
+        with scratch_space(offered.sparkSession):
+            judged = materialized(_judge_rows(offered, sales.read(), products))
+            accepted = F.col("verdict") == "accepted"
+            quarantine.append_once(judged.where(~accepted), load_id)
+            sales.append_once(judged.where(accepted), load_id)
+    rejected = quarantine.read_load(load_id).select("row_no", "verdict")
+    return offered.join(rejected, "row_no", "left").fillna({"verdict": "accepted"})
+
+
+def _judge_rows(offered: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:
+    screened = screen(offered, stored, products)
     row_no, fault = F.col("row_no"), F.col("fault")
     reused_ids = (
         screened.groupBy("id")
@@ -66,13 +74,7 @@ def insert_rows(
     verdict = F.when(well_typed & (row_no > F.col("taken_at")), "duplicate_id").otherwise(
         F.coalesce(fault, F.lit("accepted"))
     )
-    judged = materialized(
-        look_up(screened, reused_ids, "id").select(*offered.columns, verdict.alias("verdict"))
-    )
-    accepted = F.col("verdict") == "accepted"
-    quarantine.append_once(judged.where(~accepted), load_id)
-    sales.append_once(judged.where(accepted), load_id)
-    return judged
+    return look_up(screened, reused_ids, "id").select(*offered.columns, verdict.alias("verdict"))
 
 
 def insert_batches(sales: Table, offered: DataFrame, products: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def insert_batches(sales: Table, offered: DataFrame, products: DataFrame) -> Dat
     )
     valid = _without_batches(offered, batches.where("invalid"))
     claims = valid.select(F.col("batch_id").alias("claimant"), F.col("id").alias("item"))
-    conflicts = checkpointed(losing_claimants(claims).withColumnRenamed("claimant", "batch_id"))
+    conflicts = losing_claimants(claims).withColumnRenamed("claimant", "batch_id")
     sales.append(_without_batches(valid, conflicts))
     status = (
         F.when(F.col("invalid"), "invalid")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import claims as claims_module
 from tallyhouse.operators.claims import losing_claimants
 from tallyhouse.operators.clustering import cluster
 from tallyhouse.operators.joins import look_up
@@ -93,6 +94,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_spreads_hot_keys(s
     assert max(count for _, count in per_task.collect()) < 8000 / 3
 
 
+def test_a_lookup_can_salt_binary_keys(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = frame("k binary", [(b"\xff",)] * 50 + [(b"\xfe",)]).repartition(4)
+    found = look_up(facts, frame("k binary, v int", [(b"\xff", 1)]), "k")
+    assert rows(found) == [(b"\xfe", None)] + [(b"\xff", 1)] * 50
+
+
 def serve_in_order(claims: set[tuple[int, int]]) -> list[tuple[int, int]]:
     wishes, holders, losers = defaultdict(list), {}, []
     for claimant, item in claims:
@@ -132,6 +140,24 @@ def test_claims_are_settled_as_if_served_one_by_one(spark, slices):
     side_by_side(check, CLAIMS)
 
 
+def test_the_claims_walked_grow_in_proportion_to_a_chain(spark, monkeypatch):
+    judge, walked = claims_module._judge_slices, Counter()
+
+    def counting(claims, *arguments):
+        walked.update(row.claimant // 10_000 for row in claims.collect())
+        return judge(claims, *arguments)
+
+    def check(length: int):
+        first = length * 10_000
+        chain = {(n, item) for n in range(first, first + length) for item in (n, n + 1)}
+        claims = frame("claimant bigint, item bigint", chain)
+        assert rows(losing_claimants(claims, slice_size=200)) == serve_in_order(chain)
+        assert walked[length] <= 2 * len(chain)
+
+    monkeypatch.setattr(claims_module, "_judge_slices", counting)
+    side_by_side(check, [400, 800])
+
+
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     draw, share = random.Random(5), 0.02
     values = [int(draw.paretovariate(0.15)) % 10**9 for _ in range(30_000)]
