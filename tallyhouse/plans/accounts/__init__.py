@@ -1,5 +1,6 @@
 """Ledger postings, totalled by account."""
 
+from tallyhouse.plans.accounts.ledger import ledger_period_close
 from tallyhouse.plans.accounts.reports import account_monthly_totals, active_accounts_approx
 from tallyhouse.plans.accounts.summary import account_summary_increment
 from tallyhouse.plans.accounts.transfer import account_summary_via_csv
@@ -9,4 +10,5 @@ __all__ = [
     "account_summary_increment",
     "account_summary_via_csv",
     "active_accounts_approx",
+    "ledger_period_close",
 ]

@@ -5,6 +5,7 @@ from tallyhouse.plans.company.audits import (
     late_rows_audit,
     primary_key_violations,
 )
+from tallyhouse.plans.company.handover import nightly_schedule_handover
 from tallyhouse.plans.company.nightly import nightly_run
 from tallyhouse.plans.company.overview import daily_business_overview
 
@@ -13,5 +14,6 @@ __all__ = [
     "foreign_key_violations",
     "late_rows_audit",
     "nightly_run",
+    "nightly_schedule_handover",
     "primary_key_violations",
 ]

@@ -2,6 +2,7 @@
 
 from tallyhouse.plans.products.daily_totals import product_days_late_refresh
 from tallyhouse.plans.products.inserts import sale_batches_commit, sale_inserts_validation
+from tallyhouse.plans.products.purge import product_catalogue_purge
 from tallyhouse.plans.products.replay import product_sales_summary_replay
 from tallyhouse.plans.products.reports import (
     product_demand_trend,
@@ -21,6 +22,7 @@ from tallyhouse.plans.products.tables import (
 from tallyhouse.plans.products.withdrawal import product_run_withdrawal
 
 __all__ = [
+    "product_catalogue_purge",
     "product_days_late_refresh",
     "product_demand_trend",
     "product_double_count_audit",

@@ -6,6 +6,7 @@ from tallyhouse.plans.sales.audits import (
     sales_null_totals_audit,
     sales_rep_report_drift,
 )
+from tallyhouse.plans.sales.history import rep_region_history_update, sales_summary_as_of_region
 from tallyhouse.plans.sales.reports import (
     country_sales_rollup,
     rep_totals_create_if_absent,
@@ -25,6 +26,7 @@ from tallyhouse.plans.sales.summary import (
 
 __all__ = [
     "country_sales_rollup",
+    "rep_region_history_update",
     "rep_totals_create_if_absent",
     "reps_missing_from_report",
     "reps_with_country",
@@ -33,6 +35,7 @@ __all__ = [
     "sales_null_totals_audit",
     "sales_rep_report",
     "sales_rep_report_drift",
+    "sales_summary_as_of_region",
     "sales_summary_catch_up",
     "sales_summary_daily",
     "sales_summary_replay",

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import accounts
-from tallyhouse.plans.accounts import reports, summary, transfer
-from tests.support import april, failing, frame, money, rows, run_sql, write_inputs
+from tallyhouse.plans.accounts import ledger, reports, summary, transfer
+from tallyhouse.sources.store import Store
+from tests.support import april, data_files, failing, frame, money, rows, run_sql, write_inputs
 
 NOW = datetime(2023, 4, 30)
 POSTINGS = [
@@ -76,3 +77,22 @@ def test_any_period_can_be_estimated_from_the_stored_days(spark, store, tmp_path
 def test_an_empty_ledger_still_has_its_overall_row(spark, tmp_path):
     estimates = accounts.active_accounts_approx(spark, write_inputs(tmp_path))
     assert rows(estimates) == [("total", None, 0, 0)]
+
+
+def test_a_close_frees_its_days_all_or_nothing_and_leaves_later_ones_alone(spark, store, stop_once):
+    books = Store(spark, store.root.uri, kept_versions=1).table(ledger.LEDGER)
+    books.rebuild(ledger.shelved(frame("account_trans", [*POSTINGS, (5, 1, money(1), None, NOW)])))
+    before = data_files(store.root)
+    stop_once(ledger.LEDGER.name)
+    with pytest.raises(OSError, match="stopped"):
+        ledger.close_ledger(books, april(1))
+    assert store.read("ledger").where("trans_id IS NOT NULL").count() == 5
+
+    for _ in range(2):
+        ledger.close_ledger(books, april(1))
+    assert len(before - data_files(store.root)) == 1
+    assert rows(books.read().where("account_id = 1").select("trans_id", "amount")) == [
+        (2, None),
+        (5, money(1)),
+        (None, money("10.55")),
+    ]

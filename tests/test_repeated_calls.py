@@ -1,14 +1,21 @@
 """Jobs that are called again on the same output, after a stop or because more rows have come."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans import accounts, orders, products, visits
-from tallyhouse.plans.orders.corrections import ORDERS_WITHOUT_ID
+from tallyhouse import streaming
+from tallyhouse.errors import SchemaMismatch
+from tallyhouse.functions.dates import DateRange
+from tallyhouse.plans import accounts, company, orders, products, sales, visits
+from tallyhouse.plans.company.nightly import DAILY_JOBS
+from tallyhouse.plans.orders.corrections import CURRENT_ORDERS, ORDERS_WITHOUT_ID
 from tallyhouse.plans.products.inserts import REJECTED_SALES, SALES_COPY
 from tallyhouse.plans.visits.lines import BAD_VISIT_LINES, LOADED_VISITS
-from tests.support import april, money, rows, write_inputs
+from tallyhouse.sources.database import Database
+from tests.support import april, frame, money, rows, side_by_side, write_inputs
 
 APRIL, JUNE, JULY = datetime(2023, 4, 2), datetime(2023, 6, 2), datetime(2023, 7, 2)
 
@@ -88,3 +95,119 @@ def test_visit_lines_with_a_load_id_are_stored_once_however_often_they_are_retri
         assert rows(job(spark, data_dir, store.root.uri, load_id="monday")) == expected
     assert store.table(LOADED_VISITS).read().count() == 1
     assert store.ensure(BAD_VISIT_LINES).read().count() == quarantined
+
+
+@pytest.fixture
+def steady_inputs(spark, tmp_path) -> str:
+    """One order, transaction and sale on each day, all of which arrived in time."""
+    days = range(20, 31)
+    return write_inputs(
+        tmp_path / "steady",
+        customer_orders=[(n, april(n), money(n), APRIL) for n in days],
+        rep_transactions=[(n, 1, money(n), april(n), APRIL) for n in days],
+        sales_reps=[(1, "Ann", 10)],
+        sales_regions=[(10, "North")],
+        products=[(1, "tray", None)],
+        product_sales=[(n, 1, n, april(n), APRIL) for n in days],
+    )
+
+
+def test_one_call_for_each_date_equals_one_call_for_the_range(spark, store, steady_inputs):
+    places = {
+        orders.orders_summary_daily: store.root.uri,
+        sales.sales_summary_daily: store.root.uri,
+        products.product_sales_summary_daily: store.root.uri,
+        products.product_summary_database_upsert: Database.embedded(store.root / "database"),
+    }
+
+    def check(job):
+        for day in (28, 29, 29):
+            found = job(spark, steady_inputs, places[job], runs=DateRange(april(day), april(day)))
+        assert rows(found) == rows(job(spark, steady_inputs, runs=DateRange(april(28), april(29))))
+
+    side_by_side(check, places)
+
+
+def test_nightly_runs_go_on_from_a_backfill(spark, store, steady_inputs):
+    replays = {
+        "orders_summary": orders.orders_summary_replay,
+        "sales_summary": sales.sales_summary_replay,
+        "product_sales_summary": products.product_sales_summary_replay,
+    }
+
+    def backfill(name: str):
+        replays[name](spark, steady_inputs, store.root.uri, DateRange(april(22), april(28)))
+
+    def compare(name: str):
+        unbroken = replays[name](spark, steady_inputs, runs=DateRange(april(22), april(29)))
+        assert rows(store.read(name)) == rows(unbroken.drop("runs_applied"))
+
+    side_by_side(backfill, replays)
+    for day in (28, 29):
+        company.nightly_run(spark, steady_inputs, store.root.uri, april(day), DAILY_JOBS[:3])
+    same_day = DateRange(april(29), april(29))
+    products.product_sales_summary_daily(spark, steady_inputs, store.root.uri, same_day)
+    side_by_side(compare, replays)
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_rows_that_turn_up_at_the_newest_instant_count_once(spark, store, tmp_path, mode):
+    postings = "account_trans", [(1, 1, money(1), april(1), JULY)] * 3
+    placed = "customer_orders", [(n, april(1), money(1), JULY) for n in range(3)]
+    sold = "product_sales", [(n, 1, 2, april(1), JULY) for n in range(3)]
+    cases = {
+        accounts.account_summary_increment: (*postings, (1, 3, money(3), 1, "updated")),
+        accounts.ledger_period_close: (*postings, (1, 0, None, 3, money(3))),
+        orders.orders_corrections_upsert: (*placed, (april(1), 3, money(3))),
+        products.product_days_late_refresh: (*sold, (april(1), 1, 3, 6, True)),
+    }
+
+    def check(job):
+        table, sent, expected = cases[job]
+        data_dir = str(tmp_path / job.__name__)
+        for count in (1, 2, 3):
+            written = sent[count - 1 : count] if mode == "append" else sent[:count]
+            frame(table, written).write.parquet(f"{data_dir}/{table}.parquet", mode)
+            job(spark, data_dir, store.root.uri)
+        assert rows(job(spark, data_dir, store.root.uri)) == [expected]
+
+    side_by_side(check, cases)
+
+
+def test_a_new_file_counts_whatever_its_arrival_times_and_rewrites_only_its_days(
+    spark, store, tmp_path
+):
+    def deliver(*sent: tuple):
+        path = str(tmp_path / "my input/customer_orders.parquet")
+        frame("customer_orders", sent).write.parquet(path, "append", partitionBy="order_date")
+        return orders.orders_corrections_upsert(spark, str(tmp_path / "my input"), store.root.uri)
+
+    deliver((1, april(1), money(1), JULY), (2, april(2), money(2), APRIL))
+    untouched = store.table(CURRENT_ORDERS).read_partitions([april(1)]).inputFiles()
+    summary = deliver((2, april(3), money(4), JUNE), (3, april(3), money(8), APRIL))
+    assert rows(summary) == [(april(1), 1, money(1)), (april(3), 2, money(12))]
+    assert store.table(CURRENT_ORDERS).read_partitions([april(1)]).inputFiles() == untouched
+
+
+def test_audits_store_nothing(spark, store, steady_inputs):
+    for audit in (sales.sales_rep_report_drift, orders.orders_stale_days):
+        assert audit(spark, steady_inputs, store.root.uri, APRIL).first().finding == "missing"
+    assert store.table_names() == []
+    report = sales.sales_rep_report(spark, steady_inputs, store.root.uri)
+    assert rows(report) == [(1, "Ann", "North", money(275), 11)]
+    assert rows(sales.sales_rep_report_drift(spark, steady_inputs, store.root.uri, APRIL)) == []
+
+
+@pytest.mark.parametrize("files", [["b"], ["a", "b"]])
+def test_a_renamed_column_fails_a_job_before_it_stores_anything(
+    spark, store, tmp_path, steady_inputs, files
+):
+    good = pq.read_table(f"{steady_inputs}/customer_orders.parquet")
+    tables = {"a": good, "b": good.rename_columns({"total_amount": "amount"})}
+    (folder := tmp_path / "customer_orders.parquet").mkdir()
+    for name in files:
+        pq.write_table(tables[name], folder / f"{name}.parquet")
+    for job in (orders.orders_summary_daily, streaming.stream_orders_summary):
+        with pytest.raises(SchemaMismatch, match="total_amount is missing"):
+            job(spark, str(tmp_path), store.root.uri)
+    assert not Path(store.root.uri).exists()

@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.plans.sales import sale_amount_quantiles_approx
+from tallyhouse.plans.sales import rep_region_history_update, sale_amount_quantiles_approx
 from tallyhouse.plans.sales.matching import SalesTeam
 from tallyhouse.plans.sales.reports import SALES_REP_REPORT, create_rep_report
 from tallyhouse.plans.sales.restart import SalesRun
@@ -14,7 +14,7 @@ from tallyhouse.plans.sales.summary import (
     add_sales_run,
     catch_up,
 )
-from tests.support import april, frame, money, rows, run_sql
+from tests.support import april, frame, money, rows, run_sql, write_inputs
 
 NOW = datetime(2023, 4, 28)
 
@@ -104,3 +104,20 @@ def test_amount_percentiles_are_within_half_a_percentile(spark, larger_sample_di
         assert count == len(amounts) and amount in amounts
         assert bisect_left(amounts, amount) <= (percentile + 0.5) / 100 * count
         assert bisect_right(amounts, amount) >= (percentile - 0.5) / 100 * count
+
+
+def test_a_directory_closes_and_opens_periods_once(spark, store, tmp_path):
+    periods = [(-4, 1, 10, None, None), (7, 2, 10, april(1), None), (9, 2, 30, april(20), None)]
+    reps = [(1, "Ann", 20), (1, "Ann", 10), (2, "Bo", 20), *((n, "new", 10) for n in range(3, 40))]
+    data_dir = write_inputs(tmp_path / "in", rep_region_history=periods, sales_reps=reps)
+    states = []
+    for _ in range(2):
+        shown = rep_region_history_update(spark, data_dir, store.root.uri, april(10))
+        states.append(rows(store.read("rep_region_history")))
+    assert rows(shown.where("sales_rep_id < 3")) == [
+        (*periods[0], "kept"),
+        (7, 2, 10, april(1), april(9), "closed"),
+        (*periods[2], "kept"),
+        (None, 2, 20, april(10), None, "opened"),
+    ]
+    assert states[0] == states[1] and len({row[0] for row in states[0] if row[0] > 9}) == 38
