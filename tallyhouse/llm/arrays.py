@@ -17,6 +17,8 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     first_rows = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES))
     for start, end in pairwise([*first_rows, len(texts)]):
         yield texts[start:end]
+    # Workers are reused, and Arrow would otherwise keep the most that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -1,61 +1,82 @@
 """Byte-level byte-pair encoding with a given table of ranks, and its inverse.
 
 Merging is a fold of Spark's higher-order functions over the bytes of a word, with the ranks as a
-literal. It runs once for each distinct word that recurs in the corpus, and the results for the most
-frequent ones are broadcast. Any other word is folded once per document that holds it. So only word
-counts are shuffled, and never texts or tokens.
+literal. It runs once for each of the corpus's most frequent distinct words, and their ids are
+broadcast. Any other word is folded once per document that holds it. So only word counts are
+shuffled, and never texts or tokens.
 """
 
 import base64
 import heapq
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists_of
-from tallyhouse.llm.columns import let, nested_literal, valid_text
+from tallyhouse.llm.arrays import lists_of, offsets_of, owners_of, sorted_distinct, text_slices
+from tallyhouse.llm.bpe_split import character_kinds, split_texts
+from tallyhouse.llm.columns import free_name, let, nested_literal, valid_text
+from tallyhouse.llm.words import word_hashes
+from tallyhouse.session import materialized, scratch_space
 
-# The usual split into contractions, runs of letters, digits or signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BROADCAST_WORDS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 # The fold is quadratic in a word's bytes. Longer words take the same merges from a heap.
 _FOLDED_BYTES = 128
 
-# Spark searches a map from end to end, so the ranks are dealt by checksum into maps this small.
-_RANKS_PER_MAP = 16
+# The fold packs a piece into one number. From the top: the rank of its join with the next piece,
+# its offset in the word, and its id. So the least number of a word is the merge to make.
+_ID_BITS, _RANK_SHIFT = 24, 32
+_ID_MASK = (1 << _ID_BITS) - 1
+_NO_JOIN = _ID_MASK << _RANK_SHIFT
 
-_COUNTED_WORDS = 500_000
 _ID_BYTES = 4
 
+# A broadcast word also takes a hash and two offsets.
+_BYTES_PER_WORD = 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces of bytes with their ranks, which are also their ids, and the pattern of a word."""
+    """Pieces of bytes with their ranks, which are also their ids."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([code]) not in self.ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        if regex.compile(self.pattern).groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        if self.size >= _ID_MASK:
+            raise ValueError(f"ranks must fit {_ID_BITS} bits")
+
+    @cached_property
+    def size(self) -> int:
+        return max(self.ranks.values()) + 1
+
+    @cached_property
+    def merge_maps(self) -> list[dict[int, int]]:
+        """The rank of the piece that two ids join into, as ``merge_maps[left ^ right][left]``.
 
+        Spark searches a map from end to end, so one map of all merges would be far too slow.
+        """
+        maps = [{} for _ in range(1 << self.size.bit_length())]
+        for piece, rank in self.ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    maps[left ^ right][left] = rank
+        return maps
 
-def read_vocabulary(path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+
+def read_vocabulary(path: str | Path) -> Vocabulary:
     """Read a file in which each line holds a piece in base 64 and its rank."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-    return Vocabulary({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
+    return Vocabulary({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
 
 def encode(
@@ -63,176 +84,180 @@ def encode(
     vocabulary: Vocabulary,
     text: str = "text",
     output: str = "token_ids",
-    broadcast_words: int = BROADCAST_WORDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the ids of each whole text as ``output``, in place of any column of that name.
 
-    A word that is a piece gets that piece's id. In any other, the adjacent pieces whose join has the
-    lowest rank are merged, the leftmost first, until no join has a rank. There are no special
-    tokens. Null and empty texts get no ids, and repeated rows are each encoded.
-    ``broadcast_words`` bounds the broadcast and never changes the result.
+    Words are the matches of ``bpe_split.SPLIT_PATTERN``. One that is a piece gets that piece's id.
+    In any other, the adjacent pieces whose join has the lowest rank are merged, the leftmost first,
+    until no join has a rank. There are no special tokens. Null and empty texts get no ids, and
+    repeated rows are each encoded. ``broadcast_bytes`` bounds the broadcast words and never changes
+    the result.
     """
-    common = _common_words(documents.select(valid_text(text)), vocabulary, broadcast_words)
-    tables = documents.sparkSession.sparkContext.broadcast((common, vocabulary.ranks))
-    splitter = regex.compile(vocabulary.pattern)
+    context = documents.sparkSession.sparkContext
+    kinds = context.broadcast(character_kinds())
+    with scratch_space(documents.sparkSession):
+        common = _common_words(documents.select(valid_text(text)), kinds, broadcast_bytes)
+        known = context.broadcast(_known_words(common, vocabulary))
+    pa.default_memory_pool().release_unused()
+    ranks = context.broadcast(vocabulary.ranks)
 
     @F.arrow_udf("runs array<array<int>>, rare_words array<binary>, gaps array<int>")
-    def look_up_words(texts: pa.Array) -> pa.Array:
-        return _known_runs((splitter.findall(text.as_py()) for text in texts), *tables.value)
+    def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for texts in batches for part in text_slices(texts)):
+            yield _known_runs(*split_texts(part, kinds.value), known.value, ranks.value)
 
-    def fill_gaps(found: Column) -> Column:
-        def interleave(rare_ids: Column) -> Column:
-            return F.zip_with(
-                found["runs"],
-                found["gaps"],
-                lambda run, gap: F.when(gap.isNull(), run).otherwise(F.concat(run, rare_ids[gap])),
-            )
+    name = free_name(documents, "found")
+    found = F.col(name)
 
-        rare_ids = F.transform(found["rare_words"], lambda word: word_ids(word, vocabulary))
-        return F.flatten(let(rare_ids, interleave))
+    def fill_gaps(rare_ids: Column) -> Column:
+        runs, gaps = found["runs"], found["gaps"]
+        return F.zip_with(runs, gaps, lambda run, gap: F.coalesce(rare_ids[gap], run))
 
-    return documents.withColumn(output, let(look_up_words(valid_text(text)), fill_gaps))
+    rare_ids = F.transform(found["rare_words"], lambda word: _fold_merges(word, vocabulary))
+    looked_up = documents.withColumn(name, look_up_words(valid_text(text)))
+    return looked_up.withColumn(output, F.flatten(let(rare_ids, fill_gaps))).drop(name)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null or unknown id becomes U+FFFD."""
-    pieces = [None] * (max(vocabulary.ranks.values()) + 1)
-    for piece, rank in vocabulary.ranks.items():
-        pieces[rank] = base64.b64encode(piece).decode()
-    table = nested_literal(pieces, "array<binary>")
-    # Casts between binary and string keep every byte, also of a piece that splits a character.
-    found = F.transform(ids, lambda token: F.get(table, token).cast("string"))
-    return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
-
-
-def packed(ids: Column) -> Column:
-    """An array of ids as little-endian 32-bit integers, the form in which trainers map them."""
-    codes = [base64.b64encode(bytes([code])).decode() for code in range(256)]
-    table = nested_literal(codes, "array<binary>")
-
-    def four_bytes(token: Column) -> Column:
-        places = [F.shiftright(token, 8 * place).bitwiseAND(255) for place in range(_ID_BYTES)]
-        return F.concat(*(table[place] for place in places)).cast("string")
-
-    return F.array_join(F.transform(ids, four_bytes), "").cast("binary")
-
-
-def word_ids(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of one non-empty word, given as bytes."""
-    maps = [{} for _ in range(len(vocabulary.ranks) // _RANKS_PER_MAP)]
-    for piece, rank in vocabulary.ranks.items():
-        maps[zlib.crc32(piece) % len(maps)][piece.hex().upper()] = rank
+    pieces = {rank: piece for piece, rank in vocabulary.ranks.items()}
+    return _joined(ids, [pieces.get(rank) for rank in range(vocabulary.size)])
 
-    def with_ranks(table: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return F.try_element_at(table[(F.crc32(piece) % len(maps)).cast("int")], F.hex(piece))
 
-        whole = rank_of(word)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(_fold_merges(word, rank_of))
+def packed(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The ids from ``encode`` as little-endian 32-bit integers, the form that trainers read."""
+    return _joined(ids, [rank.to_bytes(_ID_BYTES, "little") for rank in range(vocabulary.size)])
 
-    return let(nested_literal(maps, "array<map<string, int>>"), with_ranks)
 
+def _joined(ids: Column, pieces: list[bytes | None]) -> Column:
+    encoded = [piece and base64.b64encode(piece).decode() for piece in pieces]
+    # Casts between binary and string keep every byte, also of a piece that splits a character.
+    table = nested_literal(encoded, "array<binary>").cast("array<string>")
+    found = F.transform(ids, lambda token: F.get(table, token))
+    return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
-def _fold_merges(word: Column, rank_of) -> Column:
-    """Merge a word of two bytes or more.
-
-    The state holds the offsets at which the word is cut, and the rank of each two adjacent pieces.
-    """
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start + 1, end - start))
+def _fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
+    """The ids that merging leaves of one non-empty word."""
+    byte_ids = [vocabulary.ranks[bytes([code])] for code in range(256)]
+    id_of = nested_literal(byte_ids, "array<int>")
+    ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: id_of[F.ascii(byte)])
+    # An id that joins nothing stands at both ends, so that every piece has two neighbours.
+    ids = F.array_append(F.array_prepend(ids, vocabulary.size), vocabulary.size)
+    filled = [held or None for held in vocabulary.merge_maps]
+    maps = nested_literal(filled, "array<map<string, int>>").cast("array<map<int, bigint>>")
+    merged = let(maps, lambda maps: let(ids, lambda ids: _fold(ids, maps)))
+    return F.array_remove(merged, vocabulary.size)
 
-    def state_of(cuts: Column, ranks: Column) -> Column:
-        return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
 
-    def merge_pair(state: Column, pair: Column) -> Column:
-        def with_cuts(cuts: Column) -> Column:
-            def renewed(rank: Column, at: Column) -> Column:
-                touched = (at == pair) | (at == pair - 1)
-                return F.when(touched, rank_between(cuts[at], cuts[at + 2])).otherwise(rank)
+def _fold(ids: Column, merge_maps: Column) -> Column:
+    def join_of(left: Column, right: Column) -> Column:
+        rank = merge_maps[left.bitwiseXOR(right)][left]
+        return F.coalesce(F.shiftleft(rank, _RANK_SHIFT), F.lit(_NO_JOIN))
 
-            others = F.filter(state["ranks"], lambda _, at: at != pair)
-            return state_of(cuts, F.transform(others, renewed))
+    def id_of(piece: Column) -> Column:
+        return piece.bitwiseAND(_ID_MASK).cast("int")
 
-        merged = let(F.filter(state["cuts"], lambda _, at: at != pair + 1), with_cuts)
-        return F.when(pair.isNull(), state).otherwise(merged)
+    def merge_at(pieces: Column, at: Column) -> Column:
+        before, left, right, after = (pieces[at + step] for step in (-2, -1, 0, 1))
+        merged = F.shiftright(left, _RANK_SHIFT).cast("int")
+        unranked = (1 << _RANK_SHIFT) - 1
+        rest = F.array_remove(F.array_remove(F.array_remove(pieces, before), left), right)
+        for piece in (
+            join_of(merged, id_of(after)) + left.bitwiseAND(unranked - _ID_MASK) + merged,
+            join_of(id_of(before), merged) + before.bitwiseAND(unranked),
+        ):
+            rest = F.array_insert(rest, at - 1, piece)
+        return F.when(left < _NO_JOIN, rest).otherwise(pieces)
 
-    def merge_best(state: Column, _: Column) -> Column:
-        best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
-        return let(best, lambda pair: merge_pair(state, pair))
+    def merge_best(pieces: Column, _: Column) -> Column:
+        best = F.array_position(pieces, F.array_min(pieces)).cast("int")
+        return F.aggregate(F.array_repeat(best, 1), pieces, merge_at)
 
-    def ids_of(state: Column) -> Column:
-        ends = F.filter(state["cuts"], lambda cut: cut > 0)
-        return F.transform(ends, lambda end, at: rank_between(state["cuts"][at], end))
+    def single_byte(own: Column, at: Column) -> Column:
+        offset = F.shiftleft(at.cast("bigint"), _ID_BITS)
+        return join_of(own, F.get(ids, at + 1)) + offset + own
 
-    pairs = F.sequence(F.lit(0), F.length(word) - 2)
-    single_bytes = state_of(
-        F.sequence(F.lit(0), F.length(word)),
-        F.transform(pairs, lambda at: rank_between(at, at + 2)),
-    )
-    return F.aggregate(pairs, single_bytes, merge_best, ids_of)
+    steps = F.slice(ids, 4, _FOLDED_BYTES)
+    return F.transform(F.aggregate(steps, F.transform(ids, single_byte), merge_best), id_of)
 
 
-def _common_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[str, bytes]:
-    """The packed ids of the most frequent recurring words of all texts, ``limit`` at most."""
-    splitter = regex.compile(vocabulary.pattern)
+def _common_words(texts: DataFrame, kinds, limit: int) -> DataFrame:
+    """The most frequent recurring words of all texts, as many as fit ``limit`` bytes with ids."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for text in (text for batch in batches for text in batch.column(0)):
-            counts.update(splitter.findall(text.as_py()))
-            if len(counts) >= _COUNTED_WORDS:
-                yield pa.record_batch({"word": list(counts), "uses": list(counts.values())})
-                counts.clear()
-        if counts:
-            yield pa.record_batch({"word": list(counts), "uses": list(counts.values())})
-
-    common = (
-        texts.mapInArrow(count_words, "word string, uses bigint")
-        .where(F.octet_length("word").between(1, _FOLDED_BYTES))
+        for part in (part for batch in batches for part in text_slices(batch.column(0))):
+            words, _ = split_texts(part, kinds.value)
+            uses = np.bincount(words.indices.to_numpy())
+            yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "uses": uses})
+
+    recurring = materialized(
+        texts.mapInArrow(count_words, "word binary, uses bigint")
+        .where(F.length("word") <= _FOLDED_BYTES)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .where("uses > 1")
-        .orderBy(F.desc("uses"), "word")
-        .limit(limit)
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
-        .select("word", word_ids(F.col("word").cast("binary"), vocabulary).alias("ids"))
+    )
+    # Counts in one band differ by less than a fifth, which makes 256 bands at most.
+    band = F.floor(4 * F.log2("uses"))
+    most_bytes = F.sum(F.length("word") * (1 + _ID_BYTES) + _BYTES_PER_WORD)
+    fitting = []
+    for number, size in sorted(recurring.groupBy(band).agg(most_bytes).collect(), reverse=True):
+        if (limit := limit - size) >= 0:
+            fitting.append(number)
+    return recurring.where(band.isin(fitting))
+
+
+def _known_words(common: DataFrame, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """The ``hash``, ``word`` and ``ids`` of all pieces and common words, in the order of hashes."""
+    tasks = common.sparkSession.sparkContext.defaultParallelism
+    folded = (
+        common.repartition(tasks, "word")
+        .select("word", _fold_merges(F.col("word"), vocabulary).alias("ids"))
         .toArrow()
     )
-    ids = common["ids"].combine_chunks()
-    packed = ids.values.to_numpy().tobytes()
-    bounds = pairwise((ids.offsets.to_numpy() * _ID_BYTES).tolist() if len(ids) else [])
-    return {word: packed[start:end] for word, (start, end) in zip(common["word"].to_pylist(), bounds)}
+    pieces = [list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]]
+    # The sort is stable, so a word that is a piece is found as one.
+    known = pa.concat_tables([pa.table(pieces, schema=folded.schema), folded])
+    hashes = pa.chunked_array(map(word_hashes, known["word"].chunks))
+    return known.append_column("hash", hashes).sort_by("hash").combine_chunks().to_batches()[0]
+
+
+def _ids_of(words: pa.Array, known: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.ListArray:
+    """The ids of some distinct words, and null for those that are left to the fold."""
+    places = known["hash"].to_numpy().searchsorted(word_hashes(words)).clip(max=len(known) - 1)
+    is_known = pc.equal(known["word"].take(places), words)
+    found = known["ids"].take(pc.if_else(is_known, places, None))
+
+    is_long = pc.binary_length(words).to_numpy() > _FOLDED_BYTES
+    merged = [_merge_by_heap(word, ranks) for word in words.filter(is_long).to_pylist()]
+    order = np.where(is_long, len(words) + is_long.cumsum() - 1, np.arange(len(words)))
+    return pa.concat_arrays([found, pa.array(merged, found.type)]).take(order)
 
 
 def _known_runs(
-    texts: Iterator[list[str]], common: dict[str, bytes], ranks: dict[bytes, int]
+    words: pa.DictionaryArray, counts: np.ndarray, known: pa.RecordBatch, ranks: dict[bytes, int]
 ) -> pa.StructArray:
-    """Each text as runs of known ids, its distinct rare words, and the one that follows each run."""
-    packed, run_lengths, rare_words, gaps = bytearray(), [], [], []
-    for words in texts:
-        found = [*map(common.get, words), None]
-        rare, own_gaps, start, end = {}, [], 0, -1
-        while end < len(words):
-            end = found.index(None, end + 1)
-            if end < len(words):
-                word = words[end].encode()
-                if not 0 < len(word) <= _FOLDED_BYTES:
-                    found[end] = np.array(_merge_by_heap(word, ranks), np.int32).tobytes()
-                    continue
-                own_gaps.append(rare.setdefault(word, len(rare)))
-            run = b"".join(found[start:end])
-            packed += run
-            run_lengths.append(len(run) // _ID_BYTES)
-            start = end + 1
-        rare_words.append(list(rare))
-        gaps.append(own_gaps)
-
-    runs = lists_of(np.frombuffer(packed, np.int32), run_lengths)
+    """Each text as ``runs`` of known ids, with an empty run for each rare word.
+
+    ``gaps`` gives the place of such a word among the text's distinct ``rare_words``.
+    """
+    ids = _ids_of(words.dictionary, known, ranks).take(words.indices)
+    rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+    cuts = sorted_distinct(np.concatenate([offsets_of(counts), rare, rare + 1]))
+    runs = pa.ListArray.from_arrays(ids.offsets.to_numpy()[cuts], ids.values)
+    n_runs = np.diff(cuts.searchsorted(offsets_of(counts)))
+
+    owners = owners_of(counts)[rare]
+    pairs, places = np.unique(owners << 32 | words.indices.to_numpy()[rare], return_inverse=True)
+    n_rare = np.bincount(pairs >> 32, minlength=len(counts))
+    gaps = np.full(len(runs), -1, np.int32)
+    gaps[cuts.searchsorted(rare)] = places - offsets_of(n_rare)[owners]
     fields = {
-        "runs": lists_of(runs, [len(own_gaps) + 1 for own_gaps in gaps]),
-        "rare_words": pa.array(rare_words, pa.list_(pa.binary())),
-        "gaps": pa.array(gaps, pa.list_(pa.int32())),
+        "runs": lists_of(runs, n_runs),
+        "rare_words": lists_of(words.dictionary.take(pairs & 0xFFFFFFFF).cast(pa.binary()), n_rare),
+        "gaps": lists_of(pa.array(gaps, mask=gaps < 0), n_runs),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -1,7 +1,8 @@
 """A report from each operator over a folder of Parquet tables named ``<table>.parquet``.
 
-The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding). Bulky outputs are reported by their digests.
+The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding). Bulky outputs are reported by their
+digests.
 """
 
 import os
@@ -69,7 +70,7 @@ def token_round_trip(
     return bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed(ids), 256).alias("ids_sha256"),
+        F.sha2(bpe.packed(ids, vocabulary), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -133,7 +134,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive all pages in a new ``folder``, by default a shared one, and list what is read back."""
+    """Archive all pages in a new ``folder``, by default a shared one, and read them back."""
     folder = folder or Location(spark, shared_folder(spark)).new_child("tallyhouse-archive-").uri
     warc.write_archive(warc.page_records(read_table(spark, sf_dir, "pages")), folder)
     head = F.col("head")
