@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import valid_text
-from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.joins import fits_broadcast, look_up
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.locations import Location
 
 REVISIT_BYTES = 1000
@@ -33,8 +34,8 @@ def page_records(
 
     The payload is the HTML in UTF-8, and empty for null. Among equal payloads of at least
     ``revisit_bytes``, the largest id is a response and the others revisit it; rows that tie for it
-    are all responses. The ids go into the fields ``Page-ID`` and ``Refers-To-Page-ID``, which a null
-    id leaves out. A null URL is ``about:blank``, and line breaks in one are percent-encoded.
+    are all responses. The ids go into the fields ``Page-ID`` and ``Refers-To-Page-ID``, which a
+    null id leaves out. A null URL is ``about:blank``, and line breaks in one are percent-encoded.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select("page_id", valid_text("url").alias("url"), payload.alias("payload"))
@@ -80,9 +81,9 @@ def page_records(
 def write_archive(records: DataFrame, folder: str) -> None:
     """Store each ``record`` in a new archive. Repeated records stay repeated, and null ones go.
 
-    Any bytes are accepted and come back unchanged. What follows the WARC header, and the HTTP header
-    if there is one, is the payload. The headers are written last, so an archive that was cut short
-    cannot be read.
+    Any bytes are accepted and come back unchanged. What follows the WARC header, and the HTTP
+    header if there is one, is the payload. The records are read more than once, so they must not
+    change.
     """
     archive = Location(records.sparkSession, folder)
     record = F.col("record")
@@ -107,8 +108,10 @@ def write_archive(records: DataFrame, folder: str) -> None:
         is_revisit.alias("is_revisit"),
         _sha256("record").alias("checksum"),
     )
-    payloads.distinct().write.parquet((archive / "payloads").uri, compression="zstd")
     headers.write.parquet((archive / "headers").uri, compression="zstd")
+    uses = _read(archive / "headers", _HEADERS).where("NOT is_revisit").groupBy("address").count()
+    distinct = _distinct(payloads, checkpointed(uses.where("count > 1").select("address")))
+    distinct.write.parquet((archive / "payloads").uri, compression="zstd")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +121,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     if any other payload is missing, or if a payload or a record does not match its digest.
     """
     archive = Location(spark, folder)
-    headers = spark.read.schema(_HEADERS).parquet((archive / "headers").uri)
-    payloads = spark.read.schema(_PAYLOADS).parquet((archive / "payloads").uri)
+    headers, payloads = _read(archive / "headers", _HEADERS), _read(archive / "payloads", _PAYLOADS)
     body = F.when(F.col("is_revisit"), F.lit(b"")).otherwise(F.col("payload"))
     joined = look_up(headers, payloads, "address", stored=True)
     record = F.concat("head", body, "tail")
@@ -144,6 +146,20 @@ def header_field(head: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(_leading_headers(head, 1), pattern, 1), F.lit(""))
 
 
+def _read(folder: Location, columns: str) -> DataFrame:
+    return folder.spark.read.schema(columns).parquet(folder.uri)
+
+
+def _distinct(payloads: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each payload once. While the ``repeated`` addresses are few, no other payload is shuffled."""
+    if not fits_broadcast(repeated):
+        return payloads.distinct()
+    single, copies = (
+        payloads.join(F.broadcast(repeated), "address", how) for how in ("left_anti", "left_semi")
+    )
+    return single.union(copies.distinct())
+
+
 def _leading_headers(record: Column, count: int) -> Column:
     # The search compares bytes, so it is exact also in what is not UTF-8.
     return F.substring_index(record.cast("string"), _BREAK, count)
