@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.session import materialized
+from tallyhouse.session import keeps_only_result, materialized
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has a neighbour the smallest node it can reach, as ``component``.
 

@@ -1,8 +1,8 @@
 """Shingle sets of distinct texts, and the islands of them that no link can leave.
 
-Texts are dealt into blocks of a few megabytes. Each block sends its distinct shingles, packed, to be
-counted over the whole corpus, and gets the counts back in the same order. So a shingle travels once
-per block however common it is, and takes a few bytes instead of a row.
+Texts are dealt into blocks of a few megabytes. Each block sends its distinct shingles, packed, to
+be counted over the whole corpus, and gets the counts back in the same order. So a shingle travels
+once per block however common it is, and takes a few bytes instead of a row.
 """
 
 from collections.abc import Iterator
@@ -29,10 +29,10 @@ def shingle_sets(
 ) -> DataFrame:
     """One stored row for each distinct text among ``doc_id``, ``fingerprint`` and ``text``.
 
-    It has the ``fingerprint``, a unique number ``node``, the smallest id ``first_id``, the number of
-    ``copies`` and the ``size`` of its set. ``shingles`` lists those that other texts may have too,
-    rarest first, and is empty if they are too few for any link. Two linked texts always share one of
-    their first ``n_rare`` shingles, as each can lack only so many of the other's.
+    It has the ``fingerprint``, a unique number ``node``, the smallest id ``first_id``, the number
+    of ``copies`` and the ``size`` of its set. ``shingles`` lists those that other texts may have
+    too, rarest first, and is empty if they are too few for any link. Two linked texts always share
+    one of their first ``n_rare`` shingles, as each can lack only so many of the other's.
     """
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(ceil(total_bytes / _BLOCK_BYTES), tasks)
@@ -130,8 +130,8 @@ def _saturated(uses: np.ndarray) -> np.ndarray:
 def _uses_in_block(block: pa.Table, length: int, n_buckets: int) -> pa.Table:
     """How many of a block's texts hold each shingle, dealt into buckets by the upper hash bits.
 
-    Only the lower 32 bits travel, as a tag. Shingles that share bucket and tag look more common than
-    they are, which keeps a few more of them and loses none.
+    Only the lower 32 bits travel, as a tag. Shingles that share bucket and tag look more common
+    than they are, which keeps a few more of them and loses none.
     """
     distinct, _, places = _shingles(block["text"], length)
     buckets = ((distinct >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)

@@ -10,7 +10,7 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.jaccard.islands import on_islands, shingle_sets
 from tallyhouse.llm.jaccard.regions import linked_members
 from tallyhouse.operators.joins import look_up
-from tallyhouse.session import materialized
+from tallyhouse.session import keeps_only_result, materialized
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -38,11 +38,11 @@ def jaccard_groups(
     it repeats another's key or text, and a null key is never the smallest. ``task_load``, roughly
     the shingles that a task joins at once, does not change the result.
     """
-    keys = _keys(documents, key, text)
-    classes = _classes(documents, keys, shingle_words, threshold, key, text, task_load)
+    texts, keys = _identified(documents, key, text)
+    classes = _classes(texts, keys, shingle_words, threshold, task_load, count_links=True)
     facts = classes.select("fingerprint", "size", "leader_id", "n_links")
     component = F.when(F.col("n_links") > 0, F.col("leader_id")).otherwise(F.col("doc_id"))
-    return look_up(keys, facts, "fingerprint").select(
+    return look_up(keys, facts, "fingerprint", stored=True).select(
         F.col("doc_id").alias(key),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -62,9 +62,9 @@ def drop_near_duplicates(
 
     Rows without words are groups of their own and all stay. Columns are left as they are.
     """
-    keys = _keys(documents, key, text)
-    classes = _classes(documents, keys, shingle_words, threshold, key, text, task_load)
-    linked = materialized(classes.where("n_links > 0").select("fingerprint", "leads", "leader_id"))
+    texts, keys = _identified(documents, key, text)
+    classes = _classes(texts, keys, shingle_words, threshold, task_load, count_links=False)
+    linked = classes.where("n_links > 0")
     repeats = keys.groupBy("fingerprint", F.col("doc_id").alias("repeated_id")).count()
     repeats = repeats.where("count > 1").withColumnRenamed("fingerprint", "repeated")
     is_repeated = (F.col("repeated") == F.col("fingerprint")) & F.col("leader_id").eqNullSafe(
@@ -91,33 +91,30 @@ def _fingerprint(text: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
 
 
-def _identified(documents: DataFrame, key: str, text: str) -> DataFrame:
+def _identified(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id`` and ``fingerprint``: with its ``text``, and stored with ``bytes``."""
     columns = [F.col(key).cast("bigint"), _fingerprint(text), F.col(text).cast("string")]
-    return documents.select(columns).toDF("doc_id", "fingerprint", "text")
-
-
-def _keys(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """The stored ``doc_id``, ``fingerprint`` and ``bytes`` of every row."""
+    texts = documents.select(columns).toDF("doc_id", "fingerprint", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
-    return materialized(_identified(documents, key, text).withColumn("bytes", size).drop("text"))
+    return texts, materialized(texts.withColumn("bytes", size).drop("text"))
 
 
+@keeps_only_result
 def _classes(
-    documents: DataFrame,
+    texts: DataFrame,
     keys: DataFrame,
     shingle_words: int,
     threshold: float,
-    key: str,
-    text: str,
     task_load: int,
+    count_links: bool,
 ) -> DataFrame:
     """A row for each distinct text: its links, its group's smallest id, and whether it holds it."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must lie above 0 and up to 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     total_bytes = keys.agg(F.sum("bytes")).first()[0] or 0
-    sets = shingle_sets(_identified(documents, key, text), total_bytes, shingle_words, ratio)
-    found = linked_members(on_islands(sets), ratio, task_load)
+    sets = shingle_sets(texts, total_bytes, shingle_words, ratio)
+    found = linked_members(on_islands(sets), ratio, task_load, count_links)
 
     linked = materialized(
         found.groupBy("node")

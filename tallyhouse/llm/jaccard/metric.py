@@ -22,26 +22,34 @@ PIVOTS = 32
 _REACH = 0.5
 
 # Windows are widened by this much, so that rounding never keeps a member out.
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 
 _LAST_BIT = 62
 _ROWS_AT_ONCE = 512
 _SHINGLES_AT_ONCE = 4096
 
 
+def far_apart(candidates: pa.Table, threshold: Fraction) -> pa.Table:
+    """Thin out candidate pivots that are so close that their windows would hold everything."""
+    distances = _distances(candidates, candidates)
+    chosen = []
+    for candidate in range(len(candidates)):
+        if (distances[candidate, chosen] > 2 * float(1 - threshold)).all():
+            chosen.append(candidate)
+    return candidates.take(chosen)
+
+
 def voronoi_split(
-    members: pa.Table, candidates: pa.Table, threshold: Fraction, bit: int
+    members: pa.Table, pivots: pa.Table, threshold: Fraction, bit: int
 ) -> Iterator[tuple[int, pa.Table]]:
-    """Deal members to the regions of pivots chosen among ``candidates``, and number the regions.
+    """Deal members to the regions of some pivots, which are numbered like them.
 
     Let ``r`` be the greatest distance of a link. If x is linked to a member whose nearest pivot is
     p, then p is at most ``2r`` farther from x than x's own pivot, and at most ``r`` beyond the
     reach. Of two neighbouring regions, the one with the lower number takes in the other's window.
     """
-    radius = float(1 - threshold) + _ROUNDING
-    pivots = _far_apart(candidates, 2 * radius)
-    parts = range(0, len(members), _ROWS_AT_ONCE)
-    distances = np.vstack([_distances(members.slice(at, _ROWS_AT_ONCE), pivots) for at in parts])
+    radius = float(1 - threshold) + ROUNDING
+    distances = distances_from(members, pivots)
     nearest = distances.min(axis=1)
     homes = np.where(nearest <= _REACH, distances.argmin(axis=1), len(pivots))
     window = np.minimum(nearest + 2 * radius, _REACH + radius)
@@ -58,6 +66,12 @@ def voronoi_split(
             yield region, members.set_column(column, "guest_bits", marked).filter(present)
 
 
+def distances_from(members: pa.Table, pivots: pa.Table) -> np.ndarray:
+    """The distance of each member from each pivot."""
+    parts = range(0, len(members), _ROWS_AT_ONCE)
+    return np.vstack([_distances(members.slice(at, _ROWS_AT_ONCE), pivots) for at in parts])
+
+
 def join_region(members: pa.Table, threshold: Fraction, first_bit: int) -> pa.Table:
     """Join a region with itself, and return a row for each member that has a link in it.
 
@@ -87,7 +101,8 @@ def _links(
     """Split a region for as long as that saves comparisons, and then make them."""
     if len(members) > PIVOTS and bit <= _LAST_BIT:
         drawn = np.random.default_rng(bit).choice(len(members), PIVOTS, replace=False)
-        regions = [part for _, part in voronoi_split(members, members.take(drawn), threshold, bit)]
+        pivots = far_apart(members.take(drawn), threshold)
+        regions = [region for _, region in voronoi_split(members, pivots, threshold, bit)]
         cost = len(members) * PIVOTS + sum(len(region) ** 2 for region in regions)
         if cost < len(members) ** 2:
             members = None
@@ -109,16 +124,6 @@ def _compared(members: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarr
             yield left["row"].to_numpy()[ones], right["row"].to_numpy()[others]
 
 
-def _far_apart(candidates: pa.Table, gap: float) -> pa.Table:
-    """Thin out pivots that are within ``gap`` of each other, whose windows would hold everything."""
-    distances = _distances(candidates, candidates)
-    chosen = []
-    for candidate in range(len(candidates)):
-        if (distances[candidate, chosen] > gap).all():
-            chosen.append(candidate)
-    return candidates.take(chosen)
-
-
 def _distances(left: pa.Table, right: pa.Table) -> np.ndarray:
     common, union = _overlaps(left, right)
     # A member lists only the shingles that others share, which understates its overlap with itself.

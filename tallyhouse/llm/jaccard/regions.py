@@ -1,13 +1,20 @@
-"""The recursion over Voronoi regions: across the cluster while they are large, then inside tasks."""
+"""The recursion over Voronoi regions: across the cluster while they are large, then in tasks.
+
+No pivots can split a large group of near copies. But by the triangle inequality the members close
+to its pivot, its core, are all linked, so they are counted instead of compared. Only pairs with a
+member of the remaining rim are compared, in slices.
+"""
 
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.jaccard.metric import PIVOTS, join_region, voronoi_split
+from tallyhouse.functions.measures import sum_or_zero
+from tallyhouse.llm.jaccard import metric
 from tallyhouse.operators.joins import look_up
 from tallyhouse.session import checkpointed, materialized
 
@@ -25,56 +32,80 @@ _LOAD_PER_MEMBER = 256
 _STALLED = 0.9
 
 
-def linked_members(islands: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Stored rows of ``node``, ``first_id``, ``root`` and ``links``, one per member and region."""
+def linked_members(
+    islands: DataFrame, threshold: Fraction, task_load: int, count_links: bool
+) -> DataFrame:
+    """Stored rows of ``node``, ``first_id``, ``root`` and ``links``, one per member and region.
+
+    Without ``count_links``, ``links`` only shows that there are some. A core can then be twice as
+    wide, since its members need only be linked through the pivot.
+    """
+    core_radius = float(1 - threshold) / (2 if count_links else 1) - metric.ROUNDING
     members = islands.select(
         F.col("island").cast("string").alias("region"),
         F.lit(0).cast("bigint").alias("guest_bits"),
         *_SET,
         F.lit(None).cast("bigint").alias("parent_load"),
+        F.lit(False).alias("in_core"),
     )
-    regions = _small_regions(materialized(members), threshold, task_load).groupBy("region")
-    return materialized(
-        regions.applyInArrow(
-            lambda region: join_region(region, threshold, _CLUSTER_BITS.stop),
-            "node bigint, first_id bigint, root bigint, links bigint",
-        )
+    regions, counted = _small_regions(materialized(members), threshold, task_load, core_radius)
+    compared = regions.groupBy("region").applyInArrow(
+        lambda region: metric.join_region(region, threshold, _CLUSTER_BITS.stop),
+        "node bigint, first_id bigint, root bigint, links bigint",
     )
+    return materialized(reduce(DataFrame.union, counted, compared))
 
 
-def _small_regions(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Split regions until each fits a task. One that pivots cannot split is joined in slices."""
-    finished = []
+def _small_regions(
+    members: DataFrame, threshold: Fraction, task_load: int, core_radius: float
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Split regions until each fits a task. Returns those, and the links within cores."""
+    own_load = F.size("shingles") + _LOAD_PER_MEMBER
+    load, in_core = F.sum(own_load), F.col("in_core")
+    finished, counted = [], []
     for bit in _CLUSTER_BITS:
-        load = F.sum(F.size("shingles") + _LOAD_PER_MEMBER)
         stalled = F.coalesce(load > _STALLED * F.max("parent_load"), F.lit(False))
+        outline = {
+            "load": load,
+            "stalled": stalled | F.lit(bit == _CLUSTER_BITS[-1]),
+            "rim_slices": F.ceil(sum_or_zero(F.when(~in_core, own_load)) / task_load),
+            "core_slices": F.ceil(sum_or_zero(F.when(in_core, own_load)) / task_load),
+            "core_root": F.min(F.when(in_core, F.col("node"))),
+            "core_copies": F.sum(F.when(in_core, F.col("copies"))),
+        }
         large = checkpointed(
             members.groupBy("region")
-            .agg(load.alias("load"), (stalled | F.lit(bit == _CLUSTER_BITS[-1])).alias("stalled"))
+            .agg(*(figure.alias(name) for name, figure in outline.items()))
             .where(F.col("load") > task_load)
-            .withColumn("slices", F.ceil(F.col("load") / task_load))
+            .withColumn("slices", F.col("rim_slices") + F.col("core_slices"))
         )
         n_large, n_stalled = large.agg(F.count("*"), F.count_if("stalled")).first()
         if not n_large:
             finished.append(members)
             break
         sized = look_up(members, large, "region", stored=True)
-        finished += [sized.where("load IS NULL"), _slice_pairs(sized.where("stalled"))]
+        finished.append(sized.where("load IS NULL"))
+        if n_stalled:
+            finished.append(_slice_pairs(sized.where("stalled")))
+            counted.append(_core_links(sized.where("stalled AND in_core")))
         if n_stalled == n_large:
             break
-        members = materialized(_split(sized.where("NOT stalled"), threshold, bit))
-    return reduce(DataFrame.union, [part.select(_MEMBER) for part in finished])
+        members = materialized(_split(sized.where("NOT stalled"), threshold, bit, core_radius))
+    return reduce(DataFrame.union, [part.select(_MEMBER) for part in finished]), counted
 
 
 def _slice() -> Column:
-    return F.pmod(F.xxhash64("node"), F.col("slices"))
+    """A member's slice of its region. Those of the rim come first."""
+    draw, rim_slices = F.xxhash64("node"), F.col("rim_slices")
+    of_core = rim_slices + F.pmod(draw, F.col("core_slices"))
+    return F.when(F.col("in_core"), of_core).otherwise(F.pmod(draw, rim_slices))
 
 
-def _split(members: DataFrame, threshold: Fraction, bit: int) -> DataFrame:
+def _split(members: DataFrame, threshold: Fraction, bit: int, core_radius: float) -> DataFrame:
     """One level of Voronoi regions. Every slice of a region meets the same candidate pivots."""
     draw = F.xxhash64("node", F.lit(bit))
     candidates = (
-        members.groupBy("region", "slices", F.pmod(draw, F.lit(PIVOTS)))
+        members.groupBy("region", "slices", F.pmod(draw, F.lit(metric.PIVOTS)))
         .agg(F.min(F.struct(draw.alias("draw"), "node", "size", "shingles")).alias("drawn"))
         .select(
             F.col("region").alias("parent"),
@@ -82,29 +113,39 @@ def _split(members: DataFrame, threshold: Fraction, bit: int) -> DataFrame:
             "drawn.*",
         )
     )
-    children = members.select(*_MEMBER, F.col("load").alias("parent_load"))
+    children = members.select(*_MEMBER, F.col("load").alias("parent_load"), "in_core")
     names = children.columns
 
     def deal(part: pa.Table, drawn: pa.Table) -> pa.Table:
-        part = part.select(names)
         if not len(part):
-            return part
-        parent = part["region"][0].as_py()
-        return pa.concat_tables(
-            region.set_column(0, "region", pa.repeat(f"{parent}/{number}", len(region)))
-            for number, region in voronoi_split(part, drawn.sort_by("draw"), threshold, bit)
-        )
-
-    sliced = members.select(*_MEMBER, "load", _slice()).toDF(*names, "slice")
+            return part.select(names)
+        pivots, dealt = metric.far_apart(drawn.sort_by("draw"), threshold), []
+        unnamed = part.select(names[1:-1])
+        for number, region in metric.voronoi_split(unnamed, pivots, threshold, bit):
+            in_core = np.zeros(len(region), bool)
+            if number < len(pivots):
+                is_close = metric.distances_from(region, pivots.slice(number, 1)) <= core_radius
+                in_core = is_close[:, 0] & (region["guest_bits"].to_numpy() == 0)
+            name = pa.repeat(f"{part['region'][0]}/{number}", len(region))
+            dealt.append(pa.table([name, *region.columns, in_core], names))
+        return pa.concat_tables(dealt)
+
+    sliced = members.select(*_MEMBER, "load", "in_core", _slice()).toDF(*names, "slice")
     meetings = sliced.groupBy("region", "slice").cogroup(candidates.groupBy("parent", "slice"))
     return meetings.applyInArrow(deal, children.schema)
 
 
+def _core_links(members: DataFrame) -> DataFrame:
+    links = F.col("core_copies") - F.col("copies")
+    return members.where(links > 0).select("node", "first_id", "core_root", links)
+
+
 def _slice_pairs(members: DataFrame) -> DataFrame:
-    """Make a region of each slice, and of each two slices with only the pairs across them due."""
+    """Make a region of each rim slice, alone and with each other slice for the pairs across."""
     own, other = _slice(), F.col("other")
     side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    met = F.when(F.col("in_core"), F.col("rim_slices")).otherwise(F.col("slices"))
+    paired = members.where(met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     return paired.withColumns(
         {
             "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
