@@ -4,7 +4,8 @@ A router learned on a bounded sample puts every vector into one partition, and s
 its most probable partitions. Their vectors are scored exactly. How many partitions a query probes
 is set from the recall that a sample of the queries reaches against brute force over all vectors.
 
-Vectors are DataFrames of an integer ``id`` and a numeric ``vector``, as ``usable_vectors`` makes them.
+Vectors are DataFrames of an integer ``id`` and a numeric ``vector``, as ``usable_vectors`` makes
+them.
 """
 
 import logging
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import nested_literal
-from tallyhouse.llm.router import Router, fit_router, with_width
+from tallyhouse.llm.router import SINGLE_PARTITION, Router, fit_router, with_width
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import materialized
 
@@ -36,7 +37,7 @@ _SCORES_AT_ONCE = 1_000_000
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored vectors with their ``partition``, the rows in each, and the rows that a task scores."""
+    """Stored vectors with their ``partition``, the rows in each, and the rows for one task."""
 
     vectors: DataFrame
     router: Router
@@ -47,8 +48,8 @@ class VectorIndex:
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The stored ``id`` and ``vector`` of the rows that can take part in a search.
 
-    Rows without an id take none, nor do vectors that are null, empty or zero, or that hold a null or
-    non-finite component. A repeated id counts once, with its least vector. Vectors may differ in
+    Rows without an id take none, nor do vectors that are null, empty or zero, or that hold a null
+    or non-finite component. A repeated id counts once, with its least vector. Vectors may differ in
     length: missing components count as zero.
     """
     values = F.col("vector")
@@ -74,11 +75,11 @@ def build_index(
     """
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     block_rows = max(block_values // (width or 1), 1)
-    sample = _matrix(_drawn(vectors, sample_rows).toArrow()["vector"])
-    if len(sample) < 2:
-        sample = np.ones((2, 1))
     wanted = n_partitions or max(n_rows // block_rows, _FEWEST_PARTITIONS)
-    router = fit_router(sample, min(wanted, math.ceil(len(sample) / _SAMPLE_ROWS_PER_PARTITION)))
+    if min(n_rows, sample_rows) > 1:
+        router = _learned_router(_drawn(vectors, sample_rows), wanted)
+    else:
+        router = SINGLE_PARTITION
 
     @F.arrow_udf("bigint")
     def partition_of(values: pa.Array) -> pa.Array:
@@ -98,7 +99,7 @@ def nearest_neighbours(
     recall: float = 0.95,
     trial_queries: int = 256,
 ) -> DataFrame:
-    """``search`` with the fewest probes that reach ``recall`` on ``trial_queries`` of the queries."""
+    """``search`` with the fewest probes that reach ``recall`` on ``trial_queries`` queries."""
     recalls = recall_by_probes(index, materialized(_drawn(queries, trial_queries)), k)
     probes = min(int(recalls.searchsorted(recall)) + 1, len(recalls))
     log.info("probing %d of %d partitions: recall %.3f", probes, len(recalls), recalls[probes - 1])
@@ -159,6 +160,19 @@ def _drawn(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64("id", F.lit(size)), "id").limit(size)
 
 
+def _learned_router(sample: DataFrame, n_partitions: int) -> Router:
+    """Fit a router where the sample has been gathered, so that only its weights are fetched."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = _matrix(pa.chunked_array([batch["vector"] for batch in batches]))
+        teachable = math.ceil(len(values) / _SAMPLE_ROWS_PER_PARTITION)
+        for weight in fit_router(values, min(n_partitions, teachable)).weights:
+            yield pa.record_batch({"shape": [weight.shape], "values": [weight.ravel()]})
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "shape array<bigint>, values array<float>")
+    return Router([np.float32(values).reshape(shape) for shape, values in fitted.collect()])
+
+
 def _route(index: VectorIndex, probes: int, least_rows: int = 0) -> Column:
     """The partitions that a query visits, likeliest first."""
     router, sizes = index.router, index.sizes
@@ -195,7 +209,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _best_in_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
-    parts = _ranked(queries, candidates.sort_by("id"), k) if len(queries) and len(candidates) else []
+    if not len(queries) or not len(candidates):
+        return schema.empty_table()
+    parts = _ranked(queries, candidates.sort_by("id"), k)
     return pa.Table.from_batches([pa.record_batch(part, schema) for part in parts], schema)
 
 

@@ -37,6 +37,9 @@ class Router:
         return _forward(self.weights, _directions(with_width(vectors, len(self.weights[0]))))[1]
 
 
+SINGLE_PARTITION = Router([np.zeros((1, 1)), np.zeros(1)] * 2)
+
+
 def fit_router(sample: np.ndarray, n_partitions: int, seed: int = 0) -> Router:
     """Partition the neighbour graph of a sample of two rows or more, and learn the partition."""
     random = np.random.default_rng(seed)
