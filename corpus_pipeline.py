@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate and encode.
 
 Each stage takes all that the one before it kept. ``sf_dir`` is a folder with the Parquet tables
-``documents`` and ``benchmark``. An empty table gives an empty result, and further columns pass through.
+``documents`` and ``benchmark``. An empty table gives an empty result, and further columns pass
+through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the smallest id once."""
+    """Of documents linked by similarity 0.8 on five-word shingles, keep the smallest id once."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item whole."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), remove="documents")
 
 

@@ -1,9 +1,9 @@
 """Find and remove passages of a benchmark in training documents.
 
-The hashes of the benchmark's word windows are broadcast. Tasks hash every window of their documents,
-look the hashes up and compare the words of each hit, so the corpus is never shuffled and a hash
-collision never counts. Words are split at ASCII characters other than letters and digits, and A to Z
-match in either case.
+The hashes of the benchmark's word windows are broadcast. Tasks hash every window of their
+documents, look the hashes up and compare the words of each hit, so the corpus is never shuffled and
+a hash collision never counts. Words are split at ASCII characters other than letters and digits,
+and A to Z match in either case.
 """
 
 from collections.abc import Iterator
@@ -42,13 +42,13 @@ def find_contamination(
     """Add to each document what it shares with a ``benchmark`` of ``item_id`` and ``text``.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. The new
-    columns replace any of the same name: ``n_words``; ``n_hit``, the words inside an occurrence of a
-    window; ``item_ids``, distinct and sorted as strings; and ``spans``, the half-open ranges of
+    columns replace any of the same name: ``n_words``; ``n_hit``, the words inside an occurrence of
+    a window; ``item_ids``, distinct and sorted as strings; and ``spans``, the half-open ranges of
     UTF-8 bytes that the hit words cover.
 
     Null and empty texts have no words and no windows. Repeated documents are each reported. Items
-    with one id count as one, and an item without an id causes hits but is not listed. A benchmark of
-    more than ``broadcast_bytes`` is taken in shares of that size, at one stored pass for each.
+    with one id count as one, and an item without an id causes hits but is not listed. A benchmark
+    of more than ``broadcast_bytes`` is taken in shares of that size, at one stored pass for each.
     """
     scanned, findings = _scan(documents, benchmark, window, text, broadcast_bytes)
     return with_fields(scanned, F.col(findings)).drop(findings)
@@ -64,8 +64,8 @@ def decontaminate(
 ) -> DataFrame:
     """Remove the contaminated ``"documents"``, or only the contaminated ``"spans"`` of their texts.
 
-    Clean rows, null texts among them, and all other columns stay as they are. ``find_contamination``
-    says what counts as contaminated.
+    Clean rows, null texts among them, and all other columns stay as they are.
+    ``find_contamination`` says what counts as contaminated.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove 'documents' or 'spans', not {remove!r}")

@@ -60,9 +60,9 @@ class _Element:
 def page_lines(page: str) -> list[dict]:
     """The non-empty lines of a page, without those of scripts, menus, adverts and the like.
 
-    Each has its ``text``, its ``scope``, its ``weight`` in characters (not counting links outside an
-    article), and whether the edge of a layout container or of furniture puts a ``gap`` before it.
-    Unclosed, stray and misnested tags are tolerated.
+    Each has its ``text``, its ``scope``, its ``weight`` in characters (not counting links outside
+    an article), and whether the edge of a layout container or of furniture puts a ``gap`` before
+    it. Unclosed, stray and misnested tags are tolerated.
     """
     reader, position = _LineReader(), 0
     for markup in _MARKUP.finditer(page):

@@ -1,9 +1,10 @@
 """Find licence names and notices through a positional index of their rarest words.
 
-Each template is indexed by its words of highest inverse document frequency (IDF) in the corpus, with
-their offsets. Such a word in a file votes for the template and the place where it would stand. Where
-the postings of two words agree, the key phrases are verified and the rest of the template is scored.
-All of this is Spark expressions on a file's own row: only counts of template words are shuffled.
+Each template is indexed by its words of highest inverse document frequency (IDF) in the corpus,
+with their offsets. Such a word in a file votes for the template and the place where it would stand.
+Where the postings of two words agree, the key phrases are verified and the rest of the template is
+scored. All of this is Spark expressions on a file's own row: only counts of template words are
+shuffled.
 """
 
 import math
@@ -72,8 +73,8 @@ def _inverse_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, f
     """The IDF of each template word over all files."""
     held = F.array_intersect("words", nested_literal(vocabulary, "array<string>"))
     # The empty string is no word, and counts the files.
-    counted = files.select(F.explode(F.array_append(held, "")).alias("word")).groupBy("word").count()
-    holders = defaultdict(int, counted.collect())
+    found = files.select(F.explode(F.array_append(held, "")).alias("word"))
+    holders = defaultdict(int, found.groupBy("word").count().collect())
     return {word: math.log(1 + (holders[""] + 1) / (holders[word] + 1)) for word in vocabulary}
 
 

@@ -32,7 +32,8 @@ def extract_main_text(
     after the last. If a page marks an article or a main part, lines outside it count as empty.
     Blocks are joined by one line feed, with references decoded and white space collapsed.
 
-    A page that is null, empty or only furniture gives an empty text. Repeated rows are each handled.
+    A page that is null, empty or only furniture gives an empty text. Repeated rows are each
+    handled.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
@@ -52,7 +53,7 @@ def extract_main_text(
 
 
 def _laid_out(blocks: Column, window: int) -> Column:
-    """Lines of ``text`` and ``weight``, with a window of empty ones at each gap and at both ends."""
+    """Lines of ``text`` and ``weight``, with a window of empty ones at each gap and each end."""
     empty = F.struct(F.lit(None).cast("string").alias("text"), F.lit(0).alias("weight"))
     gap = F.array_repeat(empty, window)
 

@@ -1,7 +1,8 @@
 """Allow and block rules for URLs, with blocks extended to every alias of a blocked address.
 
 Redirects and canonical links say that two addresses are one page. The connected components of these
-links are the sets of aliases, so a block follows chains and cycles of any length in both directions.
+links are the sets of aliases, so a block follows chains and cycles of any length in both
+directions.
 """
 
 import html
@@ -37,9 +38,9 @@ def judge_urls(
     """Judge the ``url`` of every page by ``rules`` of ``host``, ``path`` and ``action``.
 
     A rule fits its host and all subdomains if the URL's path starts with its own. The longest rule
-    wins, and ``allow`` beats ``block`` at equal length. A URL that no rule fits is blocked if one of
-    its aliases is blocked and none is explicitly allowed; otherwise it is allowed. Aliases come from
-    the canonical links and refresh tags in ``html``, and from ``redirects`` of ``source`` and
+    wins, and ``allow`` beats ``block`` at equal length. A URL that no rule fits is blocked if one
+    of its aliases is blocked and none is explicitly allowed; otherwise it is allowed. Aliases come
+    from the canonical links and refresh tags in ``html``, and from ``redirects`` of ``source`` and
     ``target``. They need not be pages themselves, and their scheme and fragment are ignored.
 
     Returns, for every row: ``key``, ``url``, ``host``, ``path``, ``rule`` (null if none fits),
