@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,23 +65,22 @@ def read_input(spark: SparkSession, data_dir: str | Database, name: str) -> Data
     """Read an input table with its declared schema. Surplus columns are no problem.
 
     Raises ``SchemaMismatch`` for a missing table or column, or for a wrong type. Spark would read a
-    missing column as nulls, which stay in an additive summary for good.
+    missing column as nulls, which stay in an additive summary for good. Of a folder's files the
+    oldest and the newest are checked.
     """
     if isinstance(data_dir, Database):
         return _read_from_database(data_dir, name)
     path = _input_path(data_dir, name)
     try:
-        rows = _declared_columns(spark.read.parquet(path), name)
+        rows = spark.read.schema(INPUT_COLUMNS[name]).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            # The folder has no files yet.
-            return spark.read.schema(INPUT_COLUMNS[name]).parquet(path)
         raise SchemaMismatch(f"{name} cannot be read ({error.getCondition()})") from None
-    # Spark has looked at the first file only. A producer's change shows in the last.
-    if len(files := rows.inputFiles()) > 1:
-        last = spark._jvm.java.net.URI(max(files))
-        last_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(last).toString()
-        _declared_columns(spark.read.option("basePath", path).parquet(last_path), name)
+    files = rows.inputFiles()
+    if len(files) > 2:
+        age = F.struct("file_time", "file")
+        files = input_files(spark, data_dir, name).agg(F.min(age).file, F.max(age).file).first()
+    for file in (Location.from_encoded(spark, uri) for uri in files):
+        _check_file(spark, name, path, file.uri, file.stamp())
     return rows
 
 
@@ -126,10 +126,16 @@ def _read_from_database(database: Database, name: str) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in needed])
 
 
-def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
-    declared = StructType.fromDDL(INPUT_COLUMNS[name])
-    _check(rows.schema, declared, name)
-    return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
+@lru_cache(maxsize=256)
+def _check_file(spark: SparkSession, name: str, table_path: str, file: str, stamp: tuple) -> None:
+    """Check a file's columns, once for each ``stamp`` that it has."""
+    options = {} if Location(spark, table_path).is_file() else {"basePath": table_path}
+    try:
+        found = spark.read.options(**options, ignoreCorruptFiles=True).parquet(file).schema
+    except AnalysisException:
+        # A damaged file fails the jobs that read it, and need not stop those that skip it.
+        return
+    _check(found, StructType.fromDDL(INPUT_COLUMNS[name]), name)
 
 
 def _check(found: StructType, declared: Iterable, name: str) -> None:

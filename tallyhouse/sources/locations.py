@@ -19,6 +19,12 @@ class Location:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
 
+    @classmethod
+    def from_encoded(cls, spark: SparkSession, uri: str) -> Location:
+        """The location of a percent-encoded URI, the form in which Spark lists files."""
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+        return cls(spark, path.toString())
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name.strip('/')}")
 
@@ -39,6 +45,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def stamp(self) -> tuple[int, int]:
+        """A file's size and modification time, which change when it is rewritten."""
+        status = self._file_system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def children(self, pattern: str = "*") -> list[Location]:
         """The children that match a glob pattern, in name order."""
         names = sorted(status.getPath().getName() for status in self._matches(pattern))
