@@ -2,8 +2,9 @@
 
 Spark's ``multiLine`` option gives each file to a single task. Here a file is read as blocks of
 lines instead. A first scan learns which blocks start inside a quoted field. Then each task joins
-the lines of its own records, and only the lines at such a seam between blocks are shuffled. If the
-list of blocks is too large to broadcast, all lines are shuffled, block by block.
+the lines of its own records, and only the lines at such a seam between blocks are shuffled. Blocks
+without continued lines never leave the JVM. If the list of blocks is too large to broadcast, all
+lines are shuffled, block by block.
 """
 
 import csv
@@ -54,20 +55,26 @@ def open_csv(spark: SparkSession, path: str) -> Iterator[CsvRecords]:
     with _fixed_blocks(spark):
         lines = _lines(spark, path)
         blocks = checkpointed(_link_blocks(_describe_blocks(lines)))
-        header, other_header, spans_lines, spans_blocks = blocks.agg(
-            F.min("header"), F.max("header"), F.max("has_openers"), F.max("ends_inside")
+        header, other_header, any_continued, all_continued, spans_blocks = blocks.agg(
+            F.min("header"),
+            F.max("header"),
+            F.bool_or("continued"),
+            F.bool_and("continued"),
+            F.bool_or("ends_inside"),
         ).first()
         if header != other_header:
             raise SchemaMismatch(f"the files in {path} have different headers")
-        if fits_broadcast(blocks):
-            records = placed = _place_lines(lines, F.broadcast(blocks))
-            if spans_blocks:
-                placed = placed.where(~F.col("at_seam")).union(_by_owner(placed.where("at_seam")))
-        else:
-            records = _place_lines(lines, blocks.hint("merge"))
-            placed = _by_owner(records)
-        if spans_lines:
-            records = _join_continued_lines(placed)
+        is_small = fits_broadcast(blocks)
+        placed = _place_lines(lines, F.broadcast(blocks) if is_small else blocks.hint("merge"))
+        records = placed.where("NOT continued").select("position", "text")
+        if any_continued:
+            pieces = placed.where("continued")
+            if not is_small:
+                pieces = _by_owner(pieces)
+            elif spans_blocks:
+                pieces = pieces.where("NOT at_seam").union(_by_owner(pieces.where("at_seam")))
+            joined = _join_continued_lines(pieces)
+            records = joined if all_continued else records.union(joined)
         texts = records.select("position", _without_cr(F.col("text")))
         yield CsvRecords(header, texts.toDF("record_no", "csv_text"))
 
@@ -146,6 +153,7 @@ def _link_blocks(blocks: DataFrame) -> DataFrame:
         .withColumn("flipped", F.bit_xor((opens & ~stays).cast("int")).over(earlier).eqNullSafe(1))
         .withColumn("starts_inside", last_set.eqNullSafe(True) != flipped)
         .withColumn("ends_inside", F.when(starts_inside, stays).otherwise(opens))
+        .withColumn("continued", starts_inside | F.col("has_openers"))
         .withColumn("ends_file", ~F.lead("file").over(in_order).eqNullSafe(F.col("file")))
         .withColumn("earlier_owner", F.max(F.when(starts_a_record, block_no)).over(earlier))
     )
@@ -156,11 +164,13 @@ def _place_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     line = F.col("line")
     in_head = F.col("starts_inside") & (line <= F.coalesce("first_closing_line", "last_line"))
     in_tail = F.col("ends_inside") & (line > F.col("last_sure_end"))
-    first_line = F.coalesce("first_line", F.raise_error(F.lit("the CSV blocks have moved")))
+    moved = F.raise_error(F.lit("the CSV blocks have moved"))
+    first_line = F.coalesce("first_line", moved)
     placed = lines.join(blocks, _BLOCK, "left")
     return placed.where((line != first_line) | (F.col("block_start") > 0)).select(
         (F.shiftleft("block_no", _LINE_BITS) + line - first_line).alias("position"),
         "text",
+        F.coalesce("continued", moved).alias("continued"),
         F.when(in_head, F.col("earlier_owner")).otherwise(F.col("block_no")).alias("owner"),
         (in_head | in_tail).alias("at_seam"),
         (F.col("ends_file") & (line == F.col("last_line"))).alias("ends_file"),
