@@ -77,9 +77,10 @@ class Store:
         return self.open(name).read()
 
     def unused_folders(self) -> list[Location]:
-        """The data, in any table, that no kept version reads. Delete it only while no job runs."""
+        """Staged rows, and data that no kept version reads. Delete them only while no job runs."""
         tables = tables_in(self.root, self._kept_versions)
-        return [folder for table in tables for folder in table.unused_folders()]
+        replaced = [folder for table in tables for folder in table.unused_folders()]
+        return replaced + self.staging.children()
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
