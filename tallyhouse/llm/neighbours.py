@@ -28,11 +28,13 @@ from tallyhouse.session import materialized
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 16_384
+TRIAL_QUERIES = 256
 BLOCK_VALUES = 2_000_000
 
 _FEWEST_PARTITIONS = 32
 _SAMPLE_ROWS_PER_PARTITION = 16
 _SCORES_AT_ONCE = 1_000_000
+_FOUND = "query_id bigint, id bigint, partition bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def build_index(
     block_rows = max(block_values // (width or 1), 1)
     wanted = n_partitions or max(n_rows // block_rows, _FEWEST_PARTITIONS)
     if min(n_rows, sample_rows) > 1:
-        router = _learned_router(_drawn(vectors, sample_rows), wanted)
+        router = _learned_router(_drawn(vectors, n_rows, sample_rows), wanted)
     else:
         router = SINGLE_PARTITION
 
@@ -97,10 +99,10 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     recall: float = 0.95,
-    trial_queries: int = 256,
+    trial_queries: int = TRIAL_QUERIES,
 ) -> DataFrame:
     """``search`` with the fewest probes that reach ``recall`` on ``trial_queries`` queries."""
-    recalls = recall_by_probes(index, materialized(_drawn(queries, trial_queries)), k)
+    recalls = recall_by_probes(index, queries, k, trial_queries)
     probes = min(int(recalls.searchsorted(recall)) + 1, len(recalls))
     log.info("probing %d of %d partitions: recall %.3f", probes, len(recalls), recalls[probes - 1])
     return search(index, queries, k, probes)
@@ -130,34 +132,41 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
     found = (
         asked.groupBy(cell)
         .cogroup(held.groupBy(cell))
-        .applyInArrow(
-            lambda block, candidates: _best_in_cell(block, candidates, k),
-            "query_id bigint, id bigint, score double",
-        )
+        .applyInArrow(lambda block, candidates: _best_among(block, candidates, k), _FOUND)
     )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("id")], k)
-    return best.select("query_id", "rank", "id", "score")
-
-
-def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int) -> np.ndarray:
-    """The share of the true ``k`` nearest that 1, 2 and more probes find, by brute force."""
-    everywhere = index.router.n_partitions
-    routes = queries.select(F.col("id").alias("query_id"), _route(index, everywhere).alias("route"))
-    needed = (
-        search(index, queries, k, everywhere)
-        .join(index.vectors.select("id", "partition"), "id")
-        .join(routes, "query_id")
-        .groupBy(F.array_position("route", F.col("partition")))
-        .count()
-    )
-    found = np.zeros(everywhere)
-    for probes, count in needed.collect():
-        found[probes - 1] = count
-    return found.cumsum() / found.sum() if found.any() else np.ones(everywhere)
+    return _best(found, k).select("query_id", "rank", "id", "score")
+
+
+def recall_by_probes(
+    index: VectorIndex, queries: DataFrame, k: int, trial_queries: int = TRIAL_QUERIES
+) -> np.ndarray:
+    """The share of the true ``k`` nearest that 1, 2 and more probes find.
+
+    At most ``trial_queries`` queries are drawn, and sent to every task to be scored by brute force.
+    """
+    trial = _drawn(queries, queries.count(), trial_queries).toArrow()
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_among(trial, pa.table(batch), k).to_batches()
+
+    truth = _best(index.vectors.mapInArrow(score_all, _FOUND), k).toArrow()
+    if not len(truth):
+        return np.ones(index.router.n_partitions)
+    turns = index.router.ranking(_matrix(trial["vector"])).argsort(axis=1)
+    rows = pc.index_in(truth["query_id"], trial["id"]).to_numpy()
+    found = np.bincount(turns[rows, truth["partition"].to_numpy()], minlength=turns.shape[1])
+    return found.cumsum() / len(truth)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), F.asc("id")], k)
 
 
-def _drawn(vectors: DataFrame, size: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id", F.lit(size)), "id").limit(size)
+def _drawn(vectors: DataFrame, n_rows: int, size: int) -> DataFrame:
+    """At most ``size`` of ``n_rows`` vectors, by hash. Only about twice as many are gathered."""
+    draw = F.pmod(F.xxhash64("id", F.lit(size)), F.lit(max(n_rows, 1)))
+    return vectors.where(draw < 2 * size + 64).orderBy(draw, "id").limit(size)
 
 
 def _learned_router(sample: DataFrame, n_partitions: int) -> Router:
@@ -173,13 +182,13 @@ def _learned_router(sample: DataFrame, n_partitions: int) -> Router:
     return Router([np.float32(values).reshape(shape) for shape, values in fitted.collect()])
 
 
-def _route(index: VectorIndex, probes: int, least_rows: int = 0) -> Column:
+def _route(index: VectorIndex, probes: int, least_rows: int) -> Column:
     """The partitions that a query visits, likeliest first."""
     router, sizes = index.router, index.sizes
 
     @F.arrow_udf("array<bigint>")
     def route(values: pa.Array) -> pa.Array:
-        order = np.argsort(-router.logits(_matrix(values)), axis=1, kind="stable")
+        order = router.ranking(_matrix(values))
         visited = sizes[order].cumsum(axis=1) - sizes[order] < least_rows
         visited[:, :probes] = True
         return arrays.lists_of(order[visited], visited.sum(axis=1))
@@ -207,8 +216,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _best_in_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+def _best_among(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    ids = dict.fromkeys(["query_id", "id", "partition"], pa.int64())
+    schema = pa.schema({**ids, "score": pa.float64()})
     if not len(queries) or not len(candidates):
         return schema.empty_table()
     parts = _ranked(queries, candidates.sort_by("id"), k)
@@ -223,6 +233,7 @@ def _ranked(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[list[np
     order = kinds.argsort(kind="stable")
     contenders = order[arrays.places_in_runs(kinds[order]) <= k]
     ids, components = ids[contenders], vectors[contenders].T.copy()
+    partitions = candidates["partition"].to_numpy()[contenders]
     rounding = 4 * len(components) * np.finfo(float).eps * np.abs(components).max(axis=1)
     cut = max(len(ids) - k - 1, 0)
 
@@ -237,4 +248,4 @@ def _ranked(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[list[np
             scores += ours[rows] * theirs[columns]
         order = np.lexsort((ids[columns], -scores, rows))
         best = order[arrays.places_in_runs(rows[order]) < k]
-        yield [query_ids[rows[best]], ids[columns[best]], scores[best]]
+        yield [query_ids[rows[best]], ids[columns[best]], partitions[columns[best]], scores[best]]

@@ -36,6 +36,10 @@ class Router:
         """For each vector and partition, a number that grows with the partition's probability."""
         return _forward(self.weights, _directions(with_width(vectors, len(self.weights[0]))))[1]
 
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all partitions, likeliest first."""
+        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+
 
 SINGLE_PARTITION = Router([np.zeros((1, 1)), np.zeros(1)] * 2)
 
