@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import valid_text, with_fields
 from tallyhouse.llm.words import NOT_ALPHABETIC, Words, split_words, window_hashes, word_hashes
-from tallyhouse.session import materialized
+from tallyhouse.session import materialized, scratch_space
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -55,7 +55,7 @@ def learn_languages(
     ``p``. Rarer words are scored by their n-grams. More than ``MAX_LANGUAGES`` labels are an error.
     """
     lengths = [_WHOLE_WORD, *range(longest_ngram, 0, -1)]
-    counts = materialized(
+    counts = (
         labelled.select(F.col(label).cast("string").alias("lang"), valid_text(text).alias("text"))
         .where("lang IS NOT NULL")
         .mapInArrow(_count_words, "lang string, word string, uses bigint")
@@ -68,18 +68,8 @@ def learn_languages(
         .groupBy("lang", "length", "feature")
         .agg(F.sum("uses").alias("uses"))
     )
-    totals = counts.groupBy("lang", "length").agg(F.sum("uses").alias("total"))
-    word_totals = totals.where(F.col("length") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
-    languages = [row.lang for row in word_totals.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label} holds more than {MAX_LANGUAGES} languages")
-
-    kept = (
-        counts.join(F.broadcast(totals), ["lang", "length"])
-        .select("lang", "length", "feature", (F.col("uses") / F.col("total")).alias("share"))
-        .where(F.col("share") >= len(languages) * len(lengths) / max_features)
-        .toArrow()
-    )
+    with scratch_space(labelled.sparkSession):
+        languages, kept = _frequent_features(materialized(counts), max_features / len(lengths))
     tables = {size: _table(kept.filter(pc.field("length") == size), languages) for size in lengths}
     return LanguageModel(languages, tables)
 
@@ -113,6 +103,21 @@ def keep_identified(
     return documents.where(found["lang_pred"].isin(wanted) & (found["score"] > min_score))
 
 
+def _frequent_features(counts: DataFrame, most_per_length: float) -> tuple[list[str], pa.Table]:
+    """The languages, commonest first, and the features to keep with their ``share``."""
+    totals = counts.groupBy("lang", "length").agg(F.sum("uses").alias("total"))
+    word_totals = totals.where(F.col("length") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
+    languages = [row.lang for row in word_totals.take(MAX_LANGUAGES + 1)]
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    kept = (
+        counts.join(F.broadcast(totals), ["lang", "length"])
+        .select("lang", "length", "feature", (F.col("uses") / F.col("total")).alias("share"))
+        .where(F.col("share") >= len(languages) / most_per_length)
+    )
+    return languages, kept.toArrow()
+
+
 def _prediction(documents: DataFrame, model: LanguageModel, text: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.plain_sql import plain_sql
 from tests.support import assert_same_rows, frame, rows
 
@@ -25,6 +26,7 @@ def test_licence_and_shard_reports_on_known_texts(spark, tmp_path):
         (1, 0, 0, None, None, "", "", 0.0),
         (2, 10, 3, 1, 8, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
     ]
-    empty, filled = rows(queries.document_shards(spark, str(tmp_path)))
+    main(["document_shards", "--input", str(tmp_path), "--result", str(tmp_path / "shards")])
+    empty, filled = rows(spark.read.parquet(str(tmp_path / "shards")))
     assert empty[:4] == (1, 16, 0, "key") and filled[1] == 16 + 37
     assert all(0 <= row[4] < 40 and row[6] in (row[4], 40) for row in (empty, filled))
