@@ -60,9 +60,9 @@ class _Element:
 def page_lines(page: str) -> list[dict]:
     """The non-empty lines of a page, without those of scripts, menus, adverts and the like.
 
-    Each has its ``text``, its ``scope``, its ``weight`` in characters (not counting links outside
-    an article), and whether the edge of a layout container or of furniture puts a ``gap`` before
-    it. Unclosed, stray and misnested tags are tolerated.
+    Each has its ``text``, its ``scope``, whether it ``is_title``, and whether the edge of a layout
+    container puts a ``gap`` before it. Its ``weight`` is its length, or 0 if it lies
+    outside an article and is mostly links. Unclosed, stray and misnested tags are tolerated.
     """
     reader, position = _LineReader(), 0
     for markup in _MARKUP.finditer(page):
@@ -82,24 +82,30 @@ class _LineReader:
         self.lines = []
         self._elements = [_Element()]
         self._open = Counter()
-        self._pieces, self._weight, self._gap = [], 0, False
+        self._pieces, self._linked, self._gap = [], 0, False
 
     def add_text(self, text: str) -> None:
         element = self._elements[-1]
-        if element.furniture:
-            self._gap |= element.scope != ARTICLE and not self._pieces
-        elif text:
+        if text and not element.furniture:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self._pieces.append(text)
-            if element.scope == ARTICLE or not element.in_link:
-                self._weight += len(text.strip())
+            if element.in_link and element.scope != ARTICLE:
+                self._linked += len(" ".join(text.split()))
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            weight, scope = min(self._weight, len(text)), self._elements[-1].scope
-            self.lines.append({"text": text, "weight": weight, "scope": scope, "gap": self._gap})
+            element = self._elements[-1]
+            self.lines.append(
+                {
+                    "text": text,
+                    "weight": len(text) if 2 * self._linked <= len(text) else 0,
+                    "scope": element.scope,
+                    "gap": self._gap,
+                    "is_title": element.block == "h1",
+                }
+            )
             self._gap = False
-        self._pieces, self._weight = [], 0
+        self._pieces, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:

@@ -5,17 +5,23 @@ lengths are summed over a sliding window of lines. The main text starts where th
 ends where it dives to zero. Each page is handled on its own row, without a shuffle.
 """
 
+import operator
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyhouse.llm.arrays import text_slices
 from tallyhouse.llm.columns import let, valid_text
-from tallyhouse.llm.html_lines import page_lines
+from tallyhouse.llm.html_lines import ARTICLE, MAIN, PAGE, page_lines
+
+_BLOCKS = "array<struct<text: string, weight: int, scope: int, gap: boolean, is_title: boolean>>"
 
-_LINE = pa.struct(
-    {"text": pa.string(), "weight": pa.int32(), "scope": pa.int32(), "gap": pa.bool_()}
-)
+# A hill, or a marked part without a title, is an aside if it has less than this share of the text.
+_MINOR_SHARE = 1 / 3
 
 
 def extract_main_text(
@@ -27,31 +33,44 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each whole page's main text as ``output``, in place of any column of that name.
 
-    A ``window`` of lines surges if it holds ``surge`` characters, or as many as any on a shorter
-    page. The text runs from the foot of the first surge, so that a short title is kept, to the dive
-    after the last. If a page marks an article or a main part, lines outside it count as empty.
-    Blocks are joined by one line feed, with references decoded and white space collapsed.
+    The sums over ``window`` lines form hills. The largest counts, and so does any of comparable
+    size that surges to ``surge`` characters. The text runs from the foot of the first, so that a
+    short title is kept, to the dive after the last. Lines outside a marked article or main part
+    count as empty, as do lines outside an article that are mostly links. Blocks are joined by one
+    line feed, with references decoded and white space collapsed.
 
     A page that is null, empty or only furniture gives an empty text. Repeated rows are each
     handled.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
+    block_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
 
-    @F.arrow_udf("array<struct<text: string, weight: int, scope: int, gap: boolean>>")
-    def strip_markup(batch: pa.Array) -> pa.Array:
-        parts = (map(page_lines, part.to_pylist()) for part in text_slices(batch))
-        return pa.concat_arrays([pa.array(part, pa.list_(_LINE)) for part in parts])
+    @F.arrow_udf(_BLOCKS)
+    def strip_markup(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for batch in batches for part in text_slices(batch)):
+            yield pa.array(map(page_lines, part.to_pylist()), block_type)
 
     def main_text(lines: Column) -> Column:
         sums = let(lines["weight"], lambda weights: _window_sums(weights, window))
-        kept = let(sums, lambda sums: _surge_to_dive(lines["text"], sums, window, surge))
+        kept = let(let(sums, _hills), lambda hills: _surge_to_dive(lines["text"], hills, surge))
         return F.coalesce(F.array_join(kept, "\n"), F.lit(""))
 
     lines = let(strip_markup(valid_text(html)), lambda blocks: _laid_out(blocks, window))
     return pages.withColumn(output, let(lines, main_text))
 
 
+def _main_scope(blocks: Column) -> Column:
+    """The narrowest marked part that has a title or a fair share of the text."""
+
+    def is_credible(scope: int) -> Column:
+        inside = F.filter(blocks, lambda block: block["scope"] >= scope)
+        is_large = _total(inside["weight"]) > _MINOR_SHARE * _total(blocks["weight"])
+        return F.array_contains(inside["is_title"], True) | is_large
+
+    return F.when(is_credible(ARTICLE), ARTICLE).when(is_credible(MAIN), MAIN).otherwise(PAGE)
+
+
 def _laid_out(blocks: Column, window: int) -> Column:
     """Lines of ``text`` and ``weight``, with a window of empty ones at each gap and each end."""
     empty = F.struct(F.lit(None).cast("string").alias("text"), F.lit(0).alias("weight"))
@@ -59,13 +78,14 @@ def _laid_out(blocks: Column, window: int) -> Column:
 
     def within(scope: Column) -> Column:
         def lines_of(block: Column) -> Column:
-            line = F.array(F.struct(block["text"].alias("text"), block["weight"].alias("weight")))
+            filled = F.struct(block["text"].alias("text"), block["weight"].alias("weight"))
+            line = F.array(F.when(block["weight"] > 0, filled).otherwise(empty))
             spaced = F.when(block["scope"] < scope, gap).when(block["gap"], F.concat(gap, line))
             return spaced.otherwise(line)
 
         return F.flatten(F.transform(blocks, lines_of))
 
-    return F.concat(gap, let(F.array_max(blocks["scope"]), within), gap)
+    return F.concat(gap, let(_main_scope(blocks), within), gap)
 
 
 def _window_sums(weights: Column, window: int) -> Column:
@@ -75,17 +95,37 @@ def _window_sums(weights: Column, window: int) -> Column:
     return F.transform(weights, total_from)
 
 
-def _surge_to_dive(texts: Column, sums: Column, window: int, surge: int) -> Column:
-    def positions(holds) -> Column:
-        return F.transform(sums, lambda total, at: F.when(holds(total, at), at))
+def _hills(sums: Column) -> Column:
+    """The ``foot``, ``dive``, ``peak`` and ``area`` of each stretch of sums above zero."""
+
+    def crossings(direction: Callable) -> Column:
+        def place(total: Column, at: Column) -> Column:
+            return F.when(direction(total > 0, F.get(sums, at - 1) > 0), at)
+
+        return F.array_compact(F.transform(sums, place))
+
+    def hill(foot: Column, dive: Column) -> Column:
+        heights = F.slice(sums, foot + 1, dive - foot)
+        fields = {"foot": foot, "dive": dive, "peak": F.array_max(heights), "area": _total(heights)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return F.zip_with(crossings(operator.gt), crossings(operator.lt), hill)
+
+
+def _surge_to_dive(texts: Column, hills: Column, surge: int) -> Column:
+    def beside(largest: Column) -> Column:
+        def counts(hill: Column) -> Column:
+            surges = (hill["peak"] >= surge) & (hill["area"] > _MINOR_SHARE * largest)
+            return surges | (hill["area"] == largest)
+
+        return F.filter(hills, counts)
+
+    def between(kept: Column) -> Column:
+        foot = F.array_min(kept["foot"])
+        return F.slice(texts, foot + 1, F.array_max(kept["dive"]) - foot)
 
-    def around(surges: Column) -> Column:
-        def dives(side) -> Column:
-            return positions(lambda total, at: (total == 0) & side(at))
+    return let(let(F.array_max(hills["area"]), beside), between)
 
-        foot = let(F.array_min(surges), lambda first: F.array_max(dives(lambda at: at < first)))
-        dive = let(F.array_max(surges), lambda last: F.array_min(dives(lambda at: at > last)))
-        return let(foot + window, lambda start: F.slice(texts, start + 1, dive - start))
 
-    level = F.greatest(F.least(F.array_max(sums), F.lit(surge)), F.lit(1))
-    return let(let(level, lambda level: positions(lambda total, _: total >= level)), around)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)

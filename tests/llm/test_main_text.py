@@ -30,6 +30,10 @@ PAGES = {
         "<p hidden>no<p><a href=x>Link</a><footer>Tags</footer></article></div></form>"
         f"<div id=comments><article><p>{LONG}</p></article></div><aside>{LONG}</aside>"
     ): "Title\nShort.\nLink",
+    (
+        f"<div><h1>Title</h1>{f'<p>{LONG}</p>' * 4}<div class=ad>Buy</div><p>End.</div>"
+        f"<div><div><b>A reader</b><p>{LONG}</div></div><article>A teaser</article>"
+    ): "\n".join(["Title", *[LONG] * 4, "End."]),
     "<ul><li class=share>no<li>yes</ul></b></div><a href='": "yes",
     "<div>" * 20_000 + "<p>word</p>" * 20_000: "\n".join(["word"] * 20_000),
     "<p>&#" + "9" * 5000 + ";": "\ufffd",
