@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import arrived_between
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.profile import profile_columns
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.csv_files import export_csv, load_csv
@@ -57,10 +58,22 @@ def set_up_product_tables(store: Store, products: DataFrame, sales: DataFrame) -
 
 
 def land_sales(landed: Table, sales: DataFrame, load_no: int) -> None:
-    """Append the sales whose id is not stored yet, each to the partition of its own date."""
-    stored_ids = landed.read_near(sales.select("id")).select("id")
-    earliest = first_per_group(sales, ["id"], [F.asc("arrived_at"), F.asc("sale_date")])
-    new = earliest.join(stored_ids, "id", "left_anti")
+    """Append the sales whose id is not stored yet, each to the partition of its own date.
+
+    Clashes are found on the ids alone, so other rows are shuffled only once, by date.
+    """
+    ids, offers = sales.select("id"), F.sum("offered")
+    clashes = (
+        ids.withColumn("offered", F.lit(1))
+        .union(landed.read_near(ids).select("id", F.lit(0)))
+        .groupBy("id")
+        .agg(offers.alias("offers"), (F.count("*") > offers).alias("is_stored"))
+        .where("offers > 1 OR offers = 1 AND is_stored")
+    )
+    flagged = look_up(sales, clashes, "id")
+    order = [F.asc("arrived_at"), F.asc("sale_date")]
+    earliest = first_per_group(flagged.where("NOT is_stored"), ["id"], order)
+    new = flagged.where(F.isnull("offers")).union(earliest)
     landed.append(new.withColumn("load_no", F.lit(load_no)))
 
 
