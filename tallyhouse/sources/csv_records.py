@@ -29,6 +29,9 @@ _MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
 # A line's position is its block's number followed by this many bits for its place in the block.
 _LINE_BITS = 33
 
+# A record that goes on for longer has a quote that was never closed, and fails the job.
+_MAX_RECORD_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class CsvRecords:
@@ -199,6 +202,8 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
             texts = pc.binary_join(pieces, pa.scalar("\n", batch["text"].type))
             yield pa.record_batch({"position": batch["position"].take(bounds[:-1]), "text": texts})
             unfinished = [batch.slice(bounds[-1])]
+            if unfinished[0].nbytes > _MAX_RECORD_BYTES:
+                raise ValueError(f"a quote is left open in {batch['text'][bounds[-1]]!s:.200}")
 
     # The end of a file closes a quote that was left open.
     flags = [(flag & ~F.col("ends_file")).alias(name) for name, flag in _quote_flags().items()]

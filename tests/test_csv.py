@@ -99,6 +99,15 @@ def test_a_quote_left_open_ends_with_its_file(spark, setting, tmp_path):
     assert read_records(spark, tmp_path) == ("a", ['"left open\nto the end', "next"])
 
 
+def test_a_quote_that_is_never_closed_fails_before_it_fills_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.csv_records._MAX_RECORD_BYTES", 1000)
+    # Deliberately corrupted.
+    (tmp_path / "open.csv").write_text('a,b\n1,"stray\n' + "2,plain\n" * 30_000)
+    with open_csv(spark, str(tmp_path / "open.csv")) as source:
+        with pytest.raises(Exception, match='left open in 1,"stray'):
+            source.records.collect()
+
+
 def test_blocks_that_move_between_scans_fail_the_job_instead_of_losing_lines(
     spark, setting, tmp_path
 ):
