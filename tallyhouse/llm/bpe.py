@@ -40,6 +40,7 @@ _ID_BYTES = 4
 
 # A broadcast word also takes a hash and two offsets.
 _BYTES_PER_WORD = 16
+_KNOWN_WORDS = pa.schema({"hash": pa.uint64(), "word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -98,14 +99,14 @@ def encode(
     kinds = context.broadcast(character_kinds())
     with scratch_space(documents.sparkSession):
         common = _common_words(documents.select(valid_text(text)), kinds, broadcast_bytes)
-        known = context.broadcast(_known_words(common, vocabulary))
-    pa.default_memory_pool().release_unused()
+        parcels = context.broadcast(_folded_parcels(common, vocabulary))
     ranks = context.broadcast(vocabulary.ranks)
 
     @F.arrow_udf("runs array<array<int>>, rare_words array<binary>, gaps array<int>")
     def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _known_words(parcels.value)
         for part in (part for texts in batches for part in text_slices(texts)):
-            yield _known_runs(*split_texts(part, kinds.value), known.value, ranks.value)
+            yield _known_runs(*split_texts(part, kinds.value), known, ranks.value)
 
     name = free_name(documents, "found")
     found = F.col(name)
@@ -209,19 +210,32 @@ def _common_words(texts: DataFrame, kinds, limit: int) -> DataFrame:
     return recurring.where(band.isin(fitting))
 
 
-def _known_words(common: DataFrame, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """The ``hash``, ``word`` and ``ids`` of all pieces and common words, in the order of hashes."""
-    tasks = common.sparkSession.sparkContext.defaultParallelism
+def _folded_parcels(common: DataFrame, vocabulary: Vocabulary) -> list[bytes]:
+    """The ids of all pieces and then of the common words, packed by the tasks that fold them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"parcel": [_parcel(*batch.columns)]}) for batch in batches)
+
     folded = (
-        common.repartition(tasks, "word")
+        common.repartition(common.sparkSession.sparkContext.defaultParallelism, "word")
         .select("word", _fold_merges(F.col("word"), vocabulary).alias("ids"))
-        .toArrow()
+        .mapInArrow(pack, "parcel binary")
     )
-    pieces = [list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]]
-    # The sort is stable, so a word that is a piece is found as one.
-    known = pa.concat_tables([pa.table(pieces, schema=folded.schema), folded])
-    hashes = pa.chunked_array(map(word_hashes, known["word"].chunks))
-    return known.append_column("hash", hashes).sort_by("hash").combine_chunks().to_batches()[0]
+    ranks = vocabulary.ranks
+    pieces = _parcel(pa.array(list(ranks)), pa.array([[rank] for rank in ranks.values()]))
+    return [pieces, *(row.parcel for row in folded.collect())]
+
+
+def _parcel(words: pa.Array, ids: pa.Array) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, _KNOWN_WORDS, options=options) as stream:
+        stream.write(pa.record_batch([word_hashes(words), words, ids], _KNOWN_WORDS))
+    return sink.getvalue().to_pybytes()
+
+
+def _known_words(parcels: list[bytes]) -> pa.RecordBatch:
+    """All parcels in the order of hashes. The sort is stable, so a piece is found as one."""
+    return pa.concat_batches([next(pa.ipc.open_stream(part)) for part in parcels]).sort_by("hash")
 
 
 def _ids_of(words: pa.Array, known: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.ListArray:
