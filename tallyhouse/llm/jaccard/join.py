@@ -18,6 +18,9 @@ TASK_LOAD = 2_000_000
 
 _BYTES_PER_ROW = 64
 
+# The broadcast bitmap of linked texts has at most so many 64-bit words, however many they are.
+_SIEVE_WORDS = 1 << 20
+
 
 def jaccard_groups(
     documents: DataFrame,
@@ -76,15 +79,31 @@ def drop_near_duplicates(
         "fingerprint", "leads", "leader_id", F.isnotnull("repeated")
     )
 
-    judged = look_up(
-        documents.withColumn(fingerprint, _fingerprint(text)), verdicts.toDF(*names), fingerprint
-    )
+    marked = documents.withColumn(fingerprint, _fingerprint(text))
+    unlinked, suspects = _sifted(marked, fingerprint, linked)
+    judged = look_up(suspects, verdicts.toDF(*names), fingerprint)
     kept = judged.where(F.isnull(leads) | F.col(leads) & F.col(key).eqNullSafe(F.col(leader_id)))
-    if repeats.isEmpty():
-        return kept.drop(*names)
-    is_tied = F.col(tied).eqNullSafe(True)
-    one_of_each = kept.where(is_tied).dropDuplicates([fingerprint])
-    return kept.where(~is_tied).union(one_of_each).drop(*names)
+    if not repeats.isEmpty():
+        is_tied = F.col(tied).eqNullSafe(True)
+        kept = kept.where(~is_tied).union(kept.where(is_tied).dropDuplicates([fingerprint]))
+    return unlinked.drop(fingerprint).union(kept.drop(*names))
+
+
+def _sifted(rows: DataFrame, fingerprint: str, linked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly not ``linked``, and so need no shuffle, and the other rows."""
+    word, bits = (free_name(rows, name) for name in ("word", "bits"))
+
+    def place_of(name: str) -> tuple[Column, Column]:
+        position = F.pmod(F.xxhash64(name), F.lit(64 * _SIEVE_WORDS))
+        return F.shiftright(position, 6), (position % 64).cast("int")
+
+    number, bit = place_of("fingerprint")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = linked.groupBy(number.alias(word)).agg(F.bit_or(flag).alias(bits))
+    number, bit = place_of(fingerprint)
+    tested = rows.join(F.broadcast(sieve), number == F.col(word), "left")
+    is_set = F.getbit(F.coalesce(bits, F.lit(0)), bit) == 1
+    return tested.where(~is_set).drop(word, bits), tested.where(is_set).drop(word, bits)
 
 
 def _fingerprint(text: str) -> Column:
