@@ -4,7 +4,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from tallyhouse.llm.arrays import offsets_of, run_starts
 
@@ -21,11 +21,17 @@ _EDGE_BYTE = b"\xff"
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
     codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = codes.tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(everything), _SIGN, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, everything):
-            kinds[run.start() : run.end()] = kind
+    data = np.frombuffer(codes.tobytes().decode("utf-32-le", "replace").encode(), np.uint8)
+    buffers = [np.append(np.flatnonzero(~_continues(data)), len(data)), data]
+    characters = pa.Array.from_buffers(
+        pa.large_string(), len(codes), [None, *map(pa.py_buffer, buffers)]
+    )
+    tests = {_LETTER: pc.utf8_is_alpha, _NUMBER: pc.utf8_is_numeric, _SPACE: pc.utf8_is_space}
+    kinds = np.full(len(codes), _SIGN, np.uint8)
+    for kind, holds in tests.items():
+        kinds[holds(characters).to_numpy(zero_copy_only=False)] = kind
+    # Arrow counts the four ASCII separator controls as white space, which Unicode does not.
+    kinds[0x1C:0x20] = _SIGN
     return kinds
 
 

@@ -17,6 +17,7 @@ from tests.support import frame, plan_of, rows
 
 DRAW = random.Random(3)
 KINDS = character_kinds()
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 TEXTS = [
     *ODD_TEXTS,
     "It's what they'll say:  don't <|endoftext|> 12345 \r\n\n  end ",
@@ -58,8 +59,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     assert "Exchange" not in plan_of(encoded)
 
 
+@pytest.mark.parametrize("pattern, example", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", " ")])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(pattern, example):
+    ranks = {bytes([code]): code for code in range(256)}
+    sieve = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    characters = [chr(code) for code in range(len(KINDS)) if not 0xD800 <= code < 0xE000]
+    ours = "".join(one for one in characters if KINDS[ord(one)] == KINDS[ord(example)])
+    assert set(ours) == set(sieve.decode(sieve.encode_ordinary("".join(characters))))
+
+
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text() | st.text("''  strevmld1é²!—\n\x1c\x85\u2003"), max_size=20))
+@given(st.lists(st.text(ASSIGNED) | st.text("''  strevmld1é²!—\n\x1c\x85\u2003"), max_size=20))
 def test_texts_are_split_as_the_pattern_splits_them(texts):
     words, counts = split_texts(pa.array(texts, pa.string()), KINDS)
     expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
