@@ -17,7 +17,7 @@ from tallyhouse.sources.locations import Location
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batches import Batch, has_started, start, take_first_batch
 
-# Written last, so it also shows that the copy is whole.
+# The size of each file that a copy covers. Written last, so it also shows that the copy is whole.
 _COVERED_FILES = "covers.json"
 
 
@@ -30,6 +30,10 @@ def input_stream(
     if (copy := _opening_copy(store, name)) is None:
         return stream
     covered = json.loads((copy / _COVERED_FILES).read_text())
+    for uri, size in covered.items():
+        file = Location.from_encoded(spark, uri)
+        if file.is_file() and file.stamp()[0] != size:
+            raise RuntimeError(f"{uri} has changed since it was streamed: add rows as new files")
     opening = spark.readStream.schema(stream.schema).parquet((copy / "inbox/*").uri)
     return stream.where(~from_files(covered)).union(opening)
 
@@ -72,7 +76,8 @@ def replay_input(
             copy = _copies(store, name).new_child("copy-")
             parts = rows.withColumn("delivery", _delivery_number(rows, cut_by, deliveries))
             parts.write.partitionBy("delivery").parquet(copy.uri)
-            (copy / _COVERED_FILES).write_text(json.dumps(files))
+            sizes = {uri: Location.from_encoded(copy.spark, uri).stamp()[0] for uri in files}
+            (copy / _COVERED_FILES).write_text(json.dumps(sizes))
             deliver_next(store, name)
 
     start(stream(), take, store, name).awaitTermination()

@@ -84,6 +84,14 @@ def test_a_replay_delivers_ordered_batches_and_nothing_once_it_has_finished(stor
     assert [number for batch in batches for (number,) in batch] == list(range(90))
 
 
+def test_a_file_that_is_rewritten_after_its_replay_stops_the_stream(store, tmp_path):
+    lines = write_inputs(tmp_path / "in", visit_lines=[(1, "", "")])
+    replay_input(lines, "visit_lines", lambda _: None, store, "lines", cut_by="line_no")
+    write_inputs(tmp_path / "in", visit_lines=[(n, "", "") for n in range(9)])
+    with pytest.raises(RuntimeError, match="has changed"):
+        replay_input(lines, "visit_lines", lambda _: None, store, "lines", cut_by="line_no")
+
+
 def test_a_batch_that_is_offered_again_is_not_taken_again(store):
     lines = frame("visit_lines", [(1, "a.csv", "made up and broken")])
     for _ in range(2):
