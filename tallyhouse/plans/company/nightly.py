@@ -119,11 +119,11 @@ def run_jobs(
     rerun_refused: bool = False,
 ) -> None:
     """Run each unfinished job on its window, side by side, and put its outcome in the journal."""
-    journal, finished = store.journal, (OK,) if rerun_refused else (OK, REFUSED)
+    journal = store.journal
 
     def finish(job: DailyJob) -> None:
         run_date = windows[job].last
-        if journal.status(job.name, run_date) in finished:
+        if _is_finished(job, store, run_date, rerun_refused):
             return
         try:
             _run_with_retry(job, store, windows[job], [read(name) for name in job.inputs])
@@ -141,6 +141,15 @@ def run_jobs(
         raise ExceptionGroup("daily jobs failed", failures)
 
 
+def _is_finished(job: DailyJob, store: Store, run_date: date, rerun_refused: bool) -> bool:
+    status = store.journal.status(job.name, run_date)
+    if status != OK:
+        return status == REFUSED and not rerun_refused
+    # A backfill may since have rebuilt the summary without this run.
+    run_ids = store.table(job.target).run_ids
+    return not run_ids or run_date.isoformat() in run_ids
+
+
 def _run_with_retry(
     job: DailyJob, store: Store, window: DateRange, inputs: list[DataFrame]
 ) -> None:

@@ -142,6 +142,7 @@ def test_nightly_runs_go_on_from_a_backfill(spark, store, steady_inputs):
         unbroken = replays[name](spark, steady_inputs, runs=DateRange(april(22), april(29)))
         assert rows(store.read(name)) == rows(unbroken.drop("runs_applied"))
 
+    company.nightly_run(spark, steady_inputs, store.root.uri, april(29), DAILY_JOBS[:3])
     side_by_side(backfill, replays)
     for day in (28, 29):
         company.nightly_run(spark, steady_inputs, store.root.uri, april(day), DAILY_JOBS[:3])
