@@ -11,6 +11,7 @@ numbered file that lists the table's folders::
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -35,6 +36,8 @@ _MERGED_AT_ONCE = 8
 # So many version files are kept beyond the readable ones, to find the rows of recent loads.
 _REMEMBERED_VERSIONS = 32
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -175,7 +178,6 @@ class Table(TakesRuns):
         self, rows: DataFrame, notes: Mapping | None = None, foreign_keys: Sequence[ForeignKey] = ()
     ) -> None:
         """Add rows. Stored ones are rewritten only to merge a long series of appends."""
-        self._merge_appends()
         self._change(rows, self._current().folders, self._notes_with(notes), foreign_keys)
 
     def append_by_position(self, rows: DataFrame) -> None:
@@ -204,8 +206,6 @@ class Table(TakesRuns):
 
         Rows of other partitions are an error, unless ``append_others`` lets them be added.
         """
-        if append_others:
-            self._merge_appends()
         kept = self._split(self._current().folders, values)[1]
         self._change(rows, kept, self._notes_with(notes), (), None if append_others else values)
 
@@ -215,7 +215,7 @@ class Table(TakesRuns):
         The latest change stays readable on its own, since the retry of a stopped job may need it.
         """
         version = self._current()
-        rows = self.read().hint("rebalance", *filter(None, [self.spec.partition_by]))
+        rows = self._rebalanced(self.read())
         self._change(rows, [], version.notes, last_write=version.last_write)
 
     def drop(self, if_exists: bool = False) -> None:
@@ -277,6 +277,7 @@ class Table(TakesRuns):
         )
         if not written:
             draft.discard()
+        self._merge_appends()
 
     def _enforce(
         self, spec: TableSpec, staged: DataFrame, kept: list[str], others: Sequence[ForeignKey]
@@ -295,21 +296,24 @@ class Table(TakesRuns):
 
     def _merge_appends(self) -> None:
         """Keep a partition's folders to the logarithm of its appends, and a row's rewrites too."""
-        while crowded := self._crowded_folders():
-            version, draft = self._version, self._folder.new_child("write=w")
-            generation = 1 + max(version.generations.get(name, 0) for name in crowded)
-            try:
-                written = self._stage(self._scan(crowded).hint("rebalance"), draft)
-            except BaseException:
-                draft.discard()
-                raise
-            merged = replace(
-                version,
-                number=version.number + 1,
-                folders=[name for name in version.folders if name not in crowded] + written,
-                generations=version.generations | dict.fromkeys(written, generation),
-            )
-            self._commit(merged)
+        if not (crowded := self._crowded_folders()):
+            return
+        version, draft = self._version, self._folder.new_child("write=w")
+        try:
+            written = self._stage(self._rebalanced(self._scan(crowded)), draft)
+        except Exception:
+            # The change itself is stored, and the next one will try again.
+            log.exception("the appends to %s could not be merged", self.spec.name)
+            draft.discard()
+            return
+        generation = 1 + version.generations.get(crowded[0], 0)
+        merged = replace(
+            version,
+            number=version.number + 1,
+            folders=[name for name in version.folders if name not in crowded] + written,
+            generations=version.generations | dict.fromkeys(written, generation),
+        )
+        self._commit(merged)
 
     def _crowded_folders(self) -> list[str]:
         version, peers = self._current(), defaultdict(list)
@@ -319,7 +323,10 @@ class Table(TakesRuns):
         for (generation, _), names in peers.items():
             if len(names) >= 2 * _MERGED_AT_ONCE:
                 crowded[generation] += names[:_MERGED_AT_ONCE]
-        return crowded[min(crowded, default=0)]
+        return crowded[max(crowded, default=0)]
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
 
     def _stage(self, rows: DataFrame, draft: Location) -> list[str]:
         column = self.spec.partition_by

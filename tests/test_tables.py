@@ -218,6 +218,18 @@ def test_many_appends_leave_few_folders_and_version_files(spark, store):
         table.read_load("load 3")
 
 
+def test_merging_appends_keeps_partitions_apart_and_spares_the_quiet_ones(store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables._MERGED_AT_ONCE", 2)
+    table = store.table(BY_DAY)
+    table.create_as(days((april(2), 0)))
+    quiet = table.read().inputFiles()
+    for value in range(4):
+        table.append(days((april(1), value), (None, value)))
+    assert rows(table.read_partitions([None])) == [(None, value) for value in range(4)]
+    assert len(table.read_partitions([april(1)]).inputFiles()) == 3
+    assert table.read_partitions([april(2)]).inputFiles() == quiet
+
+
 def test_data_of_another_process_is_listed_but_never_deleted(spark, store, tmp_path):
     store.table(PLAIN).create_as(pairs((1, 1)))
     inherited = Store(spark, str(shutil.copytree(store.root.uri, tmp_path / "inherited")))
