@@ -8,17 +8,19 @@ shuffled.
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import let, lower_ascii, nested_literal, with_fields
+from tallyhouse.llm.columns import let, nested_literal, with_fields
 from tallyhouse.llm.licence_templates import TEMPLATES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What separates words, and a translation of that into blanks and of A to Z into lower case.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_NORMAL_FORM = (ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
 
 # So many postings must agree. A template's first key phrase always has as many, so none is missed.
 _VOTES = 2
@@ -62,11 +64,12 @@ def scan_licences(
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    normal = F.translate(F.coalesce(text, F.lit("")), *_NORMAL_FORM)
+    return F.array_remove(F.split(normal, " "), "")
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+    return [word for word in text.translate(str.maketrans(*_NORMAL_FORM)).split(" ") if word]
 
 
 def _inverse_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, float]:
