@@ -6,9 +6,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take about thirty times the bytes of the texts that they describe.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a slice at a time, unless it has its own limit.
+
+    Both processes hold several copies of a batch, all of them outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES)
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -17,8 +28,6 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     first_rows = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES))
     for start, end in pairwise([*first_rows, len(texts)]):
         yield texts[start:end]
-    # Workers are reused, and Arrow would otherwise keep the most that it has ever needed.
-    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:

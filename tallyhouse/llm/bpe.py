@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists_of, offsets_of, owners_of, sorted_distinct, text_slices
+from tallyhouse.llm.arrays import (
+    lists_of,
+    offsets_of,
+    owners_of,
+    sorted_distinct,
+    text_slices,
+    use_small_batches,
+)
 from tallyhouse.llm.bpe_split import character_kinds, split_texts
 from tallyhouse.llm.columns import free_name, let, nested_literal, valid_text
 from tallyhouse.llm.words import word_hashes
@@ -95,6 +102,7 @@ def encode(
     repeated rows are each encoded. ``broadcast_bytes`` bounds the broadcast words and never changes
     the result.
     """
+    use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     kinds = context.broadcast(character_kinds())
     with scratch_space(documents.sparkSession):
@@ -235,7 +243,12 @@ def _parcel(words: pa.Array, ids: pa.Array) -> bytes:
 
 def _known_words(parcels: list[bytes]) -> pa.RecordBatch:
     """All parcels in the order of hashes. The sort is stable, so a piece is found as one."""
-    return pa.concat_batches([next(pa.ipc.open_stream(part)) for part in parcels]).sort_by("hash")
+    known = pa.concat_batches([next(pa.ipc.open_stream(part)) for part in parcels])
+    # Arrow would otherwise hold on to each copy for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    known = known.sort_by("hash")
+    pa.default_memory_pool().release_unused()
+    return known
 
 
 def _ids_of(words: pa.Array, known: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.ListArray:

@@ -93,6 +93,7 @@ def _scan(
     """The documents with a struct of findings, and the name of that column."""
     if window < 1:
         raise ValueError("a window needs at least one word")
+    arrays.use_small_batches(documents.sparkSession)
     findings = free_name(documents, "findings")
     scanned = documents.withColumn(findings, F.lit(None).cast(_FINDINGS))
     for number, share in enumerate(_shares(benchmark, broadcast_bytes)):

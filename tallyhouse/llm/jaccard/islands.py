@@ -34,6 +34,7 @@ def shingle_sets(
     too, rarest first, and is empty if they are too few for any link. Two linked texts always share
     one of their first ``n_rare`` shingles, as each can lack only so many of the other's.
     """
+    arrays.use_small_batches(documents.sparkSession)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(ceil(total_bytes / _BLOCK_BYTES), tasks)
     texts = (

@@ -54,6 +54,7 @@ def learn_languages(
     keeps the features whose relative frequency is at least ``1 / p``, which cannot be more than
     ``p``. Rarer words are scored by their n-grams. More than ``MAX_LANGUAGES`` labels are an error.
     """
+    arrays.use_small_batches(labelled.sparkSession)
     lengths = [_WHOLE_WORD, *range(longest_ngram, 0, -1)]
     counts = (
         labelled.select(F.col(label).cast("string").alias("lang"), valid_text(text).alias("text"))
@@ -121,6 +122,7 @@ def _frequent_features(counts: DataFrame, most_per_length: float) -> tuple[list[
 def _prediction(documents: DataFrame, model: LanguageModel, text: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    arrays.use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.tables))
 
     @F.arrow_udf("lang_pred string, score double")
@@ -156,20 +158,16 @@ def _summed(rows: pa.Table) -> list[pa.RecordBatch]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(language: pa.Scalar, words: Words) -> pa.Table:
-        return pa.table(
-            {
-                "lang": pa.repeat(language, len(words.vocabulary)),
-                "word": words.vocabulary.cast(pa.string()),
-                "uses": np.bincount(words.ids),
-            }
-        )
-
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            parts = [counted(language, _letter_words(part)) for part in arrays.text_slices(texts)]
-            yield from _summed(pa.concat_tables(parts))
+            for words in map(_letter_words, arrays.text_slices(texts)):
+                counts = {
+                    "lang": pa.repeat(language, len(words.vocabulary)),
+                    "word": words.vocabulary.cast(pa.string()),
+                    "uses": np.bincount(words.ids),
+                }
+                yield pa.record_batch(counts)
 
 
 def _count_features(

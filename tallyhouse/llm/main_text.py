@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tallyhouse.llm.arrays import text_slices
+from tallyhouse.llm.arrays import text_slices, use_small_batches
 from tallyhouse.llm.columns import let, valid_text
 from tallyhouse.llm.html_lines import ARTICLE, MAIN, PAGE, page_lines
 
@@ -44,6 +44,7 @@ def extract_main_text(
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
+    use_small_batches(pages.sparkSession)
     block_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
 
     @F.arrow_udf(_BLOCKS)
