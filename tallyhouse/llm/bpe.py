@@ -161,6 +161,8 @@ def _fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _fold(ids: Column, merge_maps: Column) -> Column:
+    """Make the best merge once for each two neighbouring bytes, or until none is left."""
+
     def join_of(left: Column, right: Column) -> Column:
         rank = merge_maps[left.bitwiseXOR(right)][left]
         return F.coalesce(F.shiftleft(rank, _RANK_SHIFT), F.lit(_NO_JOIN))
@@ -169,6 +171,7 @@ def _fold(ids: Column, merge_maps: Column) -> Column:
         return piece.bitwiseAND(_ID_MASK).cast("int")
 
     def merge_at(pieces: Column, at: Column) -> Column:
+        # ``at`` counts from 1. Only the merged piece and the one before it get new ranks.
         before, left, right, after = (pieces[at + step] for step in (-2, -1, 0, 1))
         merged = F.shiftright(left, _RANK_SHIFT).cast("int")
         unranked = (1 << _RANK_SHIFT) - 1
@@ -182,6 +185,7 @@ def _fold(ids: Column, merge_maps: Column) -> Column:
 
     def merge_best(pieces: Column, _: Column) -> Column:
         best = F.array_position(pieces, F.array_min(pieces)).cast("int")
+        # A fold over one element binds it as ``let`` would, but does not copy the result.
         return F.aggregate(F.array_repeat(best, 1), pieces, merge_at)
 
     def single_byte(own: Column, at: Column) -> Column:
