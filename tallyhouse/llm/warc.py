@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import computed_once
 from tallyhouse.llm.columns import valid_text
 from tallyhouse.operators.joins import fits_broadcast, look_up
 from tallyhouse.session import checkpointed
@@ -90,7 +91,7 @@ def write_archive(records: DataFrame, folder: str) -> None:
     parts = (
         records.select(record.cast("binary").alias("record"))
         .where(record.isNotNull())
-        .withColumn("head", _head(record))
+        .select(record, computed_once(head=_head(record)))
         .withColumn("size", F.greatest(F.length(record) - F.length("head") - len(_BREAK), F.lit(0)))
         .withColumn("payload", F.substring(record, F.length("head") + 1, "size"))
     )
