@@ -77,21 +77,29 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
     share = F.col("estimated_count") / F.col("total_count")
     # Keys go by their hashes, which the sketch can count and which are small for any type of key.
     hashed = F.xxhash64(F.col(key).cast("string"))
-    hashes = rows.where(F.isnotnull(key)).select(hashed.alias("_hash"))
-    hot_keys = frequent_values(hashes, "_hash", _HOT_SHARE).select(
-        "_hash", F.ceil(share * tasks * 4).cast("int").alias("_salts")
+    hot, n_salts, salt = (_unused_name(name, rows, lookup) for name in ("_hash", "_salts", "_salt"))
+    hashes = rows.where(F.isnotnull(key)).select(hashed.alias(hot))
+    hot_keys = frequent_values(hashes, hot, _HOT_SHARE).select(
+        hot, F.ceil(share * tasks * 4).cast("int").alias(n_salts)
     )
     # At most 2 / _HOT_SHARE keys, fixed by the checkpoint so that both sides see the same ones.
     hot_keys = F.broadcast(checkpointed(hot_keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(n_salts, F.lit(1))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        flagged = side.join(hot_keys, hashed == F.col("_hash"), "left")
-        return flagged.withColumn("_salt", salt).drop("_hash", "_salts")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        flagged = side.join(hot_keys, hashed == F.col(hot), "left")
+        return flagged.withColumn(salt, value).drop(hot, n_salts)
 
     # The salt comes from the reading task, since identical copies of a row would hash alike.
     # Null keys match nothing and may go anywhere.
     reader = F.spark_partition_id()
     salted = with_salt(rows, F.when(F.isnull(key), reader).otherwise(F.pmod(reader, salts)))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [key, salt], how).drop(salt)
+
+
+def _unused_name(name: str, *tables: DataFrame) -> str:
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

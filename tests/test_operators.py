@@ -101,6 +101,14 @@ def test_a_lookup_can_salt_binary_keys(spark, setting):
     assert rows(found) == [(b"\xfe", None)] + [(b"\xff", 1)] * 50
 
 
+def test_a_salted_lookup_keeps_columns_named_like_its_own(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = frame("k int, _hash string, _SALT string", [(1, "a", "b")] * 3)
+    found = look_up(facts, frame("k int, _salts string", [(1, "c")]), "k")
+    assert found.columns == ["k", "_hash", "_SALT", "_salts"]
+    assert rows(found) == [(1, "a", "b", "c")] * 3
+
+
 def serve_in_order(claims: set[tuple[int, int]]) -> list[tuple[int, int]]:
     wishes, holders, losers = defaultdict(list), {}, []
     for claimant, item in claims:
