@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
@@ -71,10 +71,15 @@ def shingle_sets(
     )
 
 
+def rare_shingles() -> Column:
+    """A row for each ``shingle`` of the first ``n_rare`` of a set."""
+    return F.explode(F.slice("shingles", 1, "n_rare")).alias("shingle")
+
+
 def on_islands(sets: DataFrame) -> DataFrame:
     """The sets that may have a link, each with the number of its ``island``."""
     linkable = sets.where("n_rare > 0")
-    rare = linkable.select("node", F.explode(F.slice("shingles", 1, "n_rare")).alias("shingle"))
+    rare = linkable.select("node", rare_shingles())
     hubs = (
         rare.groupBy("shingle")
         .agg(F.min("node").alias("hub"), F.count("*").alias("holders"))

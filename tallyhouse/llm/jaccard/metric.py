@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import owners_of, sorted_distinct
+from tallyhouse.llm.arrays import expand_ranges, owners_of, run_starts
 
 PIVOTS = 32
 
@@ -27,6 +27,7 @@ ROUNDING = 1e-9
 _LAST_BIT = 62
 _ROWS_AT_ONCE = 512
 _SHINGLES_AT_ONCE = 4096
+_MATCHES_AT_ONCE = 500_000
 
 
 def far_apart(candidates: pa.Table, threshold: Fraction) -> pa.Table:
@@ -132,25 +133,46 @@ def _distances(left: pa.Table, right: pa.Table) -> np.ndarray:
 
 
 def _overlaps(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of all intersections and unions between two lists of sets, by matrix products."""
-    shingles = sorted_distinct(pc.list_flatten(right["shingles"]).to_numpy())
-    common = np.zeros((len(left), len(right)), np.int64)
-    for ours, theirs in zip(_incidence(left, shingles), _incidence(right, shingles)):
-        common += (ours @ theirs.T).astype(np.int64)
+    """The sizes of all intersections and unions between two lists of sets.
+
+    Where few shingles match, the matches are counted one by one, and else by matrix products.
+    """
+    (ours, rows), (theirs, columns) = _postings(left), _postings(right)
+    starts, ends = theirs.searchsorted(ours), theirs.searchsorted(ours, "right")
+    shape = len(left), len(right)
+    if (ends - starts).sum() <= _MATCHES_AT_ONCE:
+        ones, others = expand_ranges(starts, ends)
+        cells = rows[ones] * len(right) + columns[others]
+        common = np.bincount(cells, minlength=len(left) * len(right)).reshape(shape)
+    else:
+        shared = ours[run_starts(ours) & (ends > starts)]
+        common = np.zeros(shape, np.int64)
+        for one, other in zip(
+            _incidence(ours, rows, len(left), shared),
+            _incidence(theirs, columns, len(right), shared),
+        ):
+            common += (one @ other.T).astype(np.int64)
     return common, left["size"].to_numpy()[:, None] + right["size"].to_numpy() - common
 
 
-def _incidence(members: pa.Table, shingles: np.ndarray) -> Iterator[np.ndarray]:
-    """Which of the sorted ``shingles`` each member holds, as matrices of bounded width."""
+def _postings(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of some members, sorted, and the row that holds each."""
     values = pc.list_flatten(members["shingles"]).to_numpy()
-    rows = owners_of(pc.list_value_length(members["shingles"]).to_numpy())
+    order = values.argsort()
+    return values[order], owners_of(pc.list_value_length(members["shingles"]).to_numpy())[order]
+
+
+def _incidence(
+    values: np.ndarray, rows: np.ndarray, n_rows: int, shingles: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Which of the sorted ``shingles`` each row holds, as matrices of bounded width."""
     columns = shingles.searchsorted(values)
     listed = shingles.take(columns, mode="clip") == values
     rows, columns = rows[listed], columns[listed]
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         width = min(_SHINGLES_AT_ONCE, len(shingles) - start)
-        inside = (columns >= start) & (columns < start + width)
-        matrix = np.zeros((len(members), width), np.float32)
+        inside = slice(*columns.searchsorted([start, start + width]))
+        matrix = np.zeros((n_rows, width), np.float32)
         matrix[rows[inside], columns[inside] - start] = 1
         yield matrix
 

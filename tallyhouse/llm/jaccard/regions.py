@@ -2,7 +2,8 @@
 
 No pivots can split a large group of near copies. But by the triangle inequality the members close
 to its pivot, its core, are all linked, so they are counted instead of compared. Only pairs with a
-member of the remaining rim are compared, in slices.
+member of the remaining rim are compared, in slices. So is a region whose members are all far from
+the pivots, such as a long chain of overlapping texts.
 """
 
 from fractions import Fraction
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.llm.jaccard import metric
+from tallyhouse.llm.jaccard.islands import rare_shingles
 from tallyhouse.operators.joins import look_up
 from tallyhouse.session import checkpointed, materialized
 
-_SET = ["node", "first_id", "copies", "size", "shingles"]
+_SET = ["node", "first_id", "copies", "size", "shingles", "n_rare"]
 _MEMBER = ["region", "guest_bits", *_SET]
 
 # Guest bits 0 and 1 mark the sides of a pair of slices. The cluster's splits take those below, and
@@ -145,10 +147,25 @@ def _slice_pairs(members: DataFrame) -> DataFrame:
     own, other = _slice(), F.col("other")
     side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
     met = F.when(F.col("in_core"), F.col("rim_slices")).otherwise(F.col("slices"))
-    paired = members.where(met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    paired = members.join(_slices_to_meet(members), ["region", "node"]).where(other < met)
     return paired.withColumns(
         {
             "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
             "guest_bits": F.col("guest_bits").bitwiseOR(side),
         }
     )
+
+
+def _slices_to_meet(members: DataFrame) -> DataFrame:
+    """For each member, the ``other`` slices of its region with which it shares a rare shingle.
+
+    No further slice can hold a link of it. So a member with few likely partners travels a few
+    times, however many slices its region has. Core members look only at the rim.
+    """
+    in_core = F.col("in_core")
+    rare = members.select("region", "node", in_core, _slice().alias("other"), rare_shingles())
+    topic = F.xxhash64("region", "shingle", in_core).alias("topic")
+    askers = F.explode(F.array_distinct(F.array(F.lit(False), ~in_core)))
+    holders = rare.withColumn("in_core", askers).select(topic, "other").distinct()
+    met = look_up(rare.select("region", "node", topic), holders, "topic", "inner")
+    return met.drop("topic").distinct()

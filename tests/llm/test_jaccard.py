@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_groups, metric
+from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_groups, metric, regions
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -85,8 +85,28 @@ def test_a_large_group_of_near_copies_is_counted_in_its_core_and_compared_at_its
     side_by_side(check, cases)
 
 
+def test_a_long_chain_of_overlapping_texts_is_not_compared_all_against_all(spark, monkeypatch):
+    words = prose(6, 3100, vocabulary=10**6)
+    texts = [" ".join(words[at : at + 100]) for at in range(0, 3000, 10)]
+    slice_pairs, journeys = regions._slice_pairs, []
+
+    def counting(members):
+        paired = slice_pairs(members)
+        journeys.append((members.first().slices, paired.count()))
+        return paired
+
+    monkeypatch.setattr(regions, "_slice_pairs", counting)
+    # Two pivots reach as little of this chain as the usual number reaches of a very long one.
+    monkeypatch.setattr(metric, "PIVOTS", 2)
+    assert rows(jaccard_groups(documents(texts), task_load=4000)) == brute_force(texts, 5, "0.8")
+    ((slices, sent),) = journeys
+    assert slices > 20 and sent < 15 * len(texts)
+
+
+@pytest.mark.parametrize("matches", [0, 10**9], ids=["by products", "by counting"])
 @pytest.mark.parametrize("threshold", ["0.5", "0.8", "0.95"])
-def test_the_recursion_within_a_task_judges_every_pair_once(threshold):
+def test_the_recursion_within_a_task_judges_every_pair_once(threshold, matches, monkeypatch):
+    monkeypatch.setattr(metric, "_MATCHES_AT_ONCE", matches)
     texts = [text for seed in range(3) for text in drifting(seed, 250, n_words=40)]
     sets = [{hash(placed) for placed in enumerate(words)} for words in texts]
     members = pa.Table.from_pylist(
