@@ -5,8 +5,15 @@ the exact remaining bytes of every record, with the address of its payload. Join
 the records byte for byte, and both the payloads and the whole records are verified on the way.
 """
 
+import io
+import re
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from string import punctuation
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +32,10 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HEADERS = "head binary, tail binary, address binary, is_revisit boolean, checksum binary"
 _PAYLOADS = "address binary, payload binary"
 
+_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", re.IGNORECASE)
+_LONGEST_HEADER = 1 << 20
+_BATCH_BYTES = 2 << 20
+
 
 def page_records(
     pages: DataFrame,
@@ -141,6 +152,16 @@ def export_warc(records: DataFrame, folder: str) -> None:
     records.where(record.isNotNull()).select(unclosed).write.text(folder, lineSep=_BREAK)
 
 
+def import_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record``, byte for byte, of a WARC file or a folder of them; ``.gz`` is unpacked.
+
+    Tasks stream their files through Arrow's file systems, so no file has to fit in memory. An empty
+    file has no records. A file that is cut off or malformed fails the job, which names it.
+    """
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return files.mapInArrow(_records_of_files, "record binary")
+
+
 def header_field(head: Column, name: str) -> Column:
     """A field of the WARC header that a record or its head starts with, or null."""
     pattern = rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)"
@@ -151,6 +172,38 @@ def _read(folder: Location, columns: str) -> DataFrame:
     return folder.spark.read.schema(columns).parquet(folder.uri)
 
 
+def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records, size = [], 0
+    for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
+        for record in _records_of_file(uri):
+            records.append(record)
+            if (size := size + len(record)) >= _BATCH_BYTES:
+                yield pa.record_batch({"record": records})
+                records, size = [], 0
+    if records:
+        yield pa.record_batch({"record": records})
+
+
+def _records_of_file(uri: str) -> Iterator[bytes]:
+    # Unlike Hadoop, Arrow wants characters beyond ASCII encoded too.
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=punctuation))
+    end = _BREAK.encode()
+    with io.BufferedReader(file_system.open_input_stream(path)) as stream:
+        while header := stream.readline(_LONGEST_HEADER):
+            while not header.endswith(end):
+                if not (line := stream.readline(_LONGEST_HEADER - len(header))):
+                    raise ValueError(f"{uri} has a record whose header does not end")
+                header += line
+            length = _CONTENT_LENGTH.search(header)
+            if not header.startswith(b"WARC/") or not length:
+                raise ValueError(f"{uri} has a record without a WARC version or a length")
+            size = int(length[1]) + len(end)
+            rest = stream.read(size)
+            if len(rest) < size or not rest.endswith(end):
+                raise ValueError(f"{uri} has a record that does not end where its length says")
+            yield header + rest
+
+
 def _distinct(payloads: DataFrame, repeated: DataFrame) -> DataFrame:
     """Each payload once. While the ``repeated`` addresses are few, no other payload is shuffled."""
     if not fits_broadcast(repeated):

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import io
 import shutil
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import warc
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, rows, side_by_side
 
 LARGE, SMALL = "é" * 500, "x" * 999
 PAGES = [
@@ -57,6 +58,35 @@ def test_exported_files_hold_responses_and_revisits(spark, tmp_path):
             assert (fields["WARC-Type"], body) == ("response", payload)
 
 
+def test_plain_and_gzipped_files_are_imported_exactly(spark, tmp_path):
+    expected, folder = rows(records_of()), tmp_path / "crawl 1"
+    warc.export_warc(records_of(), str(folder))
+    (folder / "empty.warc").touch()
+    members = [gzip.compress(record) for (record,) in expected * 3]
+    (folder / "100% é.warc.gz").write_bytes(b"".join(members))
+    warc.write_archive(warc.import_warc(spark, str(folder)), str(tmp_path / "archive"))
+    restored = warc.read_archive(spark, str(tmp_path / "archive"))
+    assert rows(restored.select("record")) == rows(expected * 4)
+
+
+def test_a_malformed_file_fails_the_import(spark, tmp_path):
+    # Made-up files, each deliberately corrupted after one sound record.
+    sound = b"WARC/1.1\r\ncontent-length: 2\r\n\r\nok\r\n\r\n"
+    endings = {
+        "cut_in_header": sound[:20],
+        "cut_in_block": sound[:-5],
+        "wrong_length": sound.replace(b"2", b"1"),
+        "no_version": sound[10:],
+    }
+
+    def check(name: str):
+        (tmp_path / name).write_bytes(sound + endings[name])
+        with pytest.raises(Exception, match=f"{name} has a record"):
+            warc.import_warc(spark, str(tmp_path / name)).count()
+
+    side_by_side(check, endings)
+
+
 def test_any_records_come_back_exactly_while_each_payload_is_stored_once(spark, tmp_path):
     # Made-up records from elsewhere: one without HTTP, a revisit of something unknown, and junk.
     foreign = [
