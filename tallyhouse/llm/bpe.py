@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -107,8 +107,10 @@ def encode(
     kinds = context.broadcast(character_kinds())
     with scratch_space(documents.sparkSession):
         common = _common_words(documents.select(valid_text(text)), kinds, broadcast_bytes)
+        _release_memory(documents.sparkSession)
         parcels = context.broadcast(_folded_parcels(common, vocabulary))
     ranks = context.broadcast(vocabulary.ranks)
+    _release_memory(documents.sparkSession)
 
     @F.arrow_udf("runs array<array<int>>, rare_words array<binary>, gaps array<int>")
     def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -139,6 +141,12 @@ def packed(ids: Column, vocabulary: Vocabulary) -> Column:
     return _joined(ids, [rank.to_bytes(_ID_BYTES, "little") for rank in range(vocabulary.size)])
 
 
+def _release_memory(spark: SparkSession) -> None:
+    """Free what finished jobs have left, since planning with the rank literal takes much memory."""
+    pa.default_memory_pool().release_unused()
+    spark._jvm.System.gc()
+
+
 def _joined(ids: Column, pieces: list[bytes | None]) -> Column:
     encoded = [piece and base64.b64encode(piece).decode() for piece in pieces]
     # Casts between binary and string keep every byte, also of a piece that splits a character.

@@ -20,7 +20,14 @@ _EDGE_BYTE = b"\xff"
 
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
-    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    planes = np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, 1 << 16)
+    kinds = np.concatenate([_kinds_of(plane) for plane in planes])
+    # Arrow counts the four ASCII separator controls as white space, which Unicode does not.
+    kinds[0x1C:0x20] = _SIGN
+    return kinds
+
+
+def _kinds_of(codes: np.ndarray) -> np.ndarray:
     data = np.frombuffer(codes.tobytes().decode("utf-32-le", "replace").encode(), np.uint8)
     buffers = [np.append(np.flatnonzero(~_continues(data)), len(data)), data]
     characters = pa.Array.from_buffers(
@@ -30,8 +37,6 @@ def character_kinds() -> np.ndarray:
     kinds = np.full(len(codes), _SIGN, np.uint8)
     for kind, holds in tests.items():
         kinds[holds(characters).to_numpy(zero_copy_only=False)] = kind
-    # Arrow counts the four ASCII separator controls as white space, which Unicode does not.
-    kinds[0x1C:0x20] = _SIGN
     return kinds
 
 
