@@ -1,16 +1,16 @@
 """Byte-level byte-pair encoding with a given table of ranks, and its inverse.
 
 Merging is a fold of Spark's higher-order functions over the bytes of a word, with the ranks as a
-literal. It runs once for each of the corpus's most frequent distinct words, and their ids are
-broadcast. Any other word is folded once per document that holds it. So only word counts are
+scalar subquery. It runs once for each of the corpus's most frequent distinct words, and their ids
+are broadcast. Any other word is folded once per document that holds it. So only word counts are
 shuffled, and never texts or tokens.
 """
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -105,12 +105,11 @@ def encode(
     use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     kinds = context.broadcast(character_kinds())
+    merges = _merge_table(documents.sparkSession, vocabulary)
     with scratch_space(documents.sparkSession):
         common = _common_words(documents.select(valid_text(text)), kinds, broadcast_bytes)
-        _release_memory(documents.sparkSession)
-        parcels = context.broadcast(_folded_parcels(common, vocabulary))
+        parcels = context.broadcast(_folded_parcels(common, merges, vocabulary))
     ranks = context.broadcast(vocabulary.ranks)
-    _release_memory(documents.sparkSession)
 
     @F.arrow_udf("runs array<array<int>>, rare_words array<binary>, gaps array<int>")
     def look_up_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -118,16 +117,15 @@ def encode(
         for part in (part for texts in batches for part in text_slices(texts)):
             yield _known_runs(*split_texts(part, kinds.value), known, ranks.value)
 
-    name = free_name(documents, "found")
-    found = F.col(name)
+    def fill_gaps(found: Column, maps: Column) -> Column:
+        def fill(rare_ids: Column) -> Column:
+            runs, gaps = found["runs"], found["gaps"]
+            return F.zip_with(runs, gaps, lambda run, gap: F.coalesce(rare_ids[gap], run))
 
-    def fill_gaps(rare_ids: Column) -> Column:
-        runs, gaps = found["runs"], found["gaps"]
-        return F.zip_with(runs, gaps, lambda run, gap: F.coalesce(rare_ids[gap], run))
+        rare = F.transform(found["rare_words"], lambda word: _fold_merges(word, maps, vocabulary))
+        return F.flatten(let(rare, fill))
 
-    rare_ids = F.transform(found["rare_words"], lambda word: _fold_merges(word, vocabulary))
-    looked_up = documents.withColumn(name, look_up_words(valid_text(text)))
-    return looked_up.withColumn(output, F.flatten(let(rare_ids, fill_gaps))).drop(name)
+    return _with_folded(documents, output, look_up_words(valid_text(text)), merges, fill_gaps)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -141,10 +139,31 @@ def packed(ids: Column, vocabulary: Vocabulary) -> Column:
     return _joined(ids, [rank.to_bytes(_ID_BYTES, "little") for rank in range(vocabulary.size)])
 
 
-def _release_memory(spark: SparkSession) -> None:
-    """Free what finished jobs have left, since planning with the rank literal takes much memory."""
-    pa.default_memory_pool().release_unused()
-    spark._jvm.System.gc()
+def _merge_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """The merge maps as a table of one value.
+
+    As a literal they would be spelled out, at megabytes each time, in every description of a plan
+    that Spark builds and keeps.
+    """
+    filled = [held or None for held in vocabulary.merge_maps]
+    maps = pa.array([filled], pa.list_(pa.map_(pa.int32(), pa.int64())))
+    return spark.createDataFrame(pa.table({"merge_maps": maps}))
+
+
+def _with_folded(
+    rows: DataFrame,
+    output: str,
+    value: Column,
+    merges: DataFrame,
+    fold: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add ``fold`` of ``value`` and the merge maps as ``output``."""
+    # Higher-order functions take a subquery only by way of a column. It must be used just once,
+    # so that Spark inlines it rather than copying the maps into every row.
+    name = free_name(rows.withColumn(output, F.lit(None)), "fold_input")
+    paired = rows.withColumn(name, F.struct(value.alias("value"), merges.scalar().alias("maps")))
+    folded = let(F.col(name), lambda pair: fold(pair["value"], pair["maps"]))
+    return paired.withColumn(output, folded).drop(name)
 
 
 def _joined(ids: Column, pieces: list[bytes | None]) -> Column:
@@ -155,16 +174,14 @@ def _joined(ids: Column, pieces: list[bytes | None]) -> Column:
     return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
-def _fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
+def _fold_merges(word: Column, merge_maps: Column, vocabulary: Vocabulary) -> Column:
     """The ids that merging leaves of one non-empty word."""
     byte_ids = [vocabulary.ranks[bytes([code])] for code in range(256)]
     id_of = nested_literal(byte_ids, "array<int>")
     ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: id_of[F.ascii(byte)])
     # An id that joins nothing stands at both ends, so that every piece has two neighbours.
     ids = F.array_append(F.array_prepend(ids, vocabulary.size), vocabulary.size)
-    filled = [held or None for held in vocabulary.merge_maps]
-    maps = nested_literal(filled, "array<map<string, int>>").cast("array<map<int, bigint>>")
-    merged = let(maps, lambda maps: let(ids, lambda ids: _fold(ids, maps)))
+    merged = let(ids, lambda ids: _fold(ids, merge_maps))
     return F.array_remove(merged, vocabulary.size)
 
 
@@ -230,15 +247,17 @@ def _common_words(texts: DataFrame, kinds, limit: int) -> DataFrame:
     return recurring.where(band.isin(fitting))
 
 
-def _folded_parcels(common: DataFrame, vocabulary: Vocabulary) -> list[bytes]:
+def _folded_parcels(common: DataFrame, merges: DataFrame, vocabulary: Vocabulary) -> list[bytes]:
     """The ids of all pieces and then of the common words, packed by the tasks that fold them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"parcel": [_parcel(*batch.columns)]}) for batch in batches)
 
+    words = common.repartition(common.sparkSession.sparkContext.defaultParallelism, "word")
+    fold = partial(_fold_merges, vocabulary=vocabulary)
     folded = (
-        common.repartition(common.sparkSession.sparkContext.defaultParallelism, "word")
-        .select("word", _fold_merges(F.col("word"), vocabulary).alias("ids"))
+        _with_folded(words, "ids", F.col("word"), merges, fold)
+        .select("word", "ids")
         .mapInArrow(pack, "parcel binary")
     )
     ranks = vocabulary.ranks

@@ -59,6 +59,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     assert "Exchange" not in plan_of(encoded)
 
 
+def test_the_ranks_are_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, vocabulary):
+    plan = plan_of(bpe.encode(documents(["bananana bananana split"]), vocabulary))
+    assert len(plan) < vocabulary.size
+    assert "fold_input" not in plan
+
+
 @pytest.mark.parametrize("pattern, example", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", " ")])
 def test_every_character_is_of_the_kind_that_the_library_takes_it_for(pattern, example):
     ranks = {bytes([code]): code for code in range(256)}
