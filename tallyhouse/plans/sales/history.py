Settle region overlaps before joining daily sales

Symptom: sales_summary_as_of_region wrote and read 112 MB of shuffle for 42 MB of input.
Evidence: The 1.5 million totals per rep and day were shuffled to be summed (32 MB), to meet the periods (32 MB) and to pick the winning period (35 MB); folding them by region took 10 MB more.
Fix: Cut the region history into spells that do not overlap first. A daily total then matches at most one spell, in a join partitioned by rep, and is folded in the same task.
Effect: at 1 GB of input CPU 304 -> 286 s, shuffle 1.23 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 373 -> 201 MB; at 6 GB of input CPU 1135 -> 810 s, shuffle 8.06 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.70 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 646 -> 403 MB; with hot keys, at 1 GB of input CPU 341 -> 295 s, shuffle 1.09 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 306 -> 201 MB.

@@ -90,8 +90,8 @@ def sales_summary_as_of_region(
     """Total sales per rep and region, by the region that the rep belonged to on each sale's date.
 
     Among overlapping periods the one entered last counts. A sale drops out if no period covers it,
-    or if that period's region is unknown. Sales are totalled per rep and day before they meet the
-    periods, so neither a busy rep nor an overlap multiplies them.
+    or if that period's region is unknown. Sales are totalled per rep and day, and overlaps are
+    settled within the history, so the calendar bounds a rep's rows on both sides of the join.
     """
     days = (
         read_input(spark, data_dir, "rep_transactions")
@@ -99,11 +99,14 @@ def sales_summary_as_of_region(
         .groupBy("sales_rep_id", "transaction_date")
         .agg(*sales_measures())
     )
+    spells = _region_spells(read_input(spark, data_dir, "rep_region_history"))
+    # Spells grow with the reps, so a task holds only those of its partition. The days pass by
+    # unsorted, and each rep's are then together for the fold.
     credited = (
-        look_up(read_input(spark, data_dir, "rep_region_history"), days, "sales_rep_id", "inner")
-        .where(_covers(F.col("transaction_date")))
-        .groupBy(days.columns)
-        .agg(F.max_by("region_id", "assignment_id").alias("region_id"))
+        days.join(spells.hint("shuffle_hash"), "sales_rep_id")
+        .where(F.isnull("since") | (F.col("transaction_date") >= F.col("since")))
+        .where(F.isnull("until") | (F.col("transaction_date") < F.col("until")))
+        .drop("since", "until")
     )
     totals = fold_totals(credited.drop("transaction_date"), SALES_BY_REGION_THEN.key, F.sum)
     known = read_input(spark, data_dir, "sales_regions").select(F.col("id").alias("region_id"))
@@ -112,6 +115,30 @@ def sales_summary_as_of_region(
     return summary.read()
 
 
+def _region_spells(periods: DataFrame) -> DataFrame:
+    """Cut each rep's periods into spells that do not overlap, each with the region that counts.
+
+    A spell runs from ``since`` to the day before ``until``, and a null bound is unlimited. The
+    region can change only where a period starts or has just ended, so only those days are judged.
+    """
+    after_end = F.coalesce(F.date_add("valid_to", 1), "valid_from")
+    starts = (
+        periods.where(filled("sales_rep_id"))
+        .select("sales_rep_id", F.explode(F.array("valid_from", after_end)).alias("since"))
+        .distinct()
+    )
+    in_force = F.when(F.isnull("since"), F.isnull("valid_from")).otherwise(_covers(F.col("since")))
+    next_start = F.lead("since").over(Window.partitionBy("sales_rep_id").orderBy("since"))
+    # A spell without a region is dropped only after it has ended the one before it.
+    return (
+        look_up(periods, starts, "sales_rep_id", "inner")
+        .groupBy(starts.columns)
+        .agg(F.max_by("region_id", F.when(in_force, F.col("assignment_id"))).alias("region_id"))
+        .withColumn("until", next_start)
+        .where(filled("region_id"))
+    )
+
+
 def _covers(value: Column) -> Column:
     return value.between(F.coalesce("valid_from", value), F.coalesce("valid_to", value))
 
